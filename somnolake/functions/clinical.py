@@ -34,11 +34,3 @@ def severity_band(ahi: Column) -> Column:
         .when(ahi < SEVERE_AHI, "moderate")
         .when(is_finite(ahi), "severe")
     )
-
-
-def event_count() -> Column:
-    """The length of a record's ``events`` list, null for a null list.
-
-    Measuring one narrow field lets Parquet skip the others, which are most of a bronze table's bytes.
-    """
-    return F.array_size(F.col("events.spo2_min_pct"))

@@ -63,7 +63,7 @@ def device_anomaly_scores(sessions: DataFrame, models: DataFrame) -> DataFrame:
     compared = with_group_value(devices, "device_model", "device_id", devices, F.struct(*quartiles).alias("peers"))
 
     deviations = {f"{name}_z": _deviation(name) for name in MIN_SPREAD}
-    largest = F.greatest(*(F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in MIN_SPREAD))
+    largest = F.greatest(*(F.expr(f"struct(abs({name}_z) AS size, '{name}' AS name)") for name in MIN_SPREAD))
     scored = compared.withColumns(deviations).select(
         "device_id",
         "device_model",

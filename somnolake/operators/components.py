@@ -12,13 +12,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after an arbitrary one of its nodes. The method is randomised contraction
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): every node merges into
     the neighbour with the lowest hash. Each step removes a constant share of the nodes whatever the shape
-    of the graph, so even a long chain takes a logarithmic number of ever smaller steps.
+    of the graph, so even a long chain takes a logarithmic number of ever smaller steps. The edges are
+    scanned more than once, so store them if they are costly.
     """
     with temporary_folder(edges.sparkSession) as folder:
-        edges = materialize(edges, folder)
         merges: list[DataFrame] = []
         while not merges or not edges.isEmpty():
-            merges.append(materialize(_choose_leaders(edges, seed=len(merges)), folder))
+            merges.append(_choose_leaders(edges, seed=len(merges)))
             edges = materialize(_contract(edges, merges[-1]), folder)
 
         labels = merges.pop()
@@ -31,9 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
+    draws = ", ".join(f"struct(xxhash64({seed}, {end}) AS draw, {end} AS id)" for end in "ab")
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({draws}) AS offer")
+    return offers.groupBy("node").agg(F.expr("min(offer).id AS component"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

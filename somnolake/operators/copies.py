@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 COPIES_PER_CHUNK = 10_000
@@ -14,8 +14,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
     Spark plans this shape as a group limit on both sides of the shuffle, so each task sends at most one
     row per key however many copies there are.
     """
-    best_first = Window.partitionBy(*keys).orderBy(*(F.desc_nulls_last(name) for name in precedence))
-    return rows.withColumn("_place", F.row_number().over(best_first)).where("_place = 1").drop("_place")
+    best_first = ", ".join(f"{name} DESC NULLS LAST" for name in precedence)
+    place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {best_first})")
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def missing_rows(wanted: DataFrame, stored: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:

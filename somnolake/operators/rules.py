@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +30,9 @@ class Rule:
     @property
     def holds(self) -> Column:
         """The outcome. A null counts as a failure, so that no row is neither accepted nor rejected."""
-        condition = F.expr(self.condition) if isinstance(self.condition, str) else self.condition
-        return F.coalesce(condition, F.lit(False))
+        if isinstance(self.condition, str):
+            return F.expr(f"coalesce({self.condition}, false)")
+        return F.coalesce(self.condition, F.lit(False))
 
 
 def with_flags(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -42,8 +41,8 @@ def with_flags(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     clashes = sorted({name for name in names if names.count(name) > 1 or name in rows.columns})
     if clashes:
         raise ValueError(f"flag columns must be new and distinct: {', '.join(clashes)}")
-    verdict = reduce(and_, (F.col(rule.flag) for rule in rules if rule.severity == ERROR), F.lit(True))
-    return rows.select("*", *(rule.holds.alias(rule.flag) for rule in rules)).withColumn(PASSED, verdict)
+    verdict = " AND ".join(f"`{rule.flag}`" for rule in rules if rule.severity == ERROR) or "true"
+    return rows.select("*", *(rule.holds.alias(rule.flag) for rule in rules)).withColumn(PASSED, F.expr(verdict))
 
 
 def accepted(rows: DataFrame, rules: Sequence[Rule], keep_flags: bool = False) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 HEAVY_ROWS = 1_000
 MAX_HEAVY_KEYS = 50_000
 SHARDS = 1_024
+MAX_SHARDS_PER_KEY = 16_384
+BROADCAST_BYTES = 32 * 2**20
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], above: int = HEAVY_ROWS) -> DataFrame:
@@ -36,3 +38,35 @@ def with_group_value(rows: DataFrame, key: str, spread_by: str, source: DataFram
     values = source.groupBy(key).agg(value, F.collect_set(shard).alias("_shard"))
     per_shard = values.withColumn("_shard", F.explode("_shard"))
     return rows.withColumn("_shard", shard).join(per_shard, [key, "_shard"]).drop("_shard")
+
+
+class Lookup:
+    """A table with one row per key, to be joined to rows of which a single key may hold any share.
+
+    The table is measured once, and broadcast if it is small. Otherwise the join is salted: the rows of a
+    heavy key are dealt over as many shards as their number calls for, and its entry is copied to each.
+    """
+
+    def __init__(
+        self, table: DataFrame, key: str, broadcast_up_to: int = BROADCAST_BYTES, heavy_above: int = HEAVY_ROWS
+    ) -> None:
+        self.table, self.key, self.heavy_above = table, key, heavy_above
+        size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+        self.is_small = size <= broadcast_up_to
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """An inner, left, semi or anti join of the rows with the table."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.key, how)
+
+        heavy = heavy_keys(rows, [self.key], self.heavy_above)
+        wanted = F.ceil(F.coalesce("_key_rows", F.lit(1)) / self.heavy_above)
+        shards = F.least(wanted, F.lit(MAX_SHARDS_PER_KEY))
+        entries = self.table.join(heavy, self.key, "left").select(
+            *self.table.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
+        )
+        # Rows without a key match nothing, so they can go to any shard.
+        row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if not kind.startswith(("array", "map"))))
+        shard = F.when(F.col(self.key).isNull(), row_hash).otherwise(F.pmod(row_hash, shards))
+        dealt = rows.join(heavy, self.key, "left").select(*rows.columns, shard.alias("_shard"))
+        return dealt.join(entries, [self.key, "_shard"], how).drop("_shard")

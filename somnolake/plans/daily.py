@@ -1,15 +1,19 @@
 """The daily job, from landed files to gold marts."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
+from pyspark.sql import functions as F
+
 from somnolake.functions.pseudonyms import require_salt
-from somnolake.plans.gate import run_gate
-from somnolake.plans.layers import build_gold, refresh_vault, replace_silver
+from somnolake.plans.gate import gate_loads, run_gate
+from somnolake.plans.incremental import refresh_gold
+from somnolake.plans.layers import build_gold, extend_events, refresh_vault, replace_silver
 from somnolake.plans.parallel import run_together
 from somnolake.sources.lake import Lake
-from somnolake.streaming.exports import ingest_available
+from somnolake.streaming.exports import ingest_available, start_ingest
 from somnolake.transforms.quality import MAX_REJECT_RATE
 
 log = logging.getLogger(__name__)
@@ -44,22 +48,71 @@ def run_daily(
     clock = clock or datetime.now(UTC)
     actions = {
         "ingest": lambda: ingest_available(lake, landing, clock),
-        "gate": lambda: run_gate(lake, lake.bronze.read(), threshold),
+        "gate": lambda: run_gate(lake, lake.bronze.read_loads(), threshold),
         "vault": lambda: refresh_vault(lake, lake.clean.read(), salt, clock),
         "silver": lambda: replace_silver(lake, salt),
         "gold": lambda: build_gold(lake),
     }
     lake.create_schemas()
-    for stage in sorted(set(stages), key=STAGES.index):
-        log.info("stage '%s' begins", stage)
-        try:
-            actions[stage]()
-        except Exception as error:
-            log.error("stage '%s' failed; later stages are skipped", stage)
-            raise StageFailed(stage, error) from error
+    for name in sorted(set(stages), key=STAGES.index):
+        with _stage(name):
+            actions[name]()
+    if "gold" in stages:
+        _mark_finished(lake, lake.events.partitions())
+
+
+def run_increment(
+    lake: Lake, landing: str, salt: str, clock: datetime | None = None, threshold: float = MAX_REJECT_RATE
+) -> list[str]:
+    """The daily job for a large lake: take only bronze's unfinished loads through the layers, and name them.
+
+    The nine tables end as after ``run_daily``, at a cost that follows the new uploads rather than all
+    history. The gate judges those uploads alone, so good history cannot hide a bad day. Loads count as
+    finished only at the very end, so here too the way to recover is to run the job again.
+    """
+    require_salt(salt)
+    clock = clock or datetime.now(UTC)
+    lake.create_schemas()
+    with _stage("ingest"):
+        start_ingest(lake, landing, clock).awaitTermination()
+    loads = _unfinished(lake, lake.bronze.partitions())
+    if not loads:
+        return loads
+
+    with _stage("gate"):
+        gate_loads(lake, loads, threshold)
+    with _stage("vault"):
+        refresh_vault(lake, lake.clean.read(loads), salt, clock)
+    with _stage("silver"):
+        extend_events(lake, loads, salt)
+    with _stage("gold"):
+        refresh_gold(lake, lake.clean.read(loads), salt, name=f"{clock:%Y-%m-%dT%H%M%S}")
+    _mark_finished(lake, loads)
+    return loads
 
 
 def row_counts(lake: Lake) -> dict[str, int]:
     """The size of each table of the daily job; 0 for one that was never written."""
     counts = run_together(lake.spark, *(table.count for table in lake.daily_tables))
     return {table.name: count for table, count in zip(lake.daily_tables, counts, strict=True)}
+
+
+@contextmanager
+def _stage(name: str) -> Iterator[None]:
+    log.info("stage '%s' begins", name)
+    try:
+        yield
+    except Exception as error:
+        log.error("stage '%s' failed; later stages are skipped", name)
+        raise StageFailed(name, error) from error
+
+
+def _unfinished(lake: Lake, loads: list[str]) -> list[str]:
+    """The loads that have not reached gold yet. There is one per ingest batch, not per row or file."""
+    finished = {row.load for row in lake.finished_loads.read().collect()} if lake.finished_loads.exists() else set()
+    return [load for load in loads if load not in finished]
+
+
+def _mark_finished(lake: Lake, loads: list[str]) -> None:
+    if new := _unfinished(lake, loads):
+        lake.finished_loads.append(lake.spark.tvf.explode(F.lit(new)).toDF("load"))

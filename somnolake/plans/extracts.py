@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from somnolake.operators.skew import Lookup
 from somnolake.plans.parallel import run_together
 from somnolake.schema import SESSION_KEY
 from somnolake.sources.lake import Lake
@@ -34,7 +35,7 @@ def write_research_extract(
     with temporary_folder(spark) as scratch:
         consented = privacy.consented_sessions(sessions.select(*STUDY_INPUTS), consents, "research", salt)
         consented = materialize(consented, scratch)
-        usable = consented.join(privacy.patients_to_erase(erasure_requests, salt), "patient_key", "left_anti")
+        usable = Lookup(privacy.patients_to_erase(erasure_requests, salt), "patient_key").join(consented, "left_anti")
         rows = privacy.study_rows(usable, registry, salt, study_salt, as_of)
         rows.write.parquet(folder)
         extract = spark.read.schema(rows.schema).parquet(folder)

@@ -1,6 +1,7 @@
 """The quality gate between bronze and everything that is built on it."""
 
 import logging
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from somnolake.operators.copies import missing_rows
 from somnolake.plans.parallel import run_together
 from somnolake.sources.lake import Lake
+from somnolake.sources.layout import LOAD
 from somnolake.transforms import quality
 
 log = logging.getLogger(__name__)
@@ -40,16 +42,29 @@ def run_gate(lake: Lake, bronze: DataFrame, threshold: float = quality.MAX_REJEC
     The rejects are stored either way, since they are what explains a failure. After one, the previous clean
     table stays in place.
     """
+    verdict = _judge(lake, bronze, threshold)
+    lake.clean.replace(quality.clean_records(bronze))
+    return verdict
+
+
+def gate_loads(lake: Lake, loads: Collection[str], threshold: float = quality.MAX_REJECT_RATE) -> GateVerdict:
+    """Like ``run_gate`` for just some loads of stored bronze, whose clean records join those already there."""
+    bronze = lake.bronze.read_loads(loads)
+    verdict = _judge(lake, bronze, threshold)
+    lake.clean.replace_partitions(loads, quality.clean_records(bronze))
+    return verdict
+
+
+def _judge(lake: Lake, bronze: DataFrame, threshold: float) -> GateVerdict:
     _, counts = run_together(
         lake.spark,
-        lambda: _store_new_rejects(lake, quality.quarantined_records(bronze)),
+        lambda: _store_new_rejects(lake, quality.quarantined_records(bronze.drop(LOAD))),
         lambda: quality.gate_verdict(quality.flagged_records(bronze), threshold).first(),
     )
     verdict = GateVerdict(**counts.asDict())
     log.info("quality gate: %s", verdict)
     if not verdict.gate_passed:
         raise GateFailed(verdict, threshold)
-    lake.clean.replace(quality.clean_records(bronze))
     return verdict
 
 

@@ -1,13 +1,15 @@
 """Jobs that act on who patients are: resolving pseudonyms, changing them, and erasing people."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.functions.pseudonyms import pseudonym
 from somnolake.functions.times import stamp
+from somnolake.operators.skew import Lookup
 from somnolake.plans.parallel import run_together
 from somnolake.sources.lake import Lake
 from somnolake.sources.scratch import materialize, temporary_folder
@@ -19,7 +21,7 @@ from somnolake.transforms.privacy import patients_to_erase
 
 def reidentify(lake: Lake, requests: DataFrame) -> DataFrame:
     """Log every request once and answer it. Answers are read from the log, so none can go unlogged."""
-    vault = lake.vault.read()
+    vault = Lookup(lake.vault.read().select("patient_key", "patient_id"), "patient_key")
     lake.access_audit.insert_missing(judge_requests(requests, vault), ["request_id"])
     return answers(lake.access_audit.read().join(requests, "request_id", "left_semi"), vault)
 
@@ -31,7 +33,7 @@ def rotate_pseudonyms(lake: Lake, new_salt: str) -> None:
     therefore finished by running it again.
     """
     new_key = pseudonym("patient_id", new_salt)
-    rekey = partial(_swap_keys, successors=lake.vault.read().select("patient_key", new_key.alias("successor")))
+    rekey = _key_swap(lake.vault.read(), new_key)
     keyed = [table for table in lake.tables_with("patient_key") if table is not lake.vault]
     run_together(lake.spark, *(partial(table.update, rekey) for table in keyed))
     lake.vault.update(lambda vault: vault.withColumn("patient_key", new_key))
@@ -48,7 +50,8 @@ def erase_patients(lake: Lake, requests: DataFrame, salt: str, clock: datetime |
     before = run_together(lake.spark, *(table.count for table in tables))
     with temporary_folder(lake.spark) as folder:
         patients = materialize(patients_to_erase(requests, salt), folder)
-        run_together(lake.spark, *(partial(_erase_from, lake, table, patients) for table in personal))
+        by_id, by_key = (Lookup(patients.select(name), name) for name in ("patient_id", "patient_key"))
+        run_together(lake.spark, *(partial(_erase_from, lake, table, by_id, by_key) for table in personal))
     if lake.fleet_health.exists():
         lake.fleet_health.replace(fleet_health(lake.sessions.read()))
     after = run_together(lake.spark, *(table.count for table in tables))
@@ -61,16 +64,16 @@ def erase_patients(lake: Lake, requests: DataFrame, salt: str, clock: datetime |
     return counts
 
 
-def _erase_from(lake: Lake, table: Table, patients: DataFrame) -> None:
+def _erase_from(lake: Lake, table: Table, by_id: Lookup, by_key: Lookup) -> None:
     if table is lake.handover_log:
         # The entry stays as a return to stock. Without it, the previous holder would seem to keep the device.
-        table.update(partial(_swap_keys, successors=patients.withColumn("successor", F.lit(None).cast("string"))))
+        table.update(_key_swap(by_key.table, F.lit(None).cast("string")))
     else:
-        table.delete(patients.select("patient_id" if "patient_id" in table.read().columns else "patient_key"))
+        table.delete(by_id if "patient_id" in table.read().columns else by_key)
 
 
-def _swap_keys(rows: DataFrame, successors: DataFrame) -> DataFrame:
-    """Replace each ``patient_key`` that is listed by its ``successor``, and leave the others."""
-    listed = successors.select("patient_key", F.struct("successor").alias("listed"))
-    swapped = F.when(F.col("listed").isNull(), F.col("patient_key")).otherwise(F.col("listed.successor"))
-    return rows.join(listed, "patient_key", "left").withColumn("patient_key", swapped).drop("listed")
+def _key_swap(patients: DataFrame, successor: Column) -> Callable[[DataFrame], DataFrame]:
+    """A change that gives each listed patient's rows the ``successor`` as their key, and leaves the others."""
+    successors = Lookup(patients.select("patient_key", F.array(successor).alias("_successor")), "patient_key")
+    swapped = F.expr("if(_successor IS NULL, patient_key, _successor[0])")
+    return lambda rows: successors.join(rows).withColumn("patient_key", swapped).drop("_successor")

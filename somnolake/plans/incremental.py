@@ -1,4 +1,6 @@
-"""Folding late and repeated uploads into silver and gold, touching only the months that they concern."""
+"""Folding late and repeated uploads into silver and gold, touching only the partitions that they concern."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,19 @@ from somnolake.transforms.quality import clean_records
 _PATIENT_DAY = ["patient_key", "session_date"]
 
 
+class _Winners(NamedTuple):
+    """The uploads of a batch that beat all others of their session, valid or not, and where they belong."""
+
+    rows: DataFrame
+    partitions: list[str]
+
+    def keys(self) -> DataFrame:
+        return self.rows.select(*SESSION_KEY)
+
+    def merged_into(self, sessions: DataFrame) -> DataFrame:
+        return matching(sessions, self.keys(), "left_anti").unionByName(self.rows.where(silver.is_valid_session()))
+
+
 def merge_uploads(lake: Lake, bronze: DataFrame, salt: str) -> None:
     """Insert, replace and delete silver sessions so that they equal a rebuild from all uploads so far.
 
@@ -39,46 +54,46 @@ def refresh_gold(lake: Lake, bronze: DataFrame, salt: str, name: str) -> None:
         _store_winners(lake, winners)
 
 
-def _new_winners(lake: Lake, bronze: DataFrame, salt: str, folder: str) -> DataFrame:
-    """The uploads in the batch that beat all others of their session, stored or not, valid or not."""
+def _new_winners(lake: Lake, bronze: DataFrame, salt: str, folder: str) -> _Winners:
     best = silver.pseudonymised(silver.winning_uploads(clean_records(bronze)), salt)
-    best = materialize(best.select(*silver.SESSION_COLUMNS), folder)
+    best = materialize(best.selectExpr(*silver.SESSION_COLUMNS), folder)
+    partitions = lake.sessions.partitions_of(best)
     if not lake.sessions.exists():
-        return best
+        lake.sessions.create(best.schema)
+        if not lake.dropped_sessions.exists():
+            return _Winners(best, partitions)
 
-    months = lake.sessions.partitions_of(best)
-    stored = lake.sessions.read(months).unionByName(lake.dropped_sessions.read(months, or_like=best))
+    stored = lake.sessions.read(partitions).unionByName(lake.dropped_sessions.read(partitions, or_like=best))
     rank = F.struct(*silver.UPLOAD_PRECEDENCE)
     rivals = stored.select(*(F.col(name).alias(f"rival_{name}") for name in SESSION_KEY), rank.alias("rival"))
     same_session = [F.col(name) == F.col(f"rival_{name}") for name in SESSION_KEY]
-    return materialize(best.join(rivals, [*same_session, F.col("rival") >= rank], "left_anti"), folder)
+    unbeaten = best.join(rivals, [*same_session, F.col("rival") >= rank], "left_anti")
+    return _Winners(materialize(unbeaten, folder), partitions)
 
 
-def _store_winners(lake: Lake, winners: DataFrame) -> None:
+def _store_winners(lake: Lake, winners: _Winners) -> None:
     """An invalid winner deletes its session and is remembered, so that an older upload cannot revive it."""
-    keys, valid = winners.select(*SESSION_KEY), silver.is_valid_session()
-    lake.sessions.replace_keys(keys, winners.where(valid))
-    lake.dropped_sessions.replace_keys(keys, winners.where(~valid))
-
-
-def _after_merge(sessions: DataFrame, winners: DataFrame) -> DataFrame:
-    kept = matching(sessions, winners.select(*SESSION_KEY), "left_anti")
-    return kept.unionByName(winners.where(silver.is_valid_session()))
+    if not winners.rows.isEmpty():
+        valid = silver.is_valid_session()
+        lake.sessions.replace_keys(winners.keys(), winners.rows.where(valid), winners.partitions)
+        lake.dropped_sessions.replace_keys(winners.keys(), winners.rows.where(~valid), winners.partitions)
 
 
-def _refresh_fleet_mart(lake: Lake, winners: DataFrame) -> None:
-    devices = winners.select("device_id").distinct()
-    sessions = _after_merge(matching(lake.sessions.read(), devices), winners)
-    lake.fleet_health.replace_keys(devices, marts.fleet_health(sessions))
+def _refresh_fleet_mart(lake: Lake, winners: _Winners) -> None:
+    """A device's row covers its whole life, so this reads three columns of the other partitions as well."""
+    untouched = lake.sessions.read(set(lake.sessions.partitions()) - set(winners.partitions))
+    sessions = winners.merged_into(lake.sessions.read(winners.partitions)).unionByName(untouched)
+    devices = winners.rows.select("device_id").distinct()
+    lake.fleet_health.replace_keys(devices, matching(marts.fleet_health(sessions), devices))
 
 
-def _refresh_patient_marts(lake: Lake, winners: DataFrame, name: str, folder: str) -> None:
+def _refresh_patient_marts(lake: Lake, winners: _Winners, name: str, folder: str) -> None:
     days = materialize(_days_within_reach(lake, winners), folder)
     restated_days = days.where("restated").select(_PATIENT_DAY)
 
     nearby = lake.sessions.read(lake.ahi_trend.partitions_of(days)).select("*", marts.session_date())
     before = matching(nearby, days.select(_PATIENT_DAY)).drop("session_date")
-    after = _after_merge(before, winners)
+    after = winners.merged_into(before)
     versions = before.withColumn("is_new", F.lit(False)).unionByName(after.withColumn("is_new", F.lit(True)))
     needed = dict.fromkeys(("is_new", *SESSION_KEY, *marts.TREND_INPUTS, *marts.COMPLIANCE_MEASURES))
     rolling = marts.with_rolling_ahi(materialize(versions.select(*needed), folder), ["patient_key", "is_new"])
@@ -93,16 +108,16 @@ def _refresh_patient_marts(lake: Lake, winners: DataFrame, name: str, folder: st
     )
 
 
-def _days_within_reach(lake: Lake, winners: DataFrame) -> DataFrame:
+def _days_within_reach(lake: Lake, winners: _Winners) -> DataFrame:
     """The patient days whose trend a change can restate, and the days before them that feed that trend.
 
     A replaced session counts too, since its successor may be filed under another patient.
     """
-    replaced = matching(lake.sessions.read(lake.sessions.partitions_of(winners)), winners.select(*SESSION_KEY))
-    changed = replaced.unionByName(winners).select("patient_key", marts.session_date())
+    replaced = matching(lake.sessions.read(winners.partitions), winners.keys())
+    changed = replaced.unionByName(winners.rows).select("patient_key", marts.session_date())
     reach = marts.TREND_REACH.days
     return (
-        changed.withColumn("days_after", F.explode(F.lit(list(range(-reach, reach + 1)))))
+        changed.withColumn("days_after", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
         .groupBy("patient_key", F.date_add("session_date", "days_after").alias("session_date"))
         .agg((F.max("days_after") >= 0).alias("restated"))
     )

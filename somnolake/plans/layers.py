@@ -1,6 +1,7 @@
-"""Building the identity vault, the silver tables and the gold marts in full."""
+"""Building the identity vault, the silver tables and the gold marts."""
 
 import logging
+from collections.abc import Collection
 from datetime import datetime
 from typing import NamedTuple
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from somnolake.plans.parallel import run_together
 from somnolake.sources.lake import Lake
+from somnolake.sources.layout import LOAD
 from somnolake.transforms import marts
 from somnolake.transforms.events import build_events
 from somnolake.transforms.silver import build_sessions, identities
@@ -29,17 +31,22 @@ def refresh_vault(lake: Lake, clean: DataFrame, salt: str, clock: datetime | Non
 
 def replace_silver(lake: Lake, salt: str) -> SilverCounts:
     """Replace rows and columns of both silver tables from the stored clean table."""
-    clean = lake.clean.read()
+    clean = lake.clean.read_loads()
     run_together(
         lake.spark,
         lambda: lake.sessions.replace(build_sessions(clean, salt), new_schema=True),
-        lambda: lake.events.replace(build_events(clean, salt), new_schema=True),
+        lambda: lake.events.replace(build_events(clean, salt, LOAD), new_schema=True),
     )
     counts = SilverCounts(*run_together(lake.spark, lake.sessions.count, lake.events.count))
     log.info("silver rebuilt: %s", counts)
     return counts
 
 
+def extend_events(lake: Lake, loads: Collection[str], salt: str) -> None:
+    """Add the events of some loads of the clean table to silver, in place of any from an earlier attempt."""
+    lake.events.replace_partitions(loads, build_events(lake.clean.read_loads(loads), salt, LOAD))
+
+
 def build_silver(lake: Lake, salt: str, clock: datetime | None = None) -> SilverCounts:
     """The whole silver stage. The vault comes first, so no published pseudonym is ever unresolvable."""
     refresh_vault(lake, lake.clean.read(), salt, clock)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from somnolake.functions.clinical import event_count
+from somnolake.functions.event_lists import event_count
 from somnolake.functions.numbers import sum_or_zero
 from somnolake.functions.times import parse_instant, utc_date
 from somnolake.plans.parallel import run_together

@@ -60,6 +60,11 @@ def severity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return severity.band_transitions(stored_sessions_of(spark, data_dir, "patient_key", "session_start_utc", "ahi"))
 
 
+def pressure_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each patient's AHI and leak vary with pressure, and the lowest pressure that works."""
+    return severity.pressure_response(sessions_of(spark, data_dir))
+
+
 def fhir_observation_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export nightly AHI and use as FHIR Observations; list the written resources with their JSON."""
     written = write_fhir_export(nights_of(spark, data_dir), new_folder(spark, "fhir"))

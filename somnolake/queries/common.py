@@ -6,11 +6,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somnolake.functions.clinical import event_count
+from somnolake.functions.event_lists import event_count
+from somnolake.plans.layers import build_silver
 from somnolake.sources.exports import land_files
 from somnolake.sources.lake import Lake
+from somnolake.sources.layout import layout_for
 from somnolake.sources.scratch import materialize, new_folder
-from somnolake.sources.snapshots import load
+from somnolake.sources.snapshots import input_bytes, load, load_spread
 from somnolake.transforms import nights, quality, silver
 
 # Salts for sample data only. A real lake gets its salt from a secret store.
@@ -24,10 +26,29 @@ NOW = datetime(2026, 4, 1, tzinfo=UTC)
 FIRST_RUN = datetime(2026, 4, 8, 5, tzinfo=UTC)
 LAST_RUN = datetime(2026, 4, 17, 5, tzinfo=UTC)
 
+# A threshold that no share of rejects exceeds, for runs that are about what follows the gate.
+OPEN_GATE = 1.0
 
-def new_lake(spark: SparkSession) -> Lake:
-    """An empty lake in the scratch space, with catalog schemas of its own."""
-    return Lake(spark, new_folder(spark, "lake"), prefix=f"scratch_{uuid4().hex[:12]}_")
+
+def new_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """An empty lake in the scratch space, laid out for the snapshot's size, with catalog schemas of its own."""
+    layout = layout_for(input_bytes(spark, data_dir, "device_sessions"))
+    return Lake(spark, new_folder(spark, "lake"), f"scratch_{uuid4().hex[:12]}_", layout)
+
+
+def lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
+    """A new lake whose bronze table holds the snapshot's raw records."""
+    lake = new_lake(spark, data_dir)
+    lake.bronze.append(load_spread(spark, data_dir, "device_sessions"))
+    return lake
+
+
+def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
+    """A new lake in which the silver stage has run over the snapshot's stored clean records."""
+    lake = new_lake(spark, data_dir)
+    lake.clean.replace(quality.clean_records(load_spread(spark, data_dir, "device_sessions")))
+    build_silver(lake, SALT, NOW)
+    return lake
 
 
 def new_landing(files: DataFrame) -> str:
@@ -37,6 +58,11 @@ def new_landing(files: DataFrame) -> str:
     return landing
 
 
+def files_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot's landed files that have not been ingested yet."""
+    return load_spread(spark, data_dir, "export_files")
+
+
 def bronze_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot's raw records."""
     return load(spark, data_dir, "device_sessions")

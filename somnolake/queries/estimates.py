@@ -32,19 +32,19 @@ def approx_frequent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ahi_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out night, the risk of a moderate or severe session in the next week."""
-    lake = new_lake(spark)
+    lake = new_lake(spark, data_dir)
     nights = nights_of(spark, data_dir)
     return predictions.predict_high_ahi(lake, nights, HELD_OUT_NIGHTS_FROM, f"{lake.root}/models/ahi_risk")
 
 
 def ahi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out night, next week's mean AHI as forecast and as it turned out."""
-    return predictions.forecast_ahi(new_lake(spark), nights_of(spark, data_dir), HELD_OUT_NIGHTS_FROM)
+    return predictions.forecast_ahi(new_lake(spark, data_dir), nights_of(spark, data_dir), HELD_OUT_NIGHTS_FROM)
 
 
 def adherence_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out patient, the risk of missing the payers' rule, judged from the first week."""
-    lake = new_lake(spark)
+    lake = new_lake(spark, data_dir)
     nights, model_folder = nights_of(spark, data_dir), f"{lake.root}/models/adherence_risk"
     return predictions.predict_missed_adherence(lake, nights, HELD_OUT_PATIENTS_FROM, LAST_LABELLED_START, model_folder)
 

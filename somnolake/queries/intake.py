@@ -5,11 +5,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somnolake.functions.clinical import event_count
+from somnolake.functions.event_lists import event_count
 from somnolake.functions.numbers import sum_or_zero
 from somnolake.functions.times import HOUR
 from somnolake.plans.intake import adopt_fields, check_schema, quarantine_faulty_lines
-from somnolake.queries.common import FIRST_RUN, LAST_RUN, bronze_of, events_counted, new_lake, new_landing, split_at
+from somnolake.queries.common import (
+    FIRST_RUN,
+    LAST_RUN,
+    bronze_of,
+    events_counted,
+    files_of,
+    lake_with_bronze,
+    new_lake,
+    new_landing,
+    split_at,
+)
 from somnolake.schema import LINEAGE, TEXT, record
 from somnolake.sources.exports import land_files, read_lines, read_written, write_by_device
 from somnolake.sources.scratch import new_folder
@@ -21,15 +31,15 @@ from somnolake.transforms.exports import EXTRA_FIELDS, NO_VERSION, bronze_rows,
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all landed files into an empty bronze table; return its records."""
-    lake = new_lake(spark)
-    ingest_available(lake, new_landing(load(spark, data_dir, "export_files")))
+    lake = new_lake(spark, data_dir)
+    ingest_available(lake, new_landing(files_of(spark, data_dir)))
     return events_counted(lake.bronze.read().drop(*LINEAGE.names))
 
 
 def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest stream three times, once with nothing new; count what each run added per device."""
-    lake = new_lake(spark)
-    early_files, late_files = split_at(load(spark, data_dir, "export_files"), "landed_at_utc", FIRST_RUN)
+    lake = new_lake(spark, data_dir)
+    early_files, late_files = split_at(files_of(spark, data_dir), "landed_at_utc", FIRST_RUN)
     landing = new_landing(early_files)
     start_ingest(lake, landing, FIRST_RUN).awaitTermination()
     start_ingest(lake, landing, FIRST_RUN + HOUR).awaitTermination()
@@ -41,10 +51,10 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_ingest_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one ingest stream running while the files land in waves; count the stored copies of each record."""
-    lake, landing = new_lake(spark), new_folder(spark, "landing")
+    lake, landing = new_lake(spark, data_dir), new_folder(spark, "landing")
     stream = start_ingest(lake, landing, every=timedelta(milliseconds=100))
     try:
-        for wave in waves(load(spark, data_dir, "export_files"), "landed_at_utc", 3):
+        for wave in waves(files_of(spark, data_dir), "landed_at_utc", 3):
             land_files(wave, landing)
             stream.processAllAvailable()
     finally:
@@ -55,17 +65,16 @@ def bronze_ingest_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a whole landing folder in one batch; return its records with their nested events."""
-    landing = new_landing(load(spark, data_dir, "export_files"))
+    landing = new_landing(files_of(spark, data_dir))
     return bronze_rows(read_lines(spark.read, landing)).drop(*LINEAGE.names)
 
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adopt ``firmware_version`` into existing bronze and ingest new files; count old and new rows per version."""
-    lake = new_lake(spark)
-    lake.bronze.append(bronze_of(spark, data_dir))
+    lake = lake_with_bronze(spark, data_dir)
     old_loads = set(lake.bronze.partitions())
     adopt_fields(lake, record(firmware_version=TEXT))
-    start_ingest(lake, new_landing(load(spark, data_dir, "export_files"))).awaitTermination()
+    start_ingest(lake, new_landing(files_of(spark, data_dir))).awaitTermination()
 
     old = lake.bronze.read(old_loads).withColumn("is_new", F.lit(False))
     new = lake.bronze.read(set(lake.bronze.partitions()) - old_loads).withColumn("is_new", F.lit(True))
@@ -84,26 +93,26 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the files as a stream that is restarted halfway; return the tally per file."""
-    lake = new_lake(spark)
-    replay(waves(load(spark, data_dir, "export_files"), "landed_at_utc", 2), lambda files: start_screening(lake, files))
+    lake = new_lake(spark, data_dir)
+    replay(waves(files_of(spark, data_dir), "landed_at_utc", 2), lambda files: start_screening(lake, files))
     return lake.file_tally.read()
 
 
 def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the faulty lines of the landed files; return them with their raw text."""
-    lake = new_lake(spark)
-    quarantine_faulty_lines(lake, split_lines(load(spark, data_dir, "export_files")))
+    lake = new_lake(spark, data_dir)
+    quarantine_faulty_lines(lake, split_lines(files_of(spark, data_dir)))
     return lake.malformed_lines.read().drop("patient_id")
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the landed files depart from the agreed format, per format version and field."""
-    return check_schema(split_lines(load(spark, data_dir, "export_files")), strict=False)
+    return check_schema(split_lines(files_of(spark, data_dir)), strict=False)
 
 
 def checksum_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files arrived intact, damaged, unannounced or not at all."""
-    return verify_checksums(load(spark, data_dir, "export_files"), load(spark, data_dir, "export_manifest"))
+    return verify_checksums(files_of(spark, data_dir), load(spark, data_dir, "export_manifest"))
 
 
 def export_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somnolake.functions.times import DAY
-from somnolake.plans.daily import STAGES, StageFailed, row_counts, run_daily
+from somnolake.plans.daily import STAGES, StageFailed, row_counts, run_daily, run_increment
 from somnolake.plans.gate import GateFailed, run_gate
-from somnolake.plans.layers import build_gold, build_silver, refresh_vault
+from somnolake.plans.layers import build_gold, refresh_vault
 from somnolake.queries.common import (
     FIRST_RUN,
     LAST_RUN,
     NOW,
+    OPEN_GATE,
     SALT,
     bronze_of,
     clean_of,
+    files_of,
+    lake_with_bronze,
+    lake_with_silver,
     new_lake,
     new_landing,
     sessions_of,
@@ -25,7 +29,6 @@ from somnolake.queries.common import (
 )
 from somnolake.sources.exports import land_files
 from somnolake.sources.lake import Lake
-from somnolake.sources.snapshots import load
 from somnolake.transforms.marts import session_date
 from somnolake.transforms.quality import MAX_REJECT_RATE
 
@@ -42,17 +45,15 @@ _RECOVERY_REPORT = (
 
 def medallion_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job over existing bronze and a full landing folder; list the size of its nine tables."""
-    lake = new_lake(spark)
-    lake.bronze.append(bronze_of(spark, data_dir))
-    _run_as_far_as_the_gate_allows(lake, new_landing(load(spark, data_dir, "export_files")), LAST_RUN)
+    lake = lake_with_bronze(spark, data_dir)
+    _run_as_far_as_the_gate_allows(lake, new_landing(files_of(spark, data_dir)), LAST_RUN)
     return spark.createDataFrame(list(row_counts(lake).items()), "table_name string, row_count bigint")
 
 
 def medallion_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on two days, the second stopped after the vault and restarted; summarise each patient."""
-    lake = new_lake(spark)
-    lake.bronze.append(bronze_of(spark, data_dir))
-    early_files, late_files = split_at(load(spark, data_dir, "export_files"), "landed_at_utc", FIRST_RUN)
+    lake = lake_with_bronze(spark, data_dir)
+    early_files, late_files = split_at(files_of(spark, data_dir), "landed_at_utc", FIRST_RUN)
     landing = new_landing(early_files)
     _run_as_far_as_the_gate_allows(lake, landing, FIRST_RUN)
     land_files(late_files, landing)
@@ -66,16 +67,24 @@ def medallion_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.join(compliant, "patient_key", "left").fillna(0, "compliant_sessions")
 
 
+def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the lake from bronze, then take only the landed files through its layers; return the trend mart."""
+    lake, landing = lake_with_bronze(spark, data_dir), new_landing(files_of(spark, data_dir))
+    run_daily(lake, landing, SALT, NOW, OPEN_GATE, stages=("gate", "vault", "silver", "gold"))
+    run_increment(lake, landing, SALT, LAST_RUN, OPEN_GATE)
+    return lake.ahi_trend.read()
+
+
 def quality_gate_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gate twice over the same bronze; report the verdict and that the rerun stored nothing more."""
-    lake, bronze = new_lake(spark), bronze_of(spark, data_dir)
+    lake, bronze = new_lake(spark, data_dir), bronze_of(spark, data_dir)
     _gate_report(lake, 1, bronze, MAX_REJECT_RATE)
     return spark.createDataFrame([_gate_report(lake, 2, bronze, MAX_REJECT_RATE)], _GATE_REPORT).drop("run_no")
 
 
 def quality_gate_abort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the records of 2025, then all records under a strict threshold; report the tables after each run."""
-    lake, bronze = new_lake(spark), bronze_of(spark, data_dir)
+    lake, bronze = new_lake(spark, data_dir), bronze_of(spark, data_dir)
     earlier, _ = split_at(bronze, "_ingested_at_utc", datetime(2026, 1, 1, tzinfo=UTC))
     reports = [_gate_report(lake, 1, earlier, MAX_REJECT_RATE), _gate_report(lake, 2, bronze, STRICT_REJECT_RATE)]
     return spark.createDataFrame(reports, _GATE_REPORT).drop("quarantine_rate")
@@ -83,7 +92,7 @@ def quality_gate_abort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vault_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vault after three refreshes: with the earlier records, with all of them, and with all once more."""
-    lake, clean = new_lake(spark), clean_of(spark, data_dir)
+    lake, clean = new_lake(spark, data_dir), clean_of(spark, data_dir)
     first_refresh = datetime(2026, 2, 1, tzinfo=UTC)
     earlier, _ = split_at(clean, "_ingested_at_utc", first_refresh)
     for records, clock in ((earlier, first_refresh), (clean, NOW), (clean, NOW + DAY)):
@@ -93,15 +102,13 @@ def vault_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver stage from a stored clean table; summarise what it stored for each patient."""
-    lake = new_lake(spark)
-    lake.clean.replace(clean_of(spark, data_dir))
-    build_silver(lake, SALT, NOW)
+    lake = lake_with_silver(spark, data_dir)
     return silver_rows_per_patient(lake).drop("patient_id", "_created_at_utc")
 
 
 def gold_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gold stage from stored silver sessions; summarise the three stored marts per date."""
-    lake = new_lake(spark)
+    lake = new_lake(spark, data_dir)
     lake.sessions.replace(sessions_of(spark, data_dir))
     build_gold(lake)
 

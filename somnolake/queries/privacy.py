@@ -11,11 +11,14 @@ from somnolake.plans.layers import build_gold, build_silver, refresh_vault
 from somnolake.plans.retention import apply_retention
 from somnolake.queries.common import (
     NOW,
+    OPEN_GATE,
     ROTATED_SALT,
     SALT,
     STUDY_SALT,
     bronze_of,
     clean_of,
+    lake_with_bronze,
+    lake_with_silver,
     new_lake,
     sessions_of,
     silver_rows_per_patient,
@@ -48,7 +51,7 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def research_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a research data set of consented sessions without dates; return what was written."""
     return write_research_extract(
-        new_lake(spark),
+        new_lake(spark, data_dir),
         f"{new_folder(spark, 'extract')}/sessions",
         sessions=stored_sessions_of(spark, data_dir, *STUDY_INPUTS),
         consents=load(spark, data_dir, "patient_consents"),
@@ -62,14 +65,14 @@ def research_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reidentify_audited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the requests to resolve a pseudonym and answer the authorised ones through the stored vault."""
-    lake = new_lake(spark)
+    lake = new_lake(spark, data_dir)
     refresh_vault(lake, clean_of(spark, data_dir), SALT, NOW)
     return identity.reidentify(lake, load(spark, data_dir, "reidentify_requests"))
 
 
 def phi_access_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly review of the log of those requests: who asked, how often and in what bursts."""
-    lake = new_lake(spark)
+    lake = new_lake(spark, data_dir)
     refresh_vault(lake, clean_of(spark, data_dir), SALT, NOW)
     identity.reidentify(lake, load(spark, data_dir, "reidentify_requests"))
     return access_review(lake.access_audit.read())
@@ -77,9 +80,8 @@ def phi_access_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def erase_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all nine tables and erase the patients with approved requests; count the rows before and after."""
-    lake = new_lake(spark)
-    lake.bronze.append(bronze_of(spark, data_dir))
-    run_gate(lake, lake.bronze.read(), threshold=1.0)
+    lake = lake_with_bronze(spark, data_dir)
+    run_gate(lake, lake.bronze.read(), OPEN_GATE)
     build_silver(lake, SALT, NOW)
     build_gold(lake)
     return identity.erase_patients(lake, load(spark, data_dir, "erasure_requests"), SALT, NOW)
@@ -87,9 +89,7 @@ def erase_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonym_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and change the salt; list each patient's old and new key and the rows under the new one."""
-    lake = new_lake(spark)
-    lake.clean.replace(clean_of(spark, data_dir))
-    build_silver(lake, SALT, NOW)
+    lake = lake_with_silver(spark, data_dir)
     identity.rotate_pseudonyms(lake, ROTATED_SALT)
     return silver_rows_per_patient(lake).select(
         pseudonym("patient_id", SALT).alias("old_patient_key"),
@@ -101,4 +101,4 @@ def pseudonym_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze by tier, without the expired records; count each month's records."""
-    return apply_retention(new_lake(spark), bronze_of(spark, data_dir), NOW.date())
+    return apply_retention(new_lake(spark, data_dir), bronze_of(spark, data_dir), NOW.date())

@@ -11,7 +11,7 @@ from somnolake.transforms.telemetry import message_rules
 
 def dq_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze record's outcome under each quality rule, and the verdict."""
-    flags = [rule.flag for rule in quality.session_rules()]
+    flags = [rule.flag for rule in quality.SESSION_RULES]
     flagged = quality.flagged_records(bronze_of(spark, data_dir))
     return flagged.select("record_id", "device_id", "session_start_utc", "_source_file", *flags, PASSED)
 
@@ -26,6 +26,11 @@ def dq_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return events_counted(quality.quarantined_records(bronze_of(spark, data_dir)))
 
 
+def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the gate over all of bronze: its verdict, with nothing stored."""
+    return quality.gate_verdict(quality.flagged_records(bronze_of(spark, data_dir)))
+
+
 def dq_gate_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of rejects on each ingest day and up to it, against the gate's threshold."""
     return quality.gate_by_batch(quality.flagged_records(bronze_of(spark, data_dir)))
@@ -33,7 +38,7 @@ def dq_gate_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per ingest day and rule, for the quality dashboard."""
-    return quality.rule_metrics(bronze_of(spark, data_dir), quality.session_rules())
+    return quality.rule_metrics(bronze_of(spark, data_dir), quality.SESSION_RULES)
 
 
 def dq_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +48,16 @@ def dq_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("message_id", *(rule.flag for rule in rules), PASSED)
 
 
+def ingest_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest days, marked where bronze was updated late or with suspiciously few records."""
+    return quality.ingest_watch(bronze_of(spark, data_dir))
+
+
+def patient_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pseudonyms that exist only because a patient's id came padded or in lower case."""
+    return silver.patient_id_variants(clean_of(spark, data_dir), SALT)
+
+
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that pass the gate and are still kept out of silver, with the reasons."""
     return silver.dropped_sessions(clean_of(spark, data_dir), SALT)

@@ -47,12 +47,12 @@ def nest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of events at most five minutes apart within each session."""
-    return events.event_clusters(sessions_with_events(clean_of(spark, data_dir), SALT))
+    return events.event_clusters(clean_of(spark, data_dir))
 
 
 def event_type_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's monthly events per hour by type, which tells obstructive from central apnea."""
-    return events.event_type_indices(sessions_with_events(clean_of(spark, data_dir), SALT))
+    return events.event_type_indices(clean_of(spark, data_dir), SALT)
 
 
 def ahi_from_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from somnolake.streaming.uploads import start_replay_dedupe
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts as of a week ago and fold in that week's uploads; list the restated trend values."""
-    lake = new_lake(spark)
+    lake = new_lake(spark, data_dir)
     earlier, last_week = split_at(bronze_of(spark, data_dir), "_ingested_at_utc", NOW - 7 * DAY)
     merge_uploads(lake, earlier, SALT)
     build_gold(lake)
@@ -28,7 +28,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amend_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the correction and void requests to stored silver; return the sessions that remain."""
-    lake, requests = new_lake(spark), load(spark, data_dir, "session_amendments")
+    lake, requests = new_lake(spark, data_dir), load(spark, data_dir, "session_amendments")
     lake.sessions.replace(sessions_of(spark, data_dir))
     apply_amendments(lake, requests, NOW)
     return (
@@ -41,7 +41,7 @@ def amend_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def handover_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the holder history from the earlier log entries and merge the later ones; return it."""
-    lake, handovers = new_lake(spark), load(spark, data_dir, "device_handovers")
+    lake, handovers = new_lake(spark, data_dir), load(spark, data_dir, "device_handovers")
     for entries in split_at(handovers, "recorded_at_utc", datetime(2026, 2, 1, tzinfo=UTC)):
         merge_handovers(lake, entries, SALT)
     return lake.holders.read()
@@ -49,6 +49,6 @@ def handover_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_replay_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze in order of ingestion, with a restart halfway; return the first copy of each session."""
-    lake, uploads = new_lake(spark), bronze_of(spark, data_dir).drop("events")
+    lake, uploads = new_lake(spark, data_dir), bronze_of(spark, data_dir).drop("events")
     replay(waves(uploads, "_ingested_at_utc", 2), lambda stream: start_replay_dedupe(lake, stream, SALT))
     return lake.first_uploads.read()

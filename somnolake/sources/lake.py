@@ -3,16 +3,8 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from somnolake.sources.tables import BY_LOAD, Partitioning, Table, by_bucket, by_day, by_month
-
-DEVICE_BUCKETS = 16
-
-_BY_SESSION_START = by_month("session_start_utc")
-_BY_SESSION_DATE = Partitioning("_month", lambda: F.trunc("session_date", "month"), gather=True)
-_BY_EVENT_TIME = by_day("event_timestamp_utc")
-_BY_EVENT_DATE = Partitioning("_day", lambda: F.col("event_date"), gather=True)
-_BY_DEVICE = by_bucket("device_id", DEVICE_BUCKETS)
-_BY_TIER = Partitioning("_tier", lambda: F.col("tier"))
+from somnolake.sources.layout import BY_LOAD, LAYOUTS, Layout, Partitioning, by_bucket, by_period
+from somnolake.sources.tables import Table
 
 
 class Lake:
@@ -23,7 +15,7 @@ class Lake:
     ``gold`` know patients only by pseudonym.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", layout: Layout = LAYOUTS["medium"]) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables: list[Table] = []
@@ -32,26 +24,35 @@ class Lake:
             self.tables.append(Table(spark, name, self.root, prefix, partitioning))
             return self.tables[-1]
 
+        by_session_start = by_period(layout.session_period, "session_start_utc")
+        by_session_date = by_period(layout.session_period, "session_date")
+        by_event_time = by_period(layout.event_period, "event_timestamp_utc")
+        by_event_date = by_period(layout.event_period, "event_date")
+        by_episode_end = by_period(layout.event_period, "episode_end_utc")
+        by_hour_start = by_period(layout.event_period, "hour_start_utc")
+        by_device = by_bucket(layout.device_buckets, "device_id")
+
         # The daily job.
         self.bronze = table("bronze.device_sessions")
         self.quarantine = table("quarantine.device_sessions_rejected")
         self.clean = table("bronze.device_sessions_clean")
         self.vault = table("phi_restricted.patient_identity_map")
-        self.sessions = table("silver.device_sessions", _BY_SESSION_START)
+        self.sessions = table("silver.device_sessions", by_session_start)
         self.events = table("silver.device_events")
-        self.compliance = table("gold.patient_compliance_summary", _BY_SESSION_DATE)
-        self.ahi_trend = table("gold.patient_ahi_trend", _BY_SESSION_DATE)
+        self.compliance = table("gold.patient_compliance_summary", by_session_date)
+        self.ahi_trend = table("gold.patient_ahi_trend", by_session_date)
         self.fleet_health = table("gold.device_fleet_health")
         self.daily_tables = list(self.tables)
 
         # Late uploads, amendments and device custody.
-        self.dropped_sessions = table("silver.device_sessions_dropped", _BY_SESSION_START)
-        self.first_uploads = table("silver.first_uploads", _BY_SESSION_START)
+        self.finished_loads = table("bronze.finished_loads")
+        self.dropped_sessions = table("silver.device_sessions_dropped", by_session_start)
+        self.first_uploads = table("silver.first_uploads", by_session_start)
         self.trend_changes = table("gold.patient_ahi_trend_changes")
         self.amendment_audit = table("silver.amendment_audit")
         self.unmatched_amendments = table("quarantine.unmatched_amendments")
-        self.handover_log = table("silver.device_handover_log", _BY_DEVICE)
-        self.holders = table("silver.device_holders", _BY_DEVICE)
+        self.handover_log = table("silver.device_handover_log", by_device)
+        self.holders = table("silver.device_holders", by_device)
 
         # Exports checked as they land.
         self.screened_clean = table("bronze.screened_sessions")
@@ -62,17 +63,18 @@ class Lake:
 
         # Live telemetry.
         self.rejected_messages = table("quarantine.telemetry_rejected")
-        self.live_events = table("silver.live_events", _BY_EVENT_TIME)
-        self.attributed_events = table("silver.attributed_events", _BY_EVENT_TIME)
-        self.device_days = table("silver.device_days", _BY_EVENT_DATE)
-        self.episode_parts = table("silver.desaturation_episode_parts", by_day("episode_end_utc"))
-        self.hourly_events = table("gold.device_hourly_events", by_day("hour_start_utc"))
-        self.alerts = table("gold.desaturation_alerts", by_day("episode_end_utc"))
-        self.device_status = table("gold.device_status", _BY_DEVICE)
-        self.patient_days = table("gold.patient_daily_events", _BY_EVENT_DATE)
+        self.live_events = table("silver.live_events", by_event_time)
+        self.attributed_events = table("silver.attributed_events", by_event_time)
+        self.device_days = table("silver.device_days", by_event_date)
+        self.episode_parts = table("silver.desaturation_episode_parts", by_episode_end)
+        self.hourly_events = table("gold.device_hourly_events", by_hour_start)
+        self.alerts = table("gold.desaturation_alerts", by_episode_end)
+        self.device_status = table("gold.device_status")
+        self.patient_days = table("gold.patient_daily_events", by_event_date)
+        self.feed_health = table("gold.telemetry_feed_health", by_hour_start)
 
         # Governance.
-        self.tiered = table("bronze.device_sessions_tiered", _BY_TIER)
+        self.tiered = table("bronze.device_sessions_tiered", Partitioning("_tier", lambda: F.col("tier")))
         self.retention_audit = table("phi_restricted.retention_audit")
         self.erasure_audit = table("phi_restricted.erasure_audit")
         self.extract_audit = table("phi_restricted.extract_audit")

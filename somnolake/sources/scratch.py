@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from somnolake.sources.folders import resolve
+
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,22 +28,10 @@ def _single_machine_root() -> str:
     return tempfile.mkdtemp(prefix="somnolake-")
 
 
-def _resolve(spark: SparkSession, location: str):
-    """Hadoop's file system and path objects for a location on any storage that Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
-
-
-def folder_exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is anything at a location."""
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
-
-
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make an empty, uniquely named folder in the scratch space."""
     folder = f"{scratch_root(spark)}/{label}-{uuid4().hex}"
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     file_system.mkdirs(path)
     return folder
 
@@ -53,7 +43,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, path = _resolve(spark, folder)
+        file_system, path = resolve(spark, folder)
         file_system.delete(path, True)
 
 

@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from somnolake.schema import BRONZE, EXPORT_FILE, TELEMETRY
+from somnolake.sources.folders import stored_bytes
+
+# Spark does not cut a file into smaller splits than this.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 INPUT_SCHEMAS = {
     "device_sessions": BRONZE,
@@ -34,3 +38,14 @@ INPUT_SCHEMAS = {
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table of a snapshot, under its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def input_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The stored size of one input table."""
+    return stored_bytes(spark, f"{data_dir}/{name}.parquet")
+
+
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``load``, for costly work per row: a table too small to give each core a split is dealt out to them."""
+    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if input_bytes(spark, data_dir, name) < cores * SMALLEST_SPLIT_BYTES else rows

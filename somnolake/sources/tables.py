@@ -8,53 +8,22 @@ fails before its commit leaves the table as it was. Each table has one writer at
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from somnolake.functions.times import utc_date, utc_month
-from somnolake.sources.scratch import folder_exists
-
-MAIN_LOAD = "main"
+from somnolake.operators.skew import Lookup
+from somnolake.sources.folders import folder_exists
+from somnolake.sources.layout import BY_LOAD, LOAD, MAIN_LOAD, Partitioning
 
 
 class SchemaMismatch(ValueError):
     """The rows to be written do not have the stored table's columns."""
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """A table's partition column, and how its value follows from a row.
-
-    Without a ``value``, each write names its own partition, called a load. With ``gather``, rows are
-    shuffled to their partition before a write, so that every task does not add a small file to each.
-    """
-
-    column: str
-    value: Callable[[], Column] | None = None
-    gather: bool = False
-
-
-BY_LOAD = Partitioning("_load")
-
-
-def by_month(instant: str) -> Partitioning:
-    """One partition per UTC month of a timestamp column."""
-    return Partitioning("_month", lambda: utc_month(instant), gather=True)
-
-
-def by_day(instant: str) -> Partitioning:
-    """One partition per UTC date of a timestamp column."""
-    return Partitioning("_day", lambda: utc_date(instant), gather=True)
-
-
-def by_bucket(column: str, buckets: int) -> Partitioning:
-    """A fixed number of partitions, chosen by a column's hash."""
-    return Partitioning("_bucket", lambda: F.pmod(F.xxhash64(column), F.lit(buckets)), gather=True)
-
-
 def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """Semi-join, or anti-join, rows to all the columns of ``keys``, with null equal to null."""
     renamed = keys.toDF(*(f"_key_{name}" for name in keys.columns))
@@ -90,20 +59,24 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None, or_like: DataFrame | None = None) -> DataFrame:
         """The current rows, of all or some partitions. An absent table reads as ``or_like`` without rows."""
-        if not self.exists() and or_like is not None:
+        if or_like is not None and not self.exists():
             return or_like.limit(0)
         return self._stored(partitions).drop(self.partitioning.column)
 
+    def read_loads(self, loads: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, with each row's load as ``_load``. Written to another table, rows stay in that load."""
+        return self._stored(loads)
+
     def count(self) -> int:
         """The number of rows; 0 for a table that was never written."""
         return self._stored().count() if self.exists() else 0
 
     def partitions(self) -> list[str]:
-        """The table's partitions, from the catalog."""
+        """The table's partitions in order, from the catalog."""
         if not self.exists():
             return []
         listing = self.spark.sql(f"SHOW PARTITIONS {self.catalog_name}").collect()
-        return [row.partition.split("=", 1)[1] for row in listing]
+        return sorted(unquote(row.partition.split("=", 1)[1]) for row in listing)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that can hold such rows: a few days, months or buckets however many the rows."""
@@ -113,11 +86,11 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._write(self._placed(rows), overwrite=False)
+        self._arranged(self._placed(rows)).write.insertInto(self.catalog_name)
 
     def write_load(self, rows: DataFrame, load: str) -> None:
         """Add rows as a named load. Writing that load again replaces it, so a retry adds nothing."""
-        self._write(rows.withColumn(BY_LOAD.column, F.lit(load)), overwrite=True)
+        self._overwrite([], rows.withColumn(LOAD, F.lit(load)))
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str], partitions: list[str] | None = None) -> list[str]:
         """Insert-only merge: add the rows whose key is not stored yet. Returns the partitions searched.
@@ -133,7 +106,7 @@ class Table:
     def replace(self, rows: DataFrame, new_schema: bool = False) -> None:
         """Replace all rows. Different columns are refused unless ``new_schema`` allows them."""
         partitions = self.partitions()
-        if new_schema and self.exists() and self.read().dtypes != rows.dtypes:
+        if new_schema and self.exists() and self.read().dtypes != rows.drop(LOAD).dtypes:
             self.spark.sql(f"DROP TABLE {self.catalog_name}")
             self._register(rows.schema)
         self.replace_partitions(partitions, rows)
@@ -142,22 +115,22 @@ class Table:
         """Make the rows the whole content of their own partitions and of the listed ones."""
         self._overwrite(partitions, self._placed(rows))
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, partitions: list[str] | None = None) -> None:
         """Insert, update and delete at once: drop the stored rows that match ``keys``, and add ``rows``.
 
         ``keys`` must cover the new rows and determine the partition. Other partitions are not even read.
         """
-        partitions = self.partitions_of(keys)
+        if partitions is None:
+            partitions = self.partitions_of(keys)
         kept = matching(self.read(partitions, or_like=rows), keys, "left_anti")
         self.replace_partitions(partitions, kept.unionByName(rows))
 
-    def delete(self, keys: DataFrame) -> int:
-        """Remove the rows that match ``keys``, wherever they are, and return their number."""
-        found = self._stored().join(keys, keys.columns, "left_semi")
-        count, partitions = found.agg(F.count("*"), F.collect_set(self.partitioning.column)).first()
-        if count:
-            self._overwrite(partitions, self._stored(partitions).join(keys, keys.columns, "left_anti"))
-        return count
+    def delete(self, keys: Lookup) -> int:
+        """Remove the rows with the listed keys and return their number. Only their partitions are rewritten."""
+        found = dict(keys.join(self._stored(), "left_semi").groupBy(self.partitioning.column).count().collect())
+        if found:
+            self._overwrite(found, keys.join(self._stored(found), "left_anti"))
+        return sum(found.values())
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite every row through ``change``, which keeps all columns and moves no row's partition."""
@@ -184,14 +157,17 @@ class Table:
         )
 
     def _stored(self, partitions: Collection[str] | None = None) -> DataFrame:
+        if not self.exists():
+            raise LookupError(f"{self.name} has not been written yet")
         # A stream writes through a session of its own, which leaves this session's file listing stale.
         self.spark.catalog.refreshTable(self.catalog_name)
         rows = self.spark.table(self.catalog_name)
         return rows if partitions is None else rows.where(F.col(self.partitioning.column).isin(*partitions))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        value = self.partitioning.value
-        return rows.withColumn(self.partitioning.column, value().cast("string") if value else F.lit(MAIN_LOAD))
+        if self.partitioning.value is not None:
+            return rows.withColumn(self.partitioning.column, self.partitioning.value().cast("string"))
+        return rows if LOAD in rows.columns else rows.withColumn(LOAD, F.lit(MAIN_LOAD))
 
     def _register(self, schema: StructType) -> None:
         self.create_schema()
@@ -213,33 +189,37 @@ class Table:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return False
             raise
+        if self.partitioning.column not in stored.columns:
+            raise SchemaMismatch(f"{self.name} was stored under another layout, partitioned by {stored.columns[-1]}")
         self._register(stored.schema)
         self.spark.catalog.recoverPartitions(self.catalog_name)
         return True
 
-    def _write(self, placed: DataFrame, overwrite: bool) -> list[str]:
-        """Write rows that carry their partition, and return the partitions that received any."""
+    def _arranged(self, placed: DataFrame) -> DataFrame:
+        """Rows that carry their partition, checked against the table and ready to be inserted."""
         self.create(placed.schema)
         target = self.spark.table(self.catalog_name)
         if differences := set(target.dtypes) ^ set(placed.dtypes):
             raise SchemaMismatch(f"{self.name} and the new rows differ in {sorted(differences)}")
-
-        partition = self.partitioning.column
-        if self.partitioning.gather:
-            # Unlike a repartition, a rebalance splits a partition that is too large for one task.
-            placed = placed.hint("rebalance", partition)
-        written = Observation()
-        observed = placed.select(*target.columns).observe(written, F.collect_set(partition).alias(partition))
-        observed.write.insertInto(self.catalog_name, overwrite=overwrite)
-        return list(written.get[partition])
+        if self.partitioning.value is not None:
+            # Otherwise every task would add a small file to every partition. Unlike a repartition, a
+            # rebalance splits a partition that is too large for one task.
+            placed = placed.hint("rebalance", self.partitioning.column)
+        return placed.selectExpr(*target.columns)
 
     def _overwrite(self, partitions: Collection[str], placed: DataFrame) -> None:
-        # A dynamic overwrite skips the partitions for which there are no rows, so those are emptied by name.
-        skipped = set(partitions).difference(self._write(placed, overwrite=True))
-        for emptied in sorted(skipped and skipped.intersection(self.partitions())):
+        """Replace the partitions that the rows fall into, and empty the other listed ones."""
+        column = self.partitioning.column
+        outdated = set(partitions).intersection(self.partitions()) if partitions else set()
+        rows, written = self._arranged(placed), Observation()
+        if not outdated:
+            rows.write.insertInto(self.catalog_name, overwrite=True)
+            return
+
+        rows.observe(written, F.collect_set(column).alias(column)).write.insertInto(self.catalog_name, overwrite=True)
+        for emptied in sorted(outdated.difference(written.get[column])):
             self.spark.sql(
-                f"INSERT OVERWRITE {self.catalog_name} PARTITION ({self.partitioning.column} = {{emptied}}) "
-                "SELECT * FROM {no_rows}",
+                f"INSERT OVERWRITE {self.catalog_name} PARTITION ({column} = {{emptied}}) SELECT * FROM {{no_rows}}",
                 emptied=emptied,
-                no_rows=self.spark.createDataFrame([], self.read().schema).limit(0),
+                no_rows=self.spark.createDataFrame([], rows.drop(column).schema).limit(0),
             )

@@ -55,7 +55,7 @@ def start_screening(
     A file over the threshold is marked for its sender's attention and does not stop the stream.
     """
     is_object, passed = F.col("is_object"), F.col(PASSED)
-    flags = [PASSED, *(rule.flag for rule in quality.session_rules())]
+    flags = [PASSED, *(rule.flag for rule in quality.SESSION_RULES)]
 
     def screen(batch: DataFrame, load: str) -> None:
         judged = quality.flagged_records(exports.with_fields(exports.split_lines(batch)))

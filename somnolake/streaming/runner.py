@@ -16,6 +16,7 @@ def start_stream(
     checkpoint: str,
     apply_batch: Callable[[DataFrame, str], None],
     every: timedelta | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run until the present input is used up or, given ``every``, look for more at that interval.
 
@@ -28,4 +29,5 @@ def start_stream(
         apply_batch(batch, f"{stream_id}-{batch_id}")
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
-    return rows.writeStream.foreachBatch(apply_named).trigger(**trigger).start(checkpointLocation=checkpoint)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_named).trigger(**trigger)
+    return writer.start(checkpointLocation=checkpoint)

@@ -1,36 +1,36 @@
 """The live telemetry stream and the tables that it keeps current.
 
 Each micro-batch first stores its new events. Every view is then worked out again from the stored events of
-just the days that the batch touched, about a week at most. Late events thus land in their own hour or
-episode, and a repeated batch writes the same result.
+just the periods that the batch touched, which reach back a week at most. Late events thus land in their own
+hour or episode, a repeated batch writes the same result, and the work does not grow with history.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from somnolake.functions.times import DAY, utc_date
 from somnolake.plans.parallel import run_together
 from somnolake.sources.lake import Lake
-from somnolake.sources.tables import matching
+from somnolake.sources.scratch import materialize, temporary_folder
+from somnolake.sources.tables import Table, matching
 from somnolake.streaming.runner import start_stream
 from somnolake.transforms import monitoring
-from somnolake.transforms.telemetry import LIVE_EVENT_COLUMNS, live_events, rejected_messages
+from somnolake.transforms.telemetry import LIVE_EVENT_COLUMNS, feed_health, live_events, rejected_messages
 
 
 class Arrival(NamedTuple):
-    """A micro-batch's distinct events, already stored, and the UTC days on which they happened."""
+    """A micro-batch's name, its distinct events, already stored, and the periods in which they happened."""
 
+    name: str
     events: DataFrame
-    days: list[str]
-
-    def devices(self) -> DataFrame:
-        """The devices that were heard from."""
-        return self.events.select("device_id").distinct()
+    periods: list[str]
 
 
 View = Callable[[Lake, Arrival], None]
@@ -46,46 +46,91 @@ def start_telemetry(
 
     def ingest(batch: DataFrame, load: str) -> None:
         events = live_events(batch)
-        days, _ = run_together(
+        periods, _ = run_together(
             lake.spark,
             lambda: lake.live_events.insert_missing(events, LIVE_EVENT_COLUMNS),
             lambda: lake.rejected_messages.write_load(rejected_messages(batch), load),
         )
-        run_together(lake.spark, *(partial(view, lake, Arrival(events, days)) for view in views))
+        run_together(lake.spark, *(partial(view, lake, Arrival(load, events, periods)) for view in views))
 
     return start_stream(messages, lake.checkpoint("telemetry"), ingest, every)
 
 
 def update_hourly_counts(lake: Lake, arrival: Arrival) -> None:
     """View: ``lake.hourly_events``."""
-    events = lake.live_events.read(arrival.days)
-    lake.hourly_events.replace_partitions(arrival.days, monitoring.hourly_counts(events))
+    events = lake.live_events.read(arrival.periods)
+    lake.hourly_events.replace_partitions(arrival.periods, monitoring.hourly_counts(events))
 
 
 def update_alerts(lake: Lake, arrival: Arrival) -> None:
     """View: ``lake.alerts``. Episodes still too short for an alert wait in ``lake.episode_parts``."""
-    parts = lake.episode_parts
-    parts.replace_partitions(arrival.days, monitoring.episode_parts(lake.live_events.read(arrival.days)))
+    redone = monitoring.episode_parts(lake.live_events.read(arrival.periods))
+    lake.episode_parts.replace_partitions(arrival.periods, redone)
+    lake.alerts.create(redone.schema)
+    if not (in_reach := _from_just_before(lake.episode_parts, arrival.periods)):
+        return
 
-    # An alert that ended before this day is out of the batch's reach. A later one can have begun earlier,
-    # but only through parts that run up to midnight.
-    first_day = min(map(date.fromisoformat, arrival.days), default=date.max) - DAY
-    in_reach = utc_date("episode_end_utc") >= first_day
-    alerts = monitoring.desaturation_alerts(parts.read().where(in_reach | monitoring.may_continue_next_day()))
-    outdated = [day for day in lake.alerts.partitions() if day >= first_day.isoformat()]
-    lake.alerts.replace_partitions(outdated, alerts.where(in_reach))
+    # An alert that ends within the batch's reach can have begun before it.
+    began = lake.alerts.read(in_reach).agg(F.min(utc_date("episode_start_utc")).cast("string")).first()[0]
+    parts = lake.episode_parts.read(_from_just_before(lake.episode_parts, [in_reach[0], began or in_reach[0]]))
+    alerts = monitoring.desaturation_alerts(parts).where(utc_date("episode_end_utc") >= in_reach[0])
+    lake.alerts.replace_partitions(in_reach, alerts)
 
 
 def update_device_status(lake: Lake, arrival: Arrival) -> None:
-    """View: ``lake.device_status``, upserted from day summaries so that old events are never read again."""
-    lake.device_days.replace_partitions(arrival.days, monitoring.device_days(lake.live_events.read(arrival.days)))
-    status = monitoring.device_status(matching(lake.device_days.read(), arrival.devices()))
-    lake.device_status.replace_keys(arrival.devices(), status)
+    """View: ``lake.device_status``, upserted by how the summaries of the batch's days have changed.
+
+    The summaries are stored last. Until then a repeat of the batch finds the same change, and a status row
+    that already bears the batch's name does not take it again.
+    """
+    in_reach = _from_just_before(lake.device_days, arrival.periods)
+    with temporary_folder(lake.spark) as folder:
+        redone = materialize(monitoring.device_days(lake.live_events.read(arrival.periods)), folder)
+        before = lake.device_days.read(in_reach, or_like=redone)
+        untouched = lake.device_days.read(set(in_reach) - set(arrival.periods), or_like=redone)
+        changes = monitoring.status_changes(before, untouched.unionByName(redone), arrival.name)
+        lake.device_status.replace(monitoring.changed_status(lake.device_status.read(or_like=changes), changes))
+        lake.device_days.replace_partitions(arrival.periods, redone)
 
 
 def update_patient_days(lake: Lake, arrival: Arrival) -> None:
     """View: ``lake.attributed_events`` and ``lake.patient_days``, by the holders known when an event arrives."""
-    attributed = monitoring.attribute_to_holders(arrival.events, matching(lake.holders.read(), arrival.devices()))
-    lake.attributed_events.insert_missing(attributed, LIVE_EVENT_COLUMNS, arrival.days)
-    days = monitoring.patient_days(lake.attributed_events.read(arrival.days))
-    lake.patient_days.replace_partitions(arrival.days, days)
+    holders = matching(lake.holders.read(), arrival.events.select("device_id").distinct())
+    attributed = monitoring.attribute_to_holders(arrival.events, holders)
+    lake.attributed_events.insert_missing(attributed, LIVE_EVENT_COLUMNS, arrival.periods)
+    days = monitoring.patient_days(lake.attributed_events.read(arrival.periods))
+    lake.patient_days.replace_partitions(arrival.periods, days)
+
+
+VIEWS = {
+    "hourly": update_hourly_counts,
+    "alerts": update_alerts,
+    "status": update_device_status,
+    "patients": update_patient_days,
+}
+
+
+def start_feed_health(
+    lake: Lake, messages: DataFrame, every: timedelta | None = None, disorder: timedelta = DAY
+) -> StreamingQuery:
+    """Keep ``lake.feed_health``, the volume, rejects and delay of the feed per hour of receipt.
+
+    Receipt times come from the bus's one clock, so unlike event times they can carry a watermark, and the
+    running totals can stay in Spark's state. ``disorder`` is how far one part of the bus may lag the rest.
+    """
+
+    def upsert(changed_hours: DataFrame, _load: str) -> None:
+        with temporary_folder(lake.spark) as folder:
+            hours = materialize(changed_hours, folder)
+            lake.feed_health.replace_keys(hours.select("hour_start_utc"), hours)
+
+    hourly = feed_health(messages.withWatermark("received_at_utc", f"{disorder.total_seconds()} seconds"))
+    return start_stream(hourly, lake.checkpoint("feed_health"), upsert, every, output_mode="update")
+
+
+def _from_just_before(table: Table, days: list[str]) -> list[str]:
+    """The table's periods from the last one that begins before all these days."""
+    if not days:
+        return []
+    periods = table.partitions()
+    return periods[max(bisect_left(periods, min(days)) - 1, 0) :]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from somnolake.functions.times import DAY, HOUR, micros, time_slice, utc_date
 from somnolake.operators.ordered import running, total
+from somnolake.operators.skew import Lookup
 
 AUTHORISED_GROUP = "phi_admin"
 RESOLVED, DENIED, UNKNOWN_KEY = "resolved", "denied", "unknown_key"
@@ -14,28 +15,22 @@ def _key_if(condition: Column) -> Column:
     return F.when(condition, F.lower("requested_key"))
 
 
-def judge_requests(requests: DataFrame, vault: DataFrame) -> DataFrame:
+def judge_requests(requests: DataFrame, vault: Lookup) -> DataFrame:
     """The audit row of each request, with its ``outcome`` and no patient id.
 
     A request needs the authorised group and a reason. A denial does not tell whether the key exists.
     """
     authorised = (F.col("requester_group") == AUTHORISED_GROUP) & (F.trim("reason_text") != "")
-    outcome = F.when(F.col("in_vault"), RESOLVED).when(authorised, UNKNOWN_KEY).otherwise(DENIED)
+    outcome = F.when(F.col("patient_id").isNotNull(), RESOLVED).when(authorised, UNKNOWN_KEY).otherwise(DENIED)
     logged = requests.withColumnRenamed("patient_key", "requested_key")
-    return (
-        logged.withColumn("patient_key", _key_if(authorised))
-        .join(vault.select("patient_key", F.lit(True).alias("in_vault")), "patient_key", "left")
-        .select(*logged.columns, outcome.alias("outcome"))
-    )
+    looked_up = vault.join(logged.withColumn("patient_key", _key_if(authorised)))
+    return looked_up.select(*logged.columns, outcome.alias("outcome"))
 
 
-def answers(audit: DataFrame, vault: DataFrame) -> DataFrame:
+def answers(audit: DataFrame, vault: Lookup) -> DataFrame:
     """The reply to each logged request: its outcome and, if that is ``resolved``, the patient's id."""
-    return (
-        audit.withColumn("patient_key", _key_if(F.col("outcome") == RESOLVED))
-        .join(vault, "patient_key", "left")
-        .select("request_id", "requested_by", "requested_at_utc", "outcome", "patient_id")
-    )
+    looked_up = vault.join(audit.withColumn("patient_key", _key_if(F.col("outcome") == RESOLVED)))
+    return looked_up.select("request_id", "requested_by", "requested_at_utc", "outcome", "patient_id")
 
 
 def access_review(audit: DataFrame) -> DataFrame:

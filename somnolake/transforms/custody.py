@@ -9,6 +9,7 @@ from somnolake.operators.intervals import as_of
 from somnolake.operators.ordered import runs
 from somnolake.operators.skew import with_group_value
 from somnolake.schema import SESSION_KEY
+from somnolake.sources.scratch import materialize
 from somnolake.transforms.silver import pseudonymised
 
 
@@ -46,17 +47,17 @@ def check_against_holders(sessions: DataFrame, holders: DataFrame) -> DataFrame:
 
 def sharing_groups(sessions: DataFrame) -> DataFrame:
     """Group the devices that are linked through shared patients, by chains of any length."""
-    device_tag, patient_tag = "d", "p"
-    links = sessions.select(
-        F.concat(F.lit(device_tag), "device_id").alias("a"), F.concat(F.lit(patient_tag), "patient_key").alias("b")
+    # Each patient is represented by the least of their devices. Only the few who used several make edges.
+    links = sessions.select("patient_key", "device_id").distinct()
+    ties = with_group_value(links, "patient_key", "device_id", links, F.min("device_id").alias("anchor"))
+    ties = materialize(ties.groupBy("device_id", "anchor").agg(F.count("*").alias("patients")))
+    labels = connected_components(ties.where("device_id != anchor").selectExpr("device_id AS a", "anchor AS b"))
+
+    devices = (
+        ties.groupBy("device_id")
+        .agg(F.expr("sum(if(device_id = anchor, patients, 0)) AS patients"))
+        .join(labels.withColumnRenamed("node", "device_id"), "device_id", "left")
+        .withColumn("component", F.coalesce("component", "device_id"))
     )
-    members = connected_components(links.distinct()).withColumn(
-        "device_id", F.when(F.col("node").startswith(device_tag), F.substr("node", F.lit(2)))
-    )
-    group = F.struct(
-        F.min("device_id").alias("group_id"),
-        F.count("device_id").alias("group_devices"),
-        F.count_if(F.col("device_id").isNull()).alias("group_patients"),
-    )
-    devices = members.dropna(subset="device_id")
-    return with_group_value(devices, "component", "node", members, group.alias("group")).select("device_id", "group.*")
+    group = F.expr("struct(min(device_id) AS group_id, count(*) AS group_devices, sum(patients) AS group_patients)")
+    return with_group_value(devices, "component", "device_id", devices, group.alias("of")).select("device_id", "of.*")

@@ -1,7 +1,7 @@
 """The breathing events nested in session records.
 
-A session's events all come from one record. Grouping them by session therefore reuses the shuffle that
-chose the winning uploads, and no group is larger than a row that already existed.
+A session's events all come from one record, so no group here is larger than a row that already existed.
+Summaries are taken before the winning uploads are chosen, which keeps the lists out of that shuffle.
 """
 
 from datetime import timedelta
@@ -9,13 +9,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from somnolake.functions.clinical import event_count
+from somnolake.functions import event_lists
 from somnolake.functions.numbers import finite
 from somnolake.functions.pseudonyms import patient_key
 from somnolake.functions.times import parse_instant, utc_month
-from somnolake.operators.ordered import islands, lowest, total
+from somnolake.operators.projection import evaluated_once
 from somnolake.schema import EVENT, SESSION_KEY
-from somnolake.transforms.silver import is_valid_session, winning_uploads, with_instants
+from somnolake.transforms.silver import is_valid_session, sessions_with_events, winning_uploads, with_instants
 
 CLUSTER_GAP = timedelta(minutes=5)
 EVENT_ORDER = ("event_timestamp_utc", "event_id", "event_type", "duration_seconds", "spo2_min_pct")
@@ -44,51 +44,54 @@ def nest(event_rows: DataFrame) -> DataFrame:
     return nested.withColumn("event_count", F.array_size("events"))
 
 
-def build_events(clean: DataFrame, salt: str) -> DataFrame:
-    """The silver event table: the events of every clean upload, re-uploads included."""
-    return unnest(with_instants(clean).select("record_id", patient_key(salt), *SESSION_KEY, "events"))
+def build_events(clean: DataFrame, salt: str, *carried: str) -> DataFrame:
+    """The silver event table: the events of every clean upload, re-uploads included, with any carried columns."""
+    return unnest(with_instants(clean).select("record_id", patient_key(salt), *SESSION_KEY, "events", *carried))
 
 
 def distinct_events(sessions: DataFrame, *session_columns: str) -> DataFrame:
     """Each session's events without repeats, beside its key and the named columns; see ``unnest``."""
-    return unnest(sessions.select(*SESSION_KEY, *session_columns, "events")).distinct()
+    return unnest(sessions.select(*SESSION_KEY, *session_columns, event_lists.without_repeats().alias("events")))
 
 
 def conformed_events(sessions: DataFrame) -> DataFrame:
     """The real events of the sessions, each once, and whether its time lies within its session."""
     events = distinct_events(sessions, "patient_key", "session_end_utc").where(_is_event())
-    return events.withColumn("in_session", _in_session()).drop("session_end_utc")
+    in_session = F.expr("coalesce(event_timestamp_utc BETWEEN session_start_utc AND session_end_utc, false)")
+    return events.withColumn("in_session", in_session).drop("session_end_utc")
 
 
-def event_clusters(sessions: DataFrame, gap: timedelta = CLUSTER_GAP) -> DataFrame:
-    """Bursts of in-session events, each at most ``gap`` after the one before."""
-    events = distinct_events(sessions, "session_end_utc").where(_in_session())
-    moment = F.col("event_timestamp_utc")
-    spans = events.withColumns({"cluster_start_utc": moment, "cluster_end_utc": moment})
-    figures = {"event_count": total(F.lit(1)), "lowest_spo2_pct": lowest(finite("spo2_min_pct"))}
-    return islands(spans, SESSION_KEY, "cluster_start_utc", "cluster_end_utc", gap, figures)
+def event_clusters(clean: DataFrame, gap: timedelta = CLUSTER_GAP) -> DataFrame:
+    """Bursts of each silver session's in-session events, each at most ``gap`` after the one before."""
+    prepared = {
+        "events": event_lists.without_repeats(),
+        "_start": parse_instant("session_start_utc"),
+        "_end": parse_instant("session_end_utc"),
+    }
+    uploads = evaluated_once(clean, prepared).withColumn("clusters", event_lists.clusters("_start", "_end", gap))
+    sessions = winning_uploads(uploads).where(is_valid_session())
+    return sessions.select(*SESSION_KEY, F.inline("clusters"))
 
 
-def event_type_indices(sessions: DataFrame) -> DataFrame:
+def event_type_indices(clean: DataFrame, salt: str) -> DataFrame:
     """Events per hour of each type, per patient and month, over the sessions that came with an event list."""
-    kind = F.lower("event_type")
-    matches = {index: kind == event_type for event_type, index in INDEX_BY_EVENT_TYPE.items()}
-    matches["other_index"] = _is_event() & (kind.isNull() | ~kind.isin(*INDEX_BY_EVENT_TYPE))
-    per_session = (
-        distinct_events(sessions.where(F.col("events").isNotNull()), "patient_key", "duration_minutes")
-        .groupBy(*SESSION_KEY, "patient_key", "duration_minutes")
-        .agg(*(F.count_if(match).alias(index) for index, match in matches.items()))
-    )
+    uploads = clean.withColumn("events", event_lists.without_repeats())
+    uploads = uploads.withColumn("counts", event_lists.type_counts(list(INDEX_BY_EVENT_TYPE)))
+    counts = {index: F.col("counts")[place] for place, index in enumerate(INDEX_BY_EVENT_TYPE.values())}
+    all_events = F.col("counts")[len(counts)]
+    counts["other_index"] = all_events - sum(counts.values())
     hours = F.sum("duration_minutes") / 60
-    return per_session.groupBy("patient_key", utc_month("session_start_utc").alias("session_month")).agg(
-        hours.alias("therapy_hours"), *((F.sum(index) / hours).alias(index) for index in matches)
+    return (
+        sessions_with_events(uploads, salt)
+        .where(all_events.isNotNull())
+        .groupBy("patient_key", utc_month("session_start_utc").alias("session_month"))
+        .agg(hours.alias("therapy_hours"), *((F.sum(count) / hours).alias(index) for index, count in counts.items()))
     )
 
 
 def recomputed_ahi(clean: DataFrame) -> DataFrame:
     """Each session's listed events per hour, to two decimals, and how far the device's AHI is from that."""
-    # Lists are measured before the winners are chosen, so the events themselves are never shuffled.
-    sessions = winning_uploads(clean.withColumn("event_count", event_count())).where(is_valid_session())
+    sessions = winning_uploads(clean.withColumn("event_count", event_lists.event_count())).where(is_valid_session())
     hundredths_half_up = F.expr("(event_count * 12000L + duration_minutes) div (2 * duration_minutes)")
     computed = hundredths_half_up / 100
     return sessions.select(
@@ -98,8 +101,4 @@ def recomputed_ahi(clean: DataFrame) -> DataFrame:
 
 def _is_event() -> Column:
     """False for the all-null rows that stand for a null element or an empty list."""
-    return F.greatest(*(F.col(name).isNotNull() for name in EVENT.names))
-
-
-def _in_session() -> Column:
-    return F.expr("coalesce(event_timestamp_utc BETWEEN session_start_utc AND session_end_utc, false)")
+    return F.expr(" OR ".join(f"{name} IS NOT NULL" for name in EVENT.names))

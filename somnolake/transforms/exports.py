@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from somnolake.functions.json_text import fields_other_than, is_blank, is_complete_object
 from somnolake.functions.times import stamp
 from somnolake.operators.copies import latest_per_key
+from somnolake.operators.projection import evaluated_once
 from somnolake.schema import BRONZE, EXPORT, INTEGER, LINEAGE, NUMBER, REQUIRED_EXPORT_FIELDS, TEXT
 
 EXTRA_FIELDS = "_extra_fields"
@@ -28,9 +29,9 @@ def with_fields(lines: DataFrame, fields: StructType = EXPORT) -> DataFrame:
     A missing or mistyped field is null and the rest of the record stays. A line that is not one complete
     JSON object is null in every field.
     """
-    checked = _evaluated_once(lines, is_complete_object(F.col("line")).alias("is_object"))
+    checked = _with_object_check(lines)
     record = F.from_json(F.when(F.col("is_object"), F.col("line")), fields)
-    return _evaluated_once(checked, record.alias("record")).select(*checked.columns, "record.*")
+    return evaluated_once(checked, {"record": record}).select(*checked.columns, "record.*")
 
 
 def bronze_rows(lines: DataFrame, clock: datetime | None = None, layout: StructType = BRONZE) -> DataFrame:
@@ -42,18 +43,18 @@ def bronze_rows(lines: DataFrame, clock: datetime | None = None, layout: StructT
     fields = StructType([field for field in layout if field.name not in (*LINEAGE.names, EXTRA_FIELDS)])
     extras = F.when(F.col("is_object"), fields_other_than(F.col("line"), fields.names))
     rows = with_fields(lines, fields).withColumns({"_ingested_at_utc": stamp(clock), EXTRA_FIELDS: extras})
-    return rows.select(*layout.names)
+    return rows.selectExpr(*layout.names)
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """The lines that are ``unparseable``, ``mistyped`` or ``missing_required``, with that as ``fault``."""
-    lacks_required = F.greatest(*(~_is_filled(name) for name in REQUIRED_EXPORT_FIELDS))
+    lacks_required = ~F.expr(" AND ".join(map(_is_filled, REQUIRED_EXPORT_FIELDS)))
     fault = (
         F.when(~F.col("is_object"), UNPARSEABLE)
         .when(F.array_size(_mistyped_names()) > 0, "mistyped")
         .when(lacks_required, "missing_required")
     )
-    judged = _evaluated_once(_inspected(lines), fault.alias("fault"))
+    judged = evaluated_once(_inspected(lines), {"fault": fault})
     return malformed_rows(judged.where(F.col("fault").isNotNull()))
 
 
@@ -117,37 +118,36 @@ def verify_checksums(files: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def _evaluated_once(rows: DataFrame, *columns: Column) -> DataFrame:
-    """Add costly columns through a generator. From a projection, Spark copies them into every later filter."""
-    return rows.select("*", F.inline_outer(F.array(F.struct(*columns))))
+def _with_object_check(lines: DataFrame) -> DataFrame:
+    return evaluated_once(lines, {"is_object": is_complete_object(F.col("line"))})
 
 
 def _inspected(lines: DataFrame) -> DataFrame:
     """Add ``is_object`` and, where it holds, the line's field ``names`` and its export fields' untyped ``values``."""
-    checked = _evaluated_once(lines, is_complete_object(F.col("line")).alias("is_object"))
     text = F.when(F.col("is_object"), F.col("line"))
     untyped = ", ".join(f"{name} variant" for name in EXPORT.names)
-    return _evaluated_once(checked, F.json_object_keys(text).alias("names"), F.from_json(text, untyped).alias("values"))
+    parsed = {"names": F.json_object_keys(text), "values": F.from_json(text, untyped)}
+    return evaluated_once(_with_object_check(lines), parsed)
 
 
-def _is_filled(name: str) -> Column:
-    return F.array_contains("names", name) & ~F.is_variant_null(F.col("values")[name])
+def _is_filled(name: str) -> str:
+    return f"(array_contains(names, '{name}') AND NOT is_variant_null(values.{name}))"
 
 
-def _fits(field: StructField) -> Column:
-    value = F.col("values")[field.name]
-    json_type = F.schema_of_variant(value)
+def _fits(field: StructField) -> str:
+    value = f"values.{field.name}"
+    json_type = f"schema_of_variant({value})"
     if field.dataType == TEXT:
-        return json_type == "STRING"
+        return f"{json_type} = 'STRING'"
     if field.dataType == INTEGER:
-        return (json_type == "BIGINT") & value.try_cast("int").isNotNull()
+        return f"{json_type} = 'BIGINT' AND try_cast({value} AS int) IS NOT NULL"
     if field.dataType == NUMBER:
-        return json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+        return f"{json_type} RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
     # A list's content is not judged, and a variant cannot hold one whose objects repeat a name.
-    reread = F.from_json("line", f"{field.name} array<string>")[field.name]
-    return F.when(value.isNull(), reread.isNotNull()).otherwise(value.try_cast("array<variant>").isNotNull())
+    reread = f"from_json(line, '{field.name} array<string>').{field.name}"
+    return f"if({value} IS NULL, {reread} IS NOT NULL, try_cast({value} AS array<variant>) IS NOT NULL)"
 
 
 def _mistyped_names() -> Column:
-    names = (F.when(_is_filled(field.name) & ~_fits(field).eqNullSafe(True), field.name) for field in EXPORT)
-    return F.array_compact(F.array(*names))
+    names = (f"if({_is_filled(field.name)} AND ({_fits(field)}) IS NOT TRUE, '{field.name}', NULL)" for field in EXPORT)
+    return F.expr(f"array_compact(array({', '.join(names)}))")

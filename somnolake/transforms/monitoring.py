@@ -68,7 +68,7 @@ def _join_episodes(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def device_days(events: DataFrame) -> DataFrame:
-    """One summary per device and day, holding all that ``device_status`` needs to know of that day."""
+    """One summary per device and day, holding all that the device's status needs to know of that day."""
     moment = F.col("event_timestamp_utc")
     heartbeat = F.when(is_heartbeat(), moment)
     # The greatest of these is the latest reading and, through the minus sign, the lowest on a tie.
@@ -85,16 +85,45 @@ def device_days(events: DataFrame) -> DataFrame:
     return _join_periods(slices, ["device_id", "event_date"])
 
 
-def device_status(days: DataFrame) -> DataFrame:
-    """One row per device from its day summaries: last heard, latest oxygen reading and disconnects."""
-    last_spo2 = (-F.col("last_reading.negated_pct")).alias("last_spo2_pct")
-    status = _join_periods(days, ["device_id"])
-    return status.select("device_id", "last_event_utc", "event_count", last_spo2, "disconnect_count")
+def status_changes(days_before: DataFrame, days_after: DataFrame, batch: str) -> DataFrame:
+    """Status rows that take back what some consecutive days had added, and add what they hold now."""
+    versions = days_before.withColumn("sign", F.lit(-1)).unionByName(days_after.withColumn("sign", F.lit(1)))
+    return _join_periods(versions, ["device_id", "sign"]).select(
+        "device_id",
+        "last_event_utc",
+        F.expr("sign * event_count AS event_count"),
+        F.expr("-last_reading.negated_pct AS last_spo2_pct"),
+        F.expr("sign * disconnect_count AS disconnect_count"),
+        F.expr("last_reading.at AS _last_spo2_utc"),
+        F.lit(batch).alias("_batch"),
+    )
+
+
+def changed_status(status: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per device: when it was last heard, its latest oxygen reading and its disconnects.
+
+    A row that has already taken the changes of this batch stays as it is.
+    """
+    rows = status.withColumn("is_change", F.lit(False)).unionByName(changes.withColumn("is_change", F.lit(True)))
+    is_repeat = "max(_batch) FILTER (WHERE is_change) = max(_batch) FILTER (WHERE NOT is_change)"
+
+    def counted(name: str) -> Column:
+        return F.expr(f"if({is_repeat}, sum({name}) FILTER (WHERE NOT is_change), sum({name})) AS {name}")
+
+    return rows.groupBy("device_id").agg(
+        F.max("last_event_utc").alias("last_event_utc"),
+        counted("event_count"),
+        F.expr("max_by(last_spo2_pct, struct(_last_spo2_utc, -last_spo2_pct)) AS last_spo2_pct"),
+        counted("disconnect_count"),
+        F.max("_last_spo2_utc").alias("_last_spo2_utc"),
+        F.max_by("_batch", "is_change").alias("_batch"),
+    )
 
 
 def with_silence(status: DataFrame, now: datetime) -> DataFrame:
-    """Add ``is_silent``. It is judged on reading, since a silent device sends nothing to update its row."""
-    return status.withColumn("is_silent", micros_between("last_event_utc", F.lit(now)) > micros(SILENT_AFTER))
+    """Stored status rows for display. Silence is judged only now, as a silent device sends no update."""
+    is_silent = micros_between("last_event_utc", F.lit(now)) > micros(SILENT_AFTER)
+    return status.withColumn("is_silent", is_silent).drop("_last_spo2_utc", "_batch")
 
 
 def _join_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:

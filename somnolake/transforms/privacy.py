@@ -12,6 +12,7 @@ from somnolake.functions.pseudonyms import patient_key, pseudonym
 from somnolake.functions.times import HOUR, time_slice, utc_date
 from somnolake.operators.intervals import best_covering
 from somnolake.operators.ordered import lowest, running, total
+from somnolake.operators.skew import Lookup
 
 MIN_SAFE_GROUP = 5
 TOP_AGE = 90
@@ -128,7 +129,7 @@ def with_demographics(rows: DataFrame, registry: DataFrame, salt: str, on: date)
     coarse = registry.select(
         patient_key(salt), age_band(F.col("birth_date"), on).alias("age_band"), postal_area.alias("postal_area")
     )
-    return rows.join(coarse, "patient_key", "left").fillna(UNKNOWN, ["age_band", "postal_area"])
+    return Lookup(coarse, "patient_key").join(rows).fillna(UNKNOWN, ["age_band", "postal_area"])
 
 
 def reidentification_risk(sessions: DataFrame, registry: DataFrame, salt: str, on: date) -> DataFrame:
@@ -145,13 +146,13 @@ def study_rows(sessions: DataFrame, registry: DataFrame, salt: str, study_salt:
     """Sessions as a study sees them: under its own pseudonyms, with days since the first in place of dates."""
     day = utc_date("session_start_utc")
     numbered = running(
-        sessions,
+        with_demographics(sessions, registry, salt, on),
         ["patient_key"],
         ["session_start_utc", "device_id"],
         {"session_no": total(F.lit(1)), "first_day": lowest(day)},
         time_slice("session_start_utc", HOUR),
     )
-    return with_demographics(numbered, registry, salt, on).select(
+    return numbered.select(
         pseudonym("patient_key", study_salt).alias("study_key"),
         "session_no",
         F.datediff(day, "first_day").alias("study_day"),

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from somnolake.functions.times import parse_instant, utc_date
+from somnolake.functions.numbers import array_lower_median
+from somnolake.functions.times import HOUR, instant_sql, micros, micros_between, utc_date
 from somnolake.operators.rules import PASSED, Rule, accepted, rejected, with_flags
 
 # Plausible ranges, both ends included, and the share of rejected records above which a run fails.
@@ -13,37 +14,40 @@ SPO2_RANGE_PCT = (50, 100)
 DURATION_RANGE_MINUTES = (1, 1440)
 MAX_REJECT_RATE = 0.10
 
+# A daily ingest is late after this pause, and thin below this share of the week before.
+MAX_INGEST_PAUSE = 30 * HOUR
+MIN_VOLUME_SHARE = 0.5
 
-def absent_or_within(column: str, limits: tuple[float, float]) -> Column:
-    """True for null and for values from the lower to the upper limit."""
-    return F.coalesce(F.col(column).between(*limits), F.lit(True))
 
+def absent_or_within(column: str, limits: tuple[float, float]) -> str:
+    """SQL that is true for null and for values from the lower to the upper limit."""
+    return f"coalesce({column} BETWEEN {limits[0]} AND {limits[1]}, true)"
 
-def session_rules() -> list[Rule]:
-    """What a usable session record looks like. An odd oxygen reading is flagged but rejects nothing."""
-    return [
-        Rule("non_null_patient_id", "patient_id IS NOT NULL"),
-        Rule("non_null_device_id", "device_id IS NOT NULL"),
-        Rule("session_end_after_start", parse_instant("session_end_utc") > parse_instant("session_start_utc")),
-        Rule("ahi_non_negative", "ahi IS NULL OR ahi >= 0"),
-        Rule("spo2_in_range", absent_or_within("avg_spo2_pct", SPO2_RANGE_PCT), severity="warn"),
-        Rule("duration_plausible", absent_or_within("duration_minutes", DURATION_RANGE_MINUTES)),
-    ]
+
+# What a usable session record looks like. An odd oxygen reading is flagged but rejects nothing.
+SESSION_RULES = (
+    Rule("non_null_patient_id", "patient_id IS NOT NULL"),
+    Rule("non_null_device_id", "device_id IS NOT NULL"),
+    Rule("session_end_after_start", f"{instant_sql('session_end_utc')} > {instant_sql('session_start_utc')}"),
+    Rule("ahi_non_negative", "ahi IS NULL OR ahi >= 0"),
+    Rule("spo2_in_range", absent_or_within("avg_spo2_pct", SPO2_RANGE_PCT), severity="warn"),
+    Rule("duration_plausible", absent_or_within("duration_minutes", DURATION_RANGE_MINUTES)),
+)
 
 
 def flagged_records(bronze: DataFrame) -> DataFrame:
     """Every record, with a flag per rule and the verdict."""
-    return with_flags(bronze, session_rules())
+    return with_flags(bronze, SESSION_RULES)
 
 
 def clean_records(bronze: DataFrame) -> DataFrame:
     """The records that pass, unchanged."""
-    return accepted(bronze, session_rules())
+    return accepted(bronze, SESSION_RULES)
 
 
 def quarantined_records(bronze: DataFrame) -> DataFrame:
     """The records that fail, with their flags."""
-    return rejected(bronze, session_rules())
+    return rejected(bronze, SESSION_RULES)
 
 
 def ingest_date() -> Column:
@@ -76,6 +80,30 @@ def gate_by_batch(flagged: DataFrame, threshold: float = MAX_REJECT_RATE) -> Dat
     )
 
 
+def ingest_watch(bronze: DataFrame) -> DataFrame:
+    """Per ingest day, whether bronze was updated late or with far fewer records than on the last seven such days.
+
+    The gate sees only the records that came. This report notices those that did not.
+    """
+    # The window has no partitions because it sees just one row per day.
+    history = Window.orderBy("ingest_date")
+    pause = micros_between(F.lag("last_run_utc").over(history), "first_run_utc")
+    usual_rows = array_lower_median(F.collect_list("row_count").over(history.rowsBetween(-7, -1)))
+    days = bronze.groupBy(ingest_date()).agg(
+        F.count("*").alias("row_count"),
+        F.min("_ingested_at_utc").alias("first_run_utc"),
+        F.max("_ingested_at_utc").alias("last_run_utc"),
+    )
+    return days.select(
+        "ingest_date",
+        "row_count",
+        usual_rows.alias("usual_row_count"),
+        (pause / micros(HOUR)).alias("hours_since_previous"),
+        F.coalesce(pause > micros(MAX_INGEST_PAUSE), F.lit(False)).alias("is_late"),
+        F.coalesce(F.col("row_count") < MIN_VOLUME_SHARE * usual_rows, F.lit(False)).alias("is_thin"),
+    )
+
+
 def rule_metrics(bronze: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Failing rows and devices per ingest day and rule, including rules that nothing failed."""
     # Only failing rows keep their device, so the flawless majority collapses before the shuffle.

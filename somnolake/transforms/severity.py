@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from somnolake.functions.clinical import severity_band
-from somnolake.functions.numbers import is_finite
+from somnolake.functions.clinical import MILD_AHI, severity_band
+from somnolake.functions.numbers import finite, is_finite, weighted_mean
 from somnolake.functions.times import utc_month
 from somnolake.operators.medians import aggregate_with_median
 from somnolake.schema import SESSION_KEY
@@ -12,6 +12,10 @@ from somnolake.transforms.adherence import by_night
 
 FLOAT_NOISE = 1e-9
 
+# The pressures that therapy devices deliver, and the sessions at one pressure that make it comparable.
+PRESSURE_RANGE_CMH2O = (4, 30)
+MIN_SESSIONS_AT_PRESSURE = 3
+
 
 def banded_sessions(sessions: DataFrame) -> DataFrame:
     """Each session's severity band, and whether the device's own label says the same."""
@@ -60,6 +64,27 @@ def trend_features(nights: DataFrame) -> DataFrame:
     return features.withColumns({name: _without_noise(F.col(name)) for name in ("ahi_slope_7d", "ahi_change")})
 
 
+def pressure_response(sessions: DataFrame) -> DataFrame:
+    """Each patient's AHI and leak at every whole pressure used, for a clinician's titration review.
+
+    ``is_lowest_effective`` marks the lowest pressure that was tried often enough and kept the AHI normal.
+    """
+    minutes = F.col("duration_minutes")
+    is_effective = (F.col("session_count") >= MIN_SESSIONS_AT_PRESSURE) & (F.col("ahi") < MILD_AHI)
+    lowest = F.min(F.when(is_effective, F.col("pressure_cmh2o"))).over(Window.partitionBy("patient_key"))
+    return (
+        sessions.where(is_finite("ahi") & F.col("pressure_avg_cmh2o").between(*PRESSURE_RANGE_CMH2O))
+        .groupBy("patient_key", F.floor("pressure_avg_cmh2o").cast("int").alias("pressure_cmh2o"))
+        .agg(
+            F.count("*").alias("session_count"),
+            (F.sum(minutes) / 60).alias("therapy_hours"),
+            weighted_mean(F.col("ahi"), minutes).alias("ahi"),
+            weighted_mean(finite("leak_rate_avg_lpm"), minutes).alias("leak_rate_lpm"),
+        )
+        .withColumn("is_lowest_effective", F.col("pressure_cmh2o").eqNullSafe(lowest))
+    )
+
+
 def _without_noise(difference: Column) -> Column:
     """Zero where floating-point error alone would show a rise or a fall."""
     return F.when(F.abs(difference) <= FLOAT_NOISE, 0.0).otherwise(difference)

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from somnolake.functions.clinical import event_count
+from somnolake.functions.event_lists import event_count
 from somnolake.functions.numbers import sum_or_zero
-from somnolake.functions.pseudonyms import patient_key
+from somnolake.functions.pseudonyms import patient_key, pseudonym
 from somnolake.functions.times import parse_instant, stamp
 from somnolake.operators.copies import latest_per_key
 from somnolake.operators.rules import PASSED
@@ -31,6 +31,8 @@ UPLOAD_PRECEDENCE = (
 # Taken from the agreed format, so that a column added to bronze later reaches analysts only on purpose.
 SESSION_COLUMNS = (*(name for name in BRONZE.names if name not in ("patient_id", "events")), "patient_key")
 
+_PLAUSIBLE_SPO2 = absent_or_within("avg_spo2_pct", SPO2_RANGE_PCT)
+
 
 def with_instants(records: DataFrame) -> DataFrame:
     """Read the three time texts as instants; unreadable ones become null."""
@@ -55,8 +57,8 @@ def winning_uploads(clean: DataFrame) -> DataFrame:
 
 def is_valid_session() -> Column:
     """Whether a typed upload has the measurements that the marts need; never null."""
-    measured = F.expr("session_end_utc > session_start_utc AND duration_minutes > 0 AND ahi >= 0")
-    return F.coalesce(measured, F.lit(False)) & absent_or_within("avg_spo2_pct", SPO2_RANGE_PCT)
+    measured = "session_end_utc > session_start_utc AND duration_minutes > 0 AND ahi >= 0"
+    return F.expr(f"coalesce({measured}, false) AND {_PLAUSIBLE_SPO2}")
 
 
 def sessions_with_events(clean: DataFrame, salt: str) -> DataFrame:
@@ -70,7 +72,7 @@ def sessions_with_events(clean: DataFrame, salt: str) -> DataFrame:
 
 def build_sessions(clean: DataFrame, salt: str) -> DataFrame:
     """The silver session table, on which all marts build."""
-    return sessions_with_events(clean, salt).select(*SESSION_COLUMNS)
+    return sessions_with_events(clean, salt).selectExpr(*SESSION_COLUMNS)
 
 
 def _winner(*extra_columns: str) -> Column:
@@ -95,7 +97,7 @@ def dropped_sessions(clean: DataFrame, salt: str) -> DataFrame:
             patient_key(salt),
             F.col("duration_minutes").isNull().alias("missing_duration"),
             F.col("ahi").isNull().alias("missing_ahi"),
-            (~absent_or_within("avg_spo2_pct", SPO2_RANGE_PCT)).alias("spo2_out_of_range"),
+            (~F.expr(_PLAUSIBLE_SPO2)).alias("spo2_out_of_range"),
             "valid_copy_lost",
         )
     )
@@ -119,6 +121,21 @@ def repeated_uploads(clean: DataFrame) -> DataFrame:
     )
 
 
+def patient_id_variants(clean: DataFrame, salt: str) -> DataFrame:
+    """The pseudonyms that stem from a padded or lower-case id, beside that of the id spelt properly.
+
+    Ids are hashed as they come, so such uploads are missing from their patient's adherence and trend.
+    """
+    spellings = clean.groupBy("patient_id").agg(F.count("*").alias("upload_count"))
+    variants = spellings.withColumn("proper_id", F.upper(F.trim("patient_id"))).where("patient_id != proper_id")
+    return variants.join(spellings.toDF("proper_id", "proper_upload_count"), "proper_id", "left").select(
+        patient_key(salt),
+        pseudonym("proper_id", salt).alias("proper_patient_key"),
+        "upload_count",
+        F.coalesce("proper_upload_count", F.lit(0)).alias("proper_upload_count"),
+    )
+
+
 def reconcile_layers(bronze: DataFrame) -> DataFrame:
     """Per ingest day, how many records were quarantined, superseded, filtered out or kept."""
     passed = F.col(PASSED)

@@ -67,6 +67,18 @@ def live_events(messages: DataFrame) -> DataFrame:
     return valid_messages(messages).select(*LIVE_EVENT_COLUMNS).distinct()
 
 
+def feed_health(messages: DataFrame) -> DataFrame:
+    """Per hour of receipt, how many messages came, were invalid or were held back, and the longest valid delay."""
+    valid_delay = F.when(reject_reason().isNull(), _delay())
+    hours = messages.groupBy(F.window("received_at_utc", "1 hour")).agg(
+        F.count("*").alias("message_count"),
+        F.count(reject_reason()).alias("rejected_count"),
+        F.count_if(valid_delay > micros(ONLINE_DELAY)).alias("held_back_count"),
+        (F.max(valid_delay) / 1e6).alias("max_delay_seconds"),
+    )
+    return hours.select(F.col("window.start").alias("hour_start_utc"), *hours.columns[1:])
+
+
 def correct_clock_drift(messages: DataFrame) -> DataFrame:
     """Each event's device time beside its corrected time.
 
@@ -100,7 +112,9 @@ def reconcile_channels(live: DataFrame, exported: DataFrame) -> DataFrame:
     """
     identity = ["device_id", event_date(), "event_id"]
     from_live = live.select(*identity, F.lit(True).alias("linked"), (~is_heartbeat()).alias("live"))
-    from_exports = exported.select(*identity, F.lit(True).alias("exported"))
+    # Exports reach years further back than the live feed. The calendar bounds the list of dates.
+    live_dates = F.broadcast(from_live.select("event_date").distinct())
+    from_exports = exported.select(*identity, F.lit(True).alias("exported")).join(live_dates, "event_date", "left_semi")
     return (
         from_live.unionByName(from_exports.dropna(subset="event_id"), allowMissingColumns=True)
         .groupBy("device_id", "event_date", "event_id")

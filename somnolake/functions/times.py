@@ -1,8 +1,9 @@
 """Instants, dates and wall clocks. Nothing here depends on the session's time zone."""
 
 from datetime import datetime, timedelta
+from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
@@ -69,11 +70,16 @@ def utc_month(instant: Column | str) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
-def zone_or_utc(name: Column) -> Column:
-    """The name itself if it is an IANA region such as ``Europe/Berlin``, otherwise ``UTC``."""
-    any_moment = [F.lit(part) for part in (2000, 1, 1, 0, 0, 0)]
-    is_region = name.contains("/") & ~name.startswith("SystemV/")
-    return F.when(is_region & F.try_make_timestamp(*any_moment, name).isNotNull(), name).otherwise("UTC")
+def zone_or_utc(column: str) -> Column:
+    """The column's text if it is exactly an IANA region such as ``Europe/Berlin``, otherwise ``UTC``."""
+    return F.expr(f"if({column} IN {_known_regions()}, {column}, 'UTC')")
+
+
+@cache
+def _known_regions() -> tuple[str, ...]:
+    """The regions by Spark's own time zone database; converting to any other would fail the job."""
+    listing = SparkSession.active().sql("SELECT java_method('java.time.ZoneId', 'getAvailableZoneIds')").first()[0]
+    return tuple(name for name in listing.strip("[]").split(", ") if "/" in name and not name.startswith("SystemV/"))
 
 
 def utc_offset_seconds(instant: Column | str, zone: Column) -> Column:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from somnolake.functions.times import HOUR, time_slice
 from somnolake.operators.ordered import highest, running, total
-from somnolake.operators.skew import HEAVY_ROWS, heavy_keys, split_by_keys
+from somnolake.operators.skew import HEAVY_ROWS, Lookup, heavy_keys, split_by_keys
 
-DIRECT_JOIN_INTERVALS = 64
+LISTED_INTERVALS = 64
 
 _END_OF_TIME = 2**63 - 1
 _BITS_PER_LEVEL = 4
@@ -45,40 +45,59 @@ def as_of(
     return carried.where("_is_point").select(*points.columns, unexpired.alias("in_force"))
 
 
-def best_covering(
+def covered_points(
     points: DataFrame,
     intervals: DataFrame,
-    keys: Sequence[str],
+    key: str,
+    channel: str,
     at: str,
     rank: Column,
-    per: Sequence[str],
-    direct_up_to: int = DIRECT_JOIN_INTERVALS,
+    listed_up_to: int = LISTED_INTERVALS,
 ) -> DataFrame:
-    """For each group ``per`` of points, ``best``: the greatest ``rank`` among the intervals that hold one.
+    """The points that an interval of their key holds, with ``best``, the greatest ``rank`` among those.
 
-    Intervals may overlap freely; groups that none covers are left out. Keys with few intervals are joined
-    directly. For the others, time is divided into nested cells, each interval is entered in the cells that
-    it fills, and only a cell's best entry is kept. A point then meets at most one entry per cell size.
+    Intervals may overlap freely. Each applies to one ``channel``, or to all if that is null. A key's few
+    intervals travel to its points as one list. Where a key has many, they are first flattened into a history
+    without overlaps. Points must be distinct and are scanned more than once, so store them if they are costly.
     """
-    spans = intervals.select(
-        *keys,
-        F.unix_micros("valid_from_utc").alias("_from"),
-        F.coalesce(F.unix_micros("valid_to_utc"), F.lit(_END_OF_TIME)).alias("_to"),
-        rank.alias("best"),
-    ).where("_from < _to")
-    crowded = heavy_keys(spans, keys, direct_up_to)
-    few, many = split_by_keys(spans, crowded, keys)
-    points_of_few, points_of_many = split_by_keys(points.withColumn("_at", F.unix_micros(at)), crowded, keys)
-
-    direct = points_of_few.join(few, list(keys)).where("_from <= _at AND _at < _to")
+    spans = intervals.where("coalesce(valid_from_utc < valid_to_utc, valid_from_utc IS NOT NULL)")
+    spans = spans.select(key, channel, "valid_from_utc", "valid_to_utc", rank.alias("best"))
+    crowded = heavy_keys(spans, [key], listed_up_to)
+    few, many = split_by_keys(spans, crowded, [key])
+
+    lists = Lookup(few.groupBy(key).agg(F.collect_list(F.struct(*spans.columns[1:])).alias("_spans")), key)
+    applies = f"(s.{channel} IS NULL OR s.{channel} = {channel})"
+    holds = f"s.valid_from_utc <= {at} AND coalesce({at} < s.valid_to_utc, true)"
+    best = f"array_max(filter(_spans, s -> {applies} AND {holds}).best) AS best"
+    by_list = lists.join(points, "inner").selectExpr(*points.columns, best)
+
+    # As a join key, an array can stand for "all channels" without being null.
+    history = _flattened(many.withColumn("_scope", F.array(channel)), [key, "_scope"])
+    asked = points.join(crowded, key, "left_semi").selectExpr(
+        "*", f"explode(array(array({channel}), array(NULL))) AS _scope"
+    )
+    found = as_of(asked, history, [key, "_scope"], at)
+    by_history = found.groupBy(*points.columns).agg(F.max("in_force.best").alias("best"))
+    return by_list.unionByName(by_history).where("best IS NOT NULL")
 
-    cell = [*keys, "_bits", "_cell"]
-    entries = _filled_cells(many).groupBy(*cell).agg(F.max("best").alias("best"))
-    probes = _at_every_level(points_of_many).withColumn("_cell", F.expr("shiftright(_at, _bits)"))
-    by_cell = probes.join(entries, cell)
 
-    matches = direct.select(*per, "best").unionByName(by_cell.select(*per, "best"))
-    return matches.groupBy(*per).agg(F.max("best").alias("best"))
+def _flattened(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For every moment at which a span starts or ends, the ``best`` of those then in force, or null.
+
+    Time is divided into nested cells, each span is entered in the cells that it fills, and only a cell's
+    best entry is kept. A moment then meets at most one entry per cell size, however many spans hold it.
+    """
+    spans = spans.selectExpr(*keys, "best", "unix_micros(valid_from_utc) AS _from", "unix_micros(valid_to_utc) AS _to")
+    cell = [*keys, "_bits", "_cell"]
+    entries = _filled_cells(spans.fillna({"_to": _END_OF_TIME})).groupBy(*cell).agg(F.max("best").alias("best"))
+    moments = spans.selectExpr(*keys, "explode(array_compact(array(_from, _to))) AS _at")
+    return (
+        _at_every_level(moments)
+        .withColumn("_cell", F.expr("shiftright(_at, _bits)"))
+        .join(entries, cell, "left")
+        .groupBy(*keys, F.timestamp_micros("_at").alias("valid_from_utc"))
+        .agg(F.max("best").alias("best"), F.expr("timestamp(NULL) AS valid_to_utc"))
+    )
 
 
 def _at_every_level(rows: DataFrame) -> DataFrame:

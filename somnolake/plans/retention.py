@@ -30,10 +30,11 @@ def apply_retention(lake: Lake, bronze: DataFrame, as_of: date) -> DataFrame:
     """
     record_date = utc_date(F.coalesce(parse_instant("session_start_utc"), "_ingested_at_utc"))
     dated = bronze.withColumn("record_date", record_date).withColumn("tier", tier_of(F.col("record_date"), as_of))
-    counts = dated.groupBy(F.trunc("record_date", "month").alias("record_month"), "tier").agg(
+    measured = dated.withColumn("event_count", event_count())
+    counts = measured.groupBy(F.trunc("record_date", "month").alias("record_month"), "tier").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("patient_id").alias("patient_count"),
-        sum_or_zero(event_count()).alias("event_count"),
+        sum_or_zero("event_count").alias("event_count"),
     )
     run_together(
         lake.spark,

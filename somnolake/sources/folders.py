@@ -1,4 +1,6 @@
-"""Folders on any storage that Spark can reach."""
+"""Files and folders on any storage that Spark can reach."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +11,7 @@ def resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
-def folder_exists(spark: SparkSession, location: str) -> bool:
+def is_present(spark: SparkSession, location: str) -> bool:
     """Whether there is anything at a location."""
     file_system, path = resolve(spark, location)
     return file_system.exists(path)
@@ -19,3 +21,17 @@ def stored_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, path = resolve(spark, location)
     return file_system.getContentSummary(path).getLength()
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Store a short text as one file."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())

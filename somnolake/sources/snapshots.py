@@ -48,4 +48,5 @@ def input_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``load``, for costly work per row: a table too small to give each core a split is dealt out to them."""
     rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if input_bytes(spark, data_dir, name) < cores * SMALLEST_SPLIT_BYTES else rows
+    is_small = input_bytes(spark, data_dir, name) < cores * SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores, rows.columns[0]) if is_small else rows

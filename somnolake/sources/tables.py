@@ -6,19 +6,23 @@ and swaps it in when the job commits. A job may therefore read the table that it
 fails before its commit leaves the table as it was. Each table has one writer at a time.
 """
 
+import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from threading import RLock
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from somnolake.operators.skew import Lookup
-from somnolake.sources.folders import folder_exists
+from somnolake.sources.folders import is_present, read_note, write_note
 from somnolake.sources.layout import BY_LOAD, LOAD, MAIN_LOAD, Partitioning
 
+# Steps of a job run side by side, and none may see a table whose partitions are still being registered.
+_CATALOG_LOCK = RLock()
+
 
 class SchemaMismatch(ValueError):
     """The rows to be written do not have the stored table's columns."""
@@ -34,7 +38,8 @@ def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFr
 class Table:
     """A table named ``schema.table`` under a root folder. The first write creates it.
 
-    ``prefix`` goes before the name in the catalog, to keep environments apart.
+    ``prefix`` goes before the name in the catalog, to keep environments apart. The columns are also noted
+    beside the table's folder, because a catalog without a metastore forgets them when the application ends.
     """
 
     spark: SparkSession
@@ -54,8 +59,9 @@ class Table:
         return f"{self.root}/{self.name.replace('.', '/')}"
 
     def exists(self) -> bool:
-        """Whether the table was ever written. Files that the catalog has forgotten are registered again."""
-        return self.spark.catalog.tableExists(self.catalog_name) or self._register_stored_files()
+        """Whether the table was ever written. One that the catalog has forgotten is registered again."""
+        with _CATALOG_LOCK:
+            return self.spark.catalog.tableExists(self.catalog_name) or self._register_from_note()
 
     def read(self, partitions: Collection[str] | None = None, or_like: DataFrame | None = None) -> DataFrame:
         """The current rows, of all or some partitions. An absent table reads as ``or_like`` without rows."""
@@ -107,8 +113,7 @@ class Table:
         """Replace all rows. Different columns are refused unless ``new_schema`` allows them."""
         partitions = self.partitions()
         if new_schema and self.exists() and self.read().dtypes != rows.drop(LOAD).dtypes:
-            self.spark.sql(f"DROP TABLE {self.catalog_name}")
-            self._register(rows.schema)
+            self._define(rows.schema)
         self.replace_partitions(partitions, rows)
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
@@ -138,15 +143,17 @@ class Table:
 
     def add_columns(self, fields: StructType) -> None:
         """Widen the table by the fields that it lacks. No file is rewritten; old rows read as null."""
-        present = self.read().columns
-        added = StructType([field for field in fields if field.name not in present])
+        present = self.read().schema
+        added = StructType([field for field in fields if field.name not in present.names])
         if added.fields:
+            self._note_columns(StructType([*present, *added]))
             self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD COLUMNS ({added.toDDL()})")
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
-        if not self.exists():
-            self._register(schema)
+        with _CATALOG_LOCK:
+            if not self.exists():
+                self._define(schema)
 
     def create_schema(self) -> None:
         """Create the catalog schema that the table belongs to, if it is missing."""
@@ -169,31 +176,44 @@ class Table:
             return rows.withColumn(self.partitioning.column, self.partitioning.value().cast("string"))
         return rows if LOAD in rows.columns else rows.withColumn(LOAD, F.lit(MAIN_LOAD))
 
-    def _register(self, schema: StructType) -> None:
+    @property
+    def _note(self) -> str:
+        return f"{self.location}.schema.json"
+
+    def _note_columns(self, schema: StructType) -> StructType:
+        partition = StructField(self.partitioning.column, StringType())
+        columns = StructType([*(field for field in schema if field.name != partition.name), partition])
+        write_note(self.spark, self._note, columns.json())
+        return columns
+
+    def _define(self, schema: StructType) -> None:
+        """Give the table these columns. Dropping its catalog entry touches no file, as the table is external."""
+        columns = self._note_columns(schema)
+        if self.spark.catalog.tableExists(self.catalog_name):
+            self.spark.sql(f"DROP TABLE {self.catalog_name}")
+        self._register(columns)
+
+    def _register_from_note(self) -> bool:
+        if not is_present(self.spark, self._note):
+            return False
+        noted = StructType.fromJson(json.loads(read_note(self.spark, self._note)))
+        if noted.names[-1] != self.partitioning.column:
+            raise SchemaMismatch(f"{self.name} was stored under another layout, partitioned by {noted.names[-1]}")
+        self._register(noted)
+        return True
+
+    def _register(self, columns: StructType) -> None:
+        has_files = is_present(self.spark, self.location)
+        nullable_columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in columns)
         self.create_schema()
-        partition = self.partitioning.column
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema if f.name != partition)
         self.spark.sql(
-            f"CREATE TABLE {self.catalog_name} ({columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition} string) "
+            f"CREATE TABLE {self.catalog_name} ({nullable_columns}) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partitioning.column}) "
             "LOCATION {folder}",
             folder=self.location,
         )
-
-    def _register_stored_files(self) -> bool:
-        if not folder_exists(self.spark, self.location):
-            return False
-        try:
-            stored = self.spark.read.option("mergeSchema", True).parquet(self.location)
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return False
-            raise
-        if self.partitioning.column not in stored.columns:
-            raise SchemaMismatch(f"{self.name} was stored under another layout, partitioned by {stored.columns[-1]}")
-        self._register(stored.schema)
-        self.spark.catalog.recoverPartitions(self.catalog_name)
-        return True
+        if has_files:
+            self.spark.catalog.recoverPartitions(self.catalog_name)
 
     def _arranged(self, placed: DataFrame) -> DataFrame:
         """Rows that carry their partition, checked against the table and ready to be inserted."""

@@ -11,6 +11,7 @@ from somnolake.functions.times import HOUR, micros, micros_between
 from somnolake.operators.effects import adjusted_unit_means
 from somnolake.operators.medians import aggregate_with_median
 from somnolake.operators.ordered import with_preceding
+from somnolake.operators.skew import Lookup
 from somnolake.schema import SESSION_KEY
 from somnolake.transforms.silver import with_instants
 
@@ -53,14 +54,14 @@ def leak_spikes(sessions: DataFrame, models: DataFrame) -> DataFrame:
     """Sessions that leak over twice the median of the last 14 of the same patient on the same device."""
     measured = sessions.where(is_finite(LEAK))
     history = with_preceding(measured, ["patient_key", "device_id"], "session_start_utc", LEAK, BASELINE_SESSIONS)
-    return (
+    spikes = (
         history.where(F.array_size("preceding") >= MIN_BASELINE_SESSIONS)
         .withColumn("baseline_lpm", array_lower_median(F.col("preceding")))
         .where(F.col(LEAK) > SPIKE_FACTOR * F.col("baseline_lpm"))
-        .join(models, "device_model", "left")
-        .withColumn("over_limit", F.col(LEAK) > F.col("leak_limit_lpm"))
-        .select(*SESSION_KEY, "patient_key", LEAK, "baseline_lpm", "over_limit")
     )
+    limits = Lookup(models.select("device_model", "leak_limit_lpm"), "device_model")
+    over_limit = (F.col(LEAK) > F.col("leak_limit_lpm")).alias("over_limit")
+    return limits.join(spikes).select(*SESSION_KEY, "patient_key", LEAK, "baseline_lpm", over_limit)
 
 
 def leak_attribution(sessions: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def leak_attribution(sessions: DataFrame) -> DataFrame:
 
 def with_catalogue_model(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``maker``; it and ``device_model`` read ``unknown`` for a model that is not in the catalogue."""
-    matched = rows.join(models.select("device_model", "maker"), "device_model", "left")
+    matched = Lookup(models.select("device_model", "maker"), "device_model").join(rows)
     model = F.when(F.col("maker").isNotNull(), F.col("device_model")).otherwise(UNKNOWN)
     return matched.withColumns({"device_model": model, "maker": F.coalesce("maker", F.lit(UNKNOWN))})
 

@@ -20,7 +20,7 @@ def with_therapy_night(sessions: DataFrame) -> DataFrame:
     """Add ``zone_used`` and ``therapy_night``, the local noon-to-noon night in which a session began."""
     local_micros = F.unix_micros(F.from_utc_timestamp("session_start_utc", F.col("zone_used")))
     night = utc_date(F.timestamp_micros(local_micros - micros(NIGHT_BEGINS)))
-    zoned = sessions.withColumn("zone_used", zone_or_utc(F.col("patient_timezone")))
+    zoned = sessions.withColumn("zone_used", zone_or_utc("patient_timezone"))
     return zoned.withColumn("therapy_night", night)
 
 

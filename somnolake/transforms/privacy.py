@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from somnolake.functions.pseudonyms import patient_key, pseudonym
 from somnolake.functions.times import HOUR, time_slice, utc_date
-from somnolake.operators.intervals import best_covering
+from somnolake.operators.intervals import covered_points
 from somnolake.operators.ordered import lowest, running, total
 from somnolake.operators.skew import Lookup
 
@@ -95,16 +95,9 @@ def consented_sessions(sessions: DataFrame, consents: DataFrame, scope: str, sal
 
     A consent names one of the patient's devices, or none to mean any.
     """
-    # The devices that a consent is limited to, as a join key that is never null.
-    any_device, this_device = F.lit("any"), F.concat(F.lit("only "), "device_id")
-    given = consents.where(F.lower(F.trim("consent_scope")) == scope).select(
-        "*", patient_key(salt), F.coalesce(this_device, any_device).alias("devices")
-    )
-    asked = sessions.withColumn("devices", F.explode(F.array(this_device, any_device)))
+    given = consents.where(F.lower(F.trim("consent_scope")) == scope).select("*", patient_key(salt))
     newest = F.struct("consent_version", "consent_id")
-    covered = best_covering(
-        asked, given, ["patient_key", "devices"], "session_start_utc", rank=newest, per=sessions.columns
-    )
+    covered = covered_points(sessions, given, "patient_key", "device_id", "session_start_utc", rank=newest)
     return covered.select(*sessions.columns, "best.consent_id")
 
 

@@ -140,12 +140,12 @@ def reconcile_layers(bronze: DataFrame) -> DataFrame:
     """Per ingest day, how many records were quarantined, superseded, filtered out or kept."""
     passed = F.col(PASSED)
     arrivals = (
-        flagged_records(bronze)
+        flagged_records(bronze.withColumn("event_rows", F.greatest(event_count(), F.lit(1))))
         .groupBy(ingest_date())
         .agg(
             F.count("*").alias("bronze_rows"),
             F.count_if(~passed).alias("quarantined_rows"),
-            sum_or_zero(F.when(passed, F.greatest(event_count(), F.lit(1)))).alias("event_rows"),
+            sum_or_zero(F.when(passed, F.col("event_rows"))).alias("event_rows"),
         )
     )
     winners = (

@@ -1,22 +1,25 @@
 """Comparing results from Spark and DuckDB as bags of rows, whatever their order."""
 
 import math
-import os
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from somnolake.sources.snapshots import INPUT_SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL with a snapshot's tables as views."""
+    """Run DuckDB SQL with a snapshot's tables as views.
+
+    They are loaded through Arrow: reading Parquet itself, DuckDB trusts minima and maxima that leave NaN out.
+    """
     with duckdb.connect() as database:
         for name in INPUT_SCHEMAS:
-            path = f"{data_dir}/{name}.parquet"
-            database.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+            if name in sql:
+                database.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
         return pa.table(database.sql(sql))
 
 

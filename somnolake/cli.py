@@ -11,17 +11,20 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from somnolake.plans import amendments, daily, handovers, identity, intake, retention
+from somnolake.plans import amendments, daily, extracts, handovers, identity, intake, retention
 from somnolake.queries.index import all_queries
 from somnolake.schema import TELEMETRY
-from somnolake.sources.exports import read_files
+from somnolake.sources.exports import export_buckets, read_files, write_by_device
+from somnolake.sources.folders import stored_bytes
 from somnolake.sources.lake import Lake
 from somnolake.sources.layout import LAYOUTS
 from somnolake.sources.snapshots import INPUT_SCHEMAS
 from somnolake.streaming.exports import start_ingest
 from somnolake.streaming.telemetry import VIEWS, start_telemetry
 from somnolake.transforms.exports import split_lines
+from somnolake.transforms.nights import patient_nights
 from somnolake.transforms.quality import MAX_REJECT_RATE
 
 log = logging.getLogger(__name__)
@@ -73,6 +76,12 @@ def _check_exports(options: Options) -> None:
     _deliver(intake.check_schema(lines, options.strict), options)
 
 
+def _adopt_fields(options: Options) -> None:
+    """Make new export fields columns of bronze, and keep all other unknown fields from now on."""
+    lake = _lake(options)
+    intake.adopt_fields(lake, StructType.fromDDL(options.fields))
+
+
 def _telemetry(options: Options) -> None:
     """Stream live messages from a folder of Parquet files and keep the chosen views current."""
     lake = _lake(options)
@@ -112,6 +121,17 @@ def _retention(options: Options) -> None:
     _deliver(retention.apply_retention(lake, lake.bronze.read(), options.as_of), options)
 
 
+def _export_jsonl(options: Options) -> None:
+    """Write bronze out again as export files split by device."""
+    lake = _lake(options)
+    write_by_device(lake.bronze.read(), options.to, export_buckets(stored_bytes(lake.spark, lake.bronze.location)))
+
+
+def _export_fhir(options: Options) -> None:
+    """Write every patient night's AHI and use as FHIR Observations."""
+    extracts.write_fhir_export(patient_nights(_lake(options).sessions.read()), options.to)
+
+
 def _query(options: Options) -> None:
     """Run a ready-made query over a snapshot."""
     _deliver(all_queries()[options.query](_session(options), options.snapshot), options)
@@ -168,6 +188,8 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "help": "take at most this many files in one micro-batch"},
     "--name": {"required": True, "help": "names the load; using the name again replaces it"},
     "--strict": {"action": "store_true", "help": "fail on any drift"},
+    "--fields": {"required": True, "help": "names and types, such as 'firmware_version string'"},
+    "--to": {"required": True, "help": "a new folder for the files"},
     "--views": {"nargs": "*", "choices": VIEWS, "default": [], "help": "the tables to keep current"},
     "--as-of": {"type": date.fromisoformat, "required": True, "help": "the date on which ages are judged"},
     "--input": {"required": True, "help": "a Parquet file or folder"},
@@ -183,6 +205,7 @@ _COMMANDS: dict[str, tuple[Callable[[Options], None], Sequence[str]]] = {
     "ingest": (_ingest, (*_LAKE, "--landing", "--every", "--files-per-batch")),
     "backfill": (_backfill, (*_LAKE, "--landing", "--name", "--clock")),
     "check-exports": (_check_exports, (*_LAKE, "--landing", "--strict", "--output")),
+    "adopt-fields": (_adopt_fields, (*_LAKE, "--fields")),
     "telemetry": (_telemetry, (*_LAKE, "--input", "--views", "--every")),
     "handovers": (_handovers, (*_LAKE, "--input", "--salt-file")),
     "amend": (_amend, (*_LAKE, "--input", "--clock")),
@@ -190,13 +213,19 @@ _COMMANDS: dict[str, tuple[Callable[[Options], None], Sequence[str]]] = {
     "reidentify": (_reidentify, (*_LAKE, "--input", "--output")),
     "rotate-salt": (_rotate_salt, (*_LAKE, "--salt-file")),
     "retention": (_retention, (*_LAKE, "--as-of", "--output")),
+    "export-jsonl": (_export_jsonl, (*_LAKE, "--to")),
+    "export-fhir": (_export_fhir, (*_LAKE, "--to")),
     "query": (_query, ("query", "--snapshot", "--output")),
     "list": (_list, ()),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="somnolake", description="Jobs of the sleep-therapy lakehouse.")
+    parser = argparse.ArgumentParser(
+        prog="somnolake",
+        description="Jobs of the sleep-therapy lakehouse. @FILE reads options from a file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

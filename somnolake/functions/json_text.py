@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of line 5c1f0e7a"
+_END_MARK = "end_of_line_5c1f0e7a"
 
 
 def is_blank(line: Column) -> Column:
@@ -16,12 +16,17 @@ def is_blank(line: Column) -> Column:
 def is_complete_object(line: Column) -> Column:
     """True when the line is exactly one JSON object; never null.
 
-    Spark's parsers stop at the end of the first value and ignore what follows. So the line is embedded in
-    an outer object, whose closing field the parser reaches only if the line ends where its object does.
+    Spark's parser stops at the end of the first value and ignores what follows. So the line is put into an
+    array, whose second element the parser reaches only if the line ends where its object does.
     """
-    embedded = F.concat(F.lit('{"line":'), line, F.lit(f',"{_END_MARK}":0}}'))
-    reaches_end = F.json_object_keys(embedded).eqNullSafe(F.lit(["line", _END_MARK]))
-    return line.rlike(r"\A\s*\{") & reaches_end
+    embedded = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":0}}]'))
+    marks = F.from_json(embedded, f"array<struct<{_END_MARK}: int>>")[_END_MARK]
+    return line.rlike(r"\A\s*\{") & marks.eqNullSafe(F.expr("array(NULL, 0)"))
+
+
+def field_names(json_object: Column) -> Column:
+    """The names of an object's top-level fields. The quicker of the two ways gives up at a bare ``NaN``."""
+    return F.coalesce(F.json_object_keys(json_object), F.map_keys(F.from_json(json_object, "map<string, string>")))
 
 
 def fields_other_than(json_object: Column, known: Sequence[str]) -> Column:
@@ -31,6 +36,6 @@ def fields_other_than(json_object: Column, known: Sequence[str]) -> Column:
         fields = F.from_json(json_object, f"map<string, {value_type}>")
         return F.to_json(F.map_filter(fields, lambda name, _: ~name.isin(*known)))
 
-    has_others = F.array_size(F.array_except(F.json_object_keys(json_object), F.lit(list(known)))) > 0
+    has_others = F.array_size(F.array_except(field_names(json_object), F.lit(list(known)))) > 0
     # Variants keep each value's JSON type but refuse nested objects that repeat a name; those stay as text.
     return F.when(has_others, F.coalesce(others("variant"), others("string")))

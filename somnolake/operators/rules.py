@@ -1,6 +1,6 @@
 """Named quality rules for any table, batch or streaming."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,14 +12,14 @@ PASSED = "_dq_passed"
 
 @dataclass(frozen=True, eq=False)
 class Rule:
-    """A condition, as a column or SQL text, that good rows meet.
+    """A condition that good rows meet: SQL text, a column, or a function from the table to a column.
 
     Only rules of severity ``error`` reject a row; any other severity just flags it. A condition may refer
     to the flags of earlier rules.
     """
 
     name: str
-    condition: Column | str
+    condition: str | Column | Callable[[DataFrame], Column]
     severity: str = ERROR
 
     @property
@@ -27,12 +27,12 @@ class Rule:
         """The name of the column that holds this rule's outcome."""
         return f"_dq_{self.name}"
 
-    @property
-    def holds(self) -> Column:
+    def holds(self, rows: DataFrame) -> Column:
         """The outcome. A null counts as a failure, so that no row is neither accepted nor rejected."""
         if isinstance(self.condition, str):
             return F.expr(f"coalesce({self.condition}, false)")
-        return F.coalesce(self.condition, F.lit(False))
+        condition = self.condition if isinstance(self.condition, Column) else self.condition(rows)
+        return F.coalesce(condition, F.lit(False))
 
 
 def with_flags(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -42,7 +42,7 @@ def with_flags(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     if clashes:
         raise ValueError(f"flag columns must be new and distinct: {', '.join(clashes)}")
     verdict = " AND ".join(f"`{rule.flag}`" for rule in rules if rule.severity == ERROR) or "true"
-    return rows.select("*", *(rule.holds.alias(rule.flag) for rule in rules)).withColumn(PASSED, F.expr(verdict))
+    return rows.select("*", *(rule.holds(rows).alias(rule.flag) for rule in rules)).withColumn(PASSED, F.expr(verdict))
 
 
 def accepted(rows: DataFrame, rules: Sequence[Rule], keep_flags: bool = False) -> DataFrame:

@@ -21,9 +21,9 @@ from somnolake.queries.common import (
     split_at,
 )
 from somnolake.schema import LINEAGE, TEXT, record
-from somnolake.sources.exports import land_files, read_lines, read_written, write_by_device
+from somnolake.sources.exports import export_buckets, land_files, read_lines, read_written, write_by_device
 from somnolake.sources.scratch import new_folder
-from somnolake.sources.snapshots import load
+from somnolake.sources.snapshots import input_bytes, load
 from somnolake.streaming.exports import ingest_available, start_ingest, start_screening
 from somnolake.streaming.replay import replay, waves
 from somnolake.transforms.exports import EXTRA_FIELDS, NO_VERSION, bronze_rows, split_lines, verify_checksums
@@ -118,7 +118,7 @@ def checksum_verify(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write bronze out as export files split by device; summarise each device from what is read back."""
     folder = f"{new_folder(spark, 'export')}/records"
-    write_by_device(bronze_of(spark, data_dir), folder)
+    write_by_device(bronze_of(spark, data_dir), folder, export_buckets(input_bytes(spark, data_dir, "device_sessions")))
     return (
         read_written(spark, folder)
         .groupBy("device_id")

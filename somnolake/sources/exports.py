@@ -7,7 +7,8 @@ from pyspark.sql.streaming import DataStreamReader
 from somnolake.functions.json_text import is_blank
 from somnolake.schema import EXPORT
 
-EXPORT_BUCKETS = 32
+BUCKET_BYTES = 64 * 2**20
+MIN_BUCKETS, MAX_BUCKETS = 16, 65_536
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -34,34 +35,33 @@ def land_files(files: DataFrame, folder: str) -> None:
     files.select("file_text").write.mode("append").text(folder)
 
 
-def write_by_device(records: DataFrame, folder: str, buckets: int = EXPORT_BUCKETS) -> None:
+def export_buckets(stored_bytes: int) -> int:
+    """How many subfolders suit the export of a table, so that fetching a device costs the same at any size."""
+    return min(max(stored_bytes // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
+
+
+def write_by_device(records: DataFrame, folder: str, buckets: int = MIN_BUCKETS) -> None:
     """Write records to a new folder in the export format, each device's in one of ``buckets`` subfolders.
 
-    A subfolder per device would mean millions of tiny files. A very large bucket is split over several.
+    A subfolder per device would mean millions of tiny files. A very large bucket is split over several files.
     """
     (
-        records.select(*EXPORT.names, _device_bucket(F.col("device_id"), buckets).alias("device_bucket"))
+        records.selectExpr(*EXPORT.names, f"{buckets} AS buckets")
+        .withColumn("device_bucket", _device_bucket(F.col("device_id")))
         .hint("rebalance", "device_bucket")
-        .write.partitionBy("device_bucket")
+        .write.partitionBy("buckets", "device_bucket")
         .json(folder, ignoreNullFields=False)
     )
 
 
-def read_written(spark: SparkSession, folder: str) -> DataFrame:
-    """All records of a folder made by ``write_by_device``."""
-    return _scan_written(spark, folder).drop("device_bucket")
-
-
-def read_device(spark: SparkSession, folder: str, device_id: str, buckets: int = EXPORT_BUCKETS) -> DataFrame:
-    """One device's records from a folder made by ``write_by_device``, reading only its subfolder."""
-    in_bucket = F.col("device_bucket") == _device_bucket(F.lit(device_id), buckets)
-    of_device = F.col("device_id") == device_id
-    return _scan_written(spark, folder).where(in_bucket & of_device).drop("device_bucket")
-
-
-def _scan_written(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(f"{EXPORT.toDDL()}, device_bucket bigint").json(folder)
+def read_written(spark: SparkSession, folder: str, device_id: str | None = None) -> DataFrame:
+    """The records in a folder made by ``write_by_device``. For one device, only its subfolder is read."""
+    records = spark.read.schema(f"{EXPORT.toDDL()}, buckets int, device_bucket bigint").json(folder)
+    if device_id is not None:
+        in_bucket = F.col("device_bucket") == _device_bucket(F.lit(device_id))
+        records = records.where(in_bucket & (F.col("device_id") == device_id))
+    return records.drop("buckets", "device_bucket")
 
 
-def _device_bucket(device_id: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(device_id), F.lit(buckets))
+def _device_bucket(device_id: Column) -> Column:
+    return F.pmod(F.xxhash64(device_id), "buckets")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from somnolake.functions.json_text import fields_other_than, is_blank, is_complete_object
+from somnolake.functions.json_text import field_names, fields_other_than, is_blank, is_complete_object
 from somnolake.functions.times import stamp
 from somnolake.operators.copies import latest_per_key
 from somnolake.operators.projection import evaluated_once
@@ -31,7 +31,7 @@ def with_fields(lines: DataFrame, fields: StructType = EXPORT) -> DataFrame:
     """
     checked = _with_object_check(lines)
     record = F.from_json(F.when(F.col("is_object"), F.col("line")), fields)
-    return evaluated_once(checked, {"record": record}).select(*checked.columns, "record.*")
+    return evaluated_once(checked, {"record": record}).selectExpr(*checked.columns, *map(_read_field, fields))
 
 
 def bronze_rows(lines: DataFrame, clock: datetime | None = None, layout: StructType = BRONZE) -> DataFrame:
@@ -122,11 +122,20 @@ def _with_object_check(lines: DataFrame) -> DataFrame:
     return evaluated_once(lines, {"is_object": is_complete_object(F.col("line"))})
 
 
+def _read_field(field: StructField) -> str:
+    """SQL for a field of the parsed ``record``. Spark takes quoted text such as "Infinity" for a number."""
+    value = f"record.{field.name}"
+    if field.dataType == NUMBER:
+        was_text = rf"""line RLIKE r'"{field.name}"\s*:\s*"'"""
+        value = f"if(abs({value}) <=> double('infinity') AND {was_text}, NULL, {value})"
+    return f"{value} AS {field.name}"
+
+
 def _inspected(lines: DataFrame) -> DataFrame:
     """Add ``is_object`` and, where it holds, the line's field ``names`` and its export fields' untyped ``values``."""
     text = F.when(F.col("is_object"), F.col("line"))
     untyped = ", ".join(f"{name} variant" for name in EXPORT.names)
-    parsed = {"names": F.json_object_keys(text), "values": F.from_json(text, untyped)}
+    parsed = {"names": field_names(text), "values": F.from_json(text, untyped)}
     return evaluated_once(_with_object_check(lines), parsed)
 
 

@@ -26,7 +26,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[4, 2]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:+UseTransparentHugePages")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.shuffle.partitions", 4)
         .config("spark.sql.session.timeZone", "America/St_Johns")

@@ -38,6 +38,10 @@ def test_a_rule_may_be_a_column_and_build_on_an_earlier_flag(numbers):
     assert values(accepted(numbers, [EVEN, both]), "n") == [2]
 
 
+def test_a_rule_may_be_a_function_of_the_table(numbers):
+    assert values(accepted(numbers, [Rule("filled", lambda rows: rows[0].isNotNull())]), "n") == [-2, 1, 2]
+
+
 def test_rules_of_the_same_name_are_refused(numbers):
     with pytest.raises(ValueError, match="_dq_even"):
         with_flags(numbers, [EVEN, EVEN])

@@ -1,18 +1,23 @@
 """Export files out and in."""
 
+import re
+
 from somnolake.queries.common import bronze_of
 from somnolake.schema import EXPORT
-from somnolake.sources.exports import read_device, read_files, read_written, write_by_device
+from somnolake.sources.exports import read_files, read_written, write_by_device
 from somnolake.transforms.exports import faulty_lines, split_lines
 from tests.builders import land, line, upload, values
 from tests.compare import assert_same_rows
 
 
-def test_written_records_read_back_unchanged_and_by_device(spark, snapshot, tmp_path):
+def test_written_records_read_back_unchanged_and_by_device(spark, snapshot, tmp_path, capsys):
     records, folder = bronze_of(spark, snapshot).select(EXPORT.names), str(tmp_path / "export")
     write_by_device(records, folder)
     assert_same_rows(read_written(spark, folder), records)
-    assert_same_rows(read_device(spark, folder, "Ü3"), records.where("device_id = 'Ü3'"))
+    assert_same_rows(read_written(spark, folder, "Ü3"), records.where("device_id = 'Ü3'"))
+
+    read_written(spark, folder, "Ü3").explain("formatted")
+    assert re.search("PartitionFilters: .*device_bucket", capsys.readouterr().out)
 
 
 def test_faults_in_real_files_are_found_by_line_number(spark, landing):

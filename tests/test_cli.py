@@ -55,6 +55,18 @@ def test_a_closed_gate_and_strict_drift_end_with_a_failure_code(landing, run, sa
     assert run("check-exports", "--landing", landing, "--strict") == 1
 
 
+def test_a_backfill_with_an_adopted_field_is_exported_again(spark, lake, landing, run, salted, tmp_path):
+    land(landing, line(upload(), firmware_version="2.0"))
+    (tmp_path / "options").write_text(f"--landing={landing}\n--name=march\n")
+    assert run("adopt-fields", "--fields", "firmware_version string") == 0
+    assert run("backfill", f"@{tmp_path / 'options'}") == 0
+    assert run("daily", "--landing", landing, *salted, "--stages", "gate", "vault", "silver") == 0
+    assert run("export-jsonl", "--to", tmp_path / "jsonl") == run("export-fhir", "--to", tmp_path / "fhir") == 0
+
+    assert values(lake.clean.read(), "firmware_version") == ["2.0"]
+    assert [spark.read.text(str(tmp_path / name)).count() for name in ("jsonl", "fhir/Observation")] == [1, 2]
+
+
 def test_telemetry_keeps_the_chosen_views(lake, run, given):
     assert run("telemetry", *given("device_telemetry", message("2026-03-01 22:00")), "--views", "status") == 0
     assert (lake.device_status.count(), lake.alerts.exists()) == (1, False)

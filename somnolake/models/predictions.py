@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from somnolake.functions.clinical import MODERATE_AHI
 from somnolake.models.examples import IMPOSSIBLE_AHI, WEEK, adherence_examples, ahi_examples, log_ahi
 from somnolake.sources.lake import Lake
+from somnolake.sources.literals import literal_table
 from somnolake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -110,5 +111,5 @@ def _with_risk(lake: Lake, name: str, training: DataFrame, later: DataFrame, mod
 def _report(lake: Lake, model: str, metrics: dict[str, float | None]) -> None:
     log.info("%s: %s", model, metrics)
     rows = [(model, metric, float(value)) for metric, value in metrics.items() if value is not None]
-    report = lake.spark.createDataFrame(rows, "model string, metric string, value double")
+    report = literal_table(lake.spark, rows, "model string, metric string, value double")
     lake.model_quality.append(report.withColumn("reported_at_utc", F.current_timestamp()))

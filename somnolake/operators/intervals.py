@@ -16,7 +16,7 @@ from somnolake.operators.skew import HEAVY_ROWS, Lookup, heavy_keys, split_by_ke
 LISTED_INTERVALS = 64
 
 _END_OF_TIME = 2**63 - 1
-_BITS_PER_LEVEL = 4
+_BITS_PER_LEVEL = 2
 
 
 def as_of(
@@ -88,6 +88,8 @@ def _flattened(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     best entry is kept. A moment then meets at most one entry per cell size, however many spans hold it.
     """
     spans = spans.selectExpr(*keys, "best", "unix_micros(valid_from_utc) AS _from", "unix_micros(valid_to_utc) AS _to")
+    # Every span turns into dozens of rows, which Spark cannot foresee when it sizes the tasks.
+    spans = spans.repartition(spans.sparkSession.sparkContext.defaultParallelism, "_from", "best")
     cell = [*keys, "_bits", "_cell"]
     entries = _filled_cells(spans.fillna({"_to": _END_OF_TIME})).groupBy(*cell).agg(F.max("best").alias("best"))
     moments = spans.selectExpr(*keys, "explode(array_compact(array(_from, _to))) AS _at")
@@ -102,7 +104,7 @@ def _flattened(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _at_every_level(rows: DataFrame) -> DataFrame:
     """Repeat each row for every cell size; a cell is two to the power of ``_bits`` microseconds long."""
-    return rows.withColumn("_bits", F.explode(F.lit(list(range(0, 64, _BITS_PER_LEVEL)))))
+    return rows.withColumn("_bits", F.expr(f"explode(sequence(0, 63, {_BITS_PER_LEVEL}))"))
 
 
 def _filled_cells(spans: DataFrame) -> DataFrame:

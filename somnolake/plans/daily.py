@@ -5,14 +5,13 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import functions as F
-
 from somnolake.functions.pseudonyms import require_salt
 from somnolake.plans.gate import gate_loads, run_gate
 from somnolake.plans.incremental import refresh_gold
 from somnolake.plans.layers import build_gold, extend_events, refresh_vault, replace_silver
 from somnolake.plans.parallel import run_together
 from somnolake.sources.lake import Lake
+from somnolake.sources.literals import literal_table
 from somnolake.streaming.exports import ingest_available, start_ingest
 from somnolake.transforms.quality import MAX_REJECT_RATE
 
@@ -115,4 +114,4 @@ def _unfinished(lake: Lake, loads: list[str]) -> list[str]:
 
 def _mark_finished(lake: Lake, loads: list[str]) -> None:
     if new := _unfinished(lake, loads):
-        lake.finished_loads.append(lake.spark.tvf.explode(F.lit(new)).toDF("load"))
+        lake.finished_loads.append(literal_table(lake.spark, zip(new), "load string"))

@@ -9,6 +9,7 @@ from somnolake.operators.skew import Lookup
 from somnolake.plans.parallel import run_together
 from somnolake.schema import SESSION_KEY
 from somnolake.sources.lake import Lake
+from somnolake.sources.literals import literal_table
 from somnolake.sources.scratch import materialize, temporary_folder
 from somnolake.transforms import fhir, privacy
 
@@ -42,7 +43,8 @@ def write_research_extract(
         offered, allowed, written = run_together(spark, sessions.count, consented.count, extract.count)
 
     lake.extract_audit.append(
-        spark.createDataFrame(
+        literal_table(
+            spark,
             [(folder, as_of, written, offered - allowed, allowed - written)],
             "folder string, as_of date, extracted bigint, withheld_for_consent bigint, withheld_for_erasure bigint",
         )
@@ -53,7 +55,9 @@ def write_research_extract(
 def write_fhir_export(
     nights: DataFrame, folder: str, measures: Sequence[fhir.Measure] = fhir.NIGHTLY_MEASURES
 ) -> DataFrame:
-    """Write Observations as NDJSON, the format of FHIR bulk data, and read them back."""
+    """Write Observations and their Patients as NDJSON, the format of FHIR bulk data; read the former back."""
     resources = fhir.observations(nights, measures)
     resources.write.json(f"{folder}/Observation")
-    return nights.sparkSession.read.schema(resources.schema).json(f"{folder}/Observation")
+    written = nights.sparkSession.read.schema(resources.schema).json(f"{folder}/Observation")
+    fhir.patients(written).write.json(f"{folder}/Patient")
+    return written

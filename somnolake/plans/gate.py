@@ -4,7 +4,8 @@ import logging
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from somnolake.operators.copies import missing_rows
 from somnolake.plans.parallel import run_together
@@ -42,7 +43,7 @@ def run_gate(lake: Lake, bronze: DataFrame, threshold: float = quality.MAX_REJEC
     The rejects are stored either way, since they are what explains a failure. After one, the previous clean
     table stays in place.
     """
-    verdict = _judge(lake, bronze, threshold)
+    verdict = _judge(lake, bronze, threshold, F.lit(True))
     lake.clean.replace(quality.clean_records(bronze))
     return verdict
 
@@ -50,15 +51,20 @@ def run_gate(lake: Lake, bronze: DataFrame, threshold: float = quality.MAX_REJEC
 def gate_loads(lake: Lake, loads: Collection[str], threshold: float = quality.MAX_REJECT_RATE) -> GateVerdict:
     """Like ``run_gate`` for just some loads of stored bronze, whose clean records join those already there."""
     bronze = lake.bronze.read_loads(loads)
-    verdict = _judge(lake, bronze, threshold)
+    ingested = F.unix_micros("_ingested_at_utc")
+    verdict = _judge(lake, bronze, threshold, ingested >= bronze.agg(F.min(ingested)).first()[0])
     lake.clean.replace_partitions(loads, quality.clean_records(bronze))
     return verdict
 
 
-def _judge(lake: Lake, bronze: DataFrame, threshold: float) -> GateVerdict:
+def _judge(lake: Lake, bronze: DataFrame, threshold: float, may_overlap: Column) -> GateVerdict:
+    """Store the rejects that are not among the quarantined rows that ``may_overlap``, and apply the threshold."""
+    rejects = quality.quarantined_records(bronze.drop(LOAD))
+    if lake.quarantine.exists():
+        rejects = missing_rows(rejects, lake.quarantine.read().where(may_overlap))
     _, counts = run_together(
         lake.spark,
-        lambda: _store_new_rejects(lake, quality.quarantined_records(bronze.drop(LOAD))),
+        lambda: lake.quarantine.append(rejects),
         lambda: quality.gate_verdict(quality.flagged_records(bronze), threshold).first(),
     )
     verdict = GateVerdict(**counts.asDict())
@@ -66,9 +72,3 @@ def _judge(lake: Lake, bronze: DataFrame, threshold: float) -> GateVerdict:
     if not verdict.gate_passed:
         raise GateFailed(verdict, threshold)
     return verdict
-
-
-def _store_new_rejects(lake: Lake, rejects: DataFrame) -> None:
-    if lake.quarantine.exists():
-        rejects = missing_rows(rejects, lake.quarantine.read())
-    lake.quarantine.append(rejects)

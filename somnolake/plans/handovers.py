@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from somnolake.operators.keys import matching
 from somnolake.sources.lake import Lake
-from somnolake.sources.tables import matching
 from somnolake.transforms.custody import handover_entries, holder_history
 
 
@@ -16,4 +16,4 @@ def merge_handovers(lake: Lake, handovers: DataFrame, salt: str) -> None:
     entries = handover_entries(handovers, salt)
     buckets = lake.handover_log.insert_missing(entries, ["device_id", "handover_id"])
     devices = entries.select("device_id").distinct()
-    lake.holders.replace_keys(devices, holder_history(matching(lake.handover_log.read(buckets), devices)))
+    lake.holders.replace_keys(devices, holder_history(matching(lake.handover_log.read(buckets), devices)), buckets)

@@ -12,6 +12,7 @@ from somnolake.functions.times import stamp
 from somnolake.operators.skew import Lookup
 from somnolake.plans.parallel import run_together
 from somnolake.sources.lake import Lake
+from somnolake.sources.literals import literal_table
 from somnolake.sources.scratch import materialize, temporary_folder
 from somnolake.sources.tables import Table
 from somnolake.transforms.access import answers, judge_requests
@@ -56,7 +57,8 @@ def erase_patients(lake: Lake, requests: DataFrame, salt: str, clock: datetime |
         lake.fleet_health.replace(fleet_health(lake.sessions.read()))
     after = run_together(lake.spark, *(table.count for table in tables))
 
-    counts = lake.spark.createDataFrame(
+    counts = literal_table(
+        lake.spark,
         [(table.name, was, was - now, now) for table, was, now in zip(tables, before, after, strict=True)],
         "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint",
     )

@@ -5,11 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from somnolake.operators.keys import matching, possibly_matching
 from somnolake.plans.parallel import run_together
 from somnolake.schema import SESSION_KEY
 from somnolake.sources.lake import Lake
 from somnolake.sources.scratch import materialize, temporary_folder
-from somnolake.sources.tables import matching
 from somnolake.transforms import marts, silver
 from somnolake.transforms.quality import clean_records
 
@@ -57,13 +57,14 @@ def refresh_gold(lake: Lake, bronze: DataFrame, salt: str, name: str) -> None:
 def _new_winners(lake: Lake, bronze: DataFrame, salt: str, folder: str) -> _Winners:
     best = silver.pseudonymised(silver.winning_uploads(clean_records(bronze)), salt)
     best = materialize(best.selectExpr(*silver.SESSION_COLUMNS), folder)
-    partitions = lake.sessions.partitions_of(best)
+    session_count, partitions = lake.sessions.footprint(best)
     if not lake.sessions.exists():
         lake.sessions.create(best.schema)
         if not lake.dropped_sessions.exists():
             return _Winners(best, partitions)
 
     stored = lake.sessions.read(partitions).unionByName(lake.dropped_sessions.read(partitions, or_like=best))
+    stored = possibly_matching(stored, best.select(*SESSION_KEY), session_count)
     rank = F.struct(*silver.UPLOAD_PRECEDENCE)
     rivals = stored.select(*(F.col(name).alias(f"rival_{name}") for name in SESSION_KEY), rank.alias("rival"))
     same_session = [F.col(name) == F.col(f"rival_{name}") for name in SESSION_KEY]

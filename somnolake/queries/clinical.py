@@ -7,7 +7,7 @@ from somnolake.plans.extracts import write_fhir_export
 from somnolake.queries.common import REPORT_DATE, SALT, nights_of, sessions_of, stored_sessions_of
 from somnolake.sources.scratch import new_folder
 from somnolake.sources.snapshots import load
-from somnolake.transforms import adherence, marts, severity
+from somnolake.transforms import adherence, fhir, marts, severity
 
 
 def compliance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def fhir_observation_export(spark: SparkSession, data_dir: str) -> DataFrame:
     written = write_fhir_export(nights_of(spark, data_dir), new_folder(spark, "fhir"))
     return written.select(
         F.col("id").alias("resource_id"),
-        F.col("subject.identifier.value").alias("patient_key"),
+        fhir.subject_key().alias("patient_key"),
         F.to_date("effectiveDateTime").alias("therapy_night"),
         F.col("code.coding")[0]["code"].alias("observation_code"),
         F.col("valueQuantity.value").alias("value"),

@@ -46,7 +46,7 @@ def lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake in which the silver stage has run over the snapshot's stored clean records."""
     lake = new_lake(spark, data_dir)
-    lake.clean.replace(quality.clean_records(load_spread(spark, data_dir, "device_sessions")))
+    lake.clean.replace(spread_clean_of(spark, data_dir))
     build_silver(lake, SALT, NOW)
     return lake
 
@@ -73,6 +73,11 @@ def clean_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.clean_records(bronze_of(spark, data_dir))
 
 
+def spread_clean_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same records, on all cores however few they are, for work on their event lists."""
+    return quality.clean_records(load_spread(spark, data_dir, "device_sessions"))
+
+
 def sessions_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot's silver sessions, computed on the fly."""
     return silver.build_sessions(clean_of(spark, data_dir), SALT)

@@ -29,6 +29,7 @@ from somnolake.queries.common import (
 )
 from somnolake.sources.exports import land_files
 from somnolake.sources.lake import Lake
+from somnolake.sources.literals import literal_table
 from somnolake.transforms.marts import session_date
 from somnolake.transforms.quality import MAX_REJECT_RATE
 
@@ -47,7 +48,7 @@ def medallion_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job over existing bronze and a full landing folder; list the size of its nine tables."""
     lake = lake_with_bronze(spark, data_dir)
     _run_as_far_as_the_gate_allows(lake, new_landing(files_of(spark, data_dir)), LAST_RUN)
-    return spark.createDataFrame(list(row_counts(lake).items()), "table_name string, row_count bigint")
+    return literal_table(spark, row_counts(lake).items(), "table_name string, row_count bigint")
 
 
 def medallion_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def medallion_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     _run_as_far_as_the_gate_allows(lake, landing, LAST_RUN)
 
     if not lake.vault.exists():
-        return spark.createDataFrame([], _RECOVERY_REPORT)
+        return literal_table(spark, [], _RECOVERY_REPORT)
     compliant = lake.compliance.read().groupBy("patient_key").agg(F.sum("compliant_night").alias("compliant_sessions"))
     patients = silver_rows_per_patient(lake).select("patient_key", "_created_at_utc", "session_rows", "event_rows")
     return patients.join(compliant, "patient_key", "left").fillna(0, "compliant_sessions")
@@ -79,7 +80,7 @@ def quality_gate_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gate twice over the same bronze; report the verdict and that the rerun stored nothing more."""
     lake, bronze = new_lake(spark, data_dir), bronze_of(spark, data_dir)
     _gate_report(lake, 1, bronze, MAX_REJECT_RATE)
-    return spark.createDataFrame([_gate_report(lake, 2, bronze, MAX_REJECT_RATE)], _GATE_REPORT).drop("run_no")
+    return literal_table(spark, [_gate_report(lake, 2, bronze, MAX_REJECT_RATE)], _GATE_REPORT).drop("run_no")
 
 
 def quality_gate_abort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def quality_gate_abort(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, bronze = new_lake(spark, data_dir), bronze_of(spark, data_dir)
     earlier, _ = split_at(bronze, "_ingested_at_utc", datetime(2026, 1, 1, tzinfo=UTC))
     reports = [_gate_report(lake, 1, earlier, MAX_REJECT_RATE), _gate_report(lake, 2, bronze, STRICT_REJECT_RATE)]
-    return spark.createDataFrame(reports, _GATE_REPORT).drop("quarantine_rate")
+    return literal_table(spark, reports, _GATE_REPORT).drop("quarantine_rate")
 
 
 def vault_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnolake.queries.common import SALT, clean_of, sessions_of, stored_sessions_of
+from somnolake.queries.common import SALT, clean_of, sessions_of, spread_clean_of, stored_sessions_of
 from somnolake.schema import SESSION_KEY
 from somnolake.transforms import events, nights
 from somnolake.transforms.silver import sessions_with_events
@@ -47,12 +47,12 @@ def nest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of events at most five minutes apart within each session."""
-    return events.event_clusters(clean_of(spark, data_dir))
+    return events.event_clusters(spread_clean_of(spark, data_dir))
 
 
 def event_type_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's monthly events per hour by type, which tells obstructive from central apnea."""
-    return events.event_type_indices(clean_of(spark, data_dir), SALT)
+    return events.event_type_indices(spread_clean_of(spark, data_dir), SALT)
 
 
 def ahi_from_events(spark: SparkSession, data_dir: str) -> DataFrame:

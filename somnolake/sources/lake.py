@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from somnolake.sources.layout import BY_LOAD, LAYOUTS, Layout, Partitioning, by_bucket, by_period
+from somnolake.sources.layout import BY_LOAD, LAYOUTS, Layout, Partitioning
 from somnolake.sources.tables import Table
 
 
@@ -24,13 +24,13 @@ class Lake:
             self.tables.append(Table(spark, name, self.root, prefix, partitioning))
             return self.tables[-1]
 
-        by_session_start = by_period(layout.session_period, "session_start_utc")
-        by_session_date = by_period(layout.session_period, "session_date")
-        by_event_time = by_period(layout.event_period, "event_timestamp_utc")
-        by_event_date = by_period(layout.event_period, "event_date")
-        by_episode_end = by_period(layout.event_period, "episode_end_utc")
-        by_hour_start = by_period(layout.event_period, "hour_start_utc")
-        by_device = by_bucket(layout.device_buckets, "device_id")
+        by_session_start = layout.by_session_period("session_start_utc")
+        by_session_date = layout.by_session_period("session_date")
+        by_event_time = layout.by_event_period("event_timestamp_utc")
+        by_event_date = layout.by_event_period("event_date")
+        by_episode_end = layout.by_event_period("episode_end_utc")
+        by_hour_start = layout.by_event_period("hour_start_utc")
+        by_device = layout.by_device()
 
         # The daily job.
         self.bronze = table("bronze.device_sessions")

@@ -16,45 +16,54 @@ MAIN_LOAD = "main"
 class Partitioning:
     """A table's partition column, and how its value follows from a row.
 
-    Without a ``value``, each write names its own partition, called a load.
+    Without a ``value``, each write names its own partition, called a load. With ``gather``, rows are shuffled
+    to their partition before a write, so that every task does not add a small file to each of many.
     """
 
     column: str
     value: Callable[[], Column] | None = None
+    gather: bool = False
 
 
 BY_LOAD = Partitioning(LOAD)
 
 
-def by_period(period: str, column: str) -> Partitioning:
-    """One partition per ``day``, ``week``, ``month`` or ``year`` of a date, or of an instant named ``*_utc``."""
-
-    def first_day() -> Column:
-        day = utc_date(column) if column.endswith("_utc") else F.col(column)
-        return day if period == "day" else F.trunc(day, period)
-
-    return Partitioning(f"_{period}", first_day)
-
-
-def by_bucket(buckets: int, column: str) -> Partitioning:
-    """A fixed number of partitions, chosen by a column's hash."""
-    return Partitioning(f"_bucket_of_{buckets}", lambda: F.pmod(F.xxhash64(column), F.lit(buckets)))
-
-
 @dataclass(frozen=True)
 class Layout:
     """How finely a lake is partitioned. It is chosen when the lake is created, and another one is refused later.
 
-    Finer partitions make a late upload cheaper to merge, but on little data they only yield tiny files.
+    A period is a ``day``, ``week``, ``month`` or ``year``. Finer partitions make a late upload cheaper to
+    merge, but on little data they only yield tiny files.
     """
 
     session_period: str
     event_period: str
     device_buckets: int
+    gather: bool = True
+
+    def by_session_period(self, column: str) -> Partitioning:
+        """For tables of sessions, by a date column or an instant named ``*_utc``."""
+        return self._by_period(self.session_period, column)
+
+    def by_event_period(self, column: str) -> Partitioning:
+        """The same for tables of live events."""
+        return self._by_period(self.event_period, column)
+
+    def by_device(self) -> Partitioning:
+        """For tables that are changed a whole device at a time."""
+        buckets = self.device_buckets
+        return Partitioning(f"_bucket_of_{buckets}", lambda: F.pmod(F.xxhash64("device_id"), buckets), self.gather)
+
+    def _by_period(self, period: str, column: str) -> Partitioning:
+        def first_day() -> Column:
+            day = utc_date(column) if column.endswith("_utc") else F.col(column)
+            return day if period == "day" else F.trunc(day, period)
+
+        return Partitioning(f"_{period}", first_day, self.gather)
 
 
 LAYOUTS = {
-    "small": Layout(session_period="year", event_period="week", device_buckets=2),
+    "small": Layout(session_period="year", event_period="week", device_buckets=2, gather=False),
     "medium": Layout(session_period="month", event_period="day", device_buckets=16),
     "large": Layout(session_period="day", event_period="day", device_buckets=256),
 }

@@ -10,12 +10,14 @@ import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from threading import RLock
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from somnolake.operators.keys import matching, possibly_matching
 from somnolake.operators.skew import Lookup
 from somnolake.sources.folders import is_present, read_note, write_note
 from somnolake.sources.layout import BY_LOAD, LOAD, MAIN_LOAD, Partitioning
@@ -28,10 +30,11 @@ class SchemaMismatch(ValueError):
     """The rows to be written do not have the stored table's columns."""
 
 
-def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Semi-join, or anti-join, rows to all the columns of ``keys``, with null equal to null."""
-    renamed = keys.toDF(*(f"_key_{name}" for name in keys.columns))
-    return rows.join(renamed, [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns], how)
+class Footprint(NamedTuple):
+    """How many rows a batch has, and the partitions of a table into which they fall."""
+
+    row_count: int
+    partitions: list[str]
 
 
 @dataclass(frozen=True)
@@ -85,10 +88,12 @@ class Table:
         return sorted(unquote(row.partition.split("=", 1)[1]) for row in listing)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that can hold such rows: a few days, months or buckets however many the rows."""
-        if self.partitioning.value is None:
-            return self.partitions()
-        return rows.agg(F.collect_set(self.partitioning.value().cast("string"))).first()[0]
+        """The partitions that can hold such rows: a few periods or buckets however many the rows."""
+        return self.partitions() if self.partitioning.value is None else self.footprint(rows).partitions
+
+    def footprint(self, rows: DataFrame) -> Footprint:
+        """Measure a batch for a table whose partitions follow from its rows."""
+        return Footprint(*rows.agg(F.count("*"), F.collect_set(self.partitioning.value().cast("string"))).first())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -98,15 +103,19 @@ class Table:
         """Add rows as a named load. Writing that load again replaces it, so a retry adds nothing."""
         self._overwrite([], rows.withColumn(LOAD, F.lit(load)))
 
-    def insert_missing(self, rows: DataFrame, key: Sequence[str], partitions: list[str] | None = None) -> list[str]:
+    def insert_missing(self, rows: DataFrame, key: Sequence[str], source: DataFrame | None = None) -> list[str]:
         """Insert-only merge: add the rows whose key is not stored yet. Returns the partitions searched.
 
-        ``rows`` must not repeat a key, and the key must determine the partition. Naming the rows'
-        ``partitions`` saves a pass over them.
+        ``rows`` must not repeat a key, and the key must determine the partition. If they are costly, name a
+        cheaper ``source`` that has all their keys, to find out from it where to search.
         """
-        if partitions is None:
-            partitions = self.partitions_of(rows)
-        self.append(matching(rows, self.read(partitions, or_like=rows).select(*key), "left_anti"))
+        if self.partitioning.value is None:
+            partitions, stored = self.partitions(), self.read(or_like=rows)
+        else:
+            keys = (rows if source is None else source).select(*key)
+            key_count, partitions = self.footprint(keys)
+            stored = possibly_matching(self.read(partitions, or_like=rows), keys, key_count)
+        self.append(matching(rows, stored.select(*key), "left_anti"))
         return partitions
 
     def replace(self, rows: DataFrame, new_schema: bool = False) -> None:
@@ -134,12 +143,13 @@ class Table:
         """Remove the rows with the listed keys and return their number. Only their partitions are rewritten."""
         found = dict(keys.join(self._stored(), "left_semi").groupBy(self.partitioning.column).count().collect())
         if found:
-            self._overwrite(found, keys.join(self._stored(found), "left_anti"))
+            kept = keys.join(self._stored(found), "left_anti")
+            self._overwrite(found, kept if keys.is_small else self._gathered(kept))
         return sum(found.values())
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite every row through ``change``, which keeps all columns and moves no row's partition."""
-        self._overwrite(self.partitions(), change(self._stored()))
+        self._overwrite(self.partitions(), self._gathered(change(self._stored())))
 
     def add_columns(self, fields: StructType) -> None:
         """Widen the table by the fields that it lacks. No file is rewritten; old rows read as null."""
@@ -173,9 +183,13 @@ class Table:
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         if self.partitioning.value is not None:
-            return rows.withColumn(self.partitioning.column, self.partitioning.value().cast("string"))
+            return self._gathered(rows.withColumn(self.partitioning.column, self.partitioning.value().cast("string")))
         return rows if LOAD in rows.columns else rows.withColumn(LOAD, F.lit(MAIN_LOAD))
 
+    def _gathered(self, placed: DataFrame) -> DataFrame:
+        # Unlike a repartition, a rebalance splits a partition that is too large for one task.
+        return placed.hint("rebalance", self.partitioning.column) if self.partitioning.gather else placed
+
     @property
     def _note(self) -> str:
         return f"{self.location}.schema.json"
@@ -216,15 +230,11 @@ class Table:
             self.spark.catalog.recoverPartitions(self.catalog_name)
 
     def _arranged(self, placed: DataFrame) -> DataFrame:
-        """Rows that carry their partition, checked against the table and ready to be inserted."""
+        """Rows that carry their partition, checked against the table and with its order of columns."""
         self.create(placed.schema)
         target = self.spark.table(self.catalog_name)
         if differences := set(target.dtypes) ^ set(placed.dtypes):
             raise SchemaMismatch(f"{self.name} and the new rows differ in {sorted(differences)}")
-        if self.partitioning.value is not None:
-            # Otherwise every task would add a small file to every partition. Unlike a repartition, a
-            # rebalance splits a partition that is too large for one task.
-            placed = placed.hint("rebalance", self.partitioning.column)
         return placed.selectExpr(*target.columns)
 
     def _overwrite(self, partitions: Collection[str], placed: DataFrame) -> None:

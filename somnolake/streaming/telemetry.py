@@ -16,20 +16,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from somnolake.functions.times import DAY, utc_date
+from somnolake.operators.keys import matching
 from somnolake.plans.parallel import run_together
 from somnolake.sources.lake import Lake
 from somnolake.sources.scratch import materialize, temporary_folder
-from somnolake.sources.tables import Table, matching
-from somnolake.streaming.runner import start_stream
+from somnolake.sources.tables import Table
+from somnolake.streaming.runner import start_stream, state_partitions
 from somnolake.transforms import monitoring
-from somnolake.transforms.telemetry import LIVE_EVENT_COLUMNS, feed_health, live_events, rejected_messages
+from somnolake.transforms.telemetry import (
+    LIVE_EVENT_COLUMNS,
+    feed_health,
+    live_events,
+    rejected_messages,
+    valid_messages,
+)
 
 
 class Arrival(NamedTuple):
-    """A micro-batch's name, its distinct events, already stored, and the periods in which they happened."""
+    """A micro-batch's name, its valid messages, whose events are already stored, and those events' periods."""
 
     name: str
-    events: DataFrame
+    messages: DataFrame
     periods: list[str]
 
 
@@ -45,13 +52,13 @@ def start_telemetry(
     """
 
     def ingest(batch: DataFrame, load: str) -> None:
-        events = live_events(batch)
+        valid = valid_messages(batch)
         periods, _ = run_together(
             lake.spark,
-            lambda: lake.live_events.insert_missing(events, LIVE_EVENT_COLUMNS),
+            lambda: lake.live_events.insert_missing(live_events(valid), LIVE_EVENT_COLUMNS, source=valid),
             lambda: lake.rejected_messages.write_load(rejected_messages(batch), load),
         )
-        run_together(lake.spark, *(partial(view, lake, Arrival(load, events, periods)) for view in views))
+        run_together(lake.spark, *(partial(view, lake, Arrival(load, valid, periods)) for view in views))
 
     return start_stream(messages, lake.checkpoint("telemetry"), ingest, every)
 
@@ -95,9 +102,9 @@ def update_device_status(lake: Lake, arrival: Arrival) -> None:
 
 def update_patient_days(lake: Lake, arrival: Arrival) -> None:
     """View: ``lake.attributed_events`` and ``lake.patient_days``, by the holders known when an event arrives."""
-    holders = matching(lake.holders.read(), arrival.events.select("device_id").distinct())
-    attributed = monitoring.attribute_to_holders(arrival.events, holders)
-    lake.attributed_events.insert_missing(attributed, LIVE_EVENT_COLUMNS, arrival.periods)
+    holders = matching(lake.holders.read(), arrival.messages.select("device_id").distinct())
+    attributed = monitoring.attribute_to_holders(live_events(arrival.messages), holders)
+    lake.attributed_events.insert_missing(attributed, LIVE_EVENT_COLUMNS, source=arrival.messages)
     days = monitoring.patient_days(lake.attributed_events.read(arrival.periods))
     lake.patient_days.replace_partitions(arrival.periods, days)
 
@@ -125,7 +132,9 @@ def start_feed_health(
             lake.feed_health.replace_keys(hours.select("hour_start_utc"), hours)
 
     hourly = feed_health(messages.withWatermark("received_at_utc", f"{disorder.total_seconds()} seconds"))
-    return start_stream(hourly, lake.checkpoint("feed_health"), upsert, every, output_mode="update")
+    # The state is one row per open hour however busy the feed, and the counting happens before the shuffle.
+    with state_partitions(messages.sparkSession, 2):
+        return start_stream(hourly, lake.checkpoint("feed_health"), upsert, every, output_mode="update")
 
 
 def _from_just_before(table: Table, days: list[str]) -> list[str]:

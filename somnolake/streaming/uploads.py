@@ -35,6 +35,6 @@ def start_replay_dedupe(lake: Lake, bronze: DataFrame, salt: str, every: timedel
     def keep_first(batch: DataFrame, _load: str) -> None:
         earliest = F.min(F.struct(F.col("_ingested_at_utc").alias("first_ingested_utc"), "record_id"))
         first_copies = batch.groupBy(*REPLAY_KEY).agg(earliest.alias("first")).select(*REPLAY_KEY, "first.*")
-        lake.first_uploads.insert_missing(first_copies, REPLAY_KEY, lake.first_uploads.partitions_of(batch))
+        lake.first_uploads.insert_missing(first_copies, REPLAY_KEY, source=batch)
 
     return start_stream(copies, lake.checkpoint("replay_dedupe"), keep_first, every)

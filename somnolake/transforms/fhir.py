@@ -1,4 +1,4 @@
-"""Nightly results as FHIR R4 Observation resources."""
+"""Nightly results as FHIR R4 resources."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -13,6 +13,9 @@ OBSERVATION_CATEGORIES = "http://terminology.hl7.org/CodeSystem/observation-cate
 LOCAL_CODES = "urn:somnolake:observation"
 PATIENT_KEYS = "urn:somnolake:patient-key"
 
+# No one person can use a device for longer in one night, even when the clocks go back.
+LONGEST_NIGHT_MINUTES = 25 * 60
+
 
 class Measure(NamedTuple):
     """A column of the patient nights, with the code and the UCUM unit under which it is reported."""
@@ -35,25 +38,42 @@ def observations(nights: DataFrame, measures: Sequence[Measure] = NIGHTLY_MEASUR
     """One Observation per night and measure with a value, its elements as columns in the standard's order.
 
     The id depends only on patient, night and code, so exporting a restated night updates the receiver's
-    resource. The subject is named by pseudonym. Pass other measures to use the receiver's own codes.
+    resource. A night of impossible length, as under a placeholder id, is marked ``preliminary``. Pass other
+    measures to use the receiver's own codes.
     """
+    status = F.when(F.col("total_minutes") > LONGEST_NIGHT_MINUTES, "preliminary").otherwise("final")
     night = F.col("therapy_night").cast("string")
     return (
-        nights.select("patient_key", "therapy_night", F.inline(F.array(*map(_result, measures))))
+        nights.select("*", F.inline(F.array(*map(_result, measures))))
         .where(F.col("valueQuantity.value").isNotNull())
         .select(
             F.lit("Observation").alias("resourceType"),
             F.sha2(F.concat_ws("/", "patient_key", night, F.col("code.coding")[0]["code"]), 256).alias("id"),
-            F.lit("final").alias("status"),
+            status.alias("status"),
             F.array(_concept(OBSERVATION_CATEGORIES, "therapy", "Therapy")).alias("category"),
             "code",
-            _element(identifier=_element(system=PATIENT_KEYS, value=F.col("patient_key"))).alias("subject"),
+            _element(reference=F.concat(F.lit("Patient/"), "patient_key")).alias("subject"),
             night.alias("effectiveDateTime"),
             "valueQuantity",
         )
     )
 
 
+def patients(written_observations: DataFrame) -> DataFrame:
+    """The Patient resources that the observations refer to. Each holds nothing but the pseudonym."""
+    keys = written_observations.select(subject_key().alias("id")).distinct()
+    return keys.select(
+        F.lit("Patient").alias("resourceType"),
+        "id",
+        F.array(_element(system=PATIENT_KEYS, value=F.col("id"))).alias("identifier"),
+    )
+
+
+def subject_key() -> Column:
+    """The pseudonym of an observation's patient."""
+    return F.substring_index("subject.reference", "/", -1)
+
+
 def _element(**parts: Column | str) -> Column:
     return F.struct(*(F.lit(part).alias(name) for name, part in parts.items()))
 

@@ -123,15 +123,17 @@ def test_a_column_without_a_privacy_class_is_refused(spark):
 
 
 def test_fhir_files_hold_one_observation_per_night_and_known_measure(spark, tmp_path):
-    def export(name: str, ahi: float) -> list[dict]:
-        sessions = silver(spark, upload(ahi=ahi), upload("2026-03-03 01:00", 90, ahi=float("nan")))
-        write_fhir_export(patient_nights(sessions), str(tmp_path / name))
-        files = (tmp_path / name / "Observation").glob("part-*")
-        return [json.loads(text) for path in files for text in path.read_text().splitlines()]
-
-    resources = export("first", 3.456)
-    results = [(r["effectiveDateTime"], r["valueQuantity"]["code"], r["valueQuantity"]["value"]) for r in resources]
+    def export(name: str, *uploads: dict) -> list[list[dict]]:
+        write_fhir_export(patient_nights(silver(spark, *uploads)), str(tmp_path / name))
+        files = ((tmp_path / name / kind).glob("part-*") for kind in ("Observation", "Patient"))
+        return [[json.loads(text) for path in paths for text in path.read_text().splitlines()] for paths in files]
+
+    observations, patients = export("first", upload(ahi=3.456), upload("2026-03-03 01:00", 90, ahi=float("nan")))
+    results = [(o["effectiveDateTime"], o["valueQuantity"]["code"], o["valueQuantity"]["value"]) for o in observations]
     assert sorted(results) == [("2026-03-01", "/h", 3.46), ("2026-03-01", "min", 400), ("2026-03-02", "min", 90)]
-    subjects = {(r["resourceType"], r["status"], r["subject"]["identifier"]["value"]) for r in resources}
-    assert subjects == {("Observation", "final", key_of("ANNA"))}
-    assert len({r["id"] for r in resources} & {r["id"] for r in export("restated", 9.0)}) == 3
+    assert {(o["status"], o["subject"]["reference"]) for o in observations} == {("final", f"Patient/{key_of('ANNA')}")}
+    assert [(patient["resourceType"], patient["id"]) for patient in patients] == [("Patient", key_of("ANNA"))]
+
+    restated, _ = export("restated", *(upload(device_id=f"D{n}") for n in range(4)))
+    assert {o["id"] for o in restated} < {o["id"] for o in observations}
+    assert [o["status"] for o in restated] == ["preliminary"] * 2

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from somnolake.operators.skew import Lookup
 from somnolake.schema import TEXT, record
-from somnolake.sources.layout import LAYOUTS, by_period, layout_for
+from somnolake.sources.layout import LAYOUTS, layout_for
 from somnolake.sources.scratch import materialize, scratch_root, temporary_folder
 from somnolake.sources.tables import SchemaMismatch, Table
 from tests.builders import frame, values
@@ -25,7 +25,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(lake, rows) -> Table:
-    stored = replace(lake.bronze, partitioning=by_period("month", "day"))
+    stored = replace(lake.bronze, partitioning=LAYOUTS["medium"].by_session_period("day"))
     stored.append(rows((JANUARY, "a"), (FEBRUARY, "b"), (MARCH, None)))
     return stored
 
@@ -86,7 +86,7 @@ def test_a_new_catalog_finds_the_files_but_refuses_another_layout(table, rows):
     found = replace(table, prefix=f"{table.prefix}later_")
     assert values(found.read(), "name", "colour") == [(None, None), ("a", None), ("b", None), ("c", "red")]
     with pytest.raises(SchemaMismatch, match="layout"):
-        replace(table, prefix=f"{table.prefix}other_", partitioning=by_period("day", "day")).read()
+        replace(table, prefix=f"{table.prefix}other_", partitioning=LAYOUTS["large"].by_session_period("day")).read()
 
 
 def test_larger_lakes_get_finer_layouts():

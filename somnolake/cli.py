@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -124,12 +125,12 @@ def _retention(options: Options) -> None:
 def _export_jsonl(options: Options) -> None:
     """Write bronze out again as export files split by device."""
     lake = _lake(options)
-    write_by_device(lake.bronze.read(), options.to, export_buckets(stored_bytes(lake.spark, lake.bronze.location)))
+    write_by_device(lake.bronze.read(), options.output, export_buckets(stored_bytes(lake.spark, lake.bronze.location)))
 
 
 def _export_fhir(options: Options) -> None:
     """Write every patient night's AHI and use as FHIR Observations."""
-    extracts.write_fhir_export(patient_nights(_lake(options).sessions.read()), options.to)
+    extracts.write_fhir_export(patient_nights(_lake(options).sessions.read()), options.output)
 
 
 def _query(options: Options) -> None:
@@ -176,47 +177,56 @@ def _seconds(text: str) -> timedelta:
 
 
 _OPTIONS = {
-    "--root": {"required": True, "help": "the lake's folder"},
+    "--root": {"help": "the lake's folder"},
     "--prefix": {"default": "", "help": "goes before each schema name, to keep environments apart"},
     "--layout": {"choices": LAYOUTS, "default": "medium", "help": "how finely the lake is partitioned"},
-    "--landing": {"required": True, "help": "a folder of JSON-lines exports"},
-    "--salt-file": {"dest": "salt", "type": _salt, "required": True, "help": "a local file that holds the salt"},
+    "--landing": {"help": "a folder of JSON-lines exports"},
+    "--salt-file": {"dest": "salt", "type": _salt, "metavar": "FILE", "help": "a local file that holds the salt"},
     "--clock": {"type": _instant, "help": "the ISO-8601 time to stamp rows with (default: now)"},
     "--threshold": {"type": float, "default": MAX_REJECT_RATE, "help": "the share of rejects that the gate allows"},
     "--stages": {"nargs": "+", "choices": daily.STAGES, "default": daily.STAGES, "help": "run only these stages"},
     "--every": {"type": _seconds, "metavar": "SECONDS", "help": "keep running and look for input at this interval"},
     "--files-per-batch": {"type": int, "help": "take at most this many files in one micro-batch"},
-    "--name": {"required": True, "help": "names the load; using the name again replaces it"},
+    "--name": {"help": "names the load; using the name again replaces it"},
     "--strict": {"action": "store_true", "help": "fail on any drift"},
-    "--fields": {"required": True, "help": "names and types, such as 'firmware_version string'"},
-    "--to": {"required": True, "help": "a new folder for the files"},
+    "--fields": {"help": "names and types, such as 'firmware_version string'"},
     "--views": {"nargs": "*", "choices": VIEWS, "default": [], "help": "the tables to keep current"},
-    "--as-of": {"type": date.fromisoformat, "required": True, "help": "the date on which ages are judged"},
-    "--input": {"required": True, "help": "a Parquet file or folder"},
-    "--output": {"help": "a new folder for the whole result as Parquet (default: show the first rows)"},
-    "--snapshot": {"required": True, "help": "a folder with one Parquet table per input"},
-    "query": {"choices": all_queries(), "metavar": "QUERY", "help": "see the list command"},
+    "--as-of": {"type": date.fromisoformat, "metavar": "DATE", "help": "the date on which ages are judged"},
+    "--input": {"help": "a Parquet file or folder"},
+    "--output": {"help": "a new folder for the whole result; without one, a report shows its first rows"},
+    "--snapshot": {"help": "a folder with one Parquet table per input"},
+    "--query": {"choices": all_queries(), "metavar": "QUERY", "help": "see the list command"},
 }
-_LAKE = ("--root", "--prefix", "--layout")
-_RUN = (*_LAKE, "--landing", "--salt-file", "--clock", "--threshold")
-_COMMANDS: dict[str, tuple[Callable[[Options], None], Sequence[str]]] = {
-    "daily": (_daily, (*_RUN, "--stages")),
-    "increment": (_increment, _RUN),
-    "ingest": (_ingest, (*_LAKE, "--landing", "--every", "--files-per-batch")),
-    "backfill": (_backfill, (*_LAKE, "--landing", "--name", "--clock")),
-    "check-exports": (_check_exports, (*_LAKE, "--landing", "--strict", "--output")),
-    "adopt-fields": (_adopt_fields, (*_LAKE, "--fields")),
-    "telemetry": (_telemetry, (*_LAKE, "--input", "--views", "--every")),
-    "handovers": (_handovers, (*_LAKE, "--input", "--salt-file")),
-    "amend": (_amend, (*_LAKE, "--input", "--clock")),
-    "erase": (_erase, (*_LAKE, "--input", "--salt-file", "--clock", "--output")),
-    "reidentify": (_reidentify, (*_LAKE, "--input", "--output")),
-    "rotate-salt": (_rotate_salt, (*_LAKE, "--salt-file")),
-    "retention": (_retention, (*_LAKE, "--as-of", "--output")),
-    "export-jsonl": (_export_jsonl, (*_LAKE, "--to")),
-    "export-fhir": (_export_fhir, (*_LAKE, "--to")),
-    "query": (_query, ("query", "--snapshot", "--output")),
-    "list": (_list, ()),
+
+
+class _Command(NamedTuple):
+    run: Callable[[Options], None]
+    required: Sequence[str] = ()
+    optional: Sequence[str] = ()
+
+
+def _on_lake(run: Callable[[Options], None], required: Sequence[str], optional: Sequence[str] = ()) -> _Command:
+    return _Command(run, ["--root", *required], [*optional, "--prefix", "--layout"])
+
+
+_COMMANDS = {
+    "daily": _on_lake(_daily, ["--salt-file"], ["--landing", "--clock", "--threshold", "--stages"]),
+    "increment": _on_lake(_increment, ["--salt-file"], ["--landing", "--clock", "--threshold"]),
+    "ingest": _on_lake(_ingest, ["--landing"], ["--every", "--files-per-batch"]),
+    "backfill": _on_lake(_backfill, ["--landing", "--name"], ["--clock"]),
+    "check-exports": _on_lake(_check_exports, ["--landing"], ["--strict", "--output"]),
+    "adopt-fields": _on_lake(_adopt_fields, ["--fields"]),
+    "telemetry": _on_lake(_telemetry, ["--input"], ["--views", "--every"]),
+    "handovers": _on_lake(_handovers, ["--input", "--salt-file"]),
+    "amend": _on_lake(_amend, ["--input"], ["--clock"]),
+    "erase": _on_lake(_erase, ["--input", "--salt-file"], ["--clock", "--output"]),
+    "reidentify": _on_lake(_reidentify, ["--input"], ["--output"]),
+    "rotate-salt": _on_lake(_rotate_salt, ["--salt-file"]),
+    "retention": _on_lake(_retention, ["--as-of"], ["--output"]),
+    "export-jsonl": _on_lake(_export_jsonl, ["--output"]),
+    "export-fhir": _on_lake(_export_fhir, ["--output"]),
+    "run": _Command(_query, ["--query", "--snapshot"], ["--output"]),
+    "list": _Command(_list),
 }
 
 
@@ -227,9 +237,9 @@ def _parser() -> argparse.ArgumentParser:
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (run, options) in _COMMANDS.items():
+    for name, (run, required, optional) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+        for option in (*required, *optional):
+            command.add_argument(option, required=option in required, **_OPTIONS[option])
     return parser

@@ -4,13 +4,11 @@ Intervals run from ``valid_from_utc`` up to but not including ``valid_to_utc``,
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from somnolake.functions.times import HOUR, time_slice
-from somnolake.operators.ordered import highest, running, total
+from somnolake.operators.ordered import highest, running, time_slices, total
 from somnolake.operators.skew import HEAVY_ROWS, Lookup, heavy_keys, split_by_keys
 
 LISTED_INTERVALS = 64
@@ -19,13 +17,7 @@ _END_OF_TIME = 2**63 - 1
 _BITS_PER_LEVEL = 2
 
 
-def as_of(
-    points: DataFrame,
-    history: DataFrame,
-    keys: Sequence[str],
-    at: str,
-    slice_width: timedelta = HOUR,
-) -> DataFrame:
+def as_of(points: DataFrame, history: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
     """Add ``in_force``: the row of ``history`` whose interval holds the point's time, as a struct, or null.
 
     A key's intervals must not overlap. Points and interval starts are put on one timeline, and the latest
@@ -38,7 +30,7 @@ def as_of(
     timeline = points.withColumn("_is_point", F.lit(True)).unionByName(starts, allowMissingColumns=True)
     latest_start = {"in_force": highest(F.col("in_force"))}
     order = [at, F.asc_nulls_first("_is_point")]
-    carried = running(timeline, keys, order, latest_start, time_slice(at, slice_width))
+    carried = running(timeline, keys, order, latest_start, time_slices(timeline, at))
 
     valid_to = F.col("in_force.valid_to_utc")
     unexpired = F.when(valid_to.isNull() | (valid_to > F.col(at)), F.col("in_force"))
@@ -139,7 +131,7 @@ def overlaps(
     spans = spans.select(key, channel, start, end)
     ordinary, heavy = split_by_keys(spans, heavy_keys(spans, [key], heavy_above), [key])
     whole = _sweep(ordinary.repartition(key), key, channel, start, end, slices=None)
-    sliced = _sweep(heavy, key, channel, start, end, slices=time_slice("_at", HOUR))
+    sliced = _sweep(heavy, key, channel, start, end, slices=time_slices(heavy, "_at"))
     return whole.unionByName(sliced)
 
 

@@ -1,10 +1,11 @@
 """Scans over each key's rows in order, without putting a whole key into one task.
 
 A window partitioned by the key alone sends a placeholder id with a third of all rows to a single task.
-These operators cut each key's order into *slices*, usually hours, and scan the slices in parallel. Only the
+These operators cut each key's order into *slices*, usually of time, and scan those in parallel. Only the
 few rows at the edges of each slice then meet in one window per key, to pass on what crosses the cuts.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from operator import add
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 
 from somnolake.functions.times import HOUR, micros, micros_between, time_slice
 
+# Half a year of evenings has several hundred busy hours, enough slices to fill this many tasks evenly.
+TASKS_FILLED_BY_HOURS = 200
+NARROWEST_SLICE = timedelta(minutes=1)
+
 
 class Fold(NamedTuple):
     """An aggregate of ``value`` that can be computed in parts, and the way to combine two parts."""
@@ -39,6 +44,12 @@ def highest(value: Column) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
+def time_slices(rows: DataFrame, at: str) -> Column:
+    """Slices for rows in time order: hours, or shorter ones where the session has many tasks to fill."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return time_slice(at, max(HOUR / math.ceil(tasks / TASKS_FILLED_BY_HOURS), NARROWEST_SLICE))
+
+
 def _sliced(rows: DataFrame, keys: Sequence[str], slices: Column) -> DataFrame:
     # Explicit, because a window would accept rows that an earlier join left partitioned by the key alone.
     return rows.withColumn("_slice", slices).repartition(*keys, "_slice")
@@ -83,14 +94,7 @@ def running(
     return local.withColumns(carries).withColumns(results).drop("_slice", "_lane", *carries)
 
 
-def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    at: str,
-    value: str,
-    depth: int,
-    slice_width: timedelta = HOUR,
-) -> DataFrame:
+def with_preceding(rows: DataFrame, keys: Sequence[str], at: str, value: str, depth: int) -> DataFrame:
     """Add ``preceding``, the values of the key's up to ``depth`` rows before this one, oldest first.
 
     Times must be unique within a key, and values non-null.
@@ -98,7 +102,8 @@ def with_preceding(
     own_slice = Window.partitionBy(*keys, "_slice").orderBy(at)
     is_head = F.row_number().over(own_slice) <= depth
     is_tail = F.lead(F.lit(1), depth).over(own_slice).isNull()
-    local = _sliced(rows, keys, time_slice(at, slice_width)).withColumns(
+    # Each edge here is ``depth`` rows thick, so the slices are made that many times wider.
+    local = _sliced(rows, keys, F.floor(time_slices(rows, at) / depth)).withColumns(
         {
             "preceding": F.when(~is_head, F.collect_list(value).over(own_slice.rowsBetween(-depth, -1))),
             "_lane": _lane(is_head | is_tail),
@@ -110,13 +115,13 @@ def with_preceding(
     return local.withColumn("preceding", completed).drop("_slice", "_lane")
 
 
-def runs(rows: DataFrame, keys: Sequence[str], at: str, value: str, slice_width: timedelta = HOUR) -> DataFrame:
+def runs(rows: DataFrame, keys: Sequence[str], at: str, value: str) -> DataFrame:
     """Turn each key's observations into a type-2 history: one row per unbroken run of an equal value.
 
     Returns the keys, the value, ``valid_from_utc``, ``valid_to_utc`` (the next run's start, null for the
     last) and ``row_count``. Null equals null. Times must be unique within a key.
     """
-    observations = _sliced(rows, keys, time_slice(at, slice_width)).select(
+    observations = _sliced(rows, keys, time_slices(rows, at)).select(
         *keys,
         "_slice",
         value,

@@ -12,7 +12,7 @@ from somnolake.plans.layers import build_gold, extend_events, refresh_vault, rep
 from somnolake.plans.parallel import run_together
 from somnolake.sources.lake import Lake
 from somnolake.sources.literals import literal_table
-from somnolake.streaming.exports import ingest_available, start_ingest
+from somnolake.streaming.exports import start_ingest
 from somnolake.transforms.quality import MAX_REJECT_RATE
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ class StageFailed(RuntimeError):
 
 def run_daily(
     lake: Lake,
-    landing: str,
+    landing: str | None,
     salt: str,
     clock: datetime | None = None,
     threshold: float = MAX_REJECT_RATE,
@@ -39,14 +39,15 @@ def run_daily(
     """Ingest new files, gate all of bronze, then refresh the vault, silver and gold.
 
     Stages pass data only through stored tables and can all be repeated, so the way to recover from any
-    interruption is to run the job again. ``stages`` lets a scheduler run them as separate tasks.
+    interruption is to run the job again. ``stages`` lets a scheduler run them as separate tasks. Pass no
+    ``landing`` folder where a stream of its own keeps bronze filled.
     """
     require_salt(salt)
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"unknown stages: {', '.join(sorted(unknown))}")
     clock = clock or datetime.now(UTC)
     actions = {
-        "ingest": lambda: ingest_available(lake, landing, clock),
+        "ingest": lambda: _ingest(lake, landing, clock),
         "gate": lambda: run_gate(lake, lake.bronze.read_loads(), threshold),
         "vault": lambda: refresh_vault(lake, lake.clean.read(), salt, clock),
         "silver": lambda: replace_silver(lake, salt),
@@ -61,7 +62,7 @@ def run_daily(
 
 
 def run_increment(
-    lake: Lake, landing: str, salt: str, clock: datetime | None = None, threshold: float = MAX_REJECT_RATE
+    lake: Lake, landing: str | None, salt: str, clock: datetime | None = None, threshold: float = MAX_REJECT_RATE
 ) -> list[str]:
     """The daily job for a large lake: take only bronze's unfinished loads through the layers, and name them.
 
@@ -73,7 +74,7 @@ def run_increment(
     clock = clock or datetime.now(UTC)
     lake.create_schemas()
     with _stage("ingest"):
-        start_ingest(lake, landing, clock).awaitTermination()
+        _ingest(lake, landing, clock)
     loads = _unfinished(lake, lake.bronze.partitions())
     if not loads:
         return loads
@@ -85,7 +86,7 @@ def run_increment(
     with _stage("silver"):
         extend_events(lake, loads, salt)
     with _stage("gold"):
-        refresh_gold(lake, lake.clean.read(loads), salt, name=f"{clock:%Y-%m-%dT%H%M%S}")
+        refresh_gold(lake, lake.clean.read(loads), salt, name=loads[0])
     _mark_finished(lake, loads)
     return loads
 
@@ -106,6 +107,11 @@ def _stage(name: str) -> Iterator[None]:
         raise StageFailed(name, error) from error
 
 
+def _ingest(lake: Lake, landing: str | None, clock: datetime) -> None:
+    if landing is not None:
+        start_ingest(lake, landing, clock).awaitTermination()
+
+
 def _unfinished(lake: Lake, loads: list[str]) -> list[str]:
     """The loads that have not reached gold yet. There is one per ingest batch, not per row or file."""
     finished = {row.load for row in lake.finished_loads.read().collect()} if lake.finished_loads.exists() else set()

@@ -55,29 +55,33 @@ def refresh_gold(lake: Lake, bronze: DataFrame, salt: str, name: str) -> None:
 
 
 def _new_winners(lake: Lake, bronze: DataFrame, salt: str, folder: str) -> _Winners:
-    best = silver.pseudonymised(silver.winning_uploads(clean_records(bronze)), salt)
-    best = materialize(best.selectExpr(*silver.SESSION_COLUMNS), folder)
-    session_count, partitions = lake.sessions.footprint(best)
-    if not lake.sessions.exists():
-        lake.sessions.create(best.schema)
-        if not lake.dropped_sessions.exists():
-            return _Winners(best, partitions)
-
-    stored = lake.sessions.read(partitions).unionByName(lake.dropped_sessions.read(partitions, or_like=best))
-    stored = possibly_matching(stored, best.select(*SESSION_KEY), session_count)
+    clean = clean_records(bronze)
+    best = silver.pseudonymised(silver.winning_uploads(clean), salt).selectExpr(*silver.SESSION_COLUMNS)
+    if lake.sessions.exists():
+        best = _unbeaten(lake, best, keys=silver.with_instants(clean).select(*SESSION_KEY))
+    winners = materialize(best, folder)
+    lake.sessions.create(winners.schema)
+    return _Winners(winners, lake.sessions.partitions_of(winners))
+
+
+def _unbeaten(lake: Lake, uploads: DataFrame, keys: DataFrame) -> DataFrame:
+    """The uploads that rank above the stored winner of their session, if there is one."""
+    key_count, partitions = lake.sessions.footprint(keys)
+    stored = lake.sessions.read(partitions).unionByName(lake.dropped_sessions.read(partitions, or_like=uploads))
     rank = F.struct(*silver.UPLOAD_PRECEDENCE)
-    rivals = stored.select(*(F.col(name).alias(f"rival_{name}") for name in SESSION_KEY), rank.alias("rival"))
+    rivals = possibly_matching(stored, keys, key_count).select(
+        *(F.col(name).alias(f"rival_{name}") for name in SESSION_KEY), rank.alias("rival")
+    )
     same_session = [F.col(name) == F.col(f"rival_{name}") for name in SESSION_KEY]
-    unbeaten = best.join(rivals, [*same_session, F.col("rival") >= rank], "left_anti")
-    return _Winners(materialize(unbeaten, folder), partitions)
+    return uploads.join(rivals, [*same_session, F.col("rival") >= rank], "left_anti")
 
 
 def _store_winners(lake: Lake, winners: _Winners) -> None:
     """An invalid winner deletes its session and is remembered, so that an older upload cannot revive it."""
-    if not winners.rows.isEmpty():
+    if winners.partitions:
         valid = silver.is_valid_session()
         lake.sessions.replace_keys(winners.keys(), winners.rows.where(valid), winners.partitions)
-        lake.dropped_sessions.replace_keys(winners.keys(), winners.rows.where(~valid), winners.partitions)
+        lake.dropped_sessions.append(winners.rows.where(~valid))
 
 
 def _refresh_fleet_mart(lake: Lake, winners: _Winners) -> None:

@@ -70,9 +70,9 @@ def medallion_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the lake from bronze, then take only the landed files through its layers; return the trend mart."""
-    lake, landing = lake_with_bronze(spark, data_dir), new_landing(files_of(spark, data_dir))
-    run_daily(lake, landing, SALT, NOW, OPEN_GATE, stages=("gate", "vault", "silver", "gold"))
-    run_increment(lake, landing, SALT, LAST_RUN, OPEN_GATE)
+    lake = lake_with_bronze(spark, data_dir)
+    run_daily(lake, None, SALT, NOW, OPEN_GATE)
+    run_increment(lake, new_landing(files_of(spark, data_dir)), SALT, LAST_RUN, OPEN_GATE)
     return lake.ahi_trend.read()
 
 

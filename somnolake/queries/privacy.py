@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from somnolake.functions.pseudonyms import pseudonym
 from somnolake.plans import identity
+from somnolake.plans.daily import run_daily
 from somnolake.plans.extracts import STUDY_INPUTS, write_research_extract
-from somnolake.plans.gate import run_gate
-from somnolake.plans.layers import build_gold, build_silver, refresh_vault
+from somnolake.plans.layers import refresh_vault
 from somnolake.plans.retention import apply_retention
 from somnolake.queries.common import (
     NOW,
@@ -81,9 +81,7 @@ def phi_access_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all nine tables and erase the patients with approved requests; count the rows before and after."""
     lake = lake_with_bronze(spark, data_dir)
-    run_gate(lake, lake.bronze.read(), OPEN_GATE)
-    build_silver(lake, SALT, NOW)
-    build_gold(lake)
+    run_daily(lake, None, SALT, NOW, OPEN_GATE)
     return identity.erase_patients(lake, load(spark, data_dir, "erasure_requests"), SALT, NOW)
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from somnolake.functions.times import DAY, HOUR, micros, time_slice, utc_date
-from somnolake.operators.ordered import running, total
+from somnolake.functions.times import DAY, micros, utc_date
+from somnolake.operators.ordered import running, time_slices, total
 from somnolake.operators.skew import Lookup
 
 AUTHORISED_GROUP = "phi_admin"
@@ -53,5 +53,5 @@ def access_review(audit: DataFrame) -> DataFrame:
         .groupBy(*reviewed, F.timestamp_micros(F.unix_micros("requested_at_utc") + later).alias("at"))
         .agg(F.sum("change").alias("change"))
     )
-    levels = running(changes, reviewed, ["at"], {"level": total(F.col("change"))}, time_slice("at", HOUR))
+    levels = running(changes, reviewed, ["at"], {"level": total(F.col("change"))}, time_slices(changes, "at"))
     return counts.join(levels.groupBy(*reviewed).agg(F.max("level").alias("peak_24h")), reviewed)

@@ -15,12 +15,23 @@ from somnolake.schema import BRONZE, EXPORT, INTEGER, LINEAGE, NUMBER, REQUIRED_
 EXTRA_FIELDS = "_extra_fields"
 NO_VERSION = "(none)"
 UNPARSEABLE = "unparseable"
+LARGE_FILE_BYTES = 2**20
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by one row per non-blank ``line``; ``line_no`` counts blank lines too."""
-    lines = files.select("*", F.posexplode(F.split("file_text", "\r?\n")).alias("line_no", "line"))
-    return lines.where(~is_blank(F.col("line"))).withColumn("line_no", F.col("line_no") + 1).drop("file_text")
+    """Replace ``file_text`` by one row per non-blank ``line``; ``line_no`` counts blank lines too.
+
+    The lines of a large file are dealt over the cluster, so that parsing them does not fall to one task.
+    """
+
+    def lines_of(some: DataFrame) -> DataFrame:
+        lines = some.select("*", F.posexplode(F.split("file_text", "\r?\n")).alias("line_no", "line"))
+        return lines.where(~is_blank(F.col("line"))).withColumn("line_no", F.col("line_no") + 1).drop("file_text")
+
+    is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    dealt = lines_of(files.where(is_large)).repartition(cores, "file_name", "line_no")
+    return lines_of(files.where(~is_large)).unionByName(dealt)
 
 
 def with_fields(lines: DataFrame, fields: StructType = EXPORT) -> DataFrame:

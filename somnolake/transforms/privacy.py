@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.functions.pseudonyms import patient_key, pseudonym
-from somnolake.functions.times import HOUR, time_slice, utc_date
+from somnolake.functions.times import utc_date
 from somnolake.operators.intervals import covered_points
-from somnolake.operators.ordered import lowest, running, total
+from somnolake.operators.ordered import lowest, running, time_slices, total
 from somnolake.operators.skew import Lookup
 
 MIN_SAFE_GROUP = 5
@@ -143,7 +143,7 @@ def study_rows(sessions: DataFrame, registry: DataFrame, salt: str, study_salt:
         ["patient_key"],
         ["session_start_utc", "device_id"],
         {"session_no": total(F.lit(1)), "first_day": lowest(day)},
-        time_slice("session_start_utc", HOUR),
+        time_slices(sessions, "session_start_utc"),
     )
     return numbered.select(
         pseudonym("patient_key", study_salt).alias("study_key"),

@@ -70,6 +70,20 @@ def lake(new_lake) -> Lake:
     return new_lake()
 
 
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[dict[str, object]], None]]:
+    """Change ``spark.sql`` settings until the end of the test."""
+    before = {}
+
+    def change(wanted: dict[str, object]) -> None:
+        for name, value in wanted.items():
+            before.setdefault(name, spark.conf.get(f"spark.sql.{name}"))
+            spark.conf.set(f"spark.sql.{name}", value)
+
+    yield change
+    change(dict(before))
+
+
 @pytest.fixture
 def landing(tmp_path) -> Path:
     folder = tmp_path / "landing"

@@ -13,6 +13,7 @@ from somnolake.queries.sql import statement
 from somnolake.transforms.nights import patient_nights
 from tests.builders import frame, silver, upload, values
 from tests.compare import assert_same_rows, run_sql
+from tests.models.cohort import write_cohort
 
 NIGHTS = f"WITH nights AS ({statement('patient_nights')})"
 NEXT_WEEK = f"""{NIGHTS}
@@ -37,9 +38,13 @@ FIRST_MONTH = f"""{NIGHTS}
 """
 
 
-@pytest.fixture(scope="module")
-def sample(test_data) -> str:
-    return str(test_data / "sf0.1")
+@pytest.fixture(scope="module", params=["made-up cohort", "sf0.1"])
+def sample(request, test_data, tmp_path_factory) -> str:
+    if request.param == "sf0.1":
+        return str(test_data / request.param)
+    folder = tmp_path_factory.mktemp("cohort")
+    write_cohort(folder)
+    return str(folder)
 
 
 def beside_truth(result, sql: str, data_dir: str, keys: list[str], label: str):
@@ -143,3 +148,10 @@ def test_a_leaking_unit_stands_out_only_against_its_own_model(spark):
     assert [row[0] for row in ranked] == list(range(1, 43))
     assert [row[:3] for row in ranked if row[3]] == [(1, "cracked", "leak_lpm")]
     assert [row[4] for row in ranked] == sorted((row[4] for row in ranked), reverse=True)
+
+
+def test_every_device_gets_a_finite_score_despite_odd_rows(spark, snapshot):
+    scores = estimates.device_anomaly_scores(spark, snapshot).toArrow()
+    devices = run_sql(f"SELECT device_id, total_sessions AS session_count FROM ({statement('fleet_health')})", snapshot)
+    assert_same_rows(scores.select(devices.column_names), devices)
+    assert np.isfinite(scores["anomaly_score"].to_numpy()).all()

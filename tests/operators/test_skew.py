@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from somnolake.operators.copies import latest_per_key, missing_rows
+from somnolake.operators.ordered import time_slices
 from somnolake.operators.skew import Lookup, heavy_keys, with_group_value
 from tests.builders import frame, values
 from tests.compare import assert_same_rows
@@ -21,15 +22,9 @@ def labels(spark):
 
 
 @pytest.fixture
-def fixed_shuffles(spark):
+def fixed_shuffles(configure):
     """Sixteen tasks after every shuffle, and no broadcast that was not asked for."""
-    wanted = {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1", "shuffle.partitions": "16"}
-    before = {name: spark.conf.get(f"spark.sql.{name}") for name in wanted}
-    for name, value in wanted.items():
-        spark.conf.set(f"spark.sql.{name}", value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(f"spark.sql.{name}", value)
+    configure({"adaptive.enabled": False, "autoBroadcastJoinThreshold": -1, "shuffle.partitions": 16})
 
 
 def largest_task_share(rows) -> float:
@@ -61,6 +56,15 @@ def test_group_values_reach_every_row_without_gathering_the_group(skewed, fixed_
     assert largest_task_share(result) < 0.1
 
 
+def test_a_larger_cluster_gets_narrower_time_slices(spark, configure):
+    one_day = spark.range(86_400).select(F.timestamp_seconds("id").alias("at"))
+    slices = []
+    for tasks in (8, 2_000, 100_000):
+        configure({"shuffle.partitions": tasks})
+        slices.append(F.max(time_slices(one_day, "at")) + 1)
+    assert tuple(one_day.agg(*slices).first()) == (24, 240, 1440)
+
+
 def test_latest_per_key_lets_nulls_lose(spark):
     rows = frame(spark, "key string, a int, b int", [("x", None, 9), ("x", 1, None), ("x", 1, 2), (None, None, None)])
     assert values(latest_per_key(rows, ["key"], ["a", "b"]), "key", "a", "b") == [(None, None, None), ("x", 1, 2)]

@@ -70,7 +70,7 @@ def test_increments_end_like_full_runs_wherever_they_are_stopped(lake, landing,
     land(landing, *FIRST_FILE)
     run_daily(lake, str(landing), SALT, MONDAY, LENIENT)
     land(landing, *SECOND_FILE)
-    stops = [(lake.ahi_trend, "replace_keys"), (lake.dropped_sessions, "replace_keys"), (lake.finished_loads, "append")]
+    stops = [(lake.ahi_trend, "replace_keys"), (lake.dropped_sessions, "append"), (lake.finished_loads, "append")]
     for table, method in stops:
         with stopped_at(table, method):
             run_increment(lake, str(landing), SALT, TUESDAY, LENIENT)

@@ -15,6 +15,8 @@ from somnolake.plans.handovers import merge_handovers
 from somnolake.plans.identity import erase_patients, reidentify, rotate_pseudonyms
 from somnolake.plans.intake import quarantine_faulty_lines
 from somnolake.plans.layers import refresh_vault
+from somnolake.queries.clinical import fhir_observation_export
+from somnolake.queries.sql import statement
 from somnolake.sources.exports import read_files
 from somnolake.transforms.events import build_events
 from somnolake.transforms.exports import split_lines
@@ -22,7 +24,7 @@ from somnolake.transforms.nights import patient_nights
 from somnolake.transforms.privacy import deidentify
 from somnolake.transforms.silver import build_sessions, identities
 from tests.builders import SALT, at, bronze, frame, land, line, silver, upload, values
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.faults import stopped_at
 
 CLOCK = at("2026-04-01")
@@ -137,3 +139,13 @@ def test_fhir_files_hold_one_observation_per_night_and_known_measure(spark, tmp_
     restated, _ = export("restated", *(upload(device_id=f"D{n}") for n in range(4)))
     assert {o["id"] for o in restated} < {o["id"] for o in observations}
     assert [o["status"] for o in restated] == ["preliminary"] * 2
+
+
+def test_the_fhir_export_reads_back_as_the_nights_that_went_in(spark, snapshot):
+    exported = fhir_observation_export(spark, snapshot)
+    nights = exported.groupBy("patient_key", "therapy_night").agg(
+        F.expr("bigint(sum(value) FILTER (WHERE unit = 'min')) AS total_minutes"),
+        F.expr("count_if(unit = '/h') = 1 AS is_scored"),
+    )
+    columns = "patient_key, therapy_night, total_minutes, ahi IS NOT NULL AS is_scored"
+    assert_same_rows(nights, run_sql(f"SELECT {columns} FROM ({statement('patient_nights')})", snapshot))

@@ -5,7 +5,7 @@ import re
 from somnolake.queries.common import bronze_of
 from somnolake.schema import EXPORT
 from somnolake.sources.exports import read_files, read_written, write_by_device
-from somnolake.transforms.exports import faulty_lines, split_lines
+from somnolake.transforms.exports import LARGE_FILE_BYTES, faulty_lines, split_lines
 from tests.builders import land, line, upload, values
 from tests.compare import assert_same_rows
 
@@ -26,3 +26,10 @@ def test_faults_in_real_files_are_found_by_line_number(spark, landing):
     land(landing, good, "", line(good)[:-5], line(good, ahi="high"), line(good, device_id=None), line(good, new=1))
     faults = faulty_lines(split_lines(read_files(spark.read, str(landing))))
     assert values(faults, "line_no", "fault") == [(3, "unparseable"), (4, "mistyped"), (5, "missing_required")]
+
+
+def test_the_lines_of_a_large_file_are_shared_out_and_keep_their_numbers(spark, landing):
+    land(landing, *(str(number).ljust(LARGE_FILE_BYTES // 1000) for number in range(1, 2001)))
+    lines = split_lines(read_files(spark.read, str(landing))).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted((row.line_no, int(row.line)) for row in lines) == [(number, number) for number in range(1, 2001)]
+    assert len({row.task for row in lines}) == spark.sparkContext.defaultParallelism

@@ -60,8 +60,9 @@ def test_a_backfill_with_an_adopted_field_is_exported_again(spark, lake, landing
     (tmp_path / "options").write_text(f"--landing={landing}\n--name=march\n")
     assert run("adopt-fields", "--fields", "firmware_version string") == 0
     assert run("backfill", f"@{tmp_path / 'options'}") == 0
-    assert run("daily", "--landing", landing, *salted, "--stages", "gate", "vault", "silver") == 0
-    assert run("export-jsonl", "--to", tmp_path / "jsonl") == run("export-fhir", "--to", tmp_path / "fhir") == 0
+    assert run("daily", *salted) == 0
+    assert run("export-jsonl", "--output", tmp_path / "jsonl") == 0
+    assert run("export-fhir", "--output", tmp_path / "fhir") == 0
 
     assert values(lake.clean.read(), "firmware_version") == ["2.0"]
     assert [spark.read.text(str(tmp_path / name)).count() for name in ("jsonl", "fhir/Observation")] == [1, 2]
@@ -75,5 +76,5 @@ def test_telemetry_keeps_the_chosen_views(lake, run, given):
 def test_queries_are_listed_and_run_by_name(spark, snapshot, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "fleet_health" in capsys.readouterr().out
-    assert main(["query", "dq_gate", "--snapshot", snapshot, "--output", str(tmp_path / "verdict")]) == 0
+    assert main(["run", "--query", "dq_gate", "--snapshot", snapshot, "--output", str(tmp_path / "verdict")]) == 0
     assert spark.read.parquet(str(tmp_path / "verdict")).first().gate_passed

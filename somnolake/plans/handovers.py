@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from somnolake.operators.keys import matching
+from somnolake.plans.layers import check_salt
 from somnolake.sources.lake import Lake
 from somnolake.transforms.custody import handover_entries, holder_history
 
@@ -13,6 +14,7 @@ def merge_handovers(lake: Lake, handovers: DataFrame, salt: str) -> None:
     A backdated entry can give meaning to an older one that changed nothing at the time. So all entries are
     kept, and the history of the devices that the batch names is worked out again from theirs.
     """
+    check_salt(lake, salt)
     entries = handover_entries(handovers, salt)
     buckets = lake.handover_log.insert_missing(entries, ["device_id", "handover_id"])
     devices = entries.select("device_id").distinct()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from somnolake.functions.pseudonyms import pseudonym
 from somnolake.functions.times import stamp
 from somnolake.operators.skew import Lookup
+from somnolake.plans.layers import check_salt
 from somnolake.plans.parallel import run_together
 from somnolake.sources.lake import Lake
 from somnolake.sources.literals import literal_table
@@ -46,6 +47,7 @@ def erase_patients(lake: Lake, requests: DataFrame, salt: str, clock: datetime |
     The same counts, which name nobody, are added to ``lake.erasure_audit``. Landing files and extracts
     that were handed out lie outside the lake and must be dealt with separately.
     """
+    check_salt(lake, salt)
     personal = lake.tables_with("patient_id", "patient_key")
     tables = personal + ([lake.fleet_health] if lake.fleet_health.exists() else [])
     before = run_together(lake.spark, *(table.count for table in tables))

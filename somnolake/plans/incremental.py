@@ -56,7 +56,8 @@ def refresh_gold(lake: Lake, bronze: DataFrame, salt: str, name: str) -> None:
 
 def _new_winners(lake: Lake, bronze: DataFrame, salt: str, folder: str) -> _Winners:
     clean = clean_records(bronze)
-    best = silver.pseudonymised(silver.winning_uploads(clean), salt).selectExpr(*silver.SESSION_COLUMNS)
+    best = silver.winning_uploads(clean, *silver.SESSION_DETAILS)
+    best = silver.pseudonymised(best, salt).selectExpr(*silver.SESSION_COLUMNS)
     if lake.sessions.exists():
         best = _unbeaten(lake, best, keys=silver.with_instants(clean).select(*SESSION_KEY))
     winners = materialize(best, folder)
@@ -68,7 +69,7 @@ def _unbeaten(lake: Lake, uploads: DataFrame, keys: DataFrame) -> DataFrame:
     """The uploads that rank above the stored winner of their session, if there is one."""
     key_count, partitions = lake.sessions.footprint(keys)
     stored = lake.sessions.read(partitions).unionByName(lake.dropped_sessions.read(partitions, or_like=uploads))
-    rank = F.struct(*silver.UPLOAD_PRECEDENCE)
+    rank = F.struct(*(name for name in (*silver.UPLOAD_PRECEDENCE, *silver.SESSION_DETAILS) if name in stored.columns))
     rivals = possibly_matching(stored, keys, key_count).select(
         *(F.col(name).alias(f"rival_{name}") for name in SESSION_KEY), rank.alias("rival")
     )

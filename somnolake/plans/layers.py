@@ -6,7 +6,9 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from somnolake.functions.pseudonyms import pseudonym
 from somnolake.plans.parallel import run_together
 from somnolake.sources.lake import Lake
 from somnolake.sources.layout import LOAD
@@ -24,8 +26,16 @@ class SilverCounts(NamedTuple):
     events: int
 
 
+def check_salt(lake: Lake, salt: str) -> None:
+    """Refuse a salt other than the lake's own, under which every patient would seem to be somebody new."""
+    fits = pseudonym("patient_id", salt) == F.col("patient_key")
+    if lake.vault.exists() and lake.vault.read().select(fits).first() == (False,):
+        raise ValueError("this is not the salt that the lake's pseudonyms were made with")
+
+
 def refresh_vault(lake: Lake, clean: DataFrame, salt: str, clock: datetime | None = None) -> None:
     """Add the patients that the vault does not know yet. Its existing rows never change."""
+    check_salt(lake, salt)
     lake.vault.insert_missing(identities(clean, salt, clock), ["patient_key"])
 
 

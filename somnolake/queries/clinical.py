@@ -12,7 +12,7 @@ from somnolake.transforms import adherence, fhir, marts, severity
 
 def compliance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compliance mart: each session, flagged if it reaches four hours."""
-    return marts.compliance_summary(sessions_of(spark, data_dir))
+    return marts.compliance_summary(sessions_of(spark, data_dir, "min_spo2_pct", "leak_rate_avg_lpm"))
 
 
 def ahi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def ahi_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's clinical severity, checked against the device's own label."""
-    return severity.banded_sessions(sessions_of(spark, data_dir))
+    return severity.banded_sessions(sessions_of(spark, data_dir, "severity_label_device"))
 
 
 def severity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def severity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pressure_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each patient's AHI and leak vary with pressure, and the lowest pressure that works."""
-    return severity.pressure_response(sessions_of(spark, data_dir))
+    return severity.pressure_response(sessions_of(spark, data_dir, "leak_rate_avg_lpm", "pressure_avg_cmh2o"))
 
 
 def fhir_observation_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,19 +73,25 @@ def clean_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.clean_records(bronze_of(spark, data_dir))
 
 
-def sessions_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot's silver sessions, computed on the fly."""
+def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot's silver sessions with all their columns, computed on the fly."""
     return silver.build_sessions(clean_of(spark, data_dir), SALT)
 
 
+def sessions_of(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
+    """The same sessions with their patient, times, use, AHI and mean oxygen, and only the named other columns."""
+    return silver.valid_sessions(clean_of(spark, data_dir), SALT, *details)
+
+
 def stored_sessions_of(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Some columns of the silver sessions as a stored table, for work that scans them several times."""
-    return materialize(sessions_of(spark, data_dir).select(*columns))
+    """Just these columns of the sessions as a stored table, for work that scans them several times."""
+    details = [name for name in silver.SESSION_DETAILS if name in columns]
+    return materialize(sessions_of(spark, data_dir, *details).select(*columns))
 
 
 def nights_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot's patient nights."""
-    return nights.patient_nights(sessions_of(spark, data_dir))
+    return nights.patient_nights(sessions_of(spark, data_dir, "patient_timezone"))
 
 
 def split_at(rows: DataFrame, column: str, moment: datetime) -> tuple[DataFrame, DataFrame]:

@@ -22,7 +22,8 @@ def approx_active_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of AHI, oxygen, leak, pressure and use for each device model."""
-    return estimates.measure_percentiles(sessions_of(spark, data_dir))
+    sessions = sessions_of(spark, data_dir, "device_model", "leak_rate_avg_lpm", "pressure_95th_cmh2o")
+    return estimates.measure_percentiles(sessions)
 
 
 def approx_frequent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +52,10 @@ def adherence_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def therapy_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients in four profiles by use, residual AHI and leak."""
-    return profiles.therapy_profiles(sessions_of(spark, data_dir))
+    return profiles.therapy_profiles(sessions_of(spark, data_dir, "leak_rate_avg_lpm"))
 
 
 def device_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All devices, ranked by how unusual they are for their model."""
-    return anomalies.device_anomaly_scores(sessions_of(spark, data_dir), load(spark, data_dir, "device_models"))
+    sessions = sessions_of(spark, data_dir, "device_model", *anomalies.DEVICE_MEASURES)
+    return anomalies.device_anomaly_scores(sessions, load(spark, data_dir, "device_models"))

@@ -6,17 +6,17 @@ from somnolake.queries.common import NOW, SALT, clean_of, sessions_of
 from somnolake.sources.snapshots import load
 from somnolake.transforms import custody, fleet, marts, telemetry
 from somnolake.transforms.events import unnest
-from somnolake.transforms.silver import sessions_with_events
 
 
 def fleet_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet mart: each device's last session, session count and mean leak."""
-    return marts.fleet_health(sessions_of(spark, data_dir))
+    return marts.fleet_health(sessions_of(spark, data_dir, fleet.LEAK))
 
 
 def fleet_model_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Makers, models and mask types compared on use and leak, with subtotals."""
-    return fleet.model_rollup(sessions_of(spark, data_dir), load(spark, data_dir, "device_models"))
+    sessions = sessions_of(spark, data_dir, "device_model", "mask_type", fleet.LEAK)
+    return fleet.model_rollup(sessions, load(spark, data_dir, "device_models"))
 
 
 def freshness_sla(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +26,13 @@ def freshness_sla(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leak_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions whose leak jumps far above its recent level."""
-    return fleet.leak_spikes(sessions_of(spark, data_dir), load(spark, data_dir, "device_models"))
+    sessions = sessions_of(spark, data_dir, "device_model", fleet.LEAK)
+    return fleet.leak_spikes(sessions, load(spark, data_dir, "device_models"))
 
 
 def leak_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's own leak, apart from that of the patients who used it."""
-    return fleet.leak_attribution(sessions_of(spark, data_dir))
+    return fleet.leak_attribution(sessions_of(spark, data_dir, fleet.LEAK))
 
 
 def device_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +59,5 @@ def clock_drift_correction(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_export_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and day, the events that the live feed or the nightly export lost."""
     live = telemetry.valid_messages(load(spark, data_dir, "device_telemetry"))
-    exported = unnest(sessions_with_events(clean_of(spark, data_dir), SALT))
+    exported = unnest(sessions_of(spark, data_dir, "events"))
     return telemetry.reconcile_channels(live, exported)

@@ -23,7 +23,7 @@ from somnolake.queries.common import (
     lake_with_silver,
     new_lake,
     new_landing,
-    sessions_of,
+    silver_of,
     silver_rows_per_patient,
     split_at,
 )
@@ -110,7 +110,7 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gold stage from stored silver sessions; summarise the three stored marts per date."""
     lake = new_lake(spark, data_dir)
-    lake.sessions.replace(sessions_of(spark, data_dir))
+    lake.sessions.replace(silver_of(spark, data_dir))
     build_gold(lake)
 
     compliance = (

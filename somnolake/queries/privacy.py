@@ -21,6 +21,7 @@ from somnolake.queries.common import (
     lake_with_silver,
     new_lake,
     sessions_of,
+    silver_of,
     silver_rows_per_patient,
     stored_sessions_of,
 )
@@ -39,7 +40,7 @@ def consent_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deidentify_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions with every column dropped, hashed or coarsened as its privacy class demands."""
-    return privacy.deidentify(sessions_of(spark, data_dir), SALT)
+    return privacy.deidentify(silver_of(spark, data_dir), SALT)
 
 
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnolake.queries.common import SALT, clean_of, sessions_of, stored_sessions_of
+from somnolake.queries.common import SALT, clean_of, sessions_of, silver_of, stored_sessions_of
 from somnolake.schema import SESSION_KEY
 from somnolake.transforms import events, nights
-from somnolake.transforms.silver import sessions_with_events
 
 
 def silver_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed, valid and pseudonymised row per session."""
-    return sessions_of(spark, data_dir)
+    return silver_of(spark, data_dir)
 
 
 def local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session in the patient's own time, with its therapy night."""
-    return nights.local_times(sessions_of(spark, data_dir))
+    return nights.local_times(sessions_of(spark, data_dir, "patient_timezone"))
 
 
 def stitch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +35,12 @@ def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the silver sessions, each once."""
-    return events.conformed_events(sessions_with_events(clean_of(spark, data_dir), SALT))
+    return events.conformed_events(sessions_of(spark, data_dir, "events"))
 
 
 def nest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silver session with its conformed events as one list in time order."""
-    sessions = sessions_with_events(clean_of(spark, data_dir), SALT)
-    return events.nest(events.distinct_events(sessions, "patient_key"))
+    return events.nest(events.distinct_events(sessions_of(spark, data_dir, "events"), "patient_key"))
 
 
 def event_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

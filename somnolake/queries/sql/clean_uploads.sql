@@ -7,7 +7,11 @@ SELECT
     1 = row_number() OVER (
         PARTITION BY device_id, start_at
         ORDER BY _ingested_at_utc DESC, exported_at DESC NULLS LAST, record_id DESC NULLS LAST, _source_file DESC,
-            duration_minutes DESC NULLS LAST, ahi DESC NULLS LAST, avg_spo2_pct DESC NULLS LAST
+            duration_minutes DESC, ahi DESC, avg_spo2_pct DESC, end_at DESC, patient_id DESC,
+            schema_version DESC, device_model DESC, mask_type DESC, patient_timezone DESC, severity_label_device DESC,
+            min_spo2_pct DESC, leak_rate_avg_lpm DESC, leak_large_event_count DESC, mask_off_minutes DESC,
+            pressure_avg_cmh2o DESC, pressure_95th_cmh2o DESC, humidifier_setting DESC, ingestion_batch_id DESC,
+            events DESC
     ) AS wins
 FROM judged_records
 WHERE _dq_passed

@@ -5,7 +5,7 @@ WITH uploads AS (
         duration_minutes IS NOT NULL AND ahi IS NOT NULL AND _dq_spo2_in_range AND 1 = row_number() OVER (
             PARTITION BY device_id, start_at
             ORDER BY _ingested_at_utc DESC, exported_at DESC NULLS LAST, record_id DESC NULLS LAST, _source_file DESC,
-                duration_minutes DESC NULLS LAST, ahi DESC NULLS LAST, avg_spo2_pct DESC NULLS LAST
+                duration_minutes DESC, ahi DESC, avg_spo2_pct DESC, end_at DESC, patient_id DESC
         ) AS in_silver
     FROM records_of_passed_runs
     WHERE _dq_passed

@@ -9,7 +9,7 @@ from somnolake.plans.amendments import apply_amendments, net_effects
 from somnolake.plans.handovers import merge_handovers
 from somnolake.plans.incremental import merge_uploads, refresh_gold
 from somnolake.plans.layers import build_gold
-from somnolake.queries.common import NOW, SALT, bronze_of, new_lake, sessions_of, split_at
+from somnolake.queries.common import NOW, SALT, bronze_of, new_lake, silver_of, split_at
 from somnolake.schema import SESSION_KEY
 from somnolake.sources.snapshots import load
 from somnolake.streaming.replay import replay, waves
@@ -29,7 +29,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def amend_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the correction and void requests to stored silver; return the sessions that remain."""
     lake, requests = new_lake(spark, data_dir), load(spark, data_dir, "session_amendments")
-    lake.sessions.replace(sessions_of(spark, data_dir))
+    lake.sessions.replace(silver_of(spark, data_dir))
     apply_amendments(lake, requests, NOW)
     return (
         lake.sessions.read()

@@ -11,6 +11,18 @@ def resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location in full. The catalog would take a relative one to lie inside Spark's warehouse folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, path = resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def is_present(spark: SparkSession, location: str) -> bool:
     """Whether there is anything at a location."""
     file_system, path = resolve(spark, location)

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from somnolake.sources.folders import qualified
 from somnolake.sources.layout import BY_LOAD, LAYOUTS, Layout, Partitioning
 from somnolake.sources.tables import Table
 
@@ -17,7 +18,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "", layout: Layout = LAYOUTS["medium"]) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = qualified(spark, root).rstrip("/")
         self.tables: list[Table] = []
 
         def table(name: str, partitioning: Partitioning = BY_LOAD) -> Table:

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnolake.sources.folders import resolve
+from somnolake.sources.folders import make_folder, resolve
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
@@ -31,8 +31,7 @@ def _single_machine_root() -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make an empty, uniquely named folder in the scratch space."""
     folder = f"{scratch_root(spark)}/{label}-{uuid4().hex}"
-    file_system, path = resolve(spark, folder)
-    file_system.mkdirs(path)
+    make_folder(spark, folder)
     return folder
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from somnolake.operators.keys import matching, possibly_matching
 from somnolake.operators.skew import Lookup
-from somnolake.sources.folders import is_present, read_note, write_note
+from somnolake.sources.folders import is_present, make_folder, read_note, write_note
 from somnolake.sources.layout import BY_LOAD, LOAD, MAIN_LOAD, Partitioning
 
 # Steps of a job run side by side, and none may see a table whose partitions are still being registered.
@@ -218,6 +218,7 @@ class Table:
 
     def _register(self, columns: StructType) -> None:
         has_files = is_present(self.spark, self.location)
+        make_folder(self.spark, self.location)
         nullable_columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in columns)
         self.create_schema()
         self.spark.sql(

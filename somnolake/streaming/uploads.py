@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from somnolake.functions.pseudonyms import patient_key, require_salt
+from somnolake.functions.pseudonyms import patient_key
 from somnolake.plans.incremental import merge_uploads
+from somnolake.plans.layers import check_salt
 from somnolake.sources.lake import Lake
 from somnolake.streaming.runner import start_stream
 from somnolake.transforms.quality import clean_records
@@ -18,7 +19,7 @@ REPLAY_KEY = ("device_id", "patient_key", "session_start_utc")
 
 def start_silver_upsert(lake: Lake, bronze: DataFrame, salt: str, every: timedelta | None = None) -> StreamingQuery:
     """Keep silver sessions equal, after every micro-batch, to a rebuild from all records so far."""
-    require_salt(salt)
+    check_salt(lake, salt)
 
     def merge(batch: DataFrame, _load: str) -> None:
         merge_uploads(lake, batch, salt)
@@ -28,6 +29,7 @@ def start_silver_upsert(lake: Lake, bronze: DataFrame, salt: str, every: timedel
 
 def start_replay_dedupe(lake: Lake, bronze: DataFrame, salt: str, every: timedelta | None = None) -> StreamingQuery:
     """Store the first clean copy of each session in ``lake.first_uploads``, and drop replays however late."""
+    check_salt(lake, salt)
     copies = with_instants(clean_records(bronze)).select(
         "device_id", patient_key(salt), "session_start_utc", "_ingested_at_utc", "record_id"
     )

@@ -15,7 +15,7 @@ from somnolake.functions.pseudonyms import patient_key
 from somnolake.functions.times import parse_instant, utc_month
 from somnolake.operators.projection import evaluated_once
 from somnolake.schema import EVENT, SESSION_KEY
-from somnolake.transforms.silver import is_valid_session, sessions_with_events, winning_uploads, with_instants
+from somnolake.transforms.silver import is_valid_session, valid_sessions, winning_uploads, with_instants
 
 CLUSTER_GAP = timedelta(minutes=5)
 EVENT_ORDER = ("event_timestamp_utc", "event_id", "event_type", "duration_seconds", "spo2_min_pct")
@@ -69,7 +69,7 @@ def event_clusters(clean: DataFrame, gap: timedelta = CLUSTER_GAP) -> DataFrame:
         "_end": parse_instant("session_end_utc"),
     }
     uploads = evaluated_once(clean, prepared).withColumn("clusters", event_lists.clusters("_start", "_end", gap))
-    sessions = winning_uploads(uploads).where(is_valid_session())
+    sessions = winning_uploads(uploads, "clusters").where(is_valid_session())
     return sessions.select(*SESSION_KEY, F.inline("clusters"))
 
 
@@ -82,7 +82,7 @@ def event_type_indices(clean: DataFrame, salt: str) -> DataFrame:
     counts["other_index"] = all_events - sum(counts.values())
     hours = F.sum("duration_minutes") / 60
     return (
-        sessions_with_events(uploads, salt)
+        valid_sessions(uploads, salt, "counts")
         .where(all_events.isNotNull())
         .groupBy("patient_key", utc_month("session_start_utc").alias("session_month"))
         .agg(hours.alias("therapy_hours"), *((F.sum(count) / hours).alias(index) for index, count in counts.items()))
@@ -91,7 +91,8 @@ def event_type_indices(clean: DataFrame, salt: str) -> DataFrame:
 
 def recomputed_ahi(clean: DataFrame) -> DataFrame:
     """Each session's listed events per hour, to two decimals, and how far the device's AHI is from that."""
-    sessions = winning_uploads(clean.withColumn("event_count", event_lists.event_count())).where(is_valid_session())
+    uploads = clean.withColumn("event_count", event_lists.event_count())
+    sessions = winning_uploads(uploads, "event_count").where(is_valid_session())
     hundredths_half_up = F.expr("(event_count * 12000L + duration_minutes) div (2 * duration_minutes)")
     computed = hundredths_half_up / 100
     return sessions.select(

@@ -16,8 +16,8 @@ from somnolake.transforms.quality import SPO2_RANGE_PCT, absent_or_within, clean
 
 TIME_COLUMNS = ("session_start_utc", "session_end_utc", "source_export_ts_utc")
 
-# Of several uploads of a session, the greatest in these columns wins. The measurements at the end settle
-# ties within one file, so that every job agrees on whether the session is valid.
+# Of several uploads of a session, the greatest in these columns wins. The first four say which is newer. The
+# rest settle ties within one file, so that every job agrees on whose session it is and whether it is valid.
 UPLOAD_PRECEDENCE = (
     "_ingested_at_utc",
     "source_export_ts_utc",
@@ -26,10 +26,13 @@ UPLOAD_PRECEDENCE = (
     "duration_minutes",
     "ahi",
     "avg_spo2_pct",
+    "session_end_utc",
+    "patient_id",
 )
 
 # Taken from the agreed format, so that a column added to bronze later reaches analysts only on purpose.
 SESSION_COLUMNS = (*(name for name in BRONZE.names if name not in ("patient_id", "events")), "patient_key")
+SESSION_DETAILS = tuple(name for name in BRONZE.names if name not in (*SESSION_KEY, *UPLOAD_PRECEDENCE, "events"))
 
 _PLAUSIBLE_SPO2 = absent_or_within("avg_spo2_pct", SPO2_RANGE_PCT)
 
@@ -50,9 +53,14 @@ def identities(records: DataFrame, salt: str, clock: datetime | None = None) ->
     return patients.select("patient_id", patient_key(salt), stamp(clock).alias("_created_at_utc"))
 
 
-def winning_uploads(clean: DataFrame) -> DataFrame:
-    """The upload that counts for each device and start instant, however the start was spelt."""
-    return latest_per_key(with_instants(clean), SESSION_KEY, UPLOAD_PRECEDENCE)
+def winning_uploads(clean: DataFrame, *details: str) -> DataFrame:
+    """The upload that counts for each device and start instant, however the start was spelt.
+
+    Returns the key, the precedence columns and the named ``details``. Those settle any remaining tie, so the
+    result does not depend on the order of rows, and a task that is run again makes the same choice.
+    """
+    ranked_by = (*UPLOAD_PRECEDENCE, *details)
+    return latest_per_key(with_instants(clean).selectExpr(*SESSION_KEY, *ranked_by), SESSION_KEY, ranked_by)
 
 
 def is_valid_session() -> Column:
@@ -61,23 +69,23 @@ def is_valid_session() -> Column:
     return F.expr(f"coalesce({measured}, false) AND {_PLAUSIBLE_SPO2}")
 
 
-def sessions_with_events(clean: DataFrame, salt: str) -> DataFrame:
-    """The valid winning uploads under pseudonyms, still with their event lists.
+def valid_sessions(clean: DataFrame, salt: str, *details: str) -> DataFrame:
+    """The valid ones among the ``winning_uploads``, under pseudonyms.
 
     Validity is judged after the winner is chosen: a device that withdraws a night's score by uploading it
     again does not bring the older score back.
     """
-    return pseudonymised(winning_uploads(clean).where(is_valid_session()), salt)
+    return pseudonymised(winning_uploads(clean, *details).where(is_valid_session()), salt)
 
 
 def build_sessions(clean: DataFrame, salt: str) -> DataFrame:
     """The silver session table, on which all marts build."""
-    return sessions_with_events(clean, salt).selectExpr(*SESSION_COLUMNS)
+    return valid_sessions(clean, salt, *SESSION_DETAILS).selectExpr(*SESSION_COLUMNS)
 
 
-def _winner(*extra_columns: str) -> Column:
-    """Aggregate: the winning upload's precedence columns and the extra ones, as a struct."""
-    return F.max(F.struct(*UPLOAD_PRECEDENCE, *extra_columns))
+def _winner() -> Column:
+    """Aggregate: the winning upload's precedence columns, as a struct."""
+    return F.max(F.struct(*UPLOAD_PRECEDENCE))
 
 
 def dropped_sessions(clean: DataFrame, salt: str) -> DataFrame:
@@ -86,7 +94,7 @@ def dropped_sessions(clean: DataFrame, salt: str) -> DataFrame:
         with_instants(clean)
         .groupBy(*SESSION_KEY)
         .agg(
-            _winner("session_end_utc", "patient_id").alias("winner"),
+            _winner().alias("winner"),
             F.bool_or(is_valid_session()).alias("valid_copy_lost"),
         )
         .select(*SESSION_KEY, "winner.*", "valid_copy_lost")

@@ -38,7 +38,9 @@ def key_of(patient_id: str, salt: str = SALT) -> str:
 
 def stored_text(folder: str) -> str:
     """Every value in every Parquet file under a folder, whether or not a table still lists the file."""
-    return "".join(str(pq.ParquetFile(path).read().to_pylist()) for path in Path(folder).rglob("*.parquet"))
+    paths = list(Path(folder.removeprefix("file:")).rglob("*.parquet"))
+    assert paths
+    return "".join(str(pq.ParquetFile(path).read().to_pylist()) for path in paths)
 
 
 @pytest.fixture
@@ -57,7 +59,9 @@ def filled(spark, lake, landing):
 def test_erasure_leaves_no_trace_and_a_second_one_removes_nothing(spark, filled):
     decisions = [("BEN", True), ("BEN", True), ("ANNA", False), ("ANNA", None), (None, True), ("NOBODY", True)]
     requests = frame(spark, "erasure_requests", [(n, *decision, CLOCK) for n, decision in enumerate(decisions)])
-    assert "BEN" in stored_text(filled.root)
+    with pytest.raises(ValueError, match="not the salt"):
+        erase_patients(filled, requests, NEW_SALT)
+    assert "BEN" in stored_text(filled.vault.location)
 
     removed = dict(values(erase_patients(filled, requests, SALT), "table_name", "rows_removed"))
     assert [removed[table.name] for table in filled.daily_tables] == [2, 1, 1, 1, 1, 1, 1, 1, 1]
@@ -81,6 +85,8 @@ def test_a_stopped_rotation_is_finished_by_a_rerun_and_equals_a_fresh_build(fill
     assert_same_rows(filled.sessions.read(), build_sessions(clean, NEW_SALT))
     assert_same_rows(filled.events.read(), build_events(clean, NEW_SALT))
     assert key_of("BEN") not in stored_text(filled.root)
+    with pytest.raises(ValueError, match="not the salt"):
+        refresh_vault(filled, clean, SALT)
 
 
 def test_every_request_is_logged_once_and_a_denial_reveals_nothing(spark, lake):

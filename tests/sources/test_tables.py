@@ -1,5 +1,6 @@
 """Stored tables: what each kind of write changes, and what it leaves alone."""
 
+import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from somnolake.operators.skew import Lookup
 from somnolake.schema import TEXT, record
+from somnolake.sources.lake import Lake
 from somnolake.sources.layout import LAYOUTS, layout_for
 from somnolake.sources.scratch import materialize, scratch_root, temporary_folder
 from somnolake.sources.tables import SchemaMismatch, Table
@@ -31,7 +33,7 @@ def table(lake, rows) -> Table:
 
 
 def files_of_january(table: Table) -> list[Path]:
-    return sorted(Path(table.location).glob("_month=2026-01-01/*.parquet"))
+    return sorted(Path(table.location.removeprefix("file:")).glob("_month=2026-01-01/*.parquet"))
 
 
 def test_insert_missing_adds_each_key_once_even_a_null_one(table, rows):
@@ -89,6 +91,12 @@ def test_a_new_catalog_finds_the_files_but_refuses_another_layout(table, rows):
         replace(table, prefix=f"{table.prefix}other_", partitioning=LAYOUTS["large"].by_session_period("day")).read()
 
 
+def test_a_relative_root_with_awkward_characters_holds_the_files(spark, lake, rows, tmp_path):
+    root = tmp_path / "the clinic's lake"
+    Lake(spark, os.path.relpath(root), lake.bronze.prefix).bronze.append(rows((MARCH, "a")))
+    assert list(root.glob("bronze/device_sessions/*/*.parquet"))
+
+
 def test_larger_lakes_get_finer_layouts():
     assert [layout_for(size) for size in (10**7, 10**10, 10**14)] == list(LAYOUTS.values())
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from somnolake.queries.index import all_queries
+from somnolake.transforms.silver import SESSION_DETAILS
 
 # How often each query may shuffle, from raw records to its result.
 SHUFFLE_BUDGETS = {
@@ -61,6 +62,11 @@ def test_event_details_are_not_read_unless_needed(plan_of, name):
     assert scans and not any("event_id" in scan for scan in scans)
 
 
+def test_a_report_reads_only_the_details_that_it_uses(plan_of):
+    (scan,) = re.findall(r"Scan parquet \nOutput .*", plan_of("fleet_health"))
+    assert [name for name in SESSION_DETAILS if name in scan] == ["leak_rate_avg_lpm"]
+
+
 @pytest.mark.parametrize("name", ["event_clusters", "event_type_indices"])
 def test_event_lists_are_summarised_before_the_shuffle(plan_of, name):
     shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(name))

@@ -3,7 +3,7 @@
 from datetime import timedelta
 
 from somnolake.transforms import events
-from somnolake.transforms.silver import sessions_with_events
+from somnolake.transforms.silver import valid_sessions
 from tests.builders import SALT, at, bronze, event, upload, values
 from tests.compare import assert_same_rows
 
@@ -22,7 +22,8 @@ def test_nesting_sorts_and_is_undone_by_unnesting(spark):
         event(None, "2026-03-01T23:00:00Z"),
         event("early", "2026-03-01T22:30:00Z"),
     ]
-    sessions = sessions_with_events(bronze(spark, upload(events=listed), upload(device_id="D2", events=None)), SALT)
+    records = bronze(spark, upload(events=listed), upload(device_id="D2", events=None))
+    sessions = valid_sessions(records, SALT, "events")
     nested = events.nest(events.distinct_events(sessions))
 
     assert values(nested, "events.event_id", by="device_id") == [["early", "late", None, "untimed"], []]

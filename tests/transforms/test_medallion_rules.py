@@ -8,6 +8,7 @@ from somnolake.operators.rules import PASSED
 from somnolake.transforms import marts, quality
 from somnolake.transforms.silver import SESSION_COLUMNS, dropped_sessions
 from tests.builders import SALT, at, bronze, silver, upload, values
+from tests.compare import assert_same_rows
 
 NAN = float("nan")
 
@@ -65,6 +66,12 @@ def test_the_latest_ingest_wins_then_the_latest_export_then_the_greatest_record_
     assert values(sessions, "device_id", "record_id") == [("A", "1"), ("B", "2"), ("C", "3")]
 
 
+def test_uploads_that_tie_give_the_same_winner_in_any_order(spark):
+    first = upload(mask_type="full_face")
+    tied = [first, {**first, "patient_id": "BEN"}, {**first, "patient_id": "BEN", "mask_type": None}]
+    assert_same_rows(silver(spark, *tied), silver(spark, *reversed(tied)))
+
+
 def test_an_invalid_winner_removes_the_session_and_is_reported(spark):
     uploads = [upload(), upload(ahi=None, _ingested_at_utc=at("2026-03-21"))]
     assert silver(spark, *uploads).isEmpty()

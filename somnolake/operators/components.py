@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from somnolake.operators.skew import BROADCAST_BYTES, Lookup
 from somnolake.sources.scratch import materialize, temporary_folder
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, broadcast_up_to: int = BROADCAST_BYTES) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)``: one row of ``node`` and ``component`` for each.
 
     A component is named after an arbitrary one of its nodes. The method is randomised contraction
@@ -16,31 +17,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     scanned more than once, so store them if they are costly.
     """
     with temporary_folder(edges.sparkSession) as folder:
-        merges: list[DataFrame] = []
-        while not merges or not edges.isEmpty():
-            merges.append(_choose_leaders(edges, seed=len(merges)))
-            edges = materialize(_contract(edges, merges[-1]), folder)
-
-        labels = merges.pop()
-        for earlier in reversed(merges):
-            later = labels.toDF("component", "_final")
-            labels = earlier.join(later, "component", "left").select(
-                "node", F.coalesce("_final", "component").alias("component")
-            )
+        steps: list[Lookup] = []
+        while not steps or not edges.isEmpty():
+            leaders = materialize(_choose_leaders(edges, seed=len(steps)), folder)
+            steps.append(Lookup(leaders, "_node", broadcast_up_to=broadcast_up_to))
+            merged = _to_leader(_to_leader(edges, "a", steps[-1]), "b", steps[-1]).where("a != b")
+            edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), folder)
+
+        labels = steps[0].table.toDF("node", "component")
+        for step in steps[1:]:
+            labels = _to_leader(labels, "component", step)
+            # A salted join scans its input twice, so a chain of them must be cut.
+            labels = labels if step.is_small else materialize(labels, folder)
         return materialize(labels)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     draws = ", ".join(f"struct(xxhash64({seed}, {end}) AS draw, {end} AS id)" for end in "ab")
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({draws}) AS offer")
-    return offers.groupBy("node").agg(F.expr("min(offer).id AS component"))
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    return (
-        edges.join(leaders.toDF("a", "leader_a"), "a")
-        .join(leaders.toDF("b", "leader_b"), "b")
-        .where("leader_a != leader_b")
-        .select(F.least("leader_a", "leader_b").alias("a"), F.greatest("leader_a", "leader_b").alias("b"))
-        .distinct()
-    )
+    offers = edges.selectExpr("explode(array(a, b)) AS _node", f"least({draws}) AS offer")
+    return offers.groupBy("_node").agg(F.expr("min(offer).id AS _leader"))
+
+
+def _to_leader(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
+    """Replace the node in a column by its leader. A node whose component is already complete has none."""
+    found = leaders.join(rows.withColumn("_node", F.col(column)))
+    return found.withColumn(column, F.coalesce("_leader", column)).drop("_node", "_leader")

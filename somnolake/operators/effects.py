@@ -8,7 +8,7 @@ in closed form, and the remaining system is solved by preconditioned conjugate g
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from somnolake.operators.skew import with_group_value
+from somnolake.operators.skew import Lookup, with_group_value
 from somnolake.sources.scratch import materialize, temporary_folder
 
 MAX_STEPS = 500
@@ -62,7 +62,7 @@ def _starting_point(pairs: DataFrame, mean: float) -> DataFrame:
 
 def _with_image(units: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``image``, the system's matrix times the search direction."""
-    directions = pairs.join(units.select("unit", "direction"), "unit")
+    directions = Lookup(units.select("unit", "direction"), "unit").join(pairs)
     absorbed = (
         with_group_value(pairs, "subject", "unit", directions, _subject_effect(F.col("direction")))
         .groupBy("unit")

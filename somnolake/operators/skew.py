@@ -48,25 +48,26 @@ class Lookup:
     """
 
     def __init__(
-        self, table: DataFrame, key: str, broadcast_up_to: int = BROADCAST_BYTES, heavy_above: int = HEAVY_ROWS
+        self, table: DataFrame, *keys: str, broadcast_up_to: int = BROADCAST_BYTES, heavy_above: int = HEAVY_ROWS
     ) -> None:
-        self.table, self.key, self.heavy_above = table, key, heavy_above
+        self.table, self.keys, self.heavy_above = table, list(keys), heavy_above
         size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
         self.is_small = size <= broadcast_up_to
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """An inner, left, semi or anti join of the rows with the table."""
         if self.is_small:
-            return rows.join(F.broadcast(self.table), self.key, how)
+            return rows.join(F.broadcast(self.table), self.keys, how)
 
-        heavy = heavy_keys(rows, [self.key], self.heavy_above)
+        heavy = heavy_keys(rows, self.keys, self.heavy_above)
         wanted = F.ceil(F.coalesce("_key_rows", F.lit(1)) / self.heavy_above)
         shards = F.least(wanted, F.lit(MAX_SHARDS_PER_KEY))
-        entries = self.table.join(heavy, self.key, "left").select(
+        entries = self.table.join(heavy, self.keys, "left").select(
             *self.table.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
         )
         # Rows without a key match nothing, so they can go to any shard.
+        lacks_key = F.expr(" OR ".join(f"{key} IS NULL" for key in self.keys))
         row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if not kind.startswith(("array", "map"))))
-        shard = F.when(F.col(self.key).isNull(), row_hash).otherwise(F.pmod(row_hash, shards))
-        dealt = rows.join(heavy, self.key, "left").select(*rows.columns, shard.alias("_shard"))
-        return dealt.join(entries, [self.key, "_shard"], how).drop("_shard")
+        shard = F.when(lacks_key, row_hash).otherwise(F.pmod(row_hash, shards))
+        dealt = rows.join(heavy, self.keys, "left").select(*rows.columns, shard.alias("_shard"))
+        return dealt.join(entries, [*self.keys, "_shard"], how).drop("_shard")

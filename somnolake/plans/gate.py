@@ -43,7 +43,7 @@ def run_gate(lake: Lake, bronze: DataFrame, threshold: float = quality.MAX_REJEC
     The rejects are stored either way, since they are what explains a failure. After one, the previous clean
     table stays in place.
     """
-    verdict = _judge(lake, bronze, threshold, F.lit(True))
+    verdict = _quarantine_and_decide(lake, bronze, threshold, F.lit(True))
     lake.clean.replace(quality.clean_records(bronze))
     return verdict
 
@@ -52,12 +52,12 @@ def gate_loads(lake: Lake, loads: Collection[str], threshold: float = quality.MA
     """Like ``run_gate`` for just some loads of stored bronze, whose clean records join those already there."""
     bronze = lake.bronze.read_loads(loads)
     ingested = F.unix_micros("_ingested_at_utc")
-    verdict = _judge(lake, bronze, threshold, ingested >= bronze.agg(F.min(ingested)).first()[0])
+    verdict = _quarantine_and_decide(lake, bronze, threshold, ingested >= bronze.agg(F.min(ingested)).first()[0])
     lake.clean.replace_partitions(loads, quality.clean_records(bronze))
     return verdict
 
 
-def _judge(lake: Lake, bronze: DataFrame, threshold: float, may_overlap: Column) -> GateVerdict:
+def _quarantine_and_decide(lake: Lake, bronze: DataFrame, threshold: float, may_overlap: Column) -> GateVerdict:
     """Store the rejects that are not among the quarantined rows that ``may_overlap``, and apply the threshold."""
     rejects = quality.quarantined_records(bronze.drop(LOAD))
     if lake.quarantine.exists():

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from somnolake.sources.folders import qualified
 from somnolake.sources.layout import BY_LOAD, LAYOUTS, Layout, Partitioning
-from somnolake.sources.tables import Table
+from somnolake.sources.tables import Table, create_schema
+
+SCHEMAS = ("bronze", "quarantine", "phi_restricted", "silver", "gold")
 
 
 class Lake:
@@ -19,6 +21,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str, prefix: str = "", layout: Layout = LAYOUTS["medium"]) -> None:
         self.spark = spark
         self.root = qualified(spark, root).rstrip("/")
+        self.prefix = prefix
         self.tables: list[Table] = []
 
         def table(name: str, partitioning: Partitioning = BY_LOAD) -> Table:
@@ -82,10 +85,14 @@ class Lake:
         self.access_audit = table("phi_restricted.reidentification_audit")
         self.model_quality = table("gold.model_quality")
 
+        if any(spark.catalog.databaseExists(prefix + schema) for schema in SCHEMAS):
+            for stored in self.tables:
+                stored.check_catalog_entry()
+
     def create_schemas(self) -> None:
         """Create the five layer schemas, so that access can be granted before any data arrives."""
-        for table in (self.bronze, self.quarantine, self.vault, self.sessions, self.compliance):
-            table.create_schema()
+        for schema in SCHEMAS:
+            create_schema(self.spark, self.root, self.prefix, schema)
 
     def tables_with(self, *columns: str) -> list[Table]:
         """The existing tables that have any of the columns."""

@@ -37,6 +37,11 @@ class Footprint(NamedTuple):
     partitions: list[str]
 
 
+def create_schema(spark: SparkSession, root: str, prefix: str, schema: str) -> None:
+    """Create a catalog schema for a folder under the root, if it is missing."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{schema} LOCATION {{folder}}", folder=f"{root}/{schema}")
+
+
 @dataclass(frozen=True)
 class Table:
     """A table named ``schema.table`` under a root folder. The first write creates it.
@@ -66,6 +71,14 @@ class Table:
         with _CATALOG_LOCK:
             return self.spark.catalog.tableExists(self.catalog_name) or self._register_from_note()
 
+    def check_catalog_entry(self) -> None:
+        """Refuse a catalog in which this table's name stands for another lake's files or another layout."""
+        if self.spark.catalog.tableExists(self.catalog_name):
+            entry = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.catalog_name} AS JSON").first()[0])
+            found = unquote(entry["location"]), entry.get("partition_columns")
+            if found != (self.location, [self.partitioning.column]):
+                raise ValueError(f"{self.catalog_name} already names a table at {found[0]}, partitioned by {found[1]}")
+
     def read(self, partitions: Collection[str] | None = None, or_like: DataFrame | None = None) -> DataFrame:
         """The current rows, of all or some partitions. An absent table reads as ``or_like`` without rows."""
         if or_like is not None and not self.exists():
@@ -165,14 +178,6 @@ class Table:
             if not self.exists():
                 self._define(schema)
 
-    def create_schema(self) -> None:
-        """Create the catalog schema that the table belongs to, if it is missing."""
-        schema = self.name.partition(".")[0]
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{schema} LOCATION {{folder}}",
-            folder=f"{self.root}/{schema}",
-        )
-
     def _stored(self, partitions: Collection[str] | None = None) -> DataFrame:
         if not self.exists():
             raise LookupError(f"{self.name} has not been written yet")
@@ -220,7 +225,7 @@ class Table:
         has_files = is_present(self.spark, self.location)
         make_folder(self.spark, self.location)
         nullable_columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in columns)
-        self.create_schema()
+        create_schema(self.spark, self.root, self.prefix, self.name.partition(".")[0])
         self.spark.sql(
             f"CREATE TABLE {self.catalog_name} ({nullable_columns}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partitioning.column}) "

@@ -123,7 +123,8 @@ def start_feed_health(
     """Keep ``lake.feed_health``, the volume, rejects and delay of the feed per hour of receipt.
 
     Receipt times come from the bus's one clock, so unlike event times they can carry a watermark, and the
-    running totals can stay in Spark's state. ``disorder`` is how far one part of the bus may lag the rest.
+    running totals can stay in Spark's state. ``disorder`` is how far one part of the bus may lag the rest;
+    messages further behind are missing from these counts, though not from the event tables.
     """
 
     def upsert(changed_hours: DataFrame, _load: str) -> None:

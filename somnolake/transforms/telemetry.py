@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from somnolake.functions.times import DAY, HOUR, micros, micros_between, utc_date
 from somnolake.operators.rules import Rule
+from somnolake.operators.skew import Lookup
 from somnolake.schema import BREATHING_EVENT_TYPES, EVENT, HEARTBEAT
+from somnolake.sources.scratch import materialize
 
 LIVE_EVENT_COLUMNS = ("device_id", *EVENT.names)
 
@@ -88,20 +90,16 @@ def correct_clock_drift(messages: DataFrame) -> DataFrame:
     quickest = F.min(F.when(is_heartbeat() & (_delay() <= micros(ONLINE_DELAY)), _delay()))
     readings = valid_messages(messages).groupBy("device_id", event_date()).agg(quickest.alias("reading"))
     days_so_far = Window.partitionBy("device_id").orderBy("event_date")
-    offsets = readings.withColumn("offset_micros", F.last("reading", ignorenulls=True).over(days_so_far))
+    offset = F.last("reading", ignorenulls=True).over(days_so_far)
+    offsets = Lookup(materialize(readings.withColumn("offset_micros", offset)), "device_id", "event_date")
 
     corrected = F.unix_micros("event_timestamp_utc") + F.coalesce("offset_micros", F.lit(0))
-    return (
-        live_events(messages)
-        .select("*", event_date())
-        .join(offsets, ["device_id", "event_date"])
-        .select(
-            "device_id",
-            "event_id",
-            F.col("event_timestamp_utc").alias("device_time_utc"),
-            "offset_micros",
-            F.timestamp_micros(corrected).alias("corrected_time_utc"),
-        )
+    return offsets.join(live_events(messages).select("*", event_date())).select(
+        "device_id",
+        "event_id",
+        F.col("event_timestamp_utc").alias("device_time_utc"),
+        "offset_micros",
+        F.timestamp_micros(corrected).alias("corrected_time_utc"),
     )
 
 

@@ -35,6 +35,12 @@ def test_components_of_a_long_chain_a_star_a_ring_and_a_loop(spark):
     assert sorted(members.values()) == [list(range(300)), list(range(1000, 1200)), [2000, 2001, 2002], [3000]]
 
 
+def test_components_of_a_graph_too_large_to_broadcast(spark):
+    edges = [*((0, leaf) for leaf in range(1, 1500)), *pairwise(range(1499, 1506)), (2000, 2001)]
+    labels = connected_components(frame(spark, "a int, b int", edges), broadcast_up_to=0)
+    assert values(labels.groupBy("component").count(), "count") == [2, 1506]
+
+
 def test_unit_effects_with_hubs_on_both_sides_and_a_chain(spark):
     random = Random(2)
     links = {("hub", f"u{n}") for n in range(150)} | {(f"s{n}", "hub") for n in range(150)}

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from somnolake.operators.copies import latest_per_key, missing_rows
+from somnolake.operators.keys import MAX_BROADCAST_HASHES, matching, possibly_matching
 from somnolake.operators.ordered import time_slices
 from somnolake.operators.skew import Lookup, heavy_keys, with_group_value
 from tests.builders import frame, values
@@ -39,7 +40,7 @@ def test_heavy_keys_are_those_above_the_limit(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("broadcast_up_to", [0, 10**6])
 def test_lookup_equals_a_plain_join(skewed, labels, how, broadcast_up_to):
-    lookup = Lookup(labels, "key", broadcast_up_to, heavy_above=20)
+    lookup = Lookup(labels, "key", broadcast_up_to=broadcast_up_to, heavy_above=20)
     assert lookup.is_small == (broadcast_up_to > 0)
     assert_same_rows(lookup.join(skewed, how), skewed.join(labels, "key", how))
 
@@ -56,6 +57,23 @@ def test_group_values_reach_every_row_without_gathering_the_group(skewed, fixed_
     assert largest_task_share(result) < 0.1
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_adaptive_execution_splits_a_hot_key_when_matching(spark, configure, capsys, how):
+    tiny = dict.fromkeys(["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"], "8k")
+    configure({"autoBroadcastJoinThreshold": -1, **{f"adaptive.{name}": size for name, size in tiny.items()}})
+    rows = spark.range(50_000).selectExpr("if(id % 10 = 0, id, 0) AS key", "id")
+    matched = matching(rows, rows.where("id < 25000").select("key").distinct(), how)
+    assert len(matched.collect()) == (47_500 if how == "left_semi" else 2_500)
+    matched.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_narrowing_by_hashes_keeps_every_match_and_is_skipped_for_many_keys(skewed):
+    keys = skewed.where("id < 3").select("key")
+    assert_same_rows(possibly_matching(skewed, keys, key_count=3), matching(skewed, keys))
+    assert possibly_matching(skewed, keys, MAX_BROADCAST_HASHES + 1) is skewed
+
+
 def test_a_larger_cluster_gets_narrower_time_slices(spark, configure):
     one_day = spark.range(86_400).select(F.timestamp_seconds("id").alias("at"))
     slices = []

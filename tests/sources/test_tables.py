@@ -15,7 +15,7 @@ from somnolake.sources.lake import Lake
 from somnolake.sources.layout import LAYOUTS, layout_for
 from somnolake.sources.scratch import materialize, scratch_root, temporary_folder
 from somnolake.sources.tables import SchemaMismatch, Table
-from tests.builders import frame, values
+from tests.builders import frame, silver, upload, values
 
 JANUARY, FEBRUARY, MARCH = (date(2026, month, 15) for month in (1, 2, 3))
 
@@ -93,10 +93,19 @@ def test_a_new_catalog_finds_the_files_but_refuses_another_layout(table, rows):
 
 def test_a_relative_root_with_awkward_characters_holds_the_files(spark, lake, rows, tmp_path):
     root = tmp_path / "the clinic's lake"
-    Lake(spark, os.path.relpath(root), lake.bronze.prefix).bronze.append(rows((MARCH, "a")))
+    Lake(spark, os.path.relpath(root), lake.prefix).bronze.append(rows((MARCH, "a")))
+    assert Lake(spark, str(root), lake.prefix).bronze.count() == 1
     assert list(root.glob("bronze/device_sessions/*/*.parquet"))
 
 
+def test_two_lakes_cannot_share_a_prefix(spark, lake, tmp_path):
+    lake.sessions.replace(silver(spark, upload()))
+    with pytest.raises(ValueError, match="already names"):
+        Lake(spark, str(tmp_path), lake.prefix)
+    with pytest.raises(ValueError, match="_month"):
+        Lake(spark, lake.root, lake.prefix, LAYOUTS["large"])
+
+
 def test_larger_lakes_get_finer_layouts():
     assert [layout_for(size) for size in (10**7, 10**10, 10**14)] == list(LAYOUTS.values())
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from somnolake.plans import amendments, daily, extracts, handovers, identity, intake, retention
 from somnolake.queries.index import all_queries
 from somnolake.schema import TELEMETRY
-from somnolake.sources.exports import export_buckets, read_files, write_by_device
+from somnolake.sources.exports import export_buckets, read_files
 from somnolake.sources.folders import stored_bytes
 from somnolake.sources.lake import Lake
 from somnolake.sources.layout import LAYOUTS
@@ -123,9 +123,10 @@ def _retention(options: Options) -> None:
 
 
 def _export_jsonl(options: Options) -> None:
-    """Write bronze out again as export files split by device."""
+    """Write bronze out again as export files split by device, and check that they read back unchanged."""
     lake = _lake(options)
-    write_by_device(lake.bronze.read(), options.output, export_buckets(stored_bytes(lake.spark, lake.bronze.location)))
+    buckets = export_buckets(stored_bytes(lake.spark, lake.bronze.location))
+    extracts.write_verified_export(lake.bronze.read(), options.output, buckets)
 
 
 def _export_fhir(options: Options) -> None:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from somnolake.operators.skew import Lookup
 from somnolake.plans.parallel import run_together
-from somnolake.schema import SESSION_KEY
+from somnolake.schema import EXPORT, SESSION_KEY
+from somnolake.sources.exports import read_written, write_by_device
 from somnolake.sources.lake import Lake
 from somnolake.sources.literals import literal_table
 from somnolake.sources.scratch import materialize, temporary_folder
@@ -16,6 +17,28 @@ from somnolake.transforms import fhir, privacy
 STUDY_INPUTS = (*SESSION_KEY, "patient_key", *privacy.STUDY_MEASURES)
 
 
+class ExportDamaged(RuntimeError):
+    """The written files do not hold the records that were exported."""
+
+
+def write_verified_export(records: DataFrame, folder: str, buckets: int) -> DataFrame:
+    """Write records as export files split by device, prove that they read back unchanged, and return them so."""
+    write_by_device(records, folder, buckets)
+    return verify_export(records, folder)
+
+
+def verify_export(records: DataFrame, folder: str) -> DataFrame:
+    """The records in an export folder, if their count and checksum are those of the originals."""
+    spark = records.sparkSession
+    written = read_written(spark, folder)
+    # A sum of row hashes ignores order and needs no shuffle. The list's size tells an empty one from none.
+    checksum = f"sum(cast(xxhash64({', '.join(EXPORT.names)}, array_size(events)) AS decimal(28, 0)))"
+    sent, found = run_together(spark, *(rows.selectExpr("count(*)", checksum).first for rows in (records, written)))
+    if sent != found:
+        raise ExportDamaged(f"the {found[0]} records in {folder} differ from the {sent[0]} that were exported")
+    return written
+
+
 def write_research_extract(
     lake: Lake,
     folder: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from somnolake.functions.event_lists import event_count
 from somnolake.functions.numbers import sum_or_zero
 from somnolake.functions.times import HOUR
+from somnolake.plans.extracts import write_verified_export
 from somnolake.plans.intake import adopt_fields, check_schema, quarantine_faulty_lines
 from somnolake.queries.common import (
     FIRST_RUN,
@@ -21,7 +22,7 @@ from somnolake.queries.common import (
     split_at,
 )
 from somnolake.schema import LINEAGE, TEXT, record
-from somnolake.sources.exports import export_buckets, land_files, read_lines, read_written, write_by_device
+from somnolake.sources.exports import export_buckets, land_files, read_lines
 from somnolake.sources.scratch import new_folder
 from somnolake.sources.snapshots import input_bytes, load
 from somnolake.streaming.exports import ingest_available, start_ingest, start_screening
@@ -118,9 +119,9 @@ def checksum_verify(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write bronze out as export files split by device; summarise each device from what is read back."""
     folder = f"{new_folder(spark, 'export')}/records"
-    write_by_device(bronze_of(spark, data_dir), folder, export_buckets(input_bytes(spark, data_dir, "device_sessions")))
+    buckets = export_buckets(input_bytes(spark, data_dir, "device_sessions"))
     return (
-        read_written(spark, folder)
+        write_verified_export(bronze_of(spark, data_dir), folder, buckets)
         .groupBy("device_id")
         .agg(
             F.count("*").alias("record_count"),

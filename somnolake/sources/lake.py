@@ -3,9 +3,10 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from somnolake.sources.catalog import create_schema
 from somnolake.sources.folders import qualified
 from somnolake.sources.layout import BY_LOAD, LAYOUTS, Layout, Partitioning
-from somnolake.sources.tables import Table, create_schema
+from somnolake.sources.tables import Table
 
 SCHEMAS = ("bronze", "quarantine", "phi_restricted", "silver", "gold")
 
@@ -87,16 +88,20 @@ class Lake:
 
         if any(spark.catalog.databaseExists(prefix + schema) for schema in SCHEMAS):
             for stored in self.tables:
-                stored.check_catalog_entry()
+                stored.check_entry()
 
     def create_schemas(self) -> None:
         """Create the five layer schemas, so that access can be granted before any data arrives."""
         for schema in SCHEMAS:
             create_schema(self.spark, self.root, self.prefix, schema)
 
+    def existing_tables(self) -> list[Table]:
+        """The tables that have been created. Afterwards they are all known to Spark SQL by their catalog name."""
+        return [table for table in self.tables if table.exists()]
+
     def tables_with(self, *columns: str) -> list[Table]:
         """The existing tables that have any of the columns."""
-        return [table for table in self.tables if table.exists() and set(columns) & set(table.read().columns)]
+        return [table for table in self.existing_tables() if set(columns) & set(table.read().columns)]
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream records its progress."""

@@ -1,4 +1,4 @@
-"""Catalog tables of Parquet files, and the ways in which jobs change them.
+"""Tables of Parquet files, and the ways in which jobs change them.
 
 Parquet tables have no ``MERGE`` or ``DELETE``, so a change rewrites the partitions that it touches. Every
 table is partitioned for that reason, if only into one partition: Spark stages a dynamic partition overwrite
@@ -6,28 +6,16 @@ and swaps it in when the job commits. A job may therefore read the table that it
 fails before its commit leaves the table as it was. Each table has one writer at a time.
 """
 
-import json
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
-from threading import RLock
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from somnolake.operators.keys import matching, possibly_matching
 from somnolake.operators.skew import Lookup
-from somnolake.sources.folders import is_present, make_folder, read_note, write_note
-from somnolake.sources.layout import BY_LOAD, LOAD, MAIN_LOAD, Partitioning
-
-# Steps of a job run side by side, and none may see a table whose partitions are still being registered.
-_CATALOG_LOCK = RLock()
-
-
-class SchemaMismatch(ValueError):
-    """The rows to be written do not have the stored table's columns."""
+from somnolake.sources.catalog import CatalogEntry, SchemaMismatch
+from somnolake.sources.layout import LOAD, MAIN_LOAD
 
 
 class Footprint(NamedTuple):
@@ -37,47 +25,8 @@ class Footprint(NamedTuple):
     partitions: list[str]
 
 
-def create_schema(spark: SparkSession, root: str, prefix: str, schema: str) -> None:
-    """Create a catalog schema for a folder under the root, if it is missing."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{schema} LOCATION {{folder}}", folder=f"{root}/{schema}")
-
-
-@dataclass(frozen=True)
-class Table:
-    """A table named ``schema.table`` under a root folder. The first write creates it.
-
-    ``prefix`` goes before the name in the catalog, to keep environments apart. The columns are also noted
-    beside the table's folder, because a catalog without a metastore forgets them when the application ends.
-    """
-
-    spark: SparkSession
-    name: str
-    root: str
-    prefix: str = ""
-    partitioning: Partitioning = BY_LOAD
-
-    @property
-    def catalog_name(self) -> str:
-        """The name to use in SQL."""
-        return self.prefix + self.name
-
-    @property
-    def location(self) -> str:
-        """The folder that holds the files."""
-        return f"{self.root}/{self.name.replace('.', '/')}"
-
-    def exists(self) -> bool:
-        """Whether the table was ever written. One that the catalog has forgotten is registered again."""
-        with _CATALOG_LOCK:
-            return self.spark.catalog.tableExists(self.catalog_name) or self._register_from_note()
-
-    def check_catalog_entry(self) -> None:
-        """Refuse a catalog in which this table's name stands for another lake's files or another layout."""
-        if self.spark.catalog.tableExists(self.catalog_name):
-            entry = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.catalog_name} AS JSON").first()[0])
-            found = unquote(entry["location"]), entry.get("partition_columns")
-            if found != (self.location, [self.partitioning.column]):
-                raise ValueError(f"{self.catalog_name} already names a table at {found[0]}, partitioned by {found[1]}")
+class Table(CatalogEntry):
+    """A stored table's rows. The first write creates the table."""
 
     def read(self, partitions: Collection[str] | None = None, or_like: DataFrame | None = None) -> DataFrame:
         """The current rows, of all or some partitions. An absent table reads as ``or_like`` without rows."""
@@ -93,13 +42,6 @@ class Table:
         """The number of rows; 0 for a table that was never written."""
         return self._stored().count() if self.exists() else 0
 
-    def partitions(self) -> list[str]:
-        """The table's partitions in order, from the catalog."""
-        if not self.exists():
-            return []
-        listing = self.spark.sql(f"SHOW PARTITIONS {self.catalog_name}").collect()
-        return sorted(unquote(row.partition.split("=", 1)[1]) for row in listing)
-
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that can hold such rows: a few periods or buckets however many the rows."""
         return self.partitions() if self.partitioning.value is None else self.footprint(rows).partitions
@@ -133,10 +75,9 @@ class Table:
 
     def replace(self, rows: DataFrame, new_schema: bool = False) -> None:
         """Replace all rows. Different columns are refused unless ``new_schema`` allows them."""
-        partitions = self.partitions()
         if new_schema and self.exists() and self.read().dtypes != rows.drop(LOAD).dtypes:
-            self._define(rows.schema)
-        self.replace_partitions(partitions, rows)
+            self.redefine(rows.schema)
+        self.replace_partitions(self.partitions(), rows)
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make the rows the whole content of their own partitions and of the listed ones."""
@@ -164,20 +105,6 @@ class Table:
         """Rewrite every row through ``change``, which keeps all columns and moves no row's partition."""
         self._overwrite(self.partitions(), self._gathered(change(self._stored())))
 
-    def add_columns(self, fields: StructType) -> None:
-        """Widen the table by the fields that it lacks. No file is rewritten; old rows read as null."""
-        present = self.read().schema
-        added = StructType([field for field in fields if field.name not in present.names])
-        if added.fields:
-            self._note_columns(StructType([*present, *added]))
-            self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD COLUMNS ({added.toDDL()})")
-
-    def create(self, schema: StructType) -> None:
-        """Create the table without rows, unless it exists."""
-        with _CATALOG_LOCK:
-            if not self.exists():
-                self._define(schema)
-
     def _stored(self, partitions: Collection[str] | None = None) -> DataFrame:
         if not self.exists():
             raise LookupError(f"{self.name} has not been written yet")
@@ -195,46 +122,6 @@ class Table:
         # Unlike a repartition, a rebalance splits a partition that is too large for one task.
         return placed.hint("rebalance", self.partitioning.column) if self.partitioning.gather else placed
 
-    @property
-    def _note(self) -> str:
-        return f"{self.location}.schema.json"
-
-    def _note_columns(self, schema: StructType) -> StructType:
-        partition = StructField(self.partitioning.column, StringType())
-        columns = StructType([*(field for field in schema if field.name != partition.name), partition])
-        write_note(self.spark, self._note, columns.json())
-        return columns
-
-    def _define(self, schema: StructType) -> None:
-        """Give the table these columns. Dropping its catalog entry touches no file, as the table is external."""
-        columns = self._note_columns(schema)
-        if self.spark.catalog.tableExists(self.catalog_name):
-            self.spark.sql(f"DROP TABLE {self.catalog_name}")
-        self._register(columns)
-
-    def _register_from_note(self) -> bool:
-        if not is_present(self.spark, self._note):
-            return False
-        noted = StructType.fromJson(json.loads(read_note(self.spark, self._note)))
-        if noted.names[-1] != self.partitioning.column:
-            raise SchemaMismatch(f"{self.name} was stored under another layout, partitioned by {noted.names[-1]}")
-        self._register(noted)
-        return True
-
-    def _register(self, columns: StructType) -> None:
-        has_files = is_present(self.spark, self.location)
-        make_folder(self.spark, self.location)
-        nullable_columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in columns)
-        create_schema(self.spark, self.root, self.prefix, self.name.partition(".")[0])
-        self.spark.sql(
-            f"CREATE TABLE {self.catalog_name} ({nullable_columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partitioning.column}) "
-            "LOCATION {folder}",
-            folder=self.location,
-        )
-        if has_files:
-            self.spark.catalog.recoverPartitions(self.catalog_name)
-
     def _arranged(self, placed: DataFrame) -> DataFrame:
         """Rows that carry their partition, checked against the table and with its order of columns."""
         self.create(placed.schema)

@@ -5,7 +5,7 @@ import pytest
 from somnolake.plans.daily import StageFailed, row_counts, run_daily, run_increment
 from somnolake.plans.gate import GateFailed
 from somnolake.plans.layers import build_gold
-from somnolake.sources.tables import SchemaMismatch
+from somnolake.sources.catalog import SchemaMismatch
 from tests.builders import SALT, at, event, land, silver, upload, values
 from tests.compare import assert_same_rows
 from tests.faults import reopened, stopped_at

@@ -2,24 +2,34 @@
 
 import re
 
+import pytest
+
+from somnolake.plans.extracts import ExportDamaged, verify_export, write_verified_export
 from somnolake.queries.common import bronze_of
 from somnolake.schema import EXPORT
 from somnolake.sources.exports import read_files, read_written, write_by_device
 from somnolake.transforms.exports import LARGE_FILE_BYTES, faulty_lines, split_lines
-from tests.builders import land, line, upload, values
+from tests.builders import bronze, land, line, upload, values
 from tests.compare import assert_same_rows
 
 
 def test_written_records_read_back_unchanged_and_by_device(spark, snapshot, tmp_path, capsys):
     records, folder = bronze_of(spark, snapshot).select(EXPORT.names), str(tmp_path / "export")
-    write_by_device(records, folder)
-    assert_same_rows(read_written(spark, folder), records)
+    assert_same_rows(write_verified_export(records, folder, buckets=5), records)
     assert_same_rows(read_written(spark, folder, "Ü3"), records.where("device_id = 'Ü3'"))
 
     read_written(spark, folder, "Ü3").explain("formatted")
     assert re.search("PartitionFilters: .*device_bucket", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("change", [{"ahi": 3.51}, {"events": None}, {"patient_id": "anna"}])
+def test_an_export_that_differs_in_one_value_is_noticed(spark, tmp_path, change):
+    original, folder = upload(), str(tmp_path / "export")
+    write_by_device(bronze(spark, original | change), folder)
+    with pytest.raises(ExportDamaged):
+        verify_export(bronze(spark, original), folder)
+
+
 def test_faults_in_real_files_are_found_by_line_number(spark, landing):
     # Deliberately damaged lines, made up for the test.
     good = upload()

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from somnolake.operators.skew import Lookup
 from somnolake.schema import TEXT, record
+from somnolake.sources.catalog import SchemaMismatch
 from somnolake.sources.lake import Lake
 from somnolake.sources.layout import LAYOUTS, layout_for
 from somnolake.sources.scratch import materialize, scratch_root, temporary_folder
-from somnolake.sources.tables import SchemaMismatch, Table
+from somnolake.sources.tables import Table
 from tests.builders import frame, silver, upload, values
+from tests.faults import reopened
 
 JANUARY, FEBRUARY, MARCH = (date(2026, month, 15) for month in (1, 2, 3))
 
@@ -98,6 +100,12 @@ def test_a_relative_root_with_awkward_characters_holds_the_files(spark, lake, ro
     assert list(root.glob("bronze/device_sessions/*/*.parquet"))
 
 
+def test_a_new_application_can_query_the_tables_in_sql(spark, lake):
+    lake.sessions.replace(silver(spark, upload()))
+    (found,) = reopened(lake).existing_tables()
+    assert spark.sql(f"SELECT ahi FROM {found.catalog_name}").collect() == [(3.5,)]
+
+
 def test_two_lakes_cannot_share_a_prefix(spark, lake, tmp_path):
     lake.sessions.replace(silver(spark, upload()))
     with pytest.raises(ValueError, match="already names"):

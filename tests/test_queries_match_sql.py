@@ -1,8 +1,12 @@
 """Every query with a fixed result against its plain statement in SQL, on sample data with odd rows added."""
 
+from functools import partialmethod
+
 import pyarrow.parquet as pq
 import pytest
 
+from somnolake.operators import keys
+from somnolake.operators.skew import Lookup
 from somnolake.queries.index import all_queries
 from somnolake.queries.sql import has_statement, statement
 from somnolake.sources.snapshots import INPUT_SCHEMAS
@@ -26,6 +30,15 @@ def test_query_matches_its_statement(spark, snapshot, name):
     assert_same_rows(QUERIES[name](spark, snapshot), expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["clock_drift_correction", "reidentify_audited", "pseudonym_rotation", "stream_replay_dedupe"]
+)
+def test_query_matches_its_statement_when_nothing_is_small_enough_to_broadcast(spark, snapshot, monkeypatch, name):
+    monkeypatch.setattr(Lookup, "__init__", partialmethod(Lookup.__init__, broadcast_up_to=0))
+    monkeypatch.setattr(keys, "MAX_BROADCAST_HASHES", 0)
+    assert_same_rows(QUERIES[name](spark, snapshot), run_sql(statement(name), snapshot))
+
+
 @pytest.mark.parametrize(
     "name",
     [

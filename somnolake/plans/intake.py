@@ -43,6 +43,8 @@ def adopt_fields(lake: Lake, fields: StructType) -> None:
 
     Only the catalog changes. The ingest stream reads the table's columns when it starts, so restart it.
     """
+    if awkward := [name for name in fields.names if not (name.isascii() and name.isidentifier())]:
+        raise ValueError(f"only letters, digits and underscores can name a column: {', '.join(awkward)}")
     added = StructType([*fields, StructField(EXTRA_FIELDS, TEXT)])
     lake.bronze.create(BRONZE)
     for table in (lake.bronze, lake.clean, lake.quarantine, lake.tiered):

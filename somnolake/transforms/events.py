@@ -1,7 +1,8 @@
 """The breathing events nested in session records.
 
 A session's events all come from one record, so no group here is larger than a row that already existed.
-Summaries are taken before the winning uploads are chosen, which keeps the lists out of that shuffle.
+Functions that take ``clean`` records summarise each list before the winning uploads are chosen, which keeps the
+lists out of that shuffle.
 """
 
 from datetime import timedelta

@@ -104,6 +104,8 @@ def test_a_backfill_equals_the_stream_and_replaces_itself(new_lake, landing):
 
 def test_an_adopted_field_survives_a_restart_and_other_fields_are_kept(spark, lake, landing):
     lake.bronze.append(bronze(spark, upload()))
+    with pytest.raises(ValueError, match="firmware-version"):
+        adopt_fields(lake, record(**{"firmware-version": TEXT}))
     adopt_fields(lake, record(firmware_version=TEXT))
     land(landing, line(upload(), firmware_version="2.0", colour=None, volts=12))
     lake = reopened(lake)

@@ -7,29 +7,31 @@ from somnolake.operators.skew import BROADCAST_BYTES, Lookup
 from somnolake.sources.scratch import materialize, temporary_folder
 
 
-def connected_components(edges: DataFrame, broadcast_up_to: int = BROADCAST_BYTES) -> DataFrame:
+def connected_components(
+    edges: DataFrame, broadcast_up_to: int = BROADCAST_BYTES, folder: str | None = None
+) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)``: one row of ``node`` and ``component`` for each.
 
     A component is named after an arbitrary one of its nodes. The method is randomised contraction
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): every node merges into
     the neighbour with the lowest hash. Each step removes a constant share of the nodes whatever the shape
     of the graph, so even a long chain takes a logarithmic number of ever smaller steps. The edges are
-    scanned more than once, so store them if they are costly.
+    scanned more than once, so store them if they are costly. The result is stored, in ``folder`` if given.
     """
-    with temporary_folder(edges.sparkSession) as folder:
+    with temporary_folder(edges.sparkSession) as work:
         steps: list[Lookup] = []
         while not steps or not edges.isEmpty():
-            leaders = materialize(_choose_leaders(edges, seed=len(steps)), folder)
+            leaders = materialize(_choose_leaders(edges, seed=len(steps)), work)
             steps.append(Lookup(leaders, "_node", broadcast_up_to=broadcast_up_to))
             merged = _to_leader(_to_leader(edges, "a", steps[-1]), "b", steps[-1]).where("a != b")
-            edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), folder)
+            edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), work)
 
         labels = steps[0].table.toDF("node", "component")
         for step in steps[1:]:
             labels = _to_leader(labels, "component", step)
             # A salted join scans its input twice, so a chain of them must be cut.
-            labels = labels if step.is_small else materialize(labels, folder)
-        return materialize(labels)
+            labels = labels if step.is_small else materialize(labels, work)
+        return materialize(labels, folder)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -1,6 +1,8 @@
 """Finding and isolating the keys that hold a large share of a table."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ MAX_HEAVY_KEYS = 50_000
 SHARDS = 1_024
 MAX_SHARDS_PER_KEY = 16_384
 BROADCAST_BYTES = 32 * 2**20
+FIELD_BYTES = 8
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], above: int = HEAVY_ROWS) -> DataFrame:
@@ -40,34 +43,50 @@ def with_group_value(rows: DataFrame, key: str, spread_by: str, source: DataFram
     return rows.withColumn("_shard", shard).join(per_shard, [key, "_shard"]).drop("_shard")
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", heavy_above: int = HEAVY_ROWS
+) -> DataFrame:
+    """An inner, left, semi or anti join in which a single key may hold any share of ``rows``.
+
+    The rows of a heavy key are dealt over as many shards as their number calls for, and the key's entry in
+    ``table`` is copied to each.
+    """
+    keys = list(keys)
+    heavy = heavy_keys(rows, keys, heavy_above)
+    wanted = F.ceil(F.coalesce("_key_rows", F.lit(1)) / heavy_above)
+    shards = F.least(wanted, F.lit(MAX_SHARDS_PER_KEY))
+    entries = table.join(heavy, keys, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    # Rows without a key match nothing, so they can go to any shard.
+    lacks_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if "array<" not in kind and "map<" not in kind))
+    shard = F.when(lacks_key, row_hash).otherwise(F.pmod(row_hash, shards))
+    dealt = rows.join(heavy, keys, "left").withColumn("_shard", shard)
+    return dealt.drop("_key_rows").join(entries.drop("_key_rows"), [*keys, "_shard"], how).drop("_shard")
+
+
+def unpacked_bytes(table: DataFrame) -> int:
+    """The size of the rows in memory. Columns of fixed width are not read, so Parquet's footers often suffice."""
+    widths = [F.lit(FIELD_BYTES * (len(table.columns) + 1)).cast("long")]
+    for name, kind in table.dtypes:
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
+            widths.append(F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)))
+    return table.select(F.sum(reduce(add, widths))).first()[0] or 0
+
+
 class Lookup:
     """A table with one row per key, to be joined to rows of which a single key may hold any share.
 
-    The table is measured once, and broadcast if it is small. Otherwise the join is salted: the rows of a
-    heavy key are dealt over as many shards as their number calls for, and its entry is copied to each.
+    The table is measured once, and broadcast if it is small. Otherwise the join is salted.
     """
 
     def __init__(
         self, table: DataFrame, *keys: str, broadcast_up_to: int = BROADCAST_BYTES, heavy_above: int = HEAVY_ROWS
     ) -> None:
         self.table, self.keys, self.heavy_above = table, list(keys), heavy_above
-        size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-        self.is_small = size <= broadcast_up_to
+        self.is_small = unpacked_bytes(table) <= broadcast_up_to
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """An inner, left, semi or anti join of the rows with the table."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-
-        heavy = heavy_keys(rows, self.keys, self.heavy_above)
-        wanted = F.ceil(F.coalesce("_key_rows", F.lit(1)) / self.heavy_above)
-        shards = F.least(wanted, F.lit(MAX_SHARDS_PER_KEY))
-        entries = self.table.join(heavy, self.keys, "left").select(
-            *self.table.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
-        )
-        # Rows without a key match nothing, so they can go to any shard.
-        lacks_key = F.expr(" OR ".join(f"{key} IS NULL" for key in self.keys))
-        row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if not kind.startswith(("array", "map"))))
-        shard = F.when(lacks_key, row_hash).otherwise(F.pmod(row_hash, shards))
-        dealt = rows.join(heavy, self.keys, "left").select(*rows.columns, shard.alias("_shard"))
-        return dealt.join(entries, [*self.keys, "_shard"], how).drop("_shard")
+        return salted_join(rows, self.table, self.keys, how, self.heavy_above)

@@ -35,15 +35,25 @@ def stored_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def read_note(spark: SparkSession, location: str) -> str:
-    """The text of a small file."""
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
     file_system, path = resolve(spark, location)
     with closing(file_system.open(path)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
 
 
-def write_note(spark: SparkSession, location: str, text: str) -> None:
-    """Store a short text as one file."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Store a small file."""
     file_system, path = resolve(spark, location)
     with closing(file_system.create(path)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
+    return read_bytes(spark, location).decode()
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Store a short text as one file."""
+    write_bytes(spark, location, text.encode())

@@ -44,18 +44,25 @@ def with_group_value(rows: DataFrame, key: str, spread_by: str, source: DataFram
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", heavy_above: int = HEAVY_ROWS
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    heavy_above: int = HEAVY_ROWS,
+    any_entry: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which a single key may hold any share of ``rows``.
 
     The rows of a heavy key are dealt over as many shards as their number calls for, and the key's entry in
-    ``table`` is copied to each.
+    ``table`` is copied to each. With ``any_entry``, a key that the table repeats counts once.
     """
     keys = list(keys)
     heavy = heavy_keys(rows, keys, heavy_above)
     wanted = F.ceil(F.coalesce("_key_rows", F.lit(1)) / heavy_above)
     shards = F.least(wanted, F.lit(MAX_SHARDS_PER_KEY))
     entries = table.join(heavy, keys, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    if any_entry:
+        entries = entries.dropDuplicates([*keys, "_shard"])
     # Rows without a key match nothing, so they can go to any shard.
     lacks_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
     row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if "array<" not in kind and "map<" not in kind))

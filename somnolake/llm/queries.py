@@ -1,11 +1,48 @@
 """Ready-made runs of the operators over a corpus folder, with their production settings."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somnolake.llm.corpus import load, load_documents
+from somnolake.llm.decontamination import benchmark_matches, flag_contamination
 from somnolake.llm.jaccard import similarity_classes
 from somnolake.llm.language import fit_dictionaries, identify_language
+from somnolake.llm.licenses import scan_licenses
+from somnolake.llm.mixing import Level, Recipe, mix
+from somnolake.llm.pii import pseudonymise
+from somnolake.llm.token_store import read_token_store, write_token_store
+from somnolake.llm.toxicity import fit_toxicity, score_toxicity
+from somnolake.sources.scratch import new_folder
+
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+# The ready-made run is a rehearsal. Real data needs a secret key.
+REHEARSAL_KEY = "rehearsal-key"
+
+# The sources of the curated domains; every other source is "web". Then the weights of domains and languages.
+CURATED_SOURCES = {"reference": ("src1", "src2"), "books": ("src3", "src4", "src5", "src6")}
+DOMAIN_WEIGHTS = {"web": 0.55, "books": 0.25, "reference": 0.2}
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+OTHER_LANGUAGE_WEIGHT = 0.02
+
+
+def standard_recipe() -> Recipe:
+    """Four fifths of the corpus's tokens by domain, language and the root of a source's size, in two epochs at most."""
+    curated = (F.when(F.col("source").isin(*sources), domain) for domain, sources in CURATED_SOURCES.items())
+    levels = (
+        Level(F.coalesce(*curated, F.lit("web")), DOMAIN_WEIGHTS),
+        Level("lang", LANGUAGE_WEIGHTS, default=OTHER_LANGUAGE_WEIGHT),
+        Level("source", size_exponent=0.5),
+    )
+    return Recipe(levels, share=0.8, max_epochs=2)
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents of the standard mixture, once for each epoch that takes them."""
+    mixed = mix(load_documents(spark, sf_dir), standard_recipe())
+    return mixed.selectExpr("doc_id", "epoch", "leaf[0] AS domain", "lang", "source", "n_tokens", "leaf_budget")
 
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -16,6 +53,46 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence phrases and notices of every document."""
+    found = scan_licenses(load_documents(spark, sf_dir).select("doc_id", "text"))
+    return found.withColumn("n_blocks", F.size("blocks")).drop("text", "blocks")
+
+
+def pseudonymised_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text with its personal data replaced, and how many values of which kinds that were."""
+    return pseudonymise(load_documents(spark, sf_dir), REHEARSAL_KEY).selectExpr(
+        "doc_id", "text", "size(pii) AS n_pii", "array_join(array_sort(array_distinct(pii.kind)), ',') AS pii_kinds"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item, verbatim or with other numbers, names or units."""
+    matches = benchmark_matches(load_documents(spark, sf_dir), load(spark, sf_dir, "benchmark"))
+    return flag_contamination(load(spark, sf_dir, "documents").select("doc_id", "text"), matches).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from three quarters of the labels so that the rest measures the accuracy."""
+    held_out = _in_fold(2, of=4)
+    model = fit_toxicity(load(spark, sf_dir, "documents"), load(spark, sf_dir, "labels").where(~held_out))
+    scored = score_toxicity(load_documents(spark, sf_dir), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "window_start")
+
+
+def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ``stored_token_digests`` of all documents."""
+    return stored_token_digests(load(spark, sf_dir, "documents"))
+
+
+def stored_token_digests(docs: DataFrame, location: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write a token store, by default in scratch space, and read back each document's place, length and checksum."""
+    spark = docs.sparkSession
+    location = location or new_folder(spark, "tokens")
+    write_token_store(docs, location, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
+    return read_token_store(spark, location).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def near_copy_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's class and number of links under a five-word Jaccard similarity of 0.8."""
     classes = similarity_classes(load(spark, sf_dir, "documents"))
@@ -23,5 +100,5 @@ def near_copy_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _in_fold(fold: int, of: int) -> Column:
-    """Whether a document lies in a fold. One without an id lies in none, and is not learned from."""
+    """Whether a document lies in a fold. For one without an id this is null, so it is not learned from."""
     return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -59,6 +59,21 @@ def annotate(docs: DataFrame, columns: str, compute: Callable[[pa.Array], Mappin
     return with_fields(docs, annotations.asNondeterministic()(valid_text()))
 
 
+def map_chunks(
+    texts: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[Mapping[str, object]]], columns: str
+) -> DataFrame:
+    """The rows that ``compute`` yields, as columns, for each chunk of a table whose ``text`` is never null."""
+    ship_package(texts.sparkSession)
+    schema = arrow_schema(columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["text"]):
+                yield from (pa.RecordBatch.from_pydict(rows, schema) for rows in compute(batch[chunk]))
+
+    return texts.mapInArrow(run, columns)
+
+
 @cache
 def ship_package(spark: SparkSession) -> None:
     """Send the library's source to the executors, so that it need not be installed there."""

@@ -1,7 +1,7 @@
 """A text classifier that reads overlapping windows of words and gives a text the score of its highest window.
 
-A word enters the recurrent network as its own embedding beside the mean embedding of its character n-grams, so an
-unseen or misspelt word still resembles the words that it is made like.
+A word enters the recurrent network as its own embedding beside the max-pooled embeddings of its character n-grams,
+so an unseen or misspelt word still resembles the words that it is made like.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,6 @@ import pyarrow.compute as pc
 
 from somnolake.llm import recurrent
 from somnolake.llm.words import (
-    HASH_BASE,
     NOT_ALPHANUMERIC,
     Words,
     alphabet,
@@ -30,29 +29,29 @@ WORD_DIMENSIONS = 8
 GRAM_DIMENSIONS = 4
 HIDDEN_UNITS = 8
 KNOWN_WORDS = 100_000
-GRAM_BITS = 18
+KNOWN_GRAMS = 200_000
 GRAM_BYTES = (4, 7)
 
-TRAINING_STEPS = 120
+TRAINING_STEPS = 200
 TEXTS_PER_CLASS = 16
 LEARNING_RATE = 0.03
 EMBEDDING_RATE = 0.3
 # The share of words that a step treats as unknown, so that the network learns to read their characters.
-WORD_DROPOUT = 0.5
+WORD_DROPOUT = 0.3
 
 LOWER_CASED = alphabet(NOT_ALPHANUMERIC, lower=True)
 
 
 @dataclass(frozen=True)
 class Grams:
-    """The hashed character n-grams of a list of words; word ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """The character n-grams of a list of words; word ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``."""
 
-    slots: np.ndarray
+    values: np.ndarray
     bounds: np.ndarray
 
     @classmethod
     def of(cls, words: pa.Array) -> "Grams":
-        """The n-grams that start at each byte of ``<word``, cut off after the ``>`` that ends it."""
+        """The n-grams that start at each byte of ``<word``, cut off after the ``>`` that ends it, as integers."""
         marks = (pa.scalar(mark, words.type) for mark in ("<", ">", ""))
         marked = pc.binary_join_element_wise(next(marks), words, *marks)
         counts = pc.binary_length(words).to_numpy() + 1
@@ -61,23 +60,31 @@ class Grams:
         data = marked.buffers()[2].to_pybytes() + bytes(8)
         eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)[places]
         left = np.repeat(edges[1:], counts) - places
-        slots = np.empty((len(places), len(GRAM_BYTES)), np.int32)
+        values = np.empty((len(places), len(GRAM_BYTES)), np.uint64)
         for column, size in enumerate(GRAM_BYTES):
             masks = np.array([256**length - 1 for length in range(size + 1)], np.uint64)
-            slots[:, column] = (eight_bytes & masks.take(left, mode="clip")) * HASH_BASE >> 64 - GRAM_BITS
-        return cls(slots.ravel(), offsets(counts * len(GRAM_BYTES)))
+            values[:, column] = eight_bytes & masks.take(left, mode="clip")
+        return cls(values.ravel(), offsets(counts * len(GRAM_BYTES)))
+
+    def numbered(self, known: pa.Array) -> "Grams":
+        """The same n-grams as places in a list."""
+        return Grams(_places(self.values, known), self.bounds)
 
     def select(self, words: np.ndarray) -> "Grams":
         """The n-grams of some of the words."""
         counts = self.bounds[words + 1] - self.bounds[words]
-        return Grams(self.slots[ranges(self.bounds[words], counts)], offsets(counts))
+        return Grams(self.values[ranges(self.bounds[words], counts)], offsets(counts))
 
 
 @dataclass(frozen=True)
 class WindowClassifier:
-    """The trained weights. Their size is fixed by the constants above: about 8 MB."""
+    """The trained weights. Their size is fixed by the constants above: about 10 MB.
+
+    All unknown words share one last vector, and so do all unknown n-grams.
+    """
 
-    vocabulary: pa.Array
+    known_words: pa.Array
+    known_grams: pa.Array
     word_vectors: np.ndarray
     gram_vectors: np.ndarray
     weights: recurrent.Weights
@@ -88,21 +95,17 @@ class WindowClassifier:
         scores, first_words = np.zeros(len(texts)), np.full(len(texts), -1)
         worded = np.flatnonzero(words.counts)
         if len(worded):
-            vectors = self.embed(self.word_ids(words.vocabulary), Grams.of(words.vocabulary))
+            grams = Grams.of(words.vocabulary).numbered(self.known_grams)
+            vectors = self.embed(_places(words.vocabulary, self.known_words), grams)
             starts, _, logits = self.highest_windows(vectors, words.codes, words.counts[worded])
             scores[worded], first_words[worded] = recurrent.sigmoid(logits.astype(float)), starts - words.bounds[worded]
         return scores, first_words
 
-    def word_ids(self, words: pa.Array) -> np.ndarray:
-        """Rows of ``word_vectors``. All unknown words share the last."""
-        return pc.index_in(words, self.vocabulary).fill_null(len(self.vocabulary)).to_numpy()
-
     def embed(self, word_ids: np.ndarray, grams: Grams) -> np.ndarray:
-        """The network's input for each of a list of words."""
-        slots = grams.slots.astype(np.intp)
-        sums = [np.add.reduceat(dimension[slots], grams.bounds[:-1]) for dimension in self.gram_vectors]
-        means = np.transpose(sums) / np.diff(grams.bounds).astype(np.float32)[:, None]
-        return np.hstack([self.word_vectors[word_ids], means])
+        """The network's input for each of a list of words, given with their numbered n-grams."""
+        gram_ids = grams.values.astype(np.intp)
+        pooled = [np.maximum.reduceat(dimension[gram_ids], grams.bounds[:-1]) for dimension in self.gram_vectors]
+        return np.hstack([self.word_vectors[word_ids], np.transpose(pooled)])
 
     def highest_windows(self, vectors: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         """Score all windows of texts with these word counts. Gives the start, length and logit of each one's best."""
@@ -128,29 +131,33 @@ def train(texts: pa.Array, labels: np.ndarray, prevalence: float, seed: int = 0)
     """
     random, words = np.random.default_rng(seed), _words(texts)
     examples = _one_per_family(words)
-    grams, labels = Grams.of(words.vocabulary), labels[examples]
-    codes = [words.codes[words.bounds[text] : words.bounds[text + 1]] for text in examples]
+    codes, labels = [words.codes[words.bounds[text] : words.bounds[text + 1]] for text in examples], labels[examples]
+    spellings = Grams.of(words.vocabulary)
+    seen_grams = pc.unique(spellings.values)
+    grams = spellings.numbered(seen_grams)
 
-    word_counts, gram_counts = np.zeros((2, len(words.vocabulary))), np.zeros((2, 2**GRAM_BITS))
+    word_counts, gram_counts = np.zeros((2, len(words.vocabulary))), np.zeros((2, len(seen_grams)))
     for own, label in zip(codes, labels.astype(int)):
         word_counts[label, own] += 1
-        gram_counts[label, grams.select(own).slots] += 1
-    known = np.argsort(-word_counts.sum(axis=0), kind="stable")[:KNOWN_WORDS]
-    known = known[word_counts[:, known].sum(axis=0) > 2]
+        gram_counts[label, grams.select(own).values] += 1
+    common_words, common_grams = _commonest(word_counts, KNOWN_WORDS), _commonest(gram_counts, KNOWN_GRAMS)
 
     model = WindowClassifier(
-        words.vocabulary.take(known),
-        np.zeros((len(known) + 1, WORD_DIMENSIONS), np.float32),
-        np.zeros((GRAM_DIMENSIONS, 2**GRAM_BITS), np.float32),
+        words.vocabulary.take(common_words),
+        seen_grams.take(common_grams),
+        np.zeros((len(common_words) + 1, WORD_DIMENSIONS), np.float32),
+        np.zeros((GRAM_DIMENSIONS, len(common_grams) + 1), np.float32),
         recurrent.initial_weights(WORD_DIMENSIONS + GRAM_DIMENSIONS, HIDDEN_UNITS, random),
     )
     if labels.any() and not labels.all():
-        model.word_vectors[:-1, 0], model.gram_vectors[0] = _evidence(word_counts)[known], _evidence(gram_counts)
-        optimiser, word_ids = recurrent.Adam(model.weights), model.word_ids(words.vocabulary)
+        model.word_vectors[:-1, 0] = _evidence(word_counts)[common_words]
+        model.gram_vectors[0, :-1] = _evidence(gram_counts)[common_grams]
+        word_ids, grams = _places(words.vocabulary, model.known_words), spellings.numbered(model.known_grams)
+        optimiser = recurrent.Adam(model.weights)
         for step in range(TRAINING_STEPS):
             drawn = np.concatenate([random.choice(np.flatnonzero(side), TEXTS_PER_CLASS) for side in (labels, ~labels)])
             pace = min(1, 2 - 2 * step / TRAINING_STEPS)
-            shown = np.where(random.random(len(word_ids)) < WORD_DROPOUT, len(known), word_ids)
+            shown = np.where(random.random(len(word_ids)) < WORD_DROPOUT, len(common_words), word_ids)
             _learn(model, optimiser, [codes[text] for text in drawn], labels[drawn], shown, grams, pace)
     # The batches were balanced, so the odds are still to be brought to the true proportion.
     model.weights["bias"] += np.log(prevalence / (1 - prevalence))
@@ -161,6 +168,17 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), LOWER_CASED)
 
 
+def _places(values: pa.Array | np.ndarray, known: pa.Array) -> np.ndarray:
+    return pc.index_in(values, known).fill_null(len(known)).to_numpy()
+
+
+def _commonest(counts: np.ndarray, limit: int) -> np.ndarray:
+    """The features that the most texts have, if more than two do."""
+    totals = counts.sum(axis=0)
+    ranked = np.argsort(-totals, kind="stable")[:limit]
+    return ranked[totals[ranked] > 2]
+
+
 def _sequences(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     steps = np.arange(lengths.max())[:, None]
     return codes[starts + np.minimum(steps, lengths - 1)], steps < lengths
@@ -212,6 +230,8 @@ def _learn(
     seen, moves = steps[present], -EMBEDDING_RATE * pace * d_inputs[present]
     np.add.at(model.word_vectors, word_ids[seen], moves[:, :WORD_DIMENSIONS])
     seen_grams = grams.select(seen)
-    counts = np.diff(seen_grams.bounds)
-    for dimension, move in zip(model.gram_vectors, moves[:, WORD_DIMENSIONS:].T):
-        np.add.at(dimension, seen_grams.slots, np.repeat(move / counts, counts).astype(np.float32))
+    owners = np.repeat(np.arange(len(seen)), np.diff(seen_grams.bounds))
+    for column, dimension in enumerate(model.gram_vectors, start=WORD_DIMENSIONS):
+        is_highest = dimension[seen_grams.values] == vectors[seen, column][owners]
+        shares = moves[:, column] / np.bincount(owners, is_highest).astype(np.float32)
+        np.add.at(dimension, seen_grams.values[is_highest], shares[owners[is_highest]])

@@ -1,5 +1,6 @@
 """Language identification by compression: a text is smallest under the dictionary of its own language."""
 
+import itertools
 from collections.abc import Mapping
 
 import numpy as np
@@ -39,9 +40,9 @@ def fit_dictionaries(
     """A raw-content dictionary for each ``lang``, made of snippets of up to ``sample_documents`` of its texts.
 
     Texts are drawn by hash, one for each of that many slots, so neither row order nor copies matter and a large
-    language loads no task more than a small one. Rows without a language or a letter teach nothing. More than
-    ``max_languages`` labels raise an error, which bounds what is collected and broadcast. The most frequent
-    language is listed first.
+    language loads no task more than a small one. Rows without a language or a letter teach nothing, nor do texts
+    whose label the rest of the sample contradicts. More than ``max_languages`` labels raise an error, which bounds
+    what is collected and broadcast. The most frequent language is listed first.
     """
     usable = labelled.select("lang", valid_text().alias("text")).where(F.col("lang") != UNDETERMINED)
     languages = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages + 1).collect()
@@ -59,9 +60,7 @@ def fit_dictionaries(
     sample = {row.lang: [] for row in languages}
     for lang, _, excerpt in sorted(excerpts.groupBy("lang", "slot").agg(F.min_by("excerpt", "draw")).collect()):
         sample[lang].append(excerpt)
-    return {
-        lang: _interleave(_normalised(pa.array(texts)), dictionary_bytes) for lang, texts in sample.items() if texts
-    }
+    return _dictionaries(_without_mislabelled(sample, dictionary_bytes), dictionary_bytes)
 
 
 def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
@@ -77,6 +76,22 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     return annotate(docs, COLUMNS, lambda texts: _classify(texts, shared.value, min_margin))
 
 
+def _dictionaries(sample: Mapping[str, list[str]], size: int) -> dict[str, bytes]:
+    return {lang: _interleave(_normalised(pa.array(texts)), size) for lang, texts in sample.items() if texts}
+
+
+def _without_mislabelled(sample: Mapping[str, list[str]], size: int) -> dict[str, list[str]]:
+    """Let each half of the sample judge the other. A text inside a dictionary would confirm any label."""
+    halves = [{lang: texts[half::2] for lang, texts in sample.items()} for half in range(2)]
+    kept = {lang: [] for lang in sample}
+    for judged, judging in (halves, halves[::-1]):
+        dictionaries = _dictionaries(judging, size)
+        for lang in filter(judged.get, dictionaries):
+            verdicts = _classify(pa.array(judged[lang]), dictionaries, MIN_MARGIN)
+            kept[lang] += itertools.compress(judged[lang], (verdicts["lang_pred"] == lang) & ~verdicts["rejected"])
+    return {lang: kept[lang] or texts for lang, texts in sample.items()}
+
+
 def _normalised(texts: pa.Array) -> list[bytes]:
     """Lower-case words between single spaces, so that layout, digits and shouting do not count."""
     results = []

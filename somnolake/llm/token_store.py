@@ -21,6 +21,7 @@ from itertools import groupby
 from math import ceil
 from operator import itemgetter
 from pathlib import Path
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -137,7 +138,7 @@ def read_token_store(spark: SparkSession, location: str, entries: DataFrame | No
 def _write_shard(
     batches: Iterator[pa.RecordBatch], location: str, encoder: Encoder, dictionary: bytes
 ) -> Iterator[pa.RecordBatch]:
-    file_system, root = pyarrow.fs.FileSystem.from_uri(location)
+    file_system, root = pyarrow.fs.FileSystem.from_uri(quote(location, "/:@"))
     shard = f"{TaskContext.get().partitionId():09d}-{uuid4().hex}.zst"
     compressor = zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
     file, written_tokens = None, 0
@@ -165,7 +166,7 @@ def _write_shard(
 def _read_frames(
     batches: Iterator[pa.RecordBatch], location: str, dictionary: bytes, dtype: str
 ) -> Iterator[pa.RecordBatch]:
-    file_system, root = pyarrow.fs.FileSystem.from_uri(location)
+    file_system, root = pyarrow.fs.FileSystem.from_uri(quote(location, "/:@"))
     decompress = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
     expected = [hashlib.sha256(dictionary).hexdigest()]
     for rows in (batch[run] for batch in batches for run in runs(batch["n_tokens"].to_numpy(), CHUNK_BYTES)):

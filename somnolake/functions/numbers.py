@@ -1,5 +1,7 @@
 """Arithmetic on measurements that may be null, NaN or infinite."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def finite(value: Column | str) -> Column:
     return F.when(is_finite(value), F.col(value) if isinstance(value, str) else value)
 
 
+def kept_finite(value: Column) -> Column:
+    """The value, or the largest double where arithmetic on finite numbers has overflowed."""
+    return F.when(value == float("inf"), sys.float_info.max).otherwise(value)
+
+
 def weighted_mean(value: Column, weight: Column) -> Column:
     """Aggregate: the weighted mean of the non-null values, null if there are none."""
     return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
@@ -39,7 +46,7 @@ def array_lower_median(values: Column) -> Column:
 
 
 def six_decimals(value: Column) -> Column:
-    """A measurement as an exact decimal, so that sums do not depend on row order. Null unless finite."""
+    """A measurement as an exact decimal, so that sums do not depend on row order. Null unless under 1e22."""
     return value.try_cast("decimal(28, 6)")
 
 

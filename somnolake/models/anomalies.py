@@ -11,7 +11,6 @@ from somnolake.operators.skew import with_group_value
 from somnolake.sources.scratch import materialize
 from somnolake.transforms.fleet import UNKNOWN, with_catalogue_model
 
-DEVICE_MEASURES = ("leak_rate_avg_lpm", "leak_large_event_count", "pressure_avg_cmh2o", "pressure_95th_cmh2o")
 
 # Each signal's smallest spread worth noticing, in its own unit. It keeps a model whose devices all agree
 # from turning a trifling difference into a huge score.

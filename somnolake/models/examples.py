@@ -7,19 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnolake.functions.clinical import ADHERENCE_DAYS, MODERATE_AHI, is_adherent
-from somnolake.functions.numbers import sum_or_zero
+from somnolake.functions.numbers import kept_finite, sum_or_zero
 from somnolake.transforms.adherence import by_night
 
 WEEK = 7
 FULL_NIGHT_MINUTES = 480
-# More events per hour than there are breaths. Model inputs are limited to it, so one absurd upload cannot
-# bend the fit.
-IMPOSSIBLE_AHI = 1_000
 
 
 def log_ahi(ahi: Column) -> Column:
     """AHI on the scale that the models work in, where night-to-night noise is about equal at all levels."""
-    return F.log1p(F.when(ahi > IMPOSSIBLE_AHI, IMPOSSIBLE_AHI).otherwise(ahi))
+    return F.log1p(kept_finite(ahi))
 
 
 def _features(*values: Column) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.functions.clinical import MODERATE_AHI
-from somnolake.models.examples import IMPOSSIBLE_AHI, WEEK, adherence_examples, ahi_examples, log_ahi
+from somnolake.functions.numbers import kept_finite
+from somnolake.models.examples import WEEK, adherence_examples, ahi_examples, log_ahi
 from somnolake.sources.lake import Lake
 from somnolake.sources.literals import literal_table
 from somnolake.sources.scratch import materialize
@@ -56,7 +57,7 @@ def forecast_ahi(lake: Lake, nights: DataFrame, score_from: date) -> DataFrame:
     else:
         later = later.withColumn("prediction", log_ahi(F.col("ahi")))
 
-    forecast = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(IMPOSSIBLE_AHI))
+    forecast = kept_finite(F.greatest(F.expm1("prediction"), F.lit(0.0)))
     errors = later.agg(
         F.avg(F.abs(forecast - actual)).alias("mean_absolute_error"),
         F.avg(F.abs(F.col("ahi") - actual)).alias("mean_absolute_error_of_no_change"),

@@ -1,5 +1,7 @@
 """Segmenting patients by how much they use their device, how well it works and how much it leaks."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from somnolake.functions.numbers import is_finite
 from somnolake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 PROFILES = 4
 MIN_SESSIONS = 7
 TRAITS = {"mean_minutes": "duration_minutes", "mean_ahi": "ahi", "mean_leak_lpm": "leak_rate_avg_lpm"}
@@ -45,4 +49,7 @@ def _cluster(points: DataFrame, clusters: int, total_variance: float) -> KMeansM
         models.append(KMeans(k=clusters, seed=seed, maxIter=MAX_STEPS, predictionCol="profile_id").fit(points))
         if models[-1].summary.trainingCost <= ACCEPTABLE_UNEXPLAINED * total_variance:
             break
-    return min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= MAX_STEPS:
+        log.warning("the profiles had not settled after %d steps", MAX_STEPS)
+    return best

@@ -85,6 +85,13 @@ def test_the_forecast_beats_assuming_no_change(spark, sample):
     assert (rows.forecast_ahi - actual).abs().mean() <= 0.95 * (rows.ahi - actual).abs().mean()
 
 
+def test_a_forecast_is_not_clipped_and_stays_finite(spark, lake):
+    uploads = [upload(ahi=5_000.0), upload(ahi=1.7e308, patient_id="BEN", device_id="D2")]
+    forecasts = predictions.forecast_ahi(lake, patient_nights(silver(spark, *uploads)), date(2026, 1, 1))
+    high, absurd = values(forecasts, "forecast_ahi")
+    assert high == pytest.approx(5_000) and np.isfinite(absurd)
+
+
 def test_adherence_risk_is_useful(spark, sample):
     result = estimates.adherence_risk_model(spark, sample)
     rows = beside_truth(result, FIRST_MONTH, sample, ["patient_key", "first_night"], "missed_adherence")

@@ -14,15 +14,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from somnolake.plans import amendments, daily, extracts, handovers, identity, intake, retention
+from somnolake.plans import amendments, compaction, daily, extracts, handovers, identity, intake, repairs, retention
+from somnolake.queries.common import LAYOUT_SETTING
 from somnolake.queries.index import all_queries
 from somnolake.schema import TELEMETRY
 from somnolake.sources.exports import export_buckets, read_files
 from somnolake.sources.folders import stored_bytes
 from somnolake.sources.lake import Lake
-from somnolake.sources.layout import LAYOUTS
+from somnolake.sources.layout import DEFAULT_LAYOUT, LAYOUTS
 from somnolake.sources.snapshots import INPUT_SCHEMAS
-from somnolake.streaming.exports import start_ingest
+from somnolake.streaming.exports import drain_dated_folders, start_ingest
 from somnolake.streaming.telemetry import VIEWS, start_telemetry
 from somnolake.transforms.exports import split_lines
 from somnolake.transforms.nights import patient_nights
@@ -49,13 +50,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _daily(options: Options) -> None:
     """Ingest new files and rebuild every layer from all of bronze."""
     lake = _lake(options)
-    daily.run_daily(lake, options.landing, options.salt, options.clock, options.threshold, options.stages)
+    daily.run_daily(lake, *_daily_settings(options), options.stages, options.files_per_batch)
     log.info("table sizes: %s", daily.row_counts(lake))
 
 
 def _increment(options: Options) -> None:
     """Ingest new files and take only those through the layers."""
-    loads = daily.run_increment(_lake(options), options.landing, options.salt, options.clock, options.threshold)
+    loads = daily.run_increment(_lake(options), *_daily_settings(options), options.files_per_batch)
     log.info("finished %d loads", len(loads))
 
 
@@ -64,6 +65,12 @@ def _ingest(options: Options) -> None:
     start_ingest(_lake(options), options.landing, None, options.every, options.files_per_batch).awaitTermination()
 
 
+def _drain(options: Options) -> None:
+    """Ingest dated landing folders in bounded batches, and move the closed ones to an archive."""
+    closed_before = options.closed_before or date.min
+    drain_dated_folders(_lake(options), options.landing, options.files_per_batch, None, options.archive, closed_before)
+
+
 def _backfill(options: Options) -> None:
     """Load a folder of exports into bronze in one batch."""
     intake.backfill(_lake(options), options.landing, options.name, options.clock)
@@ -96,10 +103,25 @@ def _handovers(options: Options) -> None:
 
 
 def _amend(options: Options) -> None:
-    """Apply correction and void requests to the silver sessions."""
+    """Apply correction and void requests to silver and gold, and keep them in force."""
     amendments.apply_amendments(_lake(options), _input(options, "session_amendments"), options.clock)
 
 
+def _withdraw(options: Options) -> None:
+    """Take the records of bad ingest days out of clean, silver and gold, for good."""
+    repairs.withdraw_ingest_dates(_lake(options), options.dates, options.salt)
+
+
+def _release(options: Options) -> None:
+    """Release the quarantined records that lack only their patient, under the device's holder."""
+    repairs.release_repairable(_lake(options), options.salt, options.clock)
+
+
+def _compact(options: Options) -> None:
+    """Merge the small loads of past months into large files."""
+    compaction.compact_loads(_lake(options), options.as_of)
+
+
 def _erase(options: Options) -> None:
     """Remove the patients with an approved erasure request from every table."""
     requests = _input(options, "erasure_requests")
@@ -122,6 +144,11 @@ def _retention(options: Options) -> None:
     _deliver(retention.apply_retention(lake, lake.bronze.read(), options.as_of), options)
 
 
+def _purge(options: Options) -> None:
+    """Delete expired records, and all that was derived from them, from every table."""
+    _deliver(retention.purge_expired(_lake(options), options.as_of, options.years, options.clock), options)
+
+
 def _export_jsonl(options: Options) -> None:
     """Write bronze out again as export files split by device, and check that they read back unchanged."""
     lake = _lake(options)
@@ -136,7 +163,9 @@ def _export_fhir(options: Options) -> None:
 
 def _query(options: Options) -> None:
     """Run a ready-made query over a snapshot."""
-    _deliver(all_queries()[options.query](_session(options), options.snapshot), options)
+    spark = _session(options)
+    spark.conf.set(LAYOUT_SETTING, options.layout)
+    _deliver(all_queries()[options.query](spark, options.snapshot), options)
 
 
 def _list(_options: Options) -> None:
@@ -153,6 +182,10 @@ def _lake(options: Options) -> Lake:
     return Lake(_session(options), options.root, options.prefix, LAYOUTS[options.layout])
 
 
+def _daily_settings(options: Options) -> tuple:
+    return options.landing, options.salt, options.clock, options.threshold
+
+
 def _input(options: Options, kind: str) -> DataFrame:
     return _session(options).read.schema(INPUT_SCHEMAS[kind]).parquet(options.input)
 
@@ -180,7 +213,7 @@ def _seconds(text: str) -> timedelta:
 _OPTIONS = {
     "--root": {"help": "the lake's folder"},
     "--prefix": {"default": "", "help": "goes before each schema name, to keep environments apart"},
-    "--layout": {"choices": LAYOUTS, "default": "medium", "help": "how finely the lake is partitioned"},
+    "--layout": {"choices": LAYOUTS, "default": DEFAULT_LAYOUT, "help": "how finely the lake is partitioned"},
     "--landing": {"help": "a folder of JSON-lines exports"},
     "--salt-file": {"dest": "salt", "type": _salt, "metavar": "FILE", "help": "a local file that holds the salt"},
     "--clock": {"type": _instant, "help": "the ISO-8601 time to stamp rows with (default: now)"},
@@ -193,6 +226,10 @@ _OPTIONS = {
     "--fields": {"help": "names and types, such as 'firmware_version string'"},
     "--views": {"nargs": "*", "choices": VIEWS, "default": [], "help": "the tables to keep current"},
     "--as-of": {"type": date.fromisoformat, "metavar": "DATE", "help": "the date on which ages are judged"},
+    "--years": {"type": int, "default": retention.MIN_YEARS, "help": "how long records are kept"},
+    "--dates": {"nargs": "+", "type": date.fromisoformat, "metavar": "DATE", "help": "ingest days, in UTC"},
+    "--archive": {"help": "the folder to which closed landing folders are moved"},
+    "--closed-before": {"type": date.fromisoformat, "metavar": "DATE", "help": "earlier folders get no more files"},
     "--input": {"help": "a Parquet file or folder"},
     "--output": {"help": "a new folder for the whole result; without one, a report shows its first rows"},
     "--snapshot": {"help": "a folder with one Parquet table per input"},
@@ -211,22 +248,27 @@ def _on_lake(run: Callable[[Options], None], required: Sequence[str], optional:
 
 
 _COMMANDS = {
-    "daily": _on_lake(_daily, ["--salt-file"], ["--landing", "--clock", "--threshold", "--stages"]),
-    "increment": _on_lake(_increment, ["--salt-file"], ["--landing", "--clock", "--threshold"]),
+    "daily": _on_lake(_daily, ["--salt-file"], ["--landing", "--clock", "--threshold", "--stages", "--files-per-batch"]),
+    "increment": _on_lake(_increment, ["--salt-file"], ["--landing", "--clock", "--threshold", "--files-per-batch"]),
     "ingest": _on_lake(_ingest, ["--landing"], ["--every", "--files-per-batch"]),
+    "drain": _on_lake(_drain, ["--landing", "--files-per-batch"], ["--archive", "--closed-before"]),
     "backfill": _on_lake(_backfill, ["--landing", "--name"], ["--clock"]),
     "check-exports": _on_lake(_check_exports, ["--landing"], ["--strict", "--output"]),
     "adopt-fields": _on_lake(_adopt_fields, ["--fields"]),
     "telemetry": _on_lake(_telemetry, ["--input"], ["--views", "--every"]),
     "handovers": _on_lake(_handovers, ["--input", "--salt-file"]),
     "amend": _on_lake(_amend, ["--input"], ["--clock"]),
+    "withdraw": _on_lake(_withdraw, ["--dates", "--salt-file"]),
+    "release": _on_lake(_release, ["--salt-file"], ["--clock"]),
+    "compact": _on_lake(_compact, ["--as-of"]),
     "erase": _on_lake(_erase, ["--input", "--salt-file"], ["--clock", "--output"]),
     "reidentify": _on_lake(_reidentify, ["--input"], ["--output"]),
     "rotate-salt": _on_lake(_rotate_salt, ["--salt-file"]),
     "retention": _on_lake(_retention, ["--as-of"], ["--output"]),
+    "purge": _on_lake(_purge, ["--as-of"], ["--years", "--clock", "--output"]),
     "export-jsonl": _on_lake(_export_jsonl, ["--output"]),
     "export-fhir": _on_lake(_export_fhir, ["--output"]),
-    "run": _Command(_query, ["--query", "--snapshot"], ["--output"]),
+    "run": _Command(_query, ["--query", "--snapshot"], ["--output", "--layout"]),
     "list": _Command(_list),
 }
 

@@ -4,13 +4,13 @@ Events outnumber sessions by a factor of twenty or more. What can be settled wit
 shuffle, hash table or sort over all of them. No step here takes more than one sort of a list.
 """
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Collection, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from somnolake.functions.times import instant_sql, micros
+from somnolake.functions.times import instant_sql, micros, utc_date
 
 _TIME = instant_sql("e.event_timestamp_utc")
 _FIELDS = ("e.event_id", "e.event_type", "e.duration_seconds", "e.spo2_min_pct", _TIME)
@@ -31,18 +31,18 @@ def without_repeats() -> Column:
     return F.expr(f"if(array_size(array_distinct(events.event_id)) < array_size(events), {first_copies}, events)")
 
 
-def type_counts(event_types: Sequence[str]) -> Column:
+def type_counts(events: str, event_types: Sequence[str]) -> Column:
     """An array with the number of events of each type, in any letter case, and then the number of all events."""
     of_type = [f"array_size(kinds) - array_size(array_remove(kinds, '{kind}'))" for kind in event_types]
-    of_any_type = f"array_size(filter(events, e -> {' OR '.join(f'{field} IS NOT NULL' for field in _FIELDS)}))"
-    kinds = "transform(events.event_type, kind -> lower(kind))"
+    of_any_type = f"array_size(filter({events}, e -> {' OR '.join(f'{field} IS NOT NULL' for field in _FIELDS)}))"
+    kinds = f"transform({events}.event_type, kind -> lower(kind))"
     return F.expr(_let("kinds", kinds, f"array({', '.join(of_type)}, {of_any_type})"))
 
 
-def clusters(start: str, end: str, gap: timedelta) -> Column:
+def clusters(events: str, start: str, end: str, gap: timedelta) -> Column:
     """The bursts among the events from ``start`` to ``end``, in which each follows at most ``gap`` after another."""
     spo2 = "if(abs(e.spo2_min_pct) < double('infinity'), e.spo2_min_pct, NULL)"
-    readings = f"transform(events, e -> struct({_TIME} AS at, {spo2} AS spo2))"
+    readings = f"transform({events}, e -> struct({_TIME} AS at, {spo2} AS spo2))"
     timeline = f"sort_array(filter({readings}, e -> e.at >= {start} AND e.at <= {end}))"
     pause = "unix_micros(get(timeline, i).at) - unix_micros(get(timeline, i - 1).at)"
     cuts = f"filter(sequence(0, array_size(timeline)), i -> coalesce({pause} > {micros(gap)}, true))"
@@ -55,6 +55,13 @@ def clusters(start: str, end: str, gap: timedelta) -> Column:
     return F.expr(_let("timeline", timeline, _let("cuts", cuts, between_cuts)))
 
 
+def ids_on_dates(dates: Collection[date]) -> Column:
+    """The ``event_id`` and UTC ``event_date`` of the events that have an id and fall on one of the dates."""
+    timed = F.expr(f"transform(events, e -> struct(e.event_id, {_TIME} AS at))")
+    dated = F.transform(timed, lambda e: F.struct(e["event_id"].alias("event_id"), utc_date(e["at"]).alias("event_date")))
+    return F.filter(dated, lambda e: e["event_id"].isNotNull() & e["event_date"].isin(*dates))
+
+
 def _let(name: str, value: str, body: str) -> str:
     """SQL for ``body`` with ``name`` bound to ``value``, which a lambda would otherwise compute per element."""
     return f"transform(array({value}), {name} -> {body})[0]"

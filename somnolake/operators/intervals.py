@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.operators.ordered import highest, running, time_slices, total
-from somnolake.operators.skew import HEAVY_ROWS, Lookup, heavy_keys, split_by_keys
+from somnolake.operators.skew import HEAVY_ROWS, Lookup, known_heavy_keys, split_by_keys
 
 LISTED_INTERVALS = 64
 
@@ -17,15 +17,33 @@ _END_OF_TIME = 2**63 - 1
 _BITS_PER_LEVEL = 2
 
 
-def as_of(points: DataFrame, history: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+def as_of(
+    points: DataFrame, history: DataFrame, keys: Sequence[str], at: str, listed_up_to: int = LISTED_INTERVALS
+) -> DataFrame:
     """Add ``in_force``: the row of ``history`` whose interval holds the point's time, as a struct, or null.
 
-    A key's intervals must not overlap. Points and interval starts are put on one timeline, and the latest
-    start is carried forward, so the work is linear however many intervals a key has.
+    A key's intervals must not overlap. Its few intervals travel to its points as one list, so that the points are
+    not sorted; only keys with many go on a timeline. The history is scanned more than once.
     """
-    details = [name for name in history.columns if name not in (*keys, "valid_from_utc")]
+    crowded = known_heavy_keys(history, keys, listed_up_to)
+    (few, many), (ordinary, busy) = (split_by_keys(side, crowded, keys) for side in (history, points))
+    lists = Lookup(few.groupBy(*keys).agg(F.collect_list(_interval(history, keys)).alias("_spans")), *keys)
+    by_list = lists.join(ordinary).selectExpr(*points.columns, f"get(filter(_spans, s -> {_holds(at)}), 0) AS in_force")
+    return by_list.unionByName(_as_of_on_timeline(busy, many, keys, at))
+
+
+def _interval(history: DataFrame, keys: Sequence[str]) -> Column:
+    return F.struct("valid_from_utc", *(name for name in history.columns if name not in (*keys, "valid_from_utc")))
+
+
+def _holds(at: str) -> str:
+    return f"s.valid_from_utc <= {at} AND coalesce({at} < s.valid_to_utc, true)"
+
+
+def _as_of_on_timeline(points: DataFrame, history: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+    """Carry the latest start forward over points and starts, in linear time however many intervals a key has."""
     starts = history.dropna(subset=list(keys)).select(
-        *keys, F.col("valid_from_utc").alias(at), F.struct("valid_from_utc", *details).alias("in_force")
+        *keys, F.col("valid_from_utc").alias(at), _interval(history, keys).alias("in_force")
     )
     timeline = points.withColumn("_is_point", F.lit(True)).unionByName(starts, allowMissingColumns=True)
     latest_start = {"in_force": highest(F.col("in_force"))}
@@ -54,13 +72,12 @@ def covered_points(
     """
     spans = intervals.where("coalesce(valid_from_utc < valid_to_utc, valid_from_utc IS NOT NULL)")
     spans = spans.select(key, channel, "valid_from_utc", "valid_to_utc", rank.alias("best"))
-    crowded = heavy_keys(spans, [key], listed_up_to)
+    crowded = known_heavy_keys(spans, [key], listed_up_to)
     few, many = split_by_keys(spans, crowded, [key])
 
     lists = Lookup(few.groupBy(key).agg(F.collect_list(F.struct(*spans.columns[1:])).alias("_spans")), key)
     applies = f"(s.{channel} IS NULL OR s.{channel} = {channel})"
-    holds = f"s.valid_from_utc <= {at} AND coalesce({at} < s.valid_to_utc, true)"
-    best = f"array_max(filter(_spans, s -> {applies} AND {holds}).best) AS best"
+    best = f"array_max(filter(_spans, s -> {applies} AND {_holds(at)}).best) AS best"
     by_list = lists.join(points, "inner").selectExpr(*points.columns, best)
 
     # As a join key, an array can stand for "all channels" without being null.
@@ -68,7 +85,7 @@ def covered_points(
     asked = points.join(crowded, key, "left_semi").selectExpr(
         "*", f"explode(array(array({channel}), array(NULL))) AS _scope"
     )
-    found = as_of(asked, history, [key, "_scope"], at)
+    found = _as_of_on_timeline(asked, history, [key, "_scope"], at)
     by_history = found.groupBy(*points.columns).agg(F.max("in_force.best").alias("best"))
     return by_list.unionByName(by_history).where("best IS NOT NULL")
 
@@ -129,7 +146,7 @@ def overlaps(
     overlap. The input is scanned more than once, so store it if it is costly.
     """
     spans = spans.select(key, channel, start, end)
-    ordinary, heavy = split_by_keys(spans, heavy_keys(spans, [key], heavy_above), [key])
+    ordinary, heavy = split_by_keys(spans, known_heavy_keys(spans, [key], heavy_above), [key])
     whole = _sweep(ordinary.repartition(key), key, channel, start, end, slices=None)
     sliced = _sweep(heavy, key, channel, start, end, slices=time_slices(heavy, "_at"))
     return whole.unionByName(sliced)

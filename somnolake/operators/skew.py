@@ -26,6 +26,12 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], above: int = HEAVY_ROWS) ->
     return F.broadcast(counts.orderBy(F.desc("_key_rows"), *keys).limit(MAX_HEAVY_KEYS))
 
 
+def known_heavy_keys(rows: DataFrame, keys: Sequence[str], above: int = HEAVY_ROWS) -> DataFrame:
+    """The ``heavy_keys``, worked out once and now. If there are none, Spark drops their branch from the plan."""
+    heavy = heavy_keys(rows, keys, above)
+    return F.broadcast(rows.sparkSession.createDataFrame(heavy.toArrow(), heavy.schema))
+
+
 def split_by_keys(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary keys, and the rows of the keys listed in ``heavy``."""
     return rows.join(heavy, list(keys), "left_anti"), rows.join(heavy, list(keys), "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnolake.operators.ordered import running, total
-from somnolake.operators.skew import HEAVY_ROWS, heavy_keys, split_by_keys
+from somnolake.operators.skew import HEAVY_ROWS, known_heavy_keys, split_by_keys
 
 SLICES_PER_RANGE = 64
 
@@ -21,11 +21,10 @@ def with_trailing_sums(
 ) -> DataFrame:
     """Add each of ``sums`` over the key's rows whose integer tick is from ``reach`` below this one up to it.
 
-    Nulls count as 0. Use integers or decimals: heavy keys are summed by adding and later subtracting, which
-    would let floating-point errors pile up. The input is scanned more than once, so store it if it is costly.
+    Nulls count as 0. The input is scanned more than once, so store it if it is costly.
     """
     ticked = rows.withColumns({"_tick": tick, **{name: F.coalesce(v, F.lit(0)) for name, v in sums.items()}})
-    ordinary, heavy = split_by_keys(ticked, heavy_keys(rows, keys, heavy_above), keys)
+    ordinary, heavy = split_by_keys(ticked, known_heavy_keys(rows, keys, heavy_above), keys)
 
     trailing = Window.partitionBy(*keys).orderBy("_tick").rangeBetween(-reach, 0)
     by_window = ordinary.withColumns({name: F.sum(name).over(trailing) for name in sums})
@@ -34,12 +33,23 @@ def with_trailing_sums(
 
 
 def _sums_per_tick(rows: DataFrame, keys: Sequence[str], reach: int, names: Sequence[str]) -> DataFrame:
-    """Each value enters a running total at its tick and leaves it when it falls out of reach."""
-    sign = F.col("_sign")
-    changes = (
-        rows.withColumn("_sign", F.explode(F.lit([1, -1])))
-        .groupBy(*keys, (F.col("_tick") + F.when(sign < 0, reach + 1).otherwise(0)).alias("_tick"))
-        .agg(*(F.sum(F.when(sign < 0, -F.col(name)).otherwise(F.col(name))).alias(name) for name in names))
-    )
-    slices = F.floor(F.col("_tick") / (reach // SLICES_PER_RANGE + 1))
-    return running(changes, keys, ["_tick"], {name: total(F.col(name)) for name in names}, slices)
+    """Nothing is subtracted, so a huge value cannot spoil the sums that follow it.
+
+    Ticks are cut into blocks one range long. A range is then the start of its last tick's block, which is summed
+    forwards, and the end of the block before, which is summed backwards from the last tick that each value reaches.
+    """
+    forwards, backwards = F.col("_part") == "forwards", F.col("_part") == "backwards"
+    tick = F.col("_tick") + F.when(backwards, reach).otherwise(0)
+    entries = rows.withColumn("_part", F.explode(F.lit(["forwards", "backwards", "reading"])))
+    steps = entries.groupBy(
+        *keys,
+        forwards.alias("_forwards"),
+        (F.floor(F.col("_tick") / (reach + 1)) + backwards.cast("int")).alias("_block"),
+        tick.alias("_tick"),
+    ).agg(*(F.sum(F.when(forwards | backwards, F.col(name))).alias(name) for name in names))
+
+    position = F.when(F.col("_forwards"), F.col("_tick")).otherwise(-F.col("_tick"))
+    slices = F.floor(position / (reach // SLICES_PER_RANGE + 1))
+    folds = {name: total(F.col(name)) for name in names}
+    parts = running(steps, [*keys, "_forwards", "_block"], [position], folds, slices)
+    return parts.groupBy(*keys, "_tick").agg(*(F.sum(name).alias(name) for name in names))

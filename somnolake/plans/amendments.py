@@ -5,43 +5,30 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somnolake.functions.numbers import finite
 from somnolake.functions.times import stamp
+from somnolake.plans.incremental import restate, stored_winners
+from somnolake.plans.standing_orders import voided_sessions
 from somnolake.schema import SESSION_KEY
 from somnolake.sources.lake import Lake
 from somnolake.sources.scratch import materialize, temporary_folder
-from somnolake.transforms.quality import DURATION_RANGE_MINUTES
-
-
-def net_effects(requests: DataFrame) -> DataFrame:
-    """What the requests for each session come to: any void wins, else each field's latest usable value."""
-    is_correction = F.col("amendment_type") == "correct"
-    recency = F.struct("requested_at_utc", "amendment_id")
-    usable = {
-        "new_ahi": finite("new_ahi") >= 0,
-        "new_duration_minutes": F.col("new_duration_minutes").between(*DURATION_RANGE_MINUTES),
-    }
-    return requests.groupBy(*SESSION_KEY).agg(
-        F.bool_or(F.col("amendment_type") == "void").alias("voided"),
-        *(F.max_by(name, F.when(is_correction & ok, recency)).alias(name) for name, ok in usable.items()),
-        F.count_if(is_correction).alias("correction_count"),
-        F.max(recency)["amendment_id"].alias("latest_amendment_id"),
-    )
+from somnolake.transforms.amendments import AMENDABLE, net_effects
 
 
 def apply_amendments(lake: Lake, requests: DataFrame, clock: datetime | None = None) -> None:
-    """Apply all requests made so far, logging each change first, and record those that match no session.
+    """Store the requests and carry them into silver and any marts, logging each change first.
 
-    Applying them again changes nothing. Do so after every full rebuild of silver, which undoes them.
+    They stay in force for all later runs. Those that match no session yet are recorded, and applying them
+    again changes nothing.
     """
-    key = list(SESSION_KEY)
-    sessions = lake.sessions.read(lake.sessions.partitions_of(requests))
-    amended = {name: F.coalesce(f"new_{name}", name) for name in ("ahi", "duration_minutes")}
+    lake.amendments.insert_missing(requests, ["amendment_id"])
+    key, requests = list(SESSION_KEY), lake.amendments.read()
+    partitions = lake.sessions.partitions_of(requests)
+    amended = {name: F.coalesce(f"new_{name}", name) for name in AMENDABLE}
     differs = (amended["ahi"] != F.col("ahi")) | (amended["duration_minutes"] != F.col("duration_minutes"))
     voided = F.col("voided")
 
     with temporary_folder(lake.spark) as folder:
-        matched = materialize(sessions.join(net_effects(requests), key), folder)
+        matched = materialize(lake.sessions.read(partitions).join(net_effects(requests), key), folder)
         changes = matched.where(voided | differs)
 
         audit = changes.select(
@@ -58,5 +45,6 @@ def apply_amendments(lake: Lake, requests: DataFrame, clock: datetime | None = N
         known = matched.select(key).union(lake.amendment_audit.read().select(key))
         lake.unmatched_amendments.replace(requests.join(known, key, "left_anti"))
 
-        corrected = changes.where(~voided).withColumns(amended).select(*sessions.columns)
-        lake.sessions.replace_keys(changes.select(key), corrected)
+        if lake.events.exists():
+            lake.events.delete(voided_sessions(lake))
+        restate(lake, stored_winners(lake, partitions).join(changes, key, "left_semi"))

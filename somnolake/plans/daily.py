@@ -6,12 +6,13 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from somnolake.functions.pseudonyms import require_salt
+from somnolake.plans.compaction import finish_compaction
 from somnolake.plans.gate import gate_loads, run_gate
-from somnolake.plans.incremental import refresh_gold
+from somnolake.plans.incremental import merge_clean
 from somnolake.plans.layers import build_gold, extend_events, refresh_vault, replace_silver
+from somnolake.plans.loads import mark_finished, unfinished
 from somnolake.plans.parallel import run_together
 from somnolake.sources.lake import Lake
-from somnolake.sources.literals import literal_table
 from somnolake.streaming.exports import start_ingest
 from somnolake.transforms.quality import MAX_REJECT_RATE
 
@@ -35,6 +36,7 @@ def run_daily(
     clock: datetime | None = None,
     threshold: float = MAX_REJECT_RATE,
     stages: Collection[str] = STAGES,
+    files_per_batch: int | None = None,
 ) -> None:
     """Ingest new files, gate all of bronze, then refresh the vault, silver and gold.
 
@@ -47,22 +49,28 @@ def run_daily(
         raise ValueError(f"unknown stages: {', '.join(sorted(unknown))}")
     clock = clock or datetime.now(UTC)
     actions = {
-        "ingest": lambda: _ingest(lake, landing, clock),
-        "gate": lambda: run_gate(lake, lake.bronze.read_loads(), threshold),
+        "ingest": lambda: _ingest(lake, landing, clock, files_per_batch),
+        "gate": lambda: _gate_all(lake, threshold),
         "vault": lambda: refresh_vault(lake, lake.clean.read(), salt, clock),
         "silver": lambda: replace_silver(lake, salt),
         "gold": lambda: build_gold(lake),
     }
     lake.create_schemas()
+    finish_compaction(lake)
     for name in sorted(set(stages), key=STAGES.index):
         with _stage(name):
             actions[name]()
     if "gold" in stages:
-        _mark_finished(lake, lake.events.partitions())
+        mark_finished(lake, lake.events.partitions())
 
 
 def run_increment(
-    lake: Lake, landing: str | None, salt: str, clock: datetime | None = None, threshold: float = MAX_REJECT_RATE
+    lake: Lake,
+    landing: str | None,
+    salt: str,
+    clock: datetime | None = None,
+    threshold: float = MAX_REJECT_RATE,
+    files_per_batch: int | None = None,
 ) -> list[str]:
     """The daily job for a large lake: take only bronze's unfinished loads through the layers, and name them.
 
@@ -73,9 +81,10 @@ def run_increment(
     require_salt(salt)
     clock = clock or datetime.now(UTC)
     lake.create_schemas()
+    finish_compaction(lake)
     with _stage("ingest"):
-        _ingest(lake, landing, clock)
-    loads = _unfinished(lake, lake.bronze.partitions())
+        _ingest(lake, landing, clock, files_per_batch)
+    loads = unfinished(lake, lake.bronze.partitions())
     if not loads:
         return loads
 
@@ -86,8 +95,8 @@ def run_increment(
     with _stage("silver"):
         extend_events(lake, loads, salt)
     with _stage("gold"):
-        refresh_gold(lake, lake.clean.read(loads), salt, name=loads[0])
-    _mark_finished(lake, loads)
+        merge_clean(lake, lake.clean.read(loads), salt, log_as=loads[0])
+    mark_finished(lake, loads)
     return loads
 
 
@@ -107,17 +116,13 @@ def _stage(name: str) -> Iterator[None]:
         raise StageFailed(name, error) from error
 
 
-def _ingest(lake: Lake, landing: str | None, clock: datetime) -> None:
+def _ingest(lake: Lake, landing: str | None, clock: datetime, files_per_batch: int | None) -> None:
     if landing is not None:
-        start_ingest(lake, landing, clock).awaitTermination()
-
-
-def _unfinished(lake: Lake, loads: list[str]) -> list[str]:
-    """The loads that have not reached gold yet. There is one per ingest batch, not per row or file."""
-    finished = {row.load for row in lake.finished_loads.read().collect()} if lake.finished_loads.exists() else set()
-    return [load for load in loads if load not in finished]
+        start_ingest(lake, landing, clock, files_per_batch=files_per_batch).awaitTermination()
 
 
-def _mark_finished(lake: Lake, loads: list[str]) -> None:
-    if new := _unfinished(lake, loads):
-        lake.finished_loads.append(literal_table(lake.spark, zip(new), "load string"))
+def _gate_all(lake: Lake, threshold: float) -> None:
+    """Judge the loads that are there now. One without a clean record has nothing to take further, and is finished."""
+    judged = lake.bronze.partitions()
+    run_gate(lake, lake.bronze.read_loads(judged), threshold)
+    mark_finished(lake, set(judged) - set(lake.clean.partitions()))

@@ -4,13 +4,13 @@ import logging
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from somnolake.operators.copies import missing_rows
-from somnolake.plans.parallel import run_together
+from somnolake.operators.rules import PASSED
+from somnolake.plans.standing_orders import is_withdrawn, with_released_patients, without_withdrawn
 from somnolake.sources.lake import Lake
-from somnolake.sources.layout import LOAD
+from somnolake.sources.layout import LOAD, MAIN_LOAD
 from somnolake.transforms import quality
 
 log = logging.getLogger(__name__)
@@ -41,33 +41,37 @@ def run_gate(lake: Lake, bronze: DataFrame, threshold: float = quality.MAX_REJEC
     """Quarantine the rejects among all of ``bronze``, then replace the clean table or raise ``GateFailed``.
 
     The rejects are stored either way, since they are what explains a failure. After one, the previous clean
-    table stays in place.
+    table stays in place. Bronze is read twice at most, and not shuffled.
     """
-    verdict = _quarantine_and_decide(lake, bronze, threshold, F.lit(True))
-    lake.clean.replace(quality.clean_records(bronze))
+    records = with_released_patients(lake, bronze)
+    verdict = _quarantine_and_decide(lake, records, threshold)
+    lake.clean.replace(without_withdrawn(lake, quality.clean_records(records)))
     return verdict
 
 
 def gate_loads(lake: Lake, loads: Collection[str], threshold: float = quality.MAX_REJECT_RATE) -> GateVerdict:
     """Like ``run_gate`` for just some loads of stored bronze, whose clean records join those already there."""
-    bronze = lake.bronze.read_loads(loads)
-    ingested = F.unix_micros("_ingested_at_utc")
-    verdict = _quarantine_and_decide(lake, bronze, threshold, ingested >= bronze.agg(F.min(ingested)).first()[0])
-    lake.clean.replace_partitions(loads, quality.clean_records(bronze))
+    records = with_released_patients(lake, lake.bronze.read_loads(loads))
+    verdict = _quarantine_and_decide(lake, records, threshold)
+    lake.clean.replace_partitions(loads, without_withdrawn(lake, quality.clean_records(records)))
     return verdict
 
 
-def _quarantine_and_decide(lake: Lake, bronze: DataFrame, threshold: float, may_overlap: Column) -> GateVerdict:
-    """Store the rejects that are not among the quarantined rows that ``may_overlap``, and apply the threshold."""
-    rejects = quality.quarantined_records(bronze.drop(LOAD))
-    if lake.quarantine.exists():
-        rejects = missing_rows(rejects, lake.quarantine.read().where(may_overlap))
-    _, counts = run_together(
-        lake.spark,
-        lambda: lake.quarantine.append(rejects),
-        lambda: quality.gate_verdict(quality.flagged_records(bronze), threshold).first(),
-    )
-    verdict = GateVerdict(**counts.asDict())
+def _quarantine_and_decide(lake: Lake, records: DataFrame, threshold: float) -> GateVerdict:
+    """Add the rejects of the loads that quarantine lacks, counting all but withdrawn records on the way.
+
+    Records without a load of their own may have grown since the last run, so their rejects are always replaced.
+    """
+    counts = Observation()
+    counted = quality.verdict_counts(among=~is_withdrawn(lake))
+    rejects = quality.flagged_records(records).observe(counts, *counted).where(~F.col(PASSED))
+    if LOAD in records.columns:
+        rejects = rejects.where(~F.col(LOAD).isin(set(lake.quarantine.filled_partitions()) - {MAIN_LOAD}))
+    lake.quarantine.replace_partitions([], rejects)
+
+    total, rejected = counts.get["total_rows"], counts.get["rejected_rows"]
+    rate = rejected / total if total else 0.0
+    verdict = GateVerdict(total, rejected, rate, rate <= threshold)
     log.info("quality gate: %s", verdict)
     if not verdict.gate_passed:
         raise GateFailed(verdict, threshold)

@@ -1,9 +1,11 @@
 """Keeping the history of official device holders current."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from somnolake.operators.keys import matching
-from somnolake.plans.layers import check_salt
+from somnolake.plans.layers import refresh_vault
+from somnolake.plans.standing_orders import with_erasure_flag
 from somnolake.sources.lake import Lake
 from somnolake.transforms.custody import handover_entries, holder_history
 
@@ -14,7 +16,10 @@ def merge_handovers(lake: Lake, handovers: DataFrame, salt: str) -> None:
     A backdated entry can give meaning to an older one that changed nothing at the time. So all entries are
     kept, and the history of the devices that the batch names is worked out again from theirs.
     """
-    check_salt(lake, salt)
+    # An erased patient's entry counts as a return to stock.
+    flagged = with_erasure_flag(lake, handovers)
+    handovers = flagged.withColumn("patient_id", F.expr("if(is_erased, NULL, patient_id)")).drop("is_erased")
+    refresh_vault(lake, handovers, salt)
     entries = handover_entries(handovers, salt)
     buckets = lake.handover_log.insert_missing(entries, ["device_id", "handover_id"])
     devices = entries.select("device_id").distinct()

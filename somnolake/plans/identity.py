@@ -1,8 +1,9 @@
 """Jobs that act on who patients are: resolving pseudonyms, changing them, and erasing people."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +11,23 @@ from pyspark.sql import functions as F
 from somnolake.functions.pseudonyms import pseudonym
 from somnolake.functions.times import stamp
 from somnolake.operators.skew import Lookup
-from somnolake.plans.layers import check_salt
+from somnolake.plans.layers import build_fleet_mart, check_salt
 from somnolake.plans.parallel import run_together
+from somnolake.plans.standing_orders import erasure_digest
 from somnolake.sources.lake import Lake
 from somnolake.sources.literals import literal_table
 from somnolake.sources.scratch import materialize, temporary_folder
 from somnolake.sources.tables import Table
-from somnolake.transforms.access import answers, judge_requests
-from somnolake.transforms.marts import fleet_health
+from somnolake.transforms.access import RESOLVED, answers, judge_requests
+from somnolake.transforms.monitoring import UNASSIGNED
 from somnolake.transforms.privacy import patients_to_erase
 
+REMOVALS = "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint"
+
+
+class UnknownPseudonyms(RuntimeError):
+    """Tables hold pseudonyms that the vault cannot resolve."""
+
 
 def reidentify(lake: Lake, requests: DataFrame) -> DataFrame:
     """Log every request once and answer it. Answers are read from the log, so none can go unlogged."""
@@ -29,43 +37,66 @@ def reidentify(lake: Lake, requests: DataFrame) -> DataFrame:
 
 
 def rotate_pseudonyms(lake: Lake, new_salt: str) -> None:
-    """Re-key every stored table under a new salt, through the vault and without the raw records.
+    """Re-key every stored table and the access log under a new salt, through the vault and without the raw records.
 
-    The vault changes last, and keys that it does not know are left alone. An interrupted rotation is
-    therefore finished by running it again.
+    The vault changes last, so an interrupted rotation is finished by running it again. A stored key that is neither
+    old nor new could never be erased afterwards, so it raises ``UnknownPseudonyms`` before anything changes.
     """
-    new_key = pseudonym("patient_id", new_salt)
-    rekey = _key_swap(lake.vault.read(), new_key)
+    new_key, vault = pseudonym("patient_id", new_salt), lake.vault.read()
     keyed = [table for table in lake.tables_with("patient_key") if table is not lake.vault]
+    known = vault.select(F.explode(F.array("patient_key", new_key)).alias("patient_key"))
+    if strays := pseudonyms_in_use(lake).join(known, "patient_key", "left_anti").count():
+        raise UnknownPseudonyms(f"{strays} stored pseudonyms are not in the vault")
+
+    rekey = _key_swap(vault, new_key)
     run_together(lake.spark, *(partial(table.update, rekey) for table in keyed))
-    lake.vault.update(lambda vault: vault.withColumn("patient_key", new_key))
+    if lake.access_audit.exists():
+        lake.access_audit.update(_key_swap(vault, new_key, "requested_key"))
+    lake.vault.update(lambda rows: rows.withColumn("patient_key", new_key))
+
+
+def pseudonyms_in_use(lake: Lake) -> DataFrame:
+    """Each ``patient_key`` that a table other than the vault holds, or that the access log shows as resolved."""
+    holders = [table.read() for table in lake.tables_with("patient_key") if table is not lake.vault]
+    if lake.access_audit.exists():
+        resolved = lake.access_audit.read().where(F.col("outcome") == RESOLVED)
+        holders.append(resolved.select(F.lower("requested_key").alias("patient_key")))
+    keys = reduce(DataFrame.union, (rows.select("patient_key") for rows in [lake.vault.read().limit(0), *holders]))
+    return keys.where(F.col("patient_key") != UNASSIGNED).distinct()
 
 
 def erase_patients(lake: Lake, requests: DataFrame, salt: str, clock: datetime | None = None) -> DataFrame:
     """Remove the patients with an approved request from every table, and return the counts per table.
 
-    The same counts, which name nobody, are added to ``lake.erasure_audit``. Landing files and extracts
-    that were handed out lie outside the lake and must be dealt with separately.
+    The same counts, which name nobody, are added to ``lake.erasure_audit``. A hash of each id is kept in the
+    restricted schema, by which later uploads are refused. The access log keeps its rows, without the key. Landing
+    files and extracts that were handed out lie outside the lake and must be dealt with separately.
     """
     check_salt(lake, salt)
     personal = lake.tables_with("patient_id", "patient_key")
     tables = personal + ([lake.fleet_health] if lake.fleet_health.exists() else [])
-    before = run_together(lake.spark, *(table.count for table in tables))
-    with temporary_folder(lake.spark) as folder:
+    with counting_removals(lake, tables) as counts, temporary_folder(lake.spark) as folder:
         patients = materialize(patients_to_erase(requests, salt), folder)
+        lake.erased_patients.insert_missing(patients.select(erasure_digest()), ["erased_id_sha256"])
+        if lake.access_audit.exists():
+            lake.access_audit.update(_key_swap(patients, F.lit(None).cast("string"), "requested_key"))
         by_id, by_key = (Lookup(patients.select(name), name) for name in ("patient_id", "patient_key"))
         run_together(lake.spark, *(partial(_erase_from, lake, table, by_id, by_key) for table in personal))
-    if lake.fleet_health.exists():
-        lake.fleet_health.replace(fleet_health(lake.sessions.read()))
-    after = run_together(lake.spark, *(table.count for table in tables))
+        if lake.fleet_health.exists():
+            build_fleet_mart(lake)
+    report = literal_table(lake.spark, counts, REMOVALS)
+    lake.erasure_audit.append(report.withColumn("erased_at_utc", stamp(clock)))
+    return report
+
 
-    counts = literal_table(
-        lake.spark,
-        [(table.name, was, was - now, now) for table, was, now in zip(tables, before, after, strict=True)],
-        "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint",
-    )
-    lake.erasure_audit.append(counts.withColumn("erased_at_utc", stamp(clock)))
-    return counts
+@contextmanager
+def counting_removals(lake: Lake, tables: Sequence[Table]) -> Iterator[list[tuple]]:
+    """A list that, once the block has ended, has a row of ``REMOVALS`` for each of the tables."""
+    counts = []
+    before = run_together(lake.spark, *(table.count for table in tables))
+    yield counts
+    after = run_together(lake.spark, *(table.count for table in tables))
+    counts += [(table.name, was, was - now, now) for table, was, now in zip(tables, before, after, strict=True)]
 
 
 def _erase_from(lake: Lake, table: Table, by_id: Lookup, by_key: Lookup) -> None:
@@ -76,8 +107,12 @@ def _erase_from(lake: Lake, table: Table, by_id: Lookup, by_key: Lookup) -> None
         table.delete(by_id if "patient_id" in table.read().columns else by_key)
 
 
-def _key_swap(patients: DataFrame, successor: Column) -> Callable[[DataFrame], DataFrame]:
-    """A change that gives each listed patient's rows the ``successor`` as their key, and leaves the others."""
-    successors = Lookup(patients.select("patient_key", F.array(successor).alias("_successor")), "patient_key")
-    swapped = F.expr("if(_successor IS NULL, patient_key, _successor[0])")
-    return lambda rows: successors.join(rows).withColumn("patient_key", swapped).drop("_successor")
+def _key_swap(patients: DataFrame, successor: Column, column: str = "patient_key") -> Callable[[DataFrame], DataFrame]:
+    """A change that puts the ``successor`` in the place of each listed patient's key, in any letter case."""
+    successors = Lookup(patients.select(F.col("patient_key").alias("_old"), F.array(successor).alias("_new")), "_old")
+    swapped = F.expr(f"if(_new IS NULL, {column}, _new[0])")
+
+    def swap(rows: DataFrame) -> DataFrame:
+        return successors.join(rows.withColumn("_old", F.lower(column))).withColumn(column, swapped).drop("_old", "_new")
+
+    return swap

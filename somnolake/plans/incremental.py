@@ -1,105 +1,118 @@
-"""Folding late and repeated uploads into silver and gold, touching only the partitions that they concern."""
+"""Changing some sessions in silver and gold, touching only the partitions that they concern."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.operators.keys import matching, possibly_matching
+from somnolake.plans.layers import device_months, refresh_vault
 from somnolake.plans.parallel import run_together
+from somnolake.plans.standing_orders import with_amendments, without_erased, without_withdrawn
 from somnolake.schema import SESSION_KEY
 from somnolake.sources.lake import Lake
 from somnolake.sources.scratch import materialize, temporary_folder
 from somnolake.transforms import marts, silver
+from somnolake.transforms.amendments import hidden, published
 from somnolake.transforms.quality import clean_records
 
 _PATIENT_DAY = ["patient_key", "session_date"]
 
 
-class _Winners(NamedTuple):
-    """The uploads of a batch that beat all others of their session, valid or not, and where they belong."""
+class _Change(NamedTuple):
+    """The keys of some sessions, the uploads that now win them, valid or not, and their partitions."""
 
-    rows: DataFrame
+    keys: DataFrame
+    winners: DataFrame
     partitions: list[str]
 
-    def keys(self) -> DataFrame:
-        return self.rows.select(*SESSION_KEY)
-
     def merged_into(self, sessions: DataFrame) -> DataFrame:
-        return matching(sessions, self.keys(), "left_anti").unionByName(self.rows.where(silver.is_valid_session()))
+        return matching(sessions, self.keys, "left_anti").unionByName(published(self.winners))
 
 
-def merge_uploads(lake: Lake, bronze: DataFrame, salt: str) -> None:
-    """Insert, replace and delete silver sessions so that they equal a rebuild from all uploads so far.
+def merge_uploads(lake: Lake, bronze: DataFrame, salt: str, log_as: str | None = None) -> None:
+    """Insert, replace and delete sessions so that silver, and any marts, equal a rebuild from all uploads so far.
 
-    Batches may come in any order and more than once.
+    Batches may come in any order and more than once. The vault learns of new patients first.
     """
-    with temporary_folder(lake.spark) as folder:
-        _store_winners(lake, _new_winners(lake, bronze, salt, folder))
+    clean = without_withdrawn(lake, without_erased(lake, clean_records(bronze)))
+    refresh_vault(lake, clean, salt)
+    merge_clean(lake, clean, salt, log_as)
+
+
+def merge_clean(lake: Lake, clean: DataFrame, salt: str, log_as: str | None = None) -> None:
+    """Like ``merge_uploads``, for rows of the clean table whose patients the vault already has."""
+    best = silver.winning_uploads(clean, salt)
+    if lake.sessions.exists():
+        best = _unbeaten(lake, best, keys=silver.with_instants(clean).select(*SESSION_KEY))
+    restate(lake, best, log_as=log_as)
 
 
-def refresh_gold(lake: Lake, bronze: DataFrame, salt: str, name: str) -> None:
-    """Merge uploads into stored silver and update the marts for the patients and devices concerned.
+def restate(lake: Lake, winners: DataFrame, keys: DataFrame | None = None, log_as: str | None = None) -> None:
+    """Make these uploads the winners of their sessions, and remove any other sessions listed in ``keys``.
 
-    The restated trend values are logged under ``name`` in ``lake.trend_changes``. Silver is written last:
-    until then a second attempt finds the same work to do, and afterwards it finds none.
+    The marts, if the lake has them, are updated for the patients and devices concerned, and the restated trend values
+    are logged under ``log_as`` in ``lake.trend_changes``. Silver is written last: until then a second attempt finds
+    the same work to do, and afterwards it finds none.
     """
     with temporary_folder(lake.spark) as folder:
-        winners = _new_winners(lake, bronze, salt, folder)
-        run_together(
-            lake.spark,
-            lambda: _refresh_patient_marts(lake, winners, name, folder),
-            lambda: _refresh_fleet_mart(lake, winners),
-        )
-        _store_winners(lake, winners)
-
-
-def _new_winners(lake: Lake, bronze: DataFrame, salt: str, folder: str) -> _Winners:
-    clean = clean_records(bronze)
-    best = silver.winning_uploads(clean, *silver.SESSION_DETAILS)
-    best = silver.pseudonymised(best, salt).selectExpr(*silver.SESSION_COLUMNS)
-    if lake.sessions.exists():
-        best = _unbeaten(lake, best, keys=silver.with_instants(clean).select(*SESSION_KEY))
-    winners = materialize(best, folder)
-    lake.sessions.create(winners.schema)
-    return _Winners(winners, lake.sessions.partitions_of(winners))
+        winners = materialize(with_amendments(lake, winners), folder)
+        keys = winners.select(*SESSION_KEY) if keys is None else materialize(keys, folder)
+        lake.sessions.create(published(winners).schema)
+        change = _Change(keys, winners, lake.sessions.partitions_of(keys))
+        if log_as or lake.fleet_health.exists():
+            run_together(
+                lake.spark,
+                lambda: _refresh_patient_marts(lake, change, log_as, folder),
+                lambda: _refresh_fleet_mart(lake, change, folder),
+            )
+        if change.partitions:
+            lake.sessions.replace_keys(keys, published(winners), change.partitions)
+            lake.dropped_sessions.replace_keys(keys, hidden(winners), change.partitions)
+
+
+def stored_winners(lake: Lake, partitions: Collection[str]) -> DataFrame:
+    """The winning uploads in some partitions as they came, including those that silver hides or has corrected."""
+    sessions = lake.sessions.read(partitions)
+    originals = lake.dropped_sessions.read(partitions, or_like=sessions)
+    return matching(sessions, originals.select(*SESSION_KEY), "left_anti").unionByName(originals)
 
 
 def _unbeaten(lake: Lake, uploads: DataFrame, keys: DataFrame) -> DataFrame:
     """The uploads that rank above the stored winner of their session, if there is one."""
     key_count, partitions = lake.sessions.footprint(keys)
-    stored = lake.sessions.read(partitions).unionByName(lake.dropped_sessions.read(partitions, or_like=uploads))
-    rank = F.struct(*(name for name in (*silver.UPLOAD_PRECEDENCE, *silver.SESSION_DETAILS) if name in stored.columns))
-    rivals = possibly_matching(stored, keys, key_count).select(
+    rank = F.struct(*silver.UPLOAD_ORDER)
+    rivals = possibly_matching(stored_winners(lake, partitions), keys, key_count).select(
         *(F.col(name).alias(f"rival_{name}") for name in SESSION_KEY), rank.alias("rival")
     )
     same_session = [F.col(name) == F.col(f"rival_{name}") for name in SESSION_KEY]
     return uploads.join(rivals, [*same_session, F.col("rival") >= rank], "left_anti")
 
 
-def _store_winners(lake: Lake, winners: _Winners) -> None:
-    """An invalid winner deletes its session and is remembered, so that an older upload cannot revive it."""
-    if winners.partitions:
-        valid = silver.is_valid_session()
-        lake.sessions.replace_keys(winners.keys(), winners.rows.where(valid), winners.partitions)
-        lake.dropped_sessions.append(winners.rows.where(~valid))
+def _refresh_fleet_mart(lake: Lake, change: _Change, folder: str) -> None:
+    """Total the changed devices again for the changed months, and add those totals to their stored others."""
+    stored = lake.sessions.partitions()
+    if not lake.device_months.exists():
+        lake.device_months.replace(device_months(lake, lake.sessions.read()))
+    months = sorted({_month_of(partition) for partition in change.partitions})
+    devices = materialize(change.keys.select("device_id").distinct(), folder)
+    sessions = lake.sessions.read([partition for partition in stored if _month_of(partition) in months])
+    lake.device_months.replace_keys(devices, device_months(lake, change.merged_into(matching(sessions, devices))), months)
+    lake.fleet_health.replace_keys(devices, marts.fleet_health_of_totals(matching(lake.device_months.read(), devices)))
 
 
-def _refresh_fleet_mart(lake: Lake, winners: _Winners) -> None:
-    """A device's row covers its whole life, so this reads three columns of the other partitions as well."""
-    untouched = lake.sessions.read(set(lake.sessions.partitions()) - set(winners.partitions))
-    sessions = winners.merged_into(lake.sessions.read(winners.partitions)).unionByName(untouched)
-    devices = winners.rows.select("device_id").distinct()
-    lake.fleet_health.replace_keys(devices, matching(marts.fleet_health(sessions), devices))
+def _month_of(day: str) -> str:
+    return f"{day[:-2]}01"
 
 
-def _refresh_patient_marts(lake: Lake, winners: _Winners, name: str, folder: str) -> None:
-    days = materialize(_days_within_reach(lake, winners), folder)
+def _refresh_patient_marts(lake: Lake, change: _Change, log_as: str | None, folder: str) -> None:
+    days = materialize(_days_within_reach(lake, change), folder)
     restated_days = days.where("restated").select(_PATIENT_DAY)
 
     nearby = lake.sessions.read(lake.ahi_trend.partitions_of(days)).select("*", marts.session_date())
     before = matching(nearby, days.select(_PATIENT_DAY)).drop("session_date")
-    after = winners.merged_into(before)
+    after = change.merged_into(before)
     versions = before.withColumn("is_new", F.lit(False)).unionByName(after.withColumn("is_new", F.lit(True)))
     needed = dict.fromkeys(("is_new", *SESSION_KEY, *marts.TREND_INPUTS, *marts.COMPLIANCE_MEASURES))
     rolling = marts.with_rolling_ahi(materialize(versions.select(*needed), folder), ["patient_key", "is_new"])
@@ -110,17 +123,17 @@ def _refresh_patient_marts(lake: Lake, winners: _Winners, name: str, folder: str
         lake.spark,
         lambda: lake.compliance.replace_keys(restated_days, marts.compliance_summary(current)),
         lambda: lake.ahi_trend.replace_keys(restated_days, marts.trend_rows(current)),
-        lambda: lake.trend_changes.write_load(_trend_changes(restated), name),
+        lambda: log_as and lake.trend_changes.write_load(_trend_changes(restated), log_as),
     )
 
 
-def _days_within_reach(lake: Lake, winners: _Winners) -> DataFrame:
+def _days_within_reach(lake: Lake, change: _Change) -> DataFrame:
     """The patient days whose trend a change can restate, and the days before them that feed that trend.
 
     A replaced session counts too, since its successor may be filed under another patient.
     """
-    replaced = matching(lake.sessions.read(winners.partitions), winners.keys())
-    changed = replaced.unionByName(winners.rows).select("patient_key", marts.session_date())
+    replaced = matching(lake.sessions.read(change.partitions), change.keys)
+    changed = replaced.unionByName(published(change.winners)).select("patient_key", marts.session_date())
     reach = marts.TREND_REACH.days
     return (
         changed.withColumn("days_after", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
@@ -130,17 +143,7 @@ def _days_within_reach(lake: Lake, winners: _Winners) -> DataFrame:
 
 
 def _trend_changes(versions: DataFrame) -> DataFrame:
-    values = F.struct("patient_key", "ahi", "ahi_7night_avg")
-    is_new, old, new = F.col("is_new"), F.col("old"), F.col("new")
-    change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
-    return (
-        versions.groupBy(*SESSION_KEY)
-        .agg(F.max(F.when(~is_new, values)).alias("old"), F.max(F.when(is_new, values)).alias("new"))
-        .where(~old.eqNullSafe(new))
-        .select(
-            *SESSION_KEY,
-            change_type.alias("change_type"),
-            old["ahi_7night_avg"].alias("old_ahi_7night_avg"),
-            new["ahi_7night_avg"].alias("new_ahi_7night_avg"),
-        )
-    )
+    is_new = F.col("is_new")
+    changes = silver.changed_sessions(versions.where(~is_new), versions.where(is_new), "patient_key", "ahi", "ahi_7night_avg")
+    values = (F.col(side)["ahi_7night_avg"].alias(f"{side}_ahi_7night_avg") for side in ("old", "new"))
+    return changes.select(*SESSION_KEY, "change_type", *values)

@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+from somnolake.plans.loads import reopen
+from somnolake.plans.standing_orders import admit_load, without_erased
 from somnolake.schema import BRONZE, TEXT
 from somnolake.sources.exports import read_lines
 from somnolake.sources.lake import Lake
@@ -19,12 +21,13 @@ def backfill(lake: Lake, folder: str, name: str, clock: datetime | None = None)
     """Load a whole folder into bronze in one batch. Repeating a backfill under its name replaces it."""
     lake.bronze.create(BRONZE)
     rows = bronze_rows(read_lines(lake.spark.read, folder), clock, lake.bronze.read().schema)
-    lake.bronze.write_load(rows, f"backfill-{name}")
+    reopen(lake, f"backfill-{name}")
+    admit_load(lake, rows, f"backfill-{name}")
 
 
 def quarantine_faulty_lines(lake: Lake, lines: DataFrame) -> None:
     """Store the truncated, mistyped and incomplete lines with their raw text, each only once."""
-    lake.malformed_lines.insert_missing(faulty_lines(lines), ["file_name", "line_no"])
+    lake.malformed_lines.insert_missing(without_erased(lake, faulty_lines(lines)), ["file_name", "line_no"])
 
 
 def check_schema(lines: DataFrame, strict: bool = False) -> DataFrame:

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from somnolake.functions.pseudonyms import pseudonym
 from somnolake.plans.parallel import run_together
+from somnolake.plans.standing_orders import with_amendments, without_voided
 from somnolake.sources.lake import Lake
 from somnolake.sources.layout import LOAD
+from somnolake.sources.scratch import materialize, temporary_folder
 from somnolake.transforms import marts
+from somnolake.transforms.amendments import hidden, published
 from somnolake.transforms.events import build_events
-from somnolake.transforms.silver import build_sessions, identities
+from somnolake.transforms.silver import identities, winning_uploads
 
 log = logging.getLogger(__name__)
 
@@ -33,10 +36,13 @@ def check_salt(lake: Lake, salt: str) -> None:
         raise ValueError("this is not the salt that the lake's pseudonyms were made with")
 
 
-def refresh_vault(lake: Lake, clean: DataFrame, salt: str, clock: datetime | None = None) -> None:
-    """Add the patients that the vault does not know yet. Its existing rows never change."""
+def refresh_vault(lake: Lake, records: DataFrame, salt: str, clock: datetime | None = None) -> None:
+    """Add the patients that the vault does not know yet. Its existing rows never change.
+
+    Every job calls this before it stores a pseudonym, since a rotation finds patients only through the vault.
+    """
     check_salt(lake, salt)
-    lake.vault.insert_missing(identities(clean, salt, clock), ["patient_key"])
+    lake.vault.insert_missing(identities(records, salt, clock), ["patient_key"])
 
 
 def replace_silver(lake: Lake, salt: str) -> SilverCounts:
@@ -44,17 +50,28 @@ def replace_silver(lake: Lake, salt: str) -> SilverCounts:
     clean = lake.clean.read_loads()
     run_together(
         lake.spark,
-        lambda: lake.sessions.replace(build_sessions(clean, salt), new_schema=True),
-        lambda: lake.events.replace(build_events(clean, salt, LOAD), new_schema=True),
+        lambda: _replace_sessions(lake, with_amendments(lake, winning_uploads(clean, salt))),
+        lambda: lake.events.replace(without_voided(lake, build_events(clean, salt, LOAD)), new_schema=True),
     )
     counts = SilverCounts(*run_together(lake.spark, lake.sessions.count, lake.events.count))
     log.info("silver rebuilt: %s", counts)
     return counts
 
 
+def _replace_sessions(lake: Lake, winners: DataFrame) -> None:
+    """The winners that silver hides are stored too, so that an older upload that is merged later cannot win."""
+    with temporary_folder(lake.spark) as folder:
+        winners = materialize(winners, folder)
+        run_together(
+            lake.spark,
+            lambda: lake.sessions.replace(published(winners), new_schema=True),
+            lambda: lake.dropped_sessions.replace(hidden(winners), new_schema=True),
+        )
+
+
 def extend_events(lake: Lake, loads: Collection[str], salt: str) -> None:
     """Add the events of some loads of the clean table to silver, in place of any from an earlier attempt."""
-    lake.events.replace_partitions(loads, build_events(lake.clean.read_loads(loads), salt, LOAD))
+    lake.events.replace_partitions(loads, without_voided(lake, build_events(lake.clean.read_loads(loads), salt, LOAD)))
 
 
 def build_silver(lake: Lake, salt: str, clock: datetime | None = None) -> SilverCounts:
@@ -70,5 +87,16 @@ def build_gold(lake: Lake) -> None:
         lake.spark,
         lambda: lake.compliance.replace(marts.compliance_summary(sessions)),
         lambda: lake.ahi_trend.replace(marts.ahi_trend(sessions)),
-        lambda: lake.fleet_health.replace(marts.fleet_health(sessions)),
+        lambda: build_fleet_mart(lake),
     )
+
+
+def build_fleet_mart(lake: Lake) -> None:
+    """Replace the fleet mart, and the monthly totals from which it is updated without reading all sessions again."""
+    lake.device_months.replace(device_months(lake, lake.sessions.read()))
+    lake.fleet_health.replace(marts.fleet_health_of_totals(lake.device_months.read()))
+
+
+def device_months(lake: Lake, sessions: DataFrame) -> DataFrame:
+    """Each device's totals by the ``month`` in which the sessions' partition begins."""
+    return marts.device_totals(sessions, F.trunc(lake.sessions.partitioning.value(), "month").alias("month"))

@@ -1,19 +1,26 @@
-"""Sorting raw records into storage tiers by age."""
+"""Sorting raw records into storage tiers by age, and deleting all that has expired."""
 
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.functions.event_lists import event_count
 from somnolake.functions.numbers import sum_or_zero
-from somnolake.functions.times import parse_instant, utc_date
+from somnolake.functions.times import parse_instant, stamp, utc_date
+from somnolake.plans.identity import REMOVALS, counting_removals, pseudonyms_in_use
+from somnolake.plans.incremental import restate
 from somnolake.plans.parallel import run_together
+from somnolake.schema import SESSION_KEY
 from somnolake.sources.lake import Lake
+from somnolake.sources.literals import literal_table
+from somnolake.sources.tables import Table
 
 # The greatest age of each tier's records. Health records must be kept for six years.
 TIER_MONTHS = {"hot": 3, "cool": 12, "archive": 72}
 EXPIRED = "expired"
+MIN_YEARS = TIER_MONTHS["archive"] // 12
 
 
 def tier_of(record_date: Column, as_of: date) -> Column:
@@ -28,8 +35,7 @@ def apply_retention(lake: Lake, bronze: DataFrame, as_of: date) -> DataFrame:
     A record is as old as its session, or as its ingestion if the start is unreadable. Returns the counts
     per month, expired ones included, which are also kept in ``lake.retention_audit``.
     """
-    record_date = utc_date(F.coalesce(parse_instant("session_start_utc"), "_ingested_at_utc"))
-    dated = bronze.withColumn("record_date", record_date).withColumn("tier", tier_of(F.col("record_date"), as_of))
+    dated = bronze.withColumn("record_date", _record_date()).withColumn("tier", tier_of(F.col("record_date"), as_of))
     measured = dated.withColumn("event_count", event_count())
     counts = measured.groupBy(F.trunc("record_date", "month").alias("record_month"), "tier").agg(
         F.count("*").alias("row_count"),
@@ -42,3 +48,36 @@ def apply_retention(lake: Lake, bronze: DataFrame, as_of: date) -> DataFrame:
         lambda: lake.retention_audit.write_load(counts, as_of.isoformat()),
     )
     return lake.retention_audit.read([as_of.isoformat()])
+
+
+def purge_expired(lake: Lake, as_of: date, years: int = MIN_YEARS, clock: datetime | None = None) -> DataFrame:
+    """Delete the records more than ``years`` old, and all that was derived from them, from every table of sessions.
+
+    The marts are restated without them, and a patient whom no table mentions any more leaves the vault. Returns the
+    counts per table, which are also added to ``lake.purge_audit``. A purge that was stopped is finished by running
+    it again, since every step looks for what is still there.
+    """
+    if years < MIN_YEARS:
+        raise ValueError(f"health records must be kept for at least {MIN_YEARS} years")
+    first_kept = F.add_months(F.lit(as_of), -12 * years)
+    dated = lake.tables_with("session_start_utc")
+    tables = [*dated, *(table for table in lake.daily_tables if table not in dated and table.exists())]
+
+    def purge(table: Table) -> None:
+        is_raw = dict(table.read().dtypes)["session_start_utc"] == "string"
+        table.delete_where((_record_date() if is_raw else utc_date("session_start_utc")) < first_kept)
+
+    with counting_removals(lake, tables) as counts:
+        if lake.sessions.exists():
+            expired = lake.sessions.read().where(utc_date("session_start_utc") < first_kept)
+            restate(lake, winners=expired.limit(0), keys=expired.select(*SESSION_KEY))
+        run_together(lake.spark, *(partial(purge, table) for table in dated if table is not lake.sessions))
+        if lake.vault.exists():
+            lake.vault.replace(lake.vault.read().join(pseudonyms_in_use(lake), "patient_key", "left_semi"))
+    report = literal_table(lake.spark, counts, REMOVALS).select(F.lit(as_of).alias("as_of"), "*")
+    lake.purge_audit.append(report.withColumn("purged_at_utc", stamp(clock)))
+    return report
+
+
+def _record_date() -> Column:
+    return utc_date(F.coalesce(parse_instant("session_start_utc"), "_ingested_at_utc"))

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somnolake.functions.event_lists import event_count
+from somnolake.plans.daily import run_daily
 from somnolake.plans.layers import build_silver
 from somnolake.sources.exports import land_files
 from somnolake.sources.lake import Lake
-from somnolake.sources.layout import layout_for
+from somnolake.sources.layout import DEFAULT_LAYOUT, LAYOUTS
 from somnolake.sources.scratch import materialize, new_folder
-from somnolake.sources.snapshots import input_bytes, load, load_spread
+from somnolake.sources.snapshots import load, load_spread
 from somnolake.transforms import nights, quality, silver
 
 # Salts for sample data only. A real lake gets its salt from a secret store.
@@ -29,23 +30,32 @@ LAST_RUN = datetime(2026, 4, 17, 5, tzinfo=UTC)
 # A threshold that no share of rejects exceeds, for runs that are about what follows the gate.
 OPEN_GATE = 1.0
 
+LAYOUT_SETTING = "spark.somnolake.layout"
 
-def new_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """An empty lake in the scratch space, laid out for the snapshot's size, with catalog schemas of its own."""
-    layout = layout_for(input_bytes(spark, data_dir, "device_sessions"))
+
+def new_lake(spark: SparkSession) -> Lake:
+    """An empty lake in the scratch space, with catalog schemas of its own and the layout that the session names."""
+    layout = LAYOUTS[spark.conf.get(LAYOUT_SETTING, DEFAULT_LAYOUT)]
     return Lake(spark, new_folder(spark, "lake"), f"scratch_{uuid4().hex[:12]}_", layout)
 
 
 def lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake whose bronze table holds the snapshot's raw records."""
-    lake = new_lake(spark, data_dir)
+    lake = new_lake(spark)
     lake.bronze.append(load_spread(spark, data_dir, "device_sessions"))
     return lake
 
 
+def built_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """A new lake in which the daily job has built all nine tables from the snapshot's raw records."""
+    lake = lake_with_bronze(spark, data_dir)
+    run_daily(lake, None, SALT, NOW, OPEN_GATE)
+    return lake
+
+
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake in which the silver stage has run over the snapshot's stored clean records."""
-    lake = new_lake(spark, data_dir)
+    lake = new_lake(spark)
     lake.clean.replace(quality.clean_records(load_spread(spark, data_dir, "device_sessions")))
     build_silver(lake, SALT, NOW)
     return lake
@@ -73,25 +83,24 @@ def clean_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.clean_records(bronze_of(spark, data_dir))
 
 
-def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot's silver sessions with all their columns, computed on the fly."""
+def sessions_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot's silver sessions, computed on the fly."""
     return silver.build_sessions(clean_of(spark, data_dir), SALT)
 
 
-def sessions_of(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
-    """The same sessions with their patient, times, use, AHI and mean oxygen, and only the named other columns."""
-    return silver.valid_sessions(clean_of(spark, data_dir), SALT, *details)
+def sessions_and_events_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same sessions with the event list of their winning upload."""
+    return silver.build_sessions(clean_of(spark, data_dir), SALT, "events")
 
 
 def stored_sessions_of(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Just these columns of the sessions as a stored table, for work that scans them several times."""
-    details = [name for name in silver.SESSION_DETAILS if name in columns]
-    return materialize(sessions_of(spark, data_dir, *details).select(*columns))
+    return materialize(sessions_of(spark, data_dir).select(*columns))
 
 
 def nights_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot's patient nights."""
-    return nights.patient_nights(sessions_of(spark, data_dir, "patient_timezone"))
+    return nights.patient_nights(sessions_of(spark, data_dir))
 
 
 def split_at(rows: DataFrame, column: str, moment: datetime) -> tuple[DataFrame, DataFrame]:

@@ -22,7 +22,7 @@ def approx_active_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of AHI, oxygen, leak, pressure and use for each device model."""
-    sessions = sessions_of(spark, data_dir, "device_model", "leak_rate_avg_lpm", "pressure_95th_cmh2o")
+    sessions = sessions_of(spark, data_dir)
     return estimates.measure_percentiles(sessions)
 
 
@@ -33,29 +33,29 @@ def approx_frequent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ahi_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out night, the risk of a moderate or severe session in the next week."""
-    lake = new_lake(spark, data_dir)
+    lake = new_lake(spark)
     nights = nights_of(spark, data_dir)
     return predictions.predict_high_ahi(lake, nights, HELD_OUT_NIGHTS_FROM, f"{lake.root}/models/ahi_risk")
 
 
 def ahi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out night, next week's mean AHI as forecast and as it turned out."""
-    return predictions.forecast_ahi(new_lake(spark, data_dir), nights_of(spark, data_dir), HELD_OUT_NIGHTS_FROM)
+    return predictions.forecast_ahi(new_lake(spark), nights_of(spark, data_dir), HELD_OUT_NIGHTS_FROM)
 
 
 def adherence_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out patient, the risk of missing the payers' rule, judged from the first week."""
-    lake = new_lake(spark, data_dir)
+    lake = new_lake(spark)
     nights, model_folder = nights_of(spark, data_dir), f"{lake.root}/models/adherence_risk"
     return predictions.predict_missed_adherence(lake, nights, HELD_OUT_PATIENTS_FROM, LAST_LABELLED_START, model_folder)
 
 
 def therapy_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients in four profiles by use, residual AHI and leak."""
-    return profiles.therapy_profiles(sessions_of(spark, data_dir, "leak_rate_avg_lpm"))
+    return profiles.therapy_profiles(sessions_of(spark, data_dir))
 
 
 def device_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All devices, ranked by how unusual they are for their model."""
-    sessions = sessions_of(spark, data_dir, "device_model", *anomalies.DEVICE_MEASURES)
+    sessions = sessions_of(spark, data_dir)
     return anomalies.device_anomaly_scores(sessions, load(spark, data_dir, "device_models"))

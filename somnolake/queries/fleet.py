@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from somnolake.queries.common import NOW, SALT, clean_of, sessions_of
+from somnolake.sources.scratch import materialize
 from somnolake.sources.snapshots import load
 from somnolake.transforms import custody, fleet, marts, telemetry
-from somnolake.transforms.events import unnest
 
 
 def fleet_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet mart: each device's last session, session count and mean leak."""
-    return marts.fleet_health(sessions_of(spark, data_dir, fleet.LEAK))
+    return marts.fleet_health(sessions_of(spark, data_dir))
 
 
 def fleet_model_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Makers, models and mask types compared on use and leak, with subtotals."""
-    sessions = sessions_of(spark, data_dir, "device_model", "mask_type", fleet.LEAK)
+    sessions = sessions_of(spark, data_dir)
     return fleet.model_rollup(sessions, load(spark, data_dir, "device_models"))
 
 
@@ -26,13 +26,13 @@ def freshness_sla(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leak_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions whose leak jumps far above its recent level."""
-    sessions = sessions_of(spark, data_dir, "device_model", fleet.LEAK)
+    sessions = sessions_of(spark, data_dir)
     return fleet.leak_spikes(sessions, load(spark, data_dir, "device_models"))
 
 
 def leak_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's own leak, apart from that of the patients who used it."""
-    return fleet.leak_attribution(sessions_of(spark, data_dir, fleet.LEAK))
+    return fleet.leak_attribution(sessions_of(spark, data_dir))
 
 
 def device_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def device_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 def assignment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session beside the device's official holder at its start."""
     holders = custody.holder_history(custody.handover_entries(load(spark, data_dir, "device_handovers"), SALT))
-    return custody.check_against_holders(sessions_of(spark, data_dir), holders)
+    return custody.check_against_holders(sessions_of(spark, data_dir), materialize(holders))
 
 
 def device_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +59,4 @@ def clock_drift_correction(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_export_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and day, the events that the live feed or the nightly export lost."""
     live = telemetry.valid_messages(load(spark, data_dir, "device_telemetry"))
-    exported = unnest(sessions_of(spark, data_dir, "events"))
-    return telemetry.reconcile_channels(live, exported)
+    return telemetry.reconcile_channels(live, clean_of(spark, data_dir), SALT)

@@ -11,6 +11,7 @@ from somnolake.queries import (
     fleet,
     intake,
     live,
+    maintenance,
     medallion,
     privacy,
     quality,
@@ -21,7 +22,20 @@ from somnolake.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (medallion, intake, quality, steps, sessions, clinical, fleet, updates, live, privacy, estimates)
+_MODULES = (
+    medallion,
+    intake,
+    quality,
+    steps,
+    sessions,
+    clinical,
+    fleet,
+    updates,
+    live,
+    privacy,
+    maintenance,
+    estimates,
+)
 
 
 def all_queries() -> dict[str, Query]:

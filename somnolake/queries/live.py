@@ -13,35 +13,35 @@ from somnolake.transforms.monitoring import with_silence
 
 def stream_telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored live events, each once despite retries and redeliveries."""
-    lake = new_lake(spark, data_dir)
+    lake = new_lake(spark)
     _replay_telemetry(lake, data_dir)
     return lake.live_events.read()
 
 
 def stream_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly event counts and lowest blood oxygen per device."""
-    lake = new_lake(spark, data_dir)
+    lake = new_lake(spark)
     _replay_telemetry(lake, data_dir, telemetry.update_hourly_counts)
     return lake.hourly_events.read()
 
 
 def stream_desaturation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored alerts, one for each episode of at least three oxygen drops."""
-    lake = new_lake(spark, data_dir)
+    lake = new_lake(spark)
     _replay_telemetry(lake, data_dir, telemetry.update_alerts)
     return lake.alerts.read()
 
 
 def stream_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored status row of each device, and whether it has fallen silent."""
-    lake = new_lake(spark, data_dir)
+    lake = new_lake(spark)
     _replay_telemetry(lake, data_dir, telemetry.update_device_status)
     return with_silence(lake.device_status.read(), NOW)
 
 
 def stream_patient_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily event counts per patient, each event under whoever held the device at the time."""
-    lake = new_lake(spark, data_dir)
+    lake = new_lake(spark)
     lake.holders.replace(holder_history(handover_entries(load(spark, data_dir, "device_handovers"), SALT)))
     _replay_telemetry(lake, data_dir, telemetry.update_patient_days)
     return lake.patient_days.read()
@@ -49,7 +49,7 @@ def stream_patient_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored volume, rejects and delay of the feed for each hour of receipt."""
-    lake, messages = new_lake(spark, data_dir), load(spark, data_dir, "device_telemetry")
+    lake, messages = new_lake(spark), load(spark, data_dir, "device_telemetry")
     replay(waves(messages, "received_at_utc", 2), lambda stream: telemetry.start_feed_health(lake, stream))
     return lake.feed_health.read()
 

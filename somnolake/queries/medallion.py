@@ -1,6 +1,7 @@
 """The daily job and its stages, run against stored tables."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,24 +15,25 @@ from somnolake.queries.common import (
     FIRST_RUN,
     LAST_RUN,
     NOW,
-    OPEN_GATE,
     SALT,
     bronze_of,
+    built_lake,
     clean_of,
     files_of,
     lake_with_bronze,
     lake_with_silver,
     new_lake,
     new_landing,
-    silver_of,
+    sessions_of,
     silver_rows_per_patient,
     split_at,
 )
 from somnolake.sources.exports import land_files
 from somnolake.sources.lake import Lake
+from somnolake.sources.layout import LOAD
 from somnolake.sources.literals import literal_table
 from somnolake.transforms.marts import session_date
-from somnolake.transforms.quality import MAX_REJECT_RATE
+from somnolake.transforms.quality import MAX_REJECT_RATE, ingest_date
 
 STRICT_REJECT_RATE = 0.02
 
@@ -69,23 +71,23 @@ def medallion_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the lake from bronze, then take only the landed files through its layers; return the trend mart."""
-    lake = lake_with_bronze(spark, data_dir)
-    run_daily(lake, None, SALT, NOW, OPEN_GATE)
-    run_increment(lake, new_landing(files_of(spark, data_dir)), SALT, LAST_RUN, OPEN_GATE)
+    """On a lake built from bronze, take the landed files as far as the gate lets them; return the trend mart."""
+    lake = built_lake(spark, data_dir)
+    with _allowing_a_closed_gate():
+        run_increment(lake, new_landing(files_of(spark, data_dir)), SALT, LAST_RUN)
     return lake.ahi_trend.read()
 
 
 def quality_gate_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gate twice over the same bronze; report the verdict and that the rerun stored nothing more."""
-    lake, bronze = new_lake(spark, data_dir), bronze_of(spark, data_dir)
+    lake, bronze = new_lake(spark), bronze_of(spark, data_dir).withColumn(LOAD, F.year(ingest_date()).cast("string"))
     _gate_report(lake, 1, bronze, MAX_REJECT_RATE)
     return literal_table(spark, [_gate_report(lake, 2, bronze, MAX_REJECT_RATE)], _GATE_REPORT).drop("run_no")
 
 
 def quality_gate_abort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the records of 2025, then all records under a strict threshold; report the tables after each run."""
-    lake, bronze = new_lake(spark, data_dir), bronze_of(spark, data_dir)
+    lake, bronze = new_lake(spark), bronze_of(spark, data_dir).withColumn(LOAD, F.year(ingest_date()).cast("string"))
     earlier, _ = split_at(bronze, "_ingested_at_utc", datetime(2026, 1, 1, tzinfo=UTC))
     reports = [_gate_report(lake, 1, earlier, MAX_REJECT_RATE), _gate_report(lake, 2, bronze, STRICT_REJECT_RATE)]
     return literal_table(spark, reports, _GATE_REPORT).drop("quarantine_rate")
@@ -93,7 +95,7 @@ def quality_gate_abort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vault_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vault after three refreshes: with the earlier records, with all of them, and with all once more."""
-    lake, clean = new_lake(spark, data_dir), clean_of(spark, data_dir)
+    lake, clean = new_lake(spark), clean_of(spark, data_dir)
     first_refresh = datetime(2026, 2, 1, tzinfo=UTC)
     earlier, _ = split_at(clean, "_ingested_at_utc", first_refresh)
     for records, clock in ((earlier, first_refresh), (clean, NOW), (clean, NOW + DAY)):
@@ -109,8 +111,8 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gold stage from stored silver sessions; summarise the three stored marts per date."""
-    lake = new_lake(spark, data_dir)
-    lake.sessions.replace(silver_of(spark, data_dir))
+    lake = new_lake(spark)
+    lake.sessions.replace(sessions_of(spark, data_dir))
     build_gold(lake)
 
     compliance = (
@@ -129,9 +131,15 @@ def gold_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_as_far_as_the_gate_allows(lake: Lake, landing: str, clock: datetime, stages: Collection[str] = STAGES) -> None:
+    with _allowing_a_closed_gate():
+        run_daily(lake, landing, SALT, clock, stages=stages)
+
+
+@contextmanager
+def _allowing_a_closed_gate() -> Iterator[None]:
     """A closed gate is an outcome that the reports show. Any other failure is an error."""
     try:
-        run_daily(lake, landing, SALT, clock, stages=stages)
+        yield
     except StageFailed as failure:
         if not isinstance(failure.__cause__, GateFailed):
             raise

@@ -5,23 +5,20 @@ from pyspark.sql import functions as F
 
 from somnolake.functions.pseudonyms import pseudonym
 from somnolake.plans import identity
-from somnolake.plans.daily import run_daily
 from somnolake.plans.extracts import STUDY_INPUTS, write_research_extract
 from somnolake.plans.layers import refresh_vault
 from somnolake.plans.retention import apply_retention
 from somnolake.queries.common import (
     NOW,
-    OPEN_GATE,
     ROTATED_SALT,
     SALT,
     STUDY_SALT,
     bronze_of,
+    built_lake,
     clean_of,
-    lake_with_bronze,
     lake_with_silver,
     new_lake,
     sessions_of,
-    silver_of,
     silver_rows_per_patient,
     stored_sessions_of,
 )
@@ -40,7 +37,7 @@ def consent_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deidentify_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions with every column dropped, hashed or coarsened as its privacy class demands."""
-    return privacy.deidentify(silver_of(spark, data_dir), SALT)
+    return privacy.deidentify(sessions_of(spark, data_dir), SALT)
 
 
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +49,7 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def research_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a research data set of consented sessions without dates; return what was written."""
     return write_research_extract(
-        new_lake(spark, data_dir),
+        new_lake(spark),
         f"{new_folder(spark, 'extract')}/sessions",
         sessions=stored_sessions_of(spark, data_dir, *STUDY_INPUTS),
         consents=load(spark, data_dir, "patient_consents"),
@@ -66,14 +63,14 @@ def research_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reidentify_audited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the requests to resolve a pseudonym and answer the authorised ones through the stored vault."""
-    lake = new_lake(spark, data_dir)
+    lake = new_lake(spark)
     refresh_vault(lake, clean_of(spark, data_dir), SALT, NOW)
     return identity.reidentify(lake, load(spark, data_dir, "reidentify_requests"))
 
 
 def phi_access_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly review of the log of those requests: who asked, how often and in what bursts."""
-    lake = new_lake(spark, data_dir)
+    lake = new_lake(spark)
     refresh_vault(lake, clean_of(spark, data_dir), SALT, NOW)
     identity.reidentify(lake, load(spark, data_dir, "reidentify_requests"))
     return access_review(lake.access_audit.read())
@@ -81,8 +78,7 @@ def phi_access_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def erase_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all nine tables and erase the patients with approved requests; count the rows before and after."""
-    lake = lake_with_bronze(spark, data_dir)
-    run_daily(lake, None, SALT, NOW, OPEN_GATE)
+    lake = built_lake(spark, data_dir)
     return identity.erase_patients(lake, load(spark, data_dir, "erasure_requests"), SALT, NOW)
 
 
@@ -100,4 +96,4 @@ def pseudonym_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze by tier, without the expired records; count each month's records."""
-    return apply_retention(new_lake(spark, data_dir), bronze_of(spark, data_dir), NOW.date())
+    return apply_retention(new_lake(spark), bronze_of(spark, data_dir), NOW.date())

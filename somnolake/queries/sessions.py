@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnolake.queries.common import SALT, clean_of, sessions_of, silver_of, stored_sessions_of
+from somnolake.queries.common import SALT, clean_of, sessions_and_events_of, sessions_of, sessions_of, stored_sessions_of
 from somnolake.schema import SESSION_KEY
 from somnolake.transforms import events, nights
 
 
 def silver_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed, valid and pseudonymised row per session."""
-    return silver_of(spark, data_dir)
+    return sessions_of(spark, data_dir)
 
 
 def local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session in the patient's own time, with its therapy night."""
-    return nights.local_times(sessions_of(spark, data_dir, "patient_timezone"))
+    return nights.local_times(sessions_of(spark, data_dir))
 
 
 def stitch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,17 +35,17 @@ def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the silver sessions, each once."""
-    return events.conformed_events(sessions_of(spark, data_dir, "events"))
+    return events.conformed_events(sessions_and_events_of(spark, data_dir))
 
 
 def nest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silver session with its conformed events as one list in time order."""
-    return events.nest(events.distinct_events(sessions_of(spark, data_dir, "events"), "patient_key"))
+    return events.nest(events.distinct_events(sessions_and_events_of(spark, data_dir), "patient_key"))
 
 
 def event_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of events at most five minutes apart within each session."""
-    return events.event_clusters(clean_of(spark, data_dir))
+    return events.event_clusters(clean_of(spark, data_dir), SALT)
 
 
 def event_type_indices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,4 +55,4 @@ def event_type_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ahi_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's AHI as the device gave it and as its event list implies."""
-    return events.recomputed_ahi(clean_of(spark, data_dir))
+    return events.recomputed_ahi(clean_of(spark, data_dir), SALT)

@@ -1,8 +1,9 @@
+-- uses: timed_records
 -- Every readable time text in the raw records, with its instant in UTC.
 WITH texts AS (
-    SELECT unnest([session_start_utc, session_end_utc, source_export_ts_utc]) AS text FROM raw_records
+    SELECT unnest([session_start_utc, session_end_utc, source_export_ts_utc]) AS text FROM timed_records
     UNION
-    SELECT unnest(events).event_timestamp_utc FROM raw_records
+    SELECT unnest(events).event_timestamp_utc FROM timed_records
 ), parts AS (
     SELECT text, regexp_extract(
         trim(text, ' '),

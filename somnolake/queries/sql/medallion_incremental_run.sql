@@ -1,2 +1,3 @@
 -- uses: raw_records = records_after_one_run, ahi_trend
+-- This holds where the landed files pass the gate.
 SELECT * FROM ahi_trend

@@ -13,7 +13,7 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upload that counts for each session, valid or not, and when and where it arrived."""
-    winners = silver.winning_uploads(clean_of(spark, data_dir))
+    winners = silver.winners_up_to(clean_of(spark, data_dir), "_source_file")
     return winners.select("device_id", "session_start_utc", "record_id", "_ingested_at_utc", "_source_file")
 
 

@@ -5,31 +5,32 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from somnolake.functions.times import DAY
-from somnolake.plans.amendments import apply_amendments, net_effects
+from somnolake.plans.amendments import apply_amendments
 from somnolake.plans.handovers import merge_handovers
-from somnolake.plans.incremental import merge_uploads, refresh_gold
+from somnolake.plans.incremental import merge_uploads
 from somnolake.plans.layers import build_gold
-from somnolake.queries.common import NOW, SALT, bronze_of, new_lake, silver_of, split_at
+from somnolake.queries.common import NOW, SALT, bronze_of, new_lake, sessions_of, split_at
 from somnolake.schema import SESSION_KEY
 from somnolake.sources.snapshots import load
 from somnolake.streaming.replay import replay, waves
 from somnolake.streaming.uploads import start_replay_dedupe
+from somnolake.transforms.amendments import net_effects
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts as of a week ago and fold in that week's uploads; list the restated trend values."""
-    lake = new_lake(spark, data_dir)
+    lake = new_lake(spark)
     earlier, last_week = split_at(bronze_of(spark, data_dir), "_ingested_at_utc", NOW - 7 * DAY)
     merge_uploads(lake, earlier, SALT)
     build_gold(lake)
-    refresh_gold(lake, last_week, SALT, name=NOW.date().isoformat())
+    merge_uploads(lake, last_week, SALT, log_as=NOW.date().isoformat())
     return lake.trend_changes.read()
 
 
 def amend_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the correction and void requests to stored silver; return the sessions that remain."""
-    lake, requests = new_lake(spark, data_dir), load(spark, data_dir, "session_amendments")
-    lake.sessions.replace(silver_of(spark, data_dir))
+    lake, requests = new_lake(spark), load(spark, data_dir, "session_amendments")
+    lake.sessions.replace(sessions_of(spark, data_dir))
     apply_amendments(lake, requests, NOW)
     return (
         lake.sessions.read()
@@ -41,7 +42,7 @@ def amend_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def handover_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the holder history from the earlier log entries and merge the later ones; return it."""
-    lake, handovers = new_lake(spark, data_dir), load(spark, data_dir, "device_handovers")
+    lake, handovers = new_lake(spark), load(spark, data_dir, "device_handovers")
     for entries in split_at(handovers, "recorded_at_utc", datetime(2026, 2, 1, tzinfo=UTC)):
         merge_handovers(lake, entries, SALT)
     return lake.holders.read()
@@ -49,6 +50,6 @@ def handover_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_replay_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze in order of ingestion, with a restart halfway; return the first copy of each session."""
-    lake, uploads = new_lake(spark, data_dir), bronze_of(spark, data_dir).drop("events")
+    lake, uploads = new_lake(spark), bronze_of(spark, data_dir).drop("events")
     replay(waves(uploads, "_ingested_at_utc", 2), lambda stream: start_replay_dedupe(lake, stream, SALT))
     return lake.first_uploads.read()

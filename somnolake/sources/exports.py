@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from somnolake.functions.json_text import is_blank
+from somnolake.functions.times import utc_date
 from somnolake.schema import EXPORT
+from somnolake.sources.folders import qualified, resolve
 
 BUCKET_BYTES = 64 * 2**20
 MIN_BUCKETS, MAX_BUCKETS = 16, 65_536
@@ -22,9 +24,15 @@ def read_lines(reader: Reader, folder: str) -> DataFrame:
 
 
 def read_files(reader: Reader, folder: str) -> DataFrame:
-    """Each file of a folder as a row of ``schema.EXPORT_FILE``. Spark does not list files of zero bytes."""
-    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_name").alias("file_name"),
+    """Each file of a folder as a row of ``schema.EXPORT_FILE``, named by its path within the folder.
+
+    Spark does not list files of zero bytes.
+    """
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    depth = resolve(files.sparkSession, qualified(files.sparkSession, folder))[1].depth()
+    inner_path = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{0,{depth}}}/", "")
+    return files.select(
+        F.url_decode(F.replace(inner_path, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at_utc"),
         F.col("value").alias("file_text"),
     )
@@ -35,6 +43,18 @@ def land_files(files: DataFrame, folder: str) -> None:
     files.select("file_text").write.mode("append").text(folder)
 
 
+def land_files_by_date(files: DataFrame, folder: str) -> None:
+    """Lay each archived text out as a file of its own, under its landing date and then its name in hex."""
+    placed = files.select(utc_date("landed_at_utc").alias("date"), F.expr("'x' || hex(file_name) AS name"), "file_text")
+    placed.write.mode("append").partitionBy("date", "name").text(folder)
+
+
+def landed_as(path: str) -> list[Column]:
+    """The ``file_name`` and ``landing_date`` in a column of paths that ``land_files_by_date`` made."""
+    day, name = (F.regexp_extract(path, r".*/date=([^/]+)/(?:.*/)?name=x(\w*)/", part) for part in (1, 2))
+    return [F.unhex(name).cast("string").alias("file_name"), day.cast("date").alias("landing_date")]
+
+
 def export_buckets(stored_bytes: int) -> int:
     """How many subfolders suit the export of a table, so that fetching a device costs the same at any size."""
     return min(max(stored_bytes // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)

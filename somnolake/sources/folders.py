@@ -35,6 +35,27 @@ def stored_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def file_count(spark: SparkSession, location: str) -> int:
+    """The number of files under a folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.getContentSummary(path).getFileCount()
+
+
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """The names of the folders directly inside a folder, in order; none if it is absent."""
+    file_system, path = resolve(spark, location)
+    entries = file_system.listStatus(path) if file_system.exists(path) else ()
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
+def move_folder(spark: SparkSession, location: str, target: str) -> None:
+    """Give a folder a new, unused location on the same file system."""
+    (file_system, path), (_, new_path) = resolve(spark, location), resolve(spark, target)
+    file_system.mkdirs(new_path.getParent())
+    if file_system.exists(new_path) or not file_system.rename(path, new_path):
+        raise OSError(f"could not move {location} to {target}")
+
+
 def read_bytes(spark: SparkSession, location: str) -> bytes:
     """The content of a small file."""
     file_system, path = resolve(spark, location)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from somnolake.sources.catalog import create_schema
 from somnolake.sources.folders import qualified
-from somnolake.sources.layout import BY_LOAD, LAYOUTS, Layout, Partitioning
+from somnolake.sources.layout import BY_LOAD, DEFAULT_LAYOUT, LAYOUTS, Layout, Partitioning
 from somnolake.sources.tables import Table
 
 SCHEMAS = ("bronze", "quarantine", "phi_restricted", "silver", "gold")
@@ -19,7 +19,9 @@ class Lake:
     ``gold`` know patients only by pseudonym.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "", layout: Layout = LAYOUTS["medium"]) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "", layout: Layout = LAYOUTS[DEFAULT_LAYOUT]
+    ) -> None:
         self.spark = spark
         self.root = qualified(spark, root).rstrip("/")
         self.prefix = prefix
@@ -51,6 +53,8 @@ class Lake:
 
         # Late uploads, amendments and device custody.
         self.finished_loads = table("bronze.finished_loads")
+        self.load_merges = table("bronze.load_merges")
+        self.device_months = table("silver.device_months", Partitioning("_month", lambda: F.col("month"), layout.gather))
         self.dropped_sessions = table("silver.device_sessions_dropped", by_session_start)
         self.first_uploads = table("silver.first_uploads", by_session_start)
         self.trend_changes = table("gold.patient_ahi_trend_changes")
@@ -71,14 +75,25 @@ class Lake:
         self.live_events = table("silver.live_events", by_event_time)
         self.attributed_events = table("silver.attributed_events", by_event_time)
         self.device_days = table("silver.device_days", by_event_date)
+        self.patient_device_days = table("silver.patient_device_days", by_event_date)
+        self.feed_counts = table("silver.telemetry_feed_counts", by_hour_start)
         self.episode_parts = table("silver.desaturation_episode_parts", by_episode_end)
         self.hourly_events = table("gold.device_hourly_events", by_hour_start)
         self.alerts = table("gold.desaturation_alerts", by_episode_end)
-        self.device_status = table("gold.device_status")
+        self.device_status = table("gold.device_status", by_device)
         self.patient_days = table("gold.patient_daily_events", by_event_date)
         self.feed_health = table("gold.telemetry_feed_health", by_hour_start)
 
+        # Decisions that all later runs respect.
+        self.erased_patients = table("phi_restricted.erased_patients")
+        self.amendments = table("silver.session_amendments")
+        self.released_records = table("phi_restricted.released_records")
+        self.withdrawn_dates = table("bronze.withdrawn_ingest_dates")
+
         # Governance.
+        self.withheld_audit = table("phi_restricted.withheld_records_audit")
+        self.release_audit = table("silver.release_audit")
+        self.purge_audit = table("phi_restricted.purge_audit")
         self.tiered = table("bronze.device_sessions_tiered", Partitioning("_tier", lambda: F.col("tier")))
         self.retention_audit = table("phi_restricted.retention_audit")
         self.erasure_audit = table("phi_restricted.erasure_audit")

@@ -67,10 +67,4 @@ LAYOUTS = {
     "medium": Layout(session_period="month", event_period="day", device_buckets=16),
     "large": Layout(session_period="day", event_period="day", device_buckets=256),
 }
-
-
-def layout_for(bronze_bytes: int) -> Layout:
-    """The finest layout under which busy partitions still hold tens of megabytes."""
-    if bronze_bytes < 2**30:
-        return LAYOUTS["small"]
-    return LAYOUTS["medium" if bronze_bytes < 100 * 2**30 else "large"]
+DEFAULT_LAYOUT = "medium"

@@ -9,7 +9,7 @@ fails before its commit leaves the table as it was. Each table has one writer at
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from somnolake.operators.keys import matching, possibly_matching
@@ -42,6 +42,15 @@ class Table(CatalogEntry):
         """The number of rows; 0 for a table that was never written."""
         return self._stored().count() if self.exists() else 0
 
+    def files(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The ``partition``, ``file_path`` and ``file_size`` of each data file that holds rows."""
+        described = f"{self.partitioning.column} AS partition", "_metadata.file_path", "_metadata.file_size"
+        return self._stored(partitions).selectExpr(*described).distinct()
+
+    def filled_partitions(self) -> list[str]:
+        """The partitions that hold rows."""
+        return self._stored().agg(F.collect_set(self.partitioning.column)).first()[0] if self.exists() else []
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that can hold such rows: a few periods or buckets however many the rows."""
         return self.partitions() if self.partitioning.value is None else self.footprint(rows).partitions
@@ -75,9 +84,16 @@ class Table(CatalogEntry):
 
     def replace(self, rows: DataFrame, new_schema: bool = False) -> None:
         """Replace all rows. Different columns are refused unless ``new_schema`` allows them."""
-        if new_schema and self.exists() and self.read().dtypes != rows.drop(LOAD).dtypes:
-            self.redefine(rows.schema)
-        self.replace_partitions(self.partitions(), rows)
+        if not (new_schema and self.exists() and self.read().dtypes != rows.drop(LOAD).dtypes):
+            self.replace_partitions(self.partitions(), rows)
+            return
+
+        # The files are swapped before the columns are, so that the old rows stay readable if the write fails.
+        column, written = self.partitioning.column, Observation()
+        writer = self._placed(rows).observe(written, F.collect_set(column).alias(column)).write.partitionBy(column)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location, mode="overwrite")
+        self.redefine(rows.schema)
+        self.clear(set(self.partitions()).difference(written.get[column]))
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make the rows the whole content of their own partitions and of the listed ones."""
@@ -95,16 +111,36 @@ class Table(CatalogEntry):
 
     def delete(self, keys: Lookup) -> int:
         """Remove the rows with the listed keys and return their number. Only their partitions are rewritten."""
-        found = dict(keys.join(self._stored(), "left_semi").groupBy(self.partitioning.column).count().collect())
-        if found:
-            kept = keys.join(self._stored(found), "left_anti")
-            self._overwrite(found, kept if keys.is_small else self._gathered(kept))
-        return sum(found.values())
+
+        def others(rows: DataFrame) -> DataFrame:
+            kept = keys.join(rows, "left_anti")
+            return kept if keys.is_small else self._gathered(kept)
+
+        return self._remove(keys.join(self._stored(), "left_semi"), others)
+
+    def delete_where(self, condition: Column) -> int:
+        """Like ``delete``, for the rows of which a condition is true."""
+        return self._remove(self._stored().where(condition), lambda rows: rows.where(~condition.eqNullSafe(True)))
+
+    def clear(self, partitions: Collection[str]) -> None:
+        """Remove all rows of those of the partitions that exist."""
+        column = self.partitioning.column
+        for emptied in sorted(set(partitions).intersection(self.partitions()) if partitions else ()):
+            spec, no_rows = f"PARTITION ({column} = {{emptied}})", self.spark.createDataFrame([], self.read().schema)
+            overwrite = f"INSERT OVERWRITE {self.catalog_name} {spec} SELECT * FROM {{no_rows}}"
+            self.spark.sql(overwrite, emptied=emptied, no_rows=no_rows.limit(0))
+            self.spark.sql(f"ALTER TABLE {self.catalog_name} DROP IF EXISTS {spec}", emptied=emptied)
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite every row through ``change``, which keeps all columns and moves no row's partition."""
         self._overwrite(self.partitions(), self._gathered(change(self._stored())))
 
+    def _remove(self, unwanted: DataFrame, others: Callable[[DataFrame], DataFrame]) -> int:
+        found = dict(unwanted.groupBy(self.partitioning.column).count().collect())
+        if found:
+            self._overwrite(found, others(self._stored(found)))
+        return sum(found.values())
+
     def _stored(self, partitions: Collection[str] | None = None) -> DataFrame:
         if not self.exists():
             raise LookupError(f"{self.name} has not been written yet")
@@ -140,9 +176,4 @@ class Table(CatalogEntry):
             return
 
         rows.observe(written, F.collect_set(column).alias(column)).write.insertInto(self.catalog_name, overwrite=True)
-        for emptied in sorted(outdated.difference(written.get[column])):
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.catalog_name} PARTITION ({column} = {{emptied}}) SELECT * FROM {{no_rows}}",
-                emptied=emptied,
-                no_rows=self.spark.createDataFrame([], rows.drop(column).schema).limit(0),
-            )
+        self.clear(outdated.difference(written.get[column]))

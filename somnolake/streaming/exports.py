@@ -1,7 +1,10 @@
 """Streams that take in export files as they land."""
 
 import logging
-from datetime import datetime, timedelta
+import re
+from datetime import date, datetime, timedelta
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from somnolake.operators.rules import PASSED
 from somnolake.plans.parallel import run_together
+from somnolake.plans.standing_orders import admit_load, without_erased
 from somnolake.schema import BRONZE
 from somnolake.sources.exports import read_lines
+from somnolake.sources.folders import file_count, is_present, move_folder, subfolders
 from somnolake.sources.lake import Lake
 from somnolake.sources.scratch import materialize, temporary_folder
 from somnolake.streaming.runner import start_stream
@@ -18,6 +23,9 @@ from somnolake.transforms import exports, quality
 
 log = logging.getLogger(__name__)
 
+# Where the checkpoints of dated landing folders lie while those are in use, and afterwards.
+OPEN_FOLDERS, ARCHIVED_FOLDERS = "ingest_by_date", "ingest_archived"
+
 
 def start_ingest(
     lake: Lake,
@@ -25,10 +33,12 @@ def start_ingest(
     clock: datetime | None = None,
     every: timedelta | None = None,
     files_per_batch: int | None = None,
+    checkpoint: str = "ingest",
 ) -> StreamingQuery:
     """Append each file of the landing folder to bronze exactly once, unchecked and with its lineage.
 
-    Files are left where they are, and must appear whole, by a rename or an atomic upload.
+    Files are left where they are, and must appear whole, by a rename or an atomic upload. The stream remembers
+    every file's name for good, so a folder that never stops filling is better served by ``drain_dated_folders``.
     """
     lake.bronze.create(BRONZE)
     # By default Spark ignores files dated a week before the newest, and transfers often keep the old date.
@@ -36,7 +46,7 @@ def start_ingest(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = exports.bronze_rows(read_lines(reader, landing), clock, lake.bronze.read().schema)
-    return start_stream(rows, lake.checkpoint("ingest"), lake.bronze.write_load, every)
+    return start_stream(rows, lake.checkpoint(checkpoint), partial(admit_load, lake), every)
 
 
 def ingest_available(lake: Lake, landing: str, clock: datetime | None = None) -> int:
@@ -47,6 +57,43 @@ def ingest_available(lake: Lake, landing: str, clock: datetime | None = None) ->
     return row_count
 
 
+def drain_dated_folders(
+    lake: Lake,
+    landing: str,
+    files_per_batch: int,
+    clock: datetime | None = None,
+    archive: str | None = None,
+    closed_before: date = date.min,
+) -> None:
+    """Ingest each subfolder whose name ends in a date by a stream of its own, in batches of bounded size.
+
+    So only one day's file names are ever held at a time. Given an ``archive``, a folder dated before ``closed_before``
+    is moved there once all its files are stored, and its checkpoint is set aside. Should the folder appear again,
+    its files count as new.
+    """
+    spark = lake.spark
+    lake.bronze.create(BRONZE)
+    folders = {name: day[0] for name in subfolders(spark, landing) if (day := re.search(r"\d{4}-\d\d-\d\d$", name))}
+    # A run that stopped right after archiving a folder has left its checkpoint behind.
+    for name in set(subfolders(spark, lake.checkpoint(OPEN_FOLDERS))) - set(folders):
+        if archive and is_present(spark, f"{archive}/{name}"):
+            _retire_checkpoint(lake, name)
+
+    for name, day in folders.items():
+        folder, is_closed = f"{landing}/{name}", archive and day < closed_before.isoformat()
+        files_before = is_closed and file_count(spark, folder)
+        start_ingest(lake, folder, clock, None, files_per_batch, f"{OPEN_FOLDERS}/{name}").awaitTermination()
+        # A file that landed meanwhile may not be stored, so then the folder waits for the next run.
+        if is_closed and file_count(spark, folder) == files_before:
+            move_folder(spark, folder, f"{archive}/{name}/{uuid4().hex}")
+            _retire_checkpoint(lake, name)
+
+
+def _retire_checkpoint(lake: Lake, name: str) -> None:
+    retired = lake.checkpoint(f"{ARCHIVED_FOLDERS}/{name}/{uuid4().hex}")
+    move_folder(lake.spark, lake.checkpoint(f"{OPEN_FOLDERS}/{name}"), retired)
+
+
 def start_screening(
     lake: Lake, files: DataFrame, threshold: float = quality.MAX_REJECT_RATE, every: timedelta | None = None
 ) -> StreamingQuery:
@@ -62,12 +109,13 @@ def start_screening(
         with temporary_folder(lake.spark) as folder:
             lines = materialize(judged.withColumn("line", F.when(~is_object, F.col("line"))), folder)
             records = lines.where(is_object).drop("is_object", "line").withColumnRenamed("file_name", "_source_file")
-            broken = lines.where(~is_object).withColumn("fault", F.lit(exports.UNPARSEABLE))
+            broken = exports.malformed_rows(lines.where(~is_object).withColumn("fault", F.lit(exports.UNPARSEABLE)))
+            records, broken = without_erased(lake, records), without_erased(lake, broken)
             run_together(
                 lake.spark,
                 lambda: lake.screened_clean.write_load(records.where(passed).drop(*flags), load),
                 lambda: lake.screened_rejects.write_load(records.where(~passed), load),
-                lambda: lake.screened_malformed.write_load(exports.malformed_rows(broken), load),
+                lambda: lake.screened_malformed.write_load(broken, load),
                 lambda: lake.file_tally.write_load(_tally(batch, lines, threshold), load),
             )
 

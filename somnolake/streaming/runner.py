@@ -1,23 +1,18 @@
 """Starting a stream whose micro-batches are applied to the lake's tables.
 
-Streams that go by device time keep their state in tables, not behind a watermark. Devices are days late as a
+The streams keep their state in tables, not behind a watermark. Devices are days late as a
 matter of course, and a watermark drops whatever arrives behind it, so results would depend on arrival order.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
 def start_stream(
-    rows: DataFrame,
-    checkpoint: str,
-    apply_batch: Callable[[DataFrame, str], None],
-    every: timedelta | None = None,
-    output_mode: str = "append",
+    rows: DataFrame, checkpoint: str, apply_batch: Callable[[DataFrame, str], None], every: timedelta | None = None
 ) -> StreamingQuery:
     """Run until the present input is used up or, given ``every``, look for more at that interval.
 
@@ -30,17 +25,4 @@ def start_stream(
         apply_batch(batch, f"{stream_id}-{batch_id}")
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_named).trigger(**trigger)
-    return writer.start(checkpointLocation=checkpoint)
-
-
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give a stream that first starts inside this block so many state stores. Each writes a file per batch."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    return rows.writeStream.foreachBatch(apply_named).trigger(**trigger).start(checkpointLocation=checkpoint)

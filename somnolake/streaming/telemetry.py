@@ -1,8 +1,8 @@
 """The live telemetry stream and the tables that it keeps current.
 
 Each micro-batch first stores its new events. Every view is then worked out again from the stored events of
-just the periods that the batch touched, which reach back a week at most. Late events thus land in their own
-hour or episode, a repeated batch writes the same result, and the work does not grow with history.
+just the devices and days that the batch touched. Late events thus land in their own hour or episode, a repeated
+batch writes the same result, and what is regrouped follows the batch, not the fleet or its history.
 """
 
 from bisect import bisect_left
@@ -11,20 +11,23 @@ from datetime import timedelta
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from somnolake.functions.times import DAY, utc_date
+from somnolake.functions.times import utc_date
 from somnolake.operators.keys import matching
+from somnolake.operators.skew import Lookup
 from somnolake.plans.parallel import run_together
 from somnolake.sources.lake import Lake
 from somnolake.sources.scratch import materialize, temporary_folder
 from somnolake.sources.tables import Table
-from somnolake.streaming.runner import start_stream, state_partitions
+from somnolake.streaming.runner import start_stream
 from somnolake.transforms import monitoring
 from somnolake.transforms.telemetry import (
     LIVE_EVENT_COLUMNS,
+    combined_feed_health,
+    event_date,
     feed_health,
     live_events,
     rejected_messages,
@@ -33,11 +36,27 @@ from somnolake.transforms.telemetry import (
 
 
 class Arrival(NamedTuple):
-    """A micro-batch's name, its valid messages, whose events are already stored, and those events' periods."""
+    """A micro-batch's name, its valid messages, whose events are already stored, and their periods and device days."""
 
     name: str
     messages: DataFrame
     periods: list[str]
+    device_days: Lookup
+
+    def touched(self, table: Table) -> DataFrame:
+        """The stored events of the batch's device days."""
+        events = table.read(self.periods)
+        return self.device_days.join(events.select("*", event_date()), "left_semi").select(events.columns)
+
+    def redo(self, table: Table, day: Column, rows: DataFrame) -> None:
+        """Replace what a table holds for the batch's device days."""
+        stored = table.read(self.periods, or_like=rows).withColumn("event_date", day)
+        kept = self.device_days.join(stored, "left_anti").select(rows.columns)
+        table.replace_partitions(self.periods, kept.unionByName(rows))
+
+    def devices(self) -> Lookup:
+        """The devices that the batch heard from."""
+        return Lookup(self.device_days.table.select("device_id").distinct(), "device_id")
 
 
 View = Callable[[Lake, Arrival], None]
@@ -53,60 +72,74 @@ def start_telemetry(
 
     def ingest(batch: DataFrame, load: str) -> None:
         valid = valid_messages(batch)
-        periods, _ = run_together(
-            lake.spark,
-            lambda: lake.live_events.insert_missing(live_events(valid), LIVE_EVENT_COLUMNS, source=valid),
-            lambda: lake.rejected_messages.write_load(rejected_messages(batch), load),
-        )
-        run_together(lake.spark, *(partial(view, lake, Arrival(load, valid, periods)) for view in views))
+        touched = valid.select("device_id", event_date()).distinct()
+        with temporary_folder(lake.spark) as folder:
+            periods, device_days, _ = run_together(
+                lake.spark,
+                lambda: lake.live_events.insert_missing(live_events(valid), LIVE_EVENT_COLUMNS, source=valid),
+                lambda: Lookup(materialize(touched, folder), *touched.columns),
+                lambda: lake.rejected_messages.write_load(rejected_messages(batch), load),
+            )
+            arrival = Arrival(load, valid, periods, device_days)
+            run_together(lake.spark, *(partial(view, lake, arrival) for view in views))
 
     return start_stream(messages, lake.checkpoint("telemetry"), ingest, every)
 
 
 def update_hourly_counts(lake: Lake, arrival: Arrival) -> None:
     """View: ``lake.hourly_events``."""
-    events = lake.live_events.read(arrival.periods)
-    lake.hourly_events.replace_partitions(arrival.periods, monitoring.hourly_counts(events))
+    counts = monitoring.hourly_counts(arrival.touched(lake.live_events))
+    arrival.redo(lake.hourly_events, utc_date("hour_start_utc"), counts)
 
 
 def update_alerts(lake: Lake, arrival: Arrival) -> None:
     """View: ``lake.alerts``. Episodes still too short for an alert wait in ``lake.episode_parts``."""
-    redone = monitoring.episode_parts(lake.live_events.read(arrival.periods))
-    lake.episode_parts.replace_partitions(arrival.periods, redone)
+    redone = monitoring.episode_parts(arrival.touched(lake.live_events))
+    arrival.redo(lake.episode_parts, utc_date("episode_end_utc"), redone)
     lake.alerts.create(redone.schema)
     if not (in_reach := _from_just_before(lake.episode_parts, arrival.periods)):
         return
 
     # An alert that ends within the batch's reach can have begun before it.
-    began = lake.alerts.read(in_reach).agg(F.min(utc_date("episode_start_utc")).cast("string")).first()[0]
+    devices, stored = arrival.devices(), lake.alerts.read(in_reach)
+    began = devices.join(stored, "left_semi").agg(F.min(utc_date("episode_start_utc")).cast("string")).first()[0]
     parts = lake.episode_parts.read(_from_just_before(lake.episode_parts, [in_reach[0], began or in_reach[0]]))
-    alerts = monitoring.desaturation_alerts(parts).where(utc_date("episode_end_utc") >= in_reach[0])
-    lake.alerts.replace_partitions(in_reach, alerts)
+    alerts = monitoring.desaturation_alerts(devices.join(parts, "left_semi"))
+    recent = alerts.where(utc_date("episode_end_utc") >= in_reach[0])
+    lake.alerts.replace_partitions(in_reach, devices.join(stored, "left_anti").unionByName(recent))
 
 
 def update_device_status(lake: Lake, arrival: Arrival) -> None:
-    """View: ``lake.device_status``, upserted by how the summaries of the batch's days have changed.
+    """View: ``lake.device_status``, upserted by how the summaries of the batch's device days have changed.
 
     The summaries are stored last. Until then a repeat of the batch finds the same change, and a status row
     that already bears the batch's name does not take it again.
     """
-    in_reach = _from_just_before(lake.device_days, arrival.periods)
+    devices, in_reach = arrival.devices(), _from_just_before(lake.device_days, arrival.periods)
     with temporary_folder(lake.spark) as folder:
-        redone = materialize(monitoring.device_days(lake.live_events.read(arrival.periods)), folder)
-        before = lake.device_days.read(in_reach, or_like=redone)
-        untouched = lake.device_days.read(set(in_reach) - set(arrival.periods), or_like=redone)
-        changes = monitoring.status_changes(before, untouched.unionByName(redone), arrival.name)
-        lake.device_status.replace(monitoring.changed_status(lake.device_status.read(or_like=changes), changes))
-        lake.device_days.replace_partitions(arrival.periods, redone)
+        redone = materialize(monitoring.device_days(arrival.touched(lake.live_events)), folder)
+        before = devices.join(lake.device_days.read(in_reach, or_like=redone), "left_semi")
+        after = arrival.device_days.join(before, "left_anti").unionByName(redone)
+        changes = monitoring.status_changes(before, after, arrival.name)
+
+        buckets = lake.device_status.partitions_of(devices.table)
+        stored = lake.device_status.read(buckets, or_like=changes)
+        changed = monitoring.changed_status(devices.join(stored, "left_semi"), changes)
+        lake.device_status.replace_partitions(buckets, devices.join(stored, "left_anti").unionByName(changed))
+        arrival.redo(lake.device_days, F.col("event_date"), redone)
 
 
 def update_patient_days(lake: Lake, arrival: Arrival) -> None:
     """View: ``lake.attributed_events`` and ``lake.patient_days``, by the holders known when an event arrives."""
-    holders = matching(lake.holders.read(), arrival.messages.select("device_id").distinct())
+    holders = arrival.devices().join(lake.holders.read(), "left_semi")
     attributed = monitoring.attribute_to_holders(live_events(arrival.messages), holders)
     lake.attributed_events.insert_missing(attributed, LIVE_EVENT_COLUMNS, source=arrival.messages)
-    days = monitoring.patient_days(lake.attributed_events.read(arrival.periods))
-    lake.patient_days.replace_partitions(arrival.periods, days)
+    redone = monitoring.patient_device_days(arrival.touched(lake.attributed_events))
+    arrival.redo(lake.patient_device_days, F.col("event_date"), redone)
+
+    per_device = lake.patient_device_days.read(arrival.periods)
+    days = arrival.device_days.join(per_device, "left_semi").select("patient_key", "event_date").distinct()
+    lake.patient_days.replace_keys(days, monitoring.patient_days(matching(per_device, days)), arrival.periods)
 
 
 VIEWS = {
@@ -117,25 +150,19 @@ VIEWS = {
 }
 
 
-def start_feed_health(
-    lake: Lake, messages: DataFrame, every: timedelta | None = None, disorder: timedelta = DAY
-) -> StreamingQuery:
+def start_feed_health(lake: Lake, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Keep ``lake.feed_health``, the volume, rejects and delay of the feed per hour of receipt.
 
-    Receipt times come from the bus's one clock, so unlike event times they can carry a watermark, and the
-    running totals can stay in Spark's state. ``disorder`` is how far one part of the bus may lag the rest;
-    messages further behind are missing from these counts, though not from the event tables.
+    Each batch's own counts are stored under its name and the hours that it touches are summed again, so every
+    message counts once, in whatever order the batches come.
     """
 
-    def upsert(changed_hours: DataFrame, _load: str) -> None:
-        with temporary_folder(lake.spark) as folder:
-            hours = materialize(changed_hours, folder)
-            lake.feed_health.replace_keys(hours.select("hour_start_utc"), hours)
+    def count(batch: DataFrame, load: str) -> None:
+        own = feed_health(batch).withColumn("_batch", F.lit(load))
+        periods = lake.feed_counts.insert_missing(own, ["hour_start_utc", "_batch"])
+        lake.feed_health.replace_partitions(periods, combined_feed_health(lake.feed_counts.read(periods)))
 
-    hourly = feed_health(messages.withWatermark("received_at_utc", f"{disorder.total_seconds()} seconds"))
-    # The state is one row per open hour however busy the feed, and the counting happens before the shuffle.
-    with state_partitions(messages.sparkSession, 2):
-        return start_stream(hourly, lake.checkpoint("feed_health"), upsert, every, output_mode="update")
+    return start_stream(messages, lake.checkpoint("feed_counts"), count, every)
 
 
 def _from_just_before(table: Table, days: list[str]) -> list[str]:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from somnolake.functions.pseudonyms import patient_key
 from somnolake.plans.incremental import merge_uploads
-from somnolake.plans.layers import check_salt
+from somnolake.plans.layers import check_salt, refresh_vault
+from somnolake.plans.standing_orders import without_erased
+from somnolake.schema import SESSION_KEY
 from somnolake.sources.lake import Lake
 from somnolake.streaming.runner import start_stream
 from somnolake.transforms.quality import clean_records
-from somnolake.transforms.silver import with_instants
+from somnolake.transforms.silver import pseudonymised, with_instants
 
 REPLAY_KEY = ("device_id", "patient_key", "session_start_utc")
 
@@ -30,13 +31,14 @@ def start_silver_upsert(lake: Lake, bronze: DataFrame, salt: str, every: timedel
 def start_replay_dedupe(lake: Lake, bronze: DataFrame, salt: str, every: timedelta | None = None) -> StreamingQuery:
     """Store the first clean copy of each session in ``lake.first_uploads``, and drop replays however late."""
     check_salt(lake, salt)
-    copies = with_instants(clean_records(bronze)).select(
-        "device_id", patient_key(salt), "session_start_utc", "_ingested_at_utc", "record_id"
-    )
+    copies = with_instants(clean_records(bronze)).select(*SESSION_KEY, "patient_id", "_ingested_at_utc", "record_id")
 
     def keep_first(batch: DataFrame, _load: str) -> None:
+        batch = without_erased(lake, batch)
+        refresh_vault(lake, batch, salt)
+        keyed = pseudonymised(batch, salt)
         earliest = F.min(F.struct(F.col("_ingested_at_utc").alias("first_ingested_utc"), "record_id"))
-        first_copies = batch.groupBy(*REPLAY_KEY).agg(earliest.alias("first")).select(*REPLAY_KEY, "first.*")
-        lake.first_uploads.insert_missing(first_copies, REPLAY_KEY, source=batch)
+        first_copies = keyed.groupBy(*REPLAY_KEY).agg(earliest.alias("first")).select(*REPLAY_KEY, "first.*")
+        lake.first_uploads.insert_missing(first_copies, REPLAY_KEY, source=keyed)
 
     return start_stream(copies, lake.checkpoint("replay_dedupe"), keep_first, every)

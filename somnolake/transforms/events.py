@@ -5,7 +5,8 @@ Functions that take ``clean`` records summarise each list before the winning upl
 lists out of that shuffle.
 """
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from somnolake.functions.pseudonyms import patient_key
 from somnolake.functions.times import parse_instant, utc_month
 from somnolake.operators.projection import evaluated_once
 from somnolake.schema import EVENT, SESSION_KEY
-from somnolake.transforms.silver import is_valid_session, valid_sessions, winning_uploads, with_instants
+from somnolake.transforms.silver import summarised_sessions, with_instants
 
 CLUSTER_GAP = timedelta(minutes=5)
 EVENT_ORDER = ("event_timestamp_utc", "event_id", "event_type", "duration_seconds", "spo2_min_pct")
@@ -62,38 +63,44 @@ def conformed_events(sessions: DataFrame) -> DataFrame:
     return events.withColumn("in_session", in_session).drop("session_end_utc")
 
 
-def event_clusters(clean: DataFrame, gap: timedelta = CLUSTER_GAP) -> DataFrame:
+def event_clusters(clean: DataFrame, salt: str, gap: timedelta = CLUSTER_GAP) -> DataFrame:
     """Bursts of each silver session's in-session events, each at most ``gap`` after the one before."""
     prepared = {
-        "events": event_lists.without_repeats(),
+        "_distinct": event_lists.without_repeats(),
         "_start": parse_instant("session_start_utc"),
         "_end": parse_instant("session_end_utc"),
     }
-    uploads = evaluated_once(clean, prepared).withColumn("clusters", event_lists.clusters("_start", "_end", gap))
-    sessions = winning_uploads(uploads, "clusters").where(is_valid_session())
+    clusters = event_lists.clusters("_distinct", "_start", "_end", gap)
+    sessions = summarised_sessions(evaluated_once(clean, prepared).withColumn("clusters", clusters), salt, "clusters")
     return sessions.select(*SESSION_KEY, F.inline("clusters"))
 
 
+def events_on_dates(clean: DataFrame, salt: str, dates: Collection[date]) -> DataFrame:
+    """The ``device_id``, ``event_id`` and ``event_date`` of the silver sessions' events on some UTC dates."""
+    uploads = clean.withColumn("dated", event_lists.ids_on_dates(dates))
+    return summarised_sessions(uploads, salt, "dated").select("device_id", F.inline("dated"))
+
+
 def event_type_indices(clean: DataFrame, salt: str) -> DataFrame:
     """Events per hour of each type, per patient and month, over the sessions that came with an event list."""
-    uploads = clean.withColumn("events", event_lists.without_repeats())
-    uploads = uploads.withColumn("counts", event_lists.type_counts(list(INDEX_BY_EVENT_TYPE)))
+    uploads = clean.withColumn("_distinct", event_lists.without_repeats())
+    uploads = uploads.withColumn("counts", event_lists.type_counts("_distinct", list(INDEX_BY_EVENT_TYPE)))
     counts = {index: F.col("counts")[place] for place, index in enumerate(INDEX_BY_EVENT_TYPE.values())}
     all_events = F.col("counts")[len(counts)]
     counts["other_index"] = all_events - sum(counts.values())
     hours = F.sum("duration_minutes") / 60
     return (
-        valid_sessions(uploads, salt, "counts")
+        summarised_sessions(uploads, salt, "counts")
         .where(all_events.isNotNull())
         .groupBy("patient_key", utc_month("session_start_utc").alias("session_month"))
         .agg(hours.alias("therapy_hours"), *((F.sum(count) / hours).alias(index) for index, count in counts.items()))
     )
 
 
-def recomputed_ahi(clean: DataFrame) -> DataFrame:
+def recomputed_ahi(clean: DataFrame, salt: str) -> DataFrame:
     """Each session's listed events per hour, to two decimals, and how far the device's AHI is from that."""
     uploads = clean.withColumn("event_count", event_lists.event_count())
-    sessions = winning_uploads(uploads, "event_count").where(is_valid_session())
+    sessions = summarised_sessions(uploads, salt, "event_count", made_from="event_count")
     hundredths_half_up = F.expr("(event_count * 12000L + duration_minutes) div (2 * duration_minutes)")
     computed = hundredths_half_up / 100
     return sessions.select(

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.functions.clinical import compliance_flag
-from somnolake.functions.numbers import exact_mean, six_decimals
+from somnolake.functions.numbers import exact_mean, finite, six_decimals
 from somnolake.functions.times import DAY, utc_date
 from somnolake.operators.trailing import with_trailing_sums
 
 # The seven-night trend covers a session and all that began in the six days before it.
 TREND_REACH = 6 * DAY
+# Values too large for a decimal are summed as doubles, scaled down by this so that the sum stays finite.
+_HEADROOM = 2.0**64
 
 COMPLIANCE_MEASURES = ("duration_minutes", "ahi", "avg_spo2_pct", "min_spo2_pct", "leak_rate_avg_lpm")
 TREND_INPUTS = ("patient_key", "session_start_utc", "ahi", "severity_label_device")
@@ -30,11 +32,16 @@ def compliance_summary(sessions: DataFrame) -> DataFrame:
 
 def with_rolling_ahi(sessions: DataFrame, per: Sequence[str] = ("patient_key",)) -> DataFrame:
     """Add ``ahi_7night_avg``, the exact mean of the finite AHI values within reach, to two decimals."""
-    exact_ahi = six_decimals(F.col("ahi"))
-    sums = {"_ahi_total": exact_ahi, "_ahi_count": exact_ahi.isNotNull().cast("int")}
+    ahi, exact_ahi = finite("ahi"), six_decimals(F.col("ahi"))
+    sums = {
+        "_ahi_count": ahi.isNotNull().cast("int"),
+        "_ahi_total": exact_ahi,
+        "_huge_total": F.when(exact_ahi.isNull(), ahi / _HEADROOM),
+    }
     reach = int(TREND_REACH.total_seconds())
     summed = with_trailing_sums(sessions, per, F.unix_seconds("session_start_utc"), reach, sums)
-    mean = exact_mean(F.col("_ahi_total"), F.col("_ahi_count"), decimals=2)
+    huge_part = F.try_divide("_huge_total", "_ahi_count") * _HEADROOM
+    mean = exact_mean(F.col("_ahi_total"), F.col("_ahi_count"), decimals=2) + huge_part
     return summed.withColumn("ahi_7night_avg", mean).drop(*sums)
 
 
@@ -48,10 +55,25 @@ def ahi_trend(sessions: DataFrame) -> DataFrame:
     return trend_rows(with_rolling_ahi(sessions.select(*TREND_INPUTS)))
 
 
-def fleet_health(sessions: DataFrame) -> DataFrame:
-    """When each device was last used, how often in all, and how much it leaks on average."""
-    return sessions.groupBy("device_id").agg(
+def device_totals(sessions: DataFrame, *per: Column) -> DataFrame:
+    """What the fleet mart needs to know of some of a device's sessions, in a form that adds up."""
+    return sessions.groupBy("device_id", *per).agg(
         F.max("session_start_utc").alias("last_session_start_utc"),
-        F.count("*").alias("total_sessions"),
-        F.avg("leak_rate_avg_lpm").alias("avg_leak_rate_lpm"),
+        F.count("*").alias("session_count"),
+        F.sum("leak_rate_avg_lpm").alias("leak_sum"),
+        F.count("leak_rate_avg_lpm").alias("leak_count"),
+    )
+
+
+def fleet_health_of_totals(totals: DataFrame) -> DataFrame:
+    """The fleet mart from all ``device_totals`` of its devices."""
+    return totals.groupBy("device_id").agg(
+        F.max("last_session_start_utc").alias("last_session_start_utc"),
+        F.sum("session_count").alias("total_sessions"),
+        F.try_divide(F.sum("leak_sum"), F.sum("leak_count")).alias("avg_leak_rate_lpm"),
     )
+
+
+def fleet_health(sessions: DataFrame) -> DataFrame:
+    """When each device was last used, how often in all, and how much it leaks on average."""
+    return fleet_health_of_totals(device_totals(sessions))

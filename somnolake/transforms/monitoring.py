@@ -12,6 +12,9 @@ from somnolake.operators.intervals import as_of
 from somnolake.operators.ordered import islands, lowest, total
 from somnolake.transforms.telemetry import event_date, is_heartbeat
 
+# Stands in for the pseudonym where nobody held the device.
+UNASSIGNED = "unassigned"
+
 DROP_BELOW_SPO2_PCT = 90
 EPISODE_GAP = timedelta(minutes=10)
 ALERT_DROPS = 3
@@ -51,12 +54,6 @@ def episode_parts(events: DataFrame) -> DataFrame:
     return _join_episodes(drops, ["device_id", "event_date"]).drop("event_date")
 
 
-def may_continue_next_day() -> Column:
-    """Whether an episode part ends so close to midnight that the next day could extend it."""
-    reach = F.timestamp_micros(F.unix_micros("episode_end_utc") + micros(EPISODE_GAP))
-    return utc_date(reach) > utc_date("episode_end_utc")
-
-
 def desaturation_alerts(parts: DataFrame) -> DataFrame:
     """Join episode parts across midnight and keep the episodes with enough drops for an alert."""
     return _join_episodes(parts, ["device_id"]).where(F.col("drop_count") >= ALERT_DROPS)
@@ -148,14 +145,21 @@ def _join_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
 def attribute_to_holders(events: DataFrame, holders: DataFrame) -> DataFrame:
     """Give each breathing event the ``patient_key`` of the device's holder then, or ``unassigned``."""
     found = as_of(events.where(~is_heartbeat()), holders, ["device_id"], "event_timestamp_utc")
-    holder = F.coalesce("in_force.patient_key", F.lit("unassigned"))
+    holder = F.coalesce("in_force.patient_key", F.lit(UNASSIGNED))
     return found.select(*events.columns, holder.alias("patient_key"))
 
 
-def patient_days(attributed: DataFrame) -> DataFrame:
-    """Events, devices and the lowest blood oxygen per patient and UTC date."""
-    return attributed.groupBy("patient_key", event_date()).agg(
-        F.count("*").alias("event_count"),
-        F.count_distinct("device_id").alias("device_count"),
-        F.min(finite("spo2_min_pct")).alias("lowest_spo2_pct"),
+def patient_device_days(attributed: DataFrame) -> DataFrame:
+    """Events and the lowest blood oxygen per patient, device and UTC date."""
+    return attributed.groupBy("patient_key", "device_id", event_date()).agg(
+        F.count("*").alias("event_count"), F.min(finite("spo2_min_pct")).alias("lowest_spo2_pct")
+    )
+
+
+def patient_days(per_device: DataFrame) -> DataFrame:
+    """The ``patient_device_days`` of all a patient's devices together."""
+    return per_device.groupBy("patient_key", "event_date").agg(
+        F.sum("event_count").alias("event_count"),
+        F.count("*").alias("device_count"),
+        F.min("lowest_spo2_pct").alias("lowest_spo2_pct"),
     )

@@ -12,7 +12,7 @@ from somnolake.functions.pseudonyms import patient_key, pseudonym
 from somnolake.functions.times import utc_date
 from somnolake.operators.intervals import covered_points
 from somnolake.operators.ordered import lowest, running, time_slices, total
-from somnolake.operators.skew import Lookup
+from somnolake.operators.skew import Lookup, known_heavy_keys, split_by_keys
 
 MIN_SAFE_GROUP = 5
 TOP_AGE = 90
@@ -138,13 +138,12 @@ def reidentification_risk(sessions: DataFrame, registry: DataFrame, salt: str, o
 def study_rows(sessions: DataFrame, registry: DataFrame, salt: str, study_salt: str, on: date) -> DataFrame:
     """Sessions as a study sees them: under its own pseudonyms, with days since the first in place of dates."""
     day = utc_date("session_start_utc")
-    numbered = running(
-        with_demographics(sessions, registry, salt, on),
-        ["patient_key"],
-        ["session_start_utc", "device_id"],
-        {"session_no": total(F.lit(1)), "first_day": lowest(day)},
-        time_slices(sessions, "session_start_utc"),
-    )
+    patient, order = ["patient_key"], ["session_start_utc", "device_id"]
+    folds = {"session_no": total(F.lit(1)), "first_day": lowest(day)}
+    described = with_demographics(sessions, registry, salt, on)
+    ordinary, heavy = split_by_keys(described, known_heavy_keys(sessions, patient), patient)
+    sliced = running(heavy, patient, order, folds, time_slices(heavy, "session_start_utc"))
+    numbered = running(ordinary, patient, order, folds, slices=None).unionByName(sliced)
     return numbered.select(
         pseudonym("patient_key", study_salt).alias("study_key"),
         "session_no",

@@ -55,14 +55,21 @@ def ingest_date() -> Column:
     return utc_date("_ingested_at_utc").alias("ingest_date")
 
 
-def _verdict_counts() -> list[Column]:
-    return [F.count("*").alias("total_rows"), F.count_if(~F.col(PASSED)).alias("rejected_rows")]
+def lacks_only_patient() -> Column:
+    """Whether the missing patient is the only error of a flagged record."""
+    patient, *others = (rule.flag for rule in SESSION_RULES if rule.severity == "error")
+    return F.expr(" AND ".join([f"NOT {patient}", *others]))
+
+
+def verdict_counts(among: Column | bool = True) -> list[Column]:
+    """Aggregates: the number of flagged records, and of rejected ones."""
+    return [F.count_if(F.lit(among)).alias("total_rows"), F.count_if(~F.col(PASSED) & among).alias("rejected_rows")]
 
 
 def gate_verdict(flagged: DataFrame, threshold: float = MAX_REJECT_RATE) -> DataFrame:
     """One row: the share of rejected records, 0 without any records, and whether it is acceptable."""
     rate = F.coalesce(F.try_divide("rejected_rows", "total_rows"), F.lit(0.0))
-    return flagged.agg(*_verdict_counts()).withColumns({"quarantine_rate": rate, "gate_passed": rate <= threshold})
+    return flagged.agg(*verdict_counts()).withColumns({"quarantine_rate": rate, "gate_passed": rate <= threshold})
 
 
 def gate_by_batch(flagged: DataFrame, threshold: float = MAX_REJECT_RATE) -> DataFrame:
@@ -73,7 +80,7 @@ def gate_by_batch(flagged: DataFrame, threshold: float = MAX_REJECT_RATE) -> Dat
     cumulative_rate = F.sum("rejected_rows").over(history) / F.sum("total_rows").over(history)
     return (
         flagged.groupBy(ingest_date())
-        .agg(*_verdict_counts())
+        .agg(*verdict_counts())
         .withColumns({"batch_rate": batch_rate, "cumulative_rate": cumulative_rate})
         .withColumn("batch_passed", F.col("batch_rate") <= threshold)
         .withColumn("cumulative_passed", F.col("cumulative_rate") <= threshold)

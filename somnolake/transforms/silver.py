@@ -11,28 +11,20 @@ from somnolake.functions.pseudonyms import patient_key, pseudonym
 from somnolake.functions.times import parse_instant, stamp
 from somnolake.operators.copies import latest_per_key
 from somnolake.operators.rules import PASSED
+from somnolake.operators.skew import Lookup
 from somnolake.schema import BRONZE, SESSION_KEY
+from somnolake.sources.scratch import materialize
 from somnolake.transforms.quality import SPO2_RANGE_PCT, absent_or_within, clean_records, flagged_records, ingest_date
 
 TIME_COLUMNS = ("session_start_utc", "session_end_utc", "source_export_ts_utc")
 
-# Of several uploads of a session, the greatest in these columns wins. The first four say which is newer. The
-# rest settle ties within one file, so that every job agrees on whose session it is and whether it is valid.
-UPLOAD_PRECEDENCE = (
-    "_ingested_at_utc",
-    "source_export_ts_utc",
-    "record_id",
-    "_source_file",
-    "duration_minutes",
-    "ahi",
-    "avg_spo2_pct",
-    "session_end_utc",
-    "patient_id",
-)
-
 # Taken from the agreed format, so that a column added to bronze later reaches analysts only on purpose.
 SESSION_COLUMNS = (*(name for name in BRONZE.names if name not in ("patient_id", "events")), "patient_key")
-SESSION_DETAILS = tuple(name for name in BRONZE.names if name not in (*SESSION_KEY, *UPLOAD_PRECEDENCE, "events"))
+
+# Of several uploads of a session, the greatest in UPLOAD_ORDER wins, and after that the one with the greatest event
+# list. The first four columns say which is newer. The others settle ties, so that all jobs pick the same upload.
+RECENCY = ("_ingested_at_utc", "source_export_ts_utc", "record_id", "_source_file")
+UPLOAD_ORDER = (*RECENCY, *(name for name in SESSION_COLUMNS if name not in (*SESSION_KEY, *RECENCY)))
 
 _PLAUSIBLE_SPO2 = absent_or_within("avg_spo2_pct", SPO2_RANGE_PCT)
 
@@ -53,14 +45,19 @@ def identities(records: DataFrame, salt: str, clock: datetime | None = None) ->
     return patients.select("patient_id", patient_key(salt), stamp(clock).alias("_created_at_utc"))
 
 
-def winning_uploads(clean: DataFrame, *details: str) -> DataFrame:
-    """The upload that counts for each device and start instant, however the start was spelt.
+def winning_uploads(clean: DataFrame, salt: str, *carried: str) -> DataFrame:
+    """The upload that counts for each device and start instant, however the start was spelt, valid or not.
 
-    Returns the key, the precedence columns and the named ``details``. Those settle any remaining tie, so the
-    result does not depend on the order of rows, and a task that is run again makes the same choice.
+    Returns the session columns and the ``carried`` ones, which settle any remaining tie.
     """
-    ranked_by = (*UPLOAD_PRECEDENCE, *details)
-    return latest_per_key(with_instants(clean).selectExpr(*SESSION_KEY, *ranked_by), SESSION_KEY, ranked_by)
+    uploads = pseudonymised(with_instants(clean), salt).selectExpr(*SESSION_COLUMNS, *carried)
+    return latest_per_key(uploads, SESSION_KEY, (*UPLOAD_ORDER, *carried))
+
+
+def winners_up_to(clean: DataFrame, column: str) -> DataFrame:
+    """The same uploads, with their key and only the ``UPLOAD_ORDER`` up to a column. The rest is not even read."""
+    leading = UPLOAD_ORDER[: UPLOAD_ORDER.index(column) + 1]
+    return latest_per_key(with_instants(clean).selectExpr(*SESSION_KEY, *leading), SESSION_KEY, leading)
 
 
 def is_valid_session() -> Column:
@@ -69,32 +66,52 @@ def is_valid_session() -> Column:
     return F.expr(f"coalesce({measured}, false) AND {_PLAUSIBLE_SPO2}")
 
 
-def valid_sessions(clean: DataFrame, salt: str, *details: str) -> DataFrame:
-    """The valid ones among the ``winning_uploads``, under pseudonyms.
+def build_sessions(clean: DataFrame, salt: str, *carried: str) -> DataFrame:
+    """The silver session table, on which all marts build: the valid ones among the ``winning_uploads``.
 
     Validity is judged after the winner is chosen: a device that withdraws a night's score by uploading it
     again does not bring the older score back.
     """
-    return pseudonymised(winning_uploads(clean, *details).where(is_valid_session()), salt)
-
+    return winning_uploads(clean, salt, *carried).where(is_valid_session())
 
-def build_sessions(clean: DataFrame, salt: str) -> DataFrame:
-    """The silver session table, on which all marts build."""
-    return valid_sessions(clean, salt, *SESSION_DETAILS).selectExpr(*SESSION_COLUMNS)
 
+def summarised_sessions(uploads: DataFrame, salt: str, summary: str, made_from: str = "events") -> DataFrame:
+    """Silver sessions with a column that summarises the winner's events, without shuffling the event lists.
 
-def _winner() -> Column:
-    """Aggregate: the winning upload's precedence columns, as a struct."""
-    return F.max(F.struct(*UPLOAD_PRECEDENCE))
+    A list only matters to the choice between equally recent uploads whose summaries may differ. A first pass finds
+    those rare sessions by hashes of ``made_from``, and just their lists are carried along.
+    """
+    tie = F.xxhash64(*(parse_instant(name) if name in TIME_COLUMNS else name for name in (*SESSION_KEY, *RECENCY)))
+    content = F.xxhash64(F.to_json(F.struct(made_from)))
+    ties = uploads.groupBy(tie.alias("_tie")).agg((F.min(content) != F.max(content)).alias("_contested"))
+    contested = materialize(ties.where("_contested"))
+    if contested.isEmpty():
+        return build_sessions(uploads, salt, summary)
+    marked = Lookup(contested, "_tie").join(uploads.withColumn("_tie", tie))
+    deciding = marked.withColumn("_deciding", F.when(F.col("_contested"), F.col("events")))
+    return build_sessions(deciding, salt, "_deciding", summary).drop("_deciding")
+
+
+def changed_sessions(before: DataFrame, after: DataFrame, *compared: str) -> DataFrame:
+    """The sessions that differ between two states, with a ``change_type`` and the ``old`` and ``new`` values."""
+    old, new = F.col("old"), F.col("new")
+    olds, news = (rows.select(*SESSION_KEY, F.struct(*compared).alias(side)) for rows, side in ((before, "old"), (after, "new")))
+    return (
+        olds.unionByName(news, allowMissingColumns=True)
+        .groupBy(*SESSION_KEY)
+        .agg(F.max(old).alias("old"), F.max(new).alias("new"))
+        .where(~old.eqNullSafe(new))
+        .withColumn("change_type", F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update"))
+    )
 
 
 def dropped_sessions(clean: DataFrame, salt: str) -> DataFrame:
     """The sessions that pass the gate but not the silver filter, why, and whether a good copy lost."""
     return (
-        with_instants(clean)
+        pseudonymised(with_instants(clean), salt)
         .groupBy(*SESSION_KEY)
         .agg(
-            _winner().alias("winner"),
+            F.max(F.struct(*UPLOAD_ORDER)).alias("winner"),
             F.bool_or(is_valid_session()).alias("valid_copy_lost"),
         )
         .select(*SESSION_KEY, "winner.*", "valid_copy_lost")
@@ -102,7 +119,7 @@ def dropped_sessions(clean: DataFrame, salt: str) -> DataFrame:
         .select(
             *SESSION_KEY,
             "record_id",
-            patient_key(salt),
+            "patient_key",
             F.col("duration_minutes").isNull().alias("missing_duration"),
             F.col("ahi").isNull().alias("missing_ahi"),
             (~F.expr(_PLAUSIBLE_SPO2)).alias("spo2_out_of_range"),
@@ -122,7 +139,7 @@ def repeated_uploads(clean: DataFrame) -> DataFrame:
             F.count_distinct("record_id").alias("record_count"),
             F.min("_ingested_at_utc").alias("first_ingested_utc"),
             F.max("_ingested_at_utc").alias("last_ingested_utc"),
-            _winner()["record_id"].alias("winning_record_id"),
+            F.max(F.struct(*RECENCY))["record_id"].alias("winning_record_id"),
             (F.min(values) != F.max(values)).alias("values_changed"),
         )
         .where("upload_count > 1")
@@ -157,7 +174,7 @@ def reconcile_layers(bronze: DataFrame) -> DataFrame:
         )
     )
     winners = (
-        winning_uploads(clean_records(bronze))
+        winners_up_to(clean_records(bronze), "avg_spo2_pct")
         .groupBy(ingest_date())
         .agg(
             F.count_if(~is_valid_session()).alias("filtered_rows"),

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from somnolake.functions.times import DAY, HOUR, micros, micros_between, utc_date
+from somnolake.functions.times import DAY, HOUR, micros, micros_between, utc_date, utc_hour
 from somnolake.operators.rules import Rule
 from somnolake.operators.skew import Lookup
 from somnolake.schema import BREATHING_EVENT_TYPES, EVENT, HEARTBEAT
 from somnolake.sources.scratch import materialize
+from somnolake.transforms.events import events_on_dates
 
 LIVE_EVENT_COLUMNS = ("device_id", *EVENT.names)
 
@@ -72,13 +73,18 @@ def live_events(messages: DataFrame) -> DataFrame:
 def feed_health(messages: DataFrame) -> DataFrame:
     """Per hour of receipt, how many messages came, were invalid or were held back, and the longest valid delay."""
     valid_delay = F.when(reject_reason().isNull(), _delay())
-    hours = messages.groupBy(F.window("received_at_utc", "1 hour")).agg(
+    return messages.groupBy(utc_hour("received_at_utc").alias("hour_start_utc")).agg(
         F.count("*").alias("message_count"),
         F.count(reject_reason()).alias("rejected_count"),
         F.count_if(valid_delay > micros(ONLINE_DELAY)).alias("held_back_count"),
         (F.max(valid_delay) / 1e6).alias("max_delay_seconds"),
     )
-    return hours.select(F.col("window.start").alias("hour_start_utc"), *hours.columns[1:])
+
+
+def combined_feed_health(parts: DataFrame) -> DataFrame:
+    """The ``feed_health`` of several batches together, from that of each."""
+    counts = (F.sum(name).alias(name) for name in ("message_count", "rejected_count", "held_back_count"))
+    return parts.groupBy("hour_start_utc").agg(*counts, F.max("max_delay_seconds").alias("max_delay_seconds"))
 
 
 def correct_clock_drift(messages: DataFrame) -> DataFrame:
@@ -103,18 +109,18 @@ def correct_clock_drift(messages: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_channels(live: DataFrame, exported: DataFrame) -> DataFrame:
-    """Per device and day with a live link, the events seen live, in the nightly export, or in both.
+def reconcile_channels(live: DataFrame, clean: DataFrame, salt: str) -> DataFrame:
+    """Per device and day with a live link, the events seen live, in the silver sessions' exports, or in both.
 
     Either side may repeat an event.
     """
-    identity = ["device_id", event_date(), "event_id"]
-    from_live = live.select(*identity, F.lit(True).alias("linked"), (~is_heartbeat()).alias("live"))
+    from_live = live.select("device_id", event_date(), "event_id", (~is_heartbeat()).alias("live"))
     # Exports reach years further back than the live feed. The calendar bounds the list of dates.
-    live_dates = F.broadcast(from_live.select("event_date").distinct())
-    from_exports = exported.select(*identity, F.lit(True).alias("exported")).join(live_dates, "event_date", "left_semi")
+    live_dates = from_live.agg(F.collect_set("event_date")).first()[0]
+    from_exports = events_on_dates(clean, salt, live_dates).withColumn("exported", F.lit(True))
     return (
-        from_live.unionByName(from_exports.dropna(subset="event_id"), allowMissingColumns=True)
+        from_live.withColumn("linked", F.lit(True))
+        .unionByName(from_exports, allowMissingColumns=True)
         .groupBy("device_id", "event_date", "event_id")
         .agg(*((F.count_if(side) > 0).alias(side) for side in ("linked", "live", "exported")))
         .groupBy("device_id", "event_date")

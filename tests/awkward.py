@@ -16,7 +16,7 @@ from somnolake.operators.skew import HEAVY_ROWS
 from somnolake.queries.common import SALT
 from somnolake.schema import BREATHING_EVENT_TYPES
 from somnolake.sources.snapshots import INPUT_SCHEMAS
-from somnolake.transforms.silver import SESSION_DETAILS
+from somnolake.transforms.silver import RECENCY, UPLOAD_ORDER
 from tests.builders import at, event, line, message, upload
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -96,7 +96,8 @@ def _uploads(random: Random) -> list[dict]:
     uploads += [_upload(random, _rarely(random, "BEN", *PATIENTS), HOT_DEVICE, _moment(random)) for _ in heavy]
     for _ in range(400):
         uploads.append(_upload(random, random.choice(PATIENTS), random.choice(DEVICES), _moment(random, 4 * HOUR)))
-    blanked = [{**copy, random.choice([*SESSION_DETAILS, "events"]): None} for copy in random.sample(uploads, 150)]
+    tie_breakers = [*UPLOAD_ORDER[len(RECENCY) : -1], *["events"] * 4]
+    blanked = [{**copy, random.choice(tie_breakers): None} for copy in random.sample(uploads, 150)]
     return blanked + uploads + random.choices(uploads, k=150)
 
 

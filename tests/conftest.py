@@ -9,6 +9,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from somnolake.queries.common import LAYOUT_SETTING
 from somnolake.sources.lake import Lake
 from somnolake.sources.layout import LAYOUTS
 from tests.awkward import write_awkward_snapshot
@@ -32,6 +33,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
+        .config(LAYOUT_SETTING, "small")
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .getOrCreate()
@@ -46,6 +48,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the sample snapshots sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -84,6 +88,15 @@ def configure(spark) -> Iterator[Callable[[dict[str, object]], None]]:
     change(dict(before))
 
 
+@pytest.fixture
+def large_layout(spark) -> Iterator[None]:
+    """Let the ready-made runs lay their lakes out as on a large cluster."""
+    usual = spark.conf.get(LAYOUT_SETTING)
+    spark.conf.set(LAYOUT_SETTING, "large")
+    yield
+    spark.conf.set(LAYOUT_SETTING, usual)
+
+
 @pytest.fixture
 def landing(tmp_path) -> Path:
     folder = tmp_path / "landing"

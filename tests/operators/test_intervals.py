@@ -40,6 +40,7 @@ def test_as_of_finds_the_interval_in_force_and_keeps_every_point(spark, random):
         frame(spark, "key int, valid_from_utc timestamp, valid_to_utc timestamp, label int", history),
         ["key"],
         "at",
+        listed_up_to=8,
     )
     assert values(found, "number", "in_force.label") == expected
 

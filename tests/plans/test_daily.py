@@ -70,7 +70,8 @@ def test_increments_end_like_full_runs_wherever_they_are_stopped(lake, landing,
     land(landing, *FIRST_FILE)
     run_daily(lake, str(landing), SALT, MONDAY, LENIENT)
     land(landing, *SECOND_FILE)
-    stops = [(lake.ahi_trend, "replace_keys"), (lake.dropped_sessions, "append"), (lake.finished_loads, "append")]
+    merged = (lake.ahi_trend, lake.fleet_health, lake.dropped_sessions)
+    stops = [*((table, "replace_keys") for table in merged), (lake.finished_loads, "append")]
     for table, method in stops:
         with stopped_at(table, method):
             run_increment(lake, str(landing), SALT, TUESDAY, LENIENT)
@@ -80,6 +81,14 @@ def test_increments_end_like_full_runs_wherever_they_are_stopped(lake, landing,
     assert values(lake.trend_changes.read(), "change_type") == ["delete", "insert", "update", "update"]
 
 
+def test_the_layout_for_large_lakes_gives_the_same_tables(new_lake, landing, undisturbed):
+    lake = new_lake("large")
+    for job, uploads, clock in ((run_daily, FIRST_FILE, MONDAY), (run_increment, SECOND_FILE, TUESDAY)):
+        land(landing, *uploads)
+        job(lake, str(landing), SALT, clock, LENIENT, files_per_batch=1)
+    assert_same_tables(lake, undisturbed)
+
+
 @pytest.mark.parametrize("job", [run_daily, run_increment])
 def test_a_closed_gate_saves_the_rejects_and_stops_the_later_stages(lake, landing, job):
     land(landing, *FIRST_FILE)

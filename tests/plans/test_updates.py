@@ -7,7 +7,7 @@ import pytest
 from somnolake.plans.amendments import apply_amendments
 from somnolake.plans.handovers import merge_handovers
 from somnolake.plans.incremental import merge_uploads
-from somnolake.plans.intake import SchemaDrift, adopt_fields, backfill, check_schema
+from somnolake.plans.intake import SchemaDrift, adopt_fields, backfill, check_schema, quarantine_faulty_lines
 from somnolake.plans.retention import apply_retention
 from somnolake.schema import TEXT, record
 from somnolake.sources.exports import read_files
@@ -19,8 +19,9 @@ from tests.compare import assert_same_rows
 from tests.faults import reopened
 
 
-def test_silver_equals_a_rebuild_after_every_batch_in_any_order(spark, lake):
-    random = Random(5)
+@pytest.mark.parametrize("layout", ["medium", "large"])
+def test_silver_equals_a_rebuild_after_every_batch_in_any_order(spark, new_lake, layout):
+    random, lake = Random(5), new_lake(layout)
     batches = [
         [
             upload(
@@ -120,3 +121,11 @@ def test_a_strict_schema_check_fails_on_any_drift(spark, landing):
     land(landing, line(upload(), colour="red"))
     with pytest.raises(SchemaDrift, match="'colour' is unknown"):
         check_schema(split_lines(read_files(spark.read, str(landing))), strict=True)
+
+
+def test_files_of_one_name_in_two_folders_both_have_their_faulty_lines_kept(spark, lake, landing):
+    for folder in ("a", "b +%20"):
+        (landing / folder).mkdir()
+        (landing / folder / "sync.jsonl").write_text("{cut off")
+        quarantine_faulty_lines(lake, split_lines(read_files(spark.read, str(landing))))
+    assert values(lake.malformed_lines.read(), "file_name") == ["a/sync.jsonl", "b +%20/sync.jsonl"]

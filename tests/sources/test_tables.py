@@ -10,10 +10,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from somnolake.operators.skew import Lookup
+from somnolake.queries import common
 from somnolake.schema import TEXT, record
 from somnolake.sources.catalog import SchemaMismatch
 from somnolake.sources.lake import Lake
-from somnolake.sources.layout import LAYOUTS, layout_for
+from somnolake.sources.layout import LAYOUTS
 from somnolake.sources.scratch import materialize, scratch_root, temporary_folder
 from somnolake.sources.tables import Table
 from tests.builders import frame, silver, upload, values
@@ -73,6 +74,12 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(table):
     assert values(table.read(), "name") == [None, "a", "b"]
 
 
+def test_a_failed_write_with_other_columns_leaves_the_old_rows_readable(table):
+    with pytest.raises(Exception, match="on purpose"):
+        table.replace(table.read().withColumn("name", F.raise_error(F.lit("on purpose")).cast("int")), new_schema=True)
+    assert values(table.read(), "name") == [None, "a", "b"]
+
+
 def test_a_task_that_dies_and_is_retried_doubles_nothing(spark, lake):
     def die_at_the_end_of_the_first_attempt(batches):
         yield from batches
@@ -114,8 +121,8 @@ def test_two_lakes_cannot_share_a_prefix(spark, lake, tmp_path):
         Lake(spark, lake.root, lake.prefix, LAYOUTS["large"])
 
 
-def test_larger_lakes_get_finer_layouts():
-    assert [layout_for(size) for size in (10**7, 10**10, 10**14)] == list(LAYOUTS.values())
+def test_ready_made_runs_take_the_layout_that_the_session_names(spark, large_layout):
+    assert common.new_lake(spark).sessions.partitioning.column == "_day"
 
 
 def test_working_copies_lie_in_the_shared_folder_and_are_removed(spark):

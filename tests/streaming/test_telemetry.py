@@ -10,8 +10,8 @@ from somnolake.queries.sql import statement
 from somnolake.schema import TELEMETRY
 from somnolake.sources.snapshots import load
 from somnolake.streaming.replay import replay
-from somnolake.streaming.telemetry import VIEWS, start_telemetry
-from somnolake.transforms.monitoring import with_silence
+from somnolake.streaming.telemetry import VIEWS, start_feed_health, start_telemetry
+from somnolake.transforms import monitoring
 from tests.builders import at, frame, message, values
 from tests.compare import assert_same_rows, run_sql
 from tests.faults import stopped_at
@@ -44,7 +44,7 @@ def test_all_views_match_their_statements_when_messages_come_in_no_order(spark,
         "stream_telemetry_ingest": lake.live_events.read(),
         "stream_event_windows": lake.hourly_events.read(),
         "stream_desaturation_alerts": lake.alerts.read(),
-        "stream_device_status": with_silence(lake.device_status.read(), NOW),
+        "stream_device_status": monitoring.with_silence(lake.device_status.read(), NOW),
         "stream_patient_attribution": lake.patient_days.read(),
     }.items():
         assert_same_rows(stored, run_sql(statement(name), snapshot))
@@ -83,3 +83,36 @@ def test_a_late_heartbeat_cancels_a_disconnect_once_despite_a_crash(lake, send,
     send("status")
     status = values(lake.device_status.read(), "last_event_utc", "event_count", "last_spo2_pct", "disconnect_count")
     assert status == [(at("2026-03-02 00:30"), 4, 85.0, 0)]
+
+
+@pytest.mark.parametrize(
+    ("view", "regrouping"),
+    {"hourly": "hourly_counts", "alerts": "episode_parts", "status": "device_days", "patients": "patient_device_days"}.items(),
+)
+def test_a_late_message_regroups_only_its_own_device_day(spark, lake, send, monkeypatch, view, regrouping):
+    lake.holders.replace(frame(spark, "device_id string, patient_key string, valid_from_utc timestamp, valid_to_utc timestamp", []))
+    send(view, *(drop(f"2026-03-0{day} 03:00", device_id=f"D{n}") for day in (1, 2) for n in range(20)))
+    regroup, sizes = getattr(monitoring, regrouping), []
+    monkeypatch.setattr(monitoring, regrouping, lambda events: sizes.append(events.count()) or regroup(events))
+    send(view, drop("2026-03-01 04:00", delay=timedelta(days=3)))
+    assert sizes == [2]
+
+
+def test_feed_health_counts_every_message_once_in_any_order_of_batches(spark, lake, tmp_path):
+    def run() -> None:
+        start_feed_health(lake, spark.readStream.schema(TELEMETRY).parquet(str(tmp_path))).awaitTermination()
+
+    hour = timedelta(hours=1)
+    batches = [
+        [message("2026-03-01 09:00", delay=hour)],
+        [message("2026-03-10 10:00")],
+        [message("2026-03-01 09:00", delay=1.5 * hour), message("2026-03-01 10:00", device_id=None)],
+    ]
+    for batch in batches:
+        frame(spark, TELEMETRY, batch).write.mode("append").parquet(str(tmp_path))
+        with stopped_at(lake.feed_health, "replace_partitions"):
+            run()
+        run()
+    health = lake.feed_health.read()
+    expected = [(at("2026-03-01 10:00"), 3, 1, 1, 5400.0), (at("2026-03-10 10:00"), 1, 0, 0, 2.0)]
+    assert values(health, *health.columns) == expected

@@ -76,5 +76,6 @@ def test_telemetry_keeps_the_chosen_views(lake, run, given):
 def test_queries_are_listed_and_run_by_name(spark, snapshot, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "fleet_health" in capsys.readouterr().out
-    assert main(["run", "--query", "dq_gate", "--snapshot", snapshot, "--output", str(tmp_path / "verdict")]) == 0
+    options = ["--snapshot", snapshot, "--layout", "small", "--output", str(tmp_path / "verdict")]
+    assert main(["run", "--query", "dq_gate", *options]) == 0
     assert spark.read.parquet(str(tmp_path / "verdict")).first().gate_passed

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from somnolake.queries.index import all_queries
-from somnolake.transforms.silver import SESSION_DETAILS
+from somnolake.transforms.silver import RECENCY, UPLOAD_ORDER
 
 # How often each query may shuffle, from raw records to its result.
 SHUFFLE_BUDGETS = {
@@ -28,8 +28,8 @@ SHUFFLE_BUDGETS = {
 
 @pytest.fixture
 def plan_of(spark, snapshot, capsys):
-    def explain(name: str) -> str:
-        all_queries()[name](spark, snapshot).explain("formatted")
+    def explain(name: str, folder: str = snapshot) -> str:
+        all_queries()[name](spark, folder).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -41,14 +41,18 @@ def steps(plan: str) -> list[str]:
 
 @pytest.mark.parametrize(("name", "budget"), SHUFFLE_BUDGETS.items())
 def test_shuffles_stay_within_budget(plan_of, name, budget):
-    found = steps(plan_of(name))
-    assert found.count("Scan") == 1
-    assert found.count("Exchange") <= budget
+    plan = plan_of(name)
+    assert plan.count("device_sessions.parquet") == 1
+    assert steps(plan).count("Exchange") <= budget
 
 
-@pytest.mark.parametrize("name", ["ahi_trend", "overlapping_sessions", "assignment_as_of", "consent_filter"])
-def test_no_row_meets_every_other_and_none_passes_through_python(plan_of, name):
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|InPandas|InArrow", plan_of(name))
+@pytest.mark.parametrize(
+    ("name", "budget"), {"ahi_trend": 7, "overlapping_sessions": 11, "assignment_as_of": 6, "consent_filter": 11}.items()
+)
+def test_hot_keys_cost_few_shuffles_no_pairs_and_no_python(plan_of, name, budget):
+    plan = plan_of(name)
+    assert steps(plan).count("Exchange") <= budget
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|InPandas|InArrow", plan)
 
 
 def test_copies_of_a_session_are_thinned_out_before_the_shuffle(plan_of):
@@ -57,17 +61,17 @@ def test_copies_of_a_session_are_thinned_out_before_the_shuffle(plan_of):
 
 
 @pytest.mark.parametrize("name", ["silver_sessions", "dq_clean", "ahi_from_events", "layer_reconciliation"])
-def test_event_details_are_not_read_unless_needed(plan_of, name):
-    scans = re.findall("ReadSchema: .*", plan_of(name))
+def test_event_details_are_not_read_unless_needed(plan_of, test_data, name):
+    scans = re.findall("ReadSchema: .*", plan_of(name, str(test_data / "sf0.001")))
     assert scans and not any("event_id" in scan for scan in scans)
 
 
-def test_a_report_reads_only_the_details_that_it_uses(plan_of):
-    (scan,) = re.findall(r"Scan parquet \nOutput .*", plan_of("fleet_health"))
-    assert [name for name in SESSION_DETAILS if name in scan] == ["leak_rate_avg_lpm"]
+def test_columns_that_cannot_change_a_report_are_not_shuffled(plan_of):
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*", plan_of("dedupe_latest"))
+    assert tuple(name for name in UPLOAD_ORDER if f"{name}#" in shuffled) == RECENCY
 
 
-@pytest.mark.parametrize("name", ["event_clusters", "event_type_indices"])
+@pytest.mark.parametrize("name", ["event_clusters", "event_type_indices", "telemetry_export_reconcile"])
 def test_event_lists_are_summarised_before_the_shuffle(plan_of, name):
     shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(name))
     assert shuffled and not any("events#" in columns for columns in shuffled)

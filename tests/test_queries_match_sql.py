@@ -30,6 +30,17 @@ def test_query_matches_its_statement(spark, snapshot, name):
     assert_same_rows(QUERIES[name](spark, snapshot), expected)
 
 
+@pytest.mark.parametrize("name", ["stream_device_status", "stream_desaturation_alerts"])
+def test_query_matches_its_statement_in_the_layout_for_large_lakes(spark, snapshot, large_layout, name):
+    assert_same_rows(QUERIES[name](spark, snapshot), run_sql(statement(name), snapshot))
+
+
+def test_compaction_changes_only_the_number_of_files(spark, snapshot):
+    months = QUERIES["bronze_compaction"](spark, snapshot).toArrow()
+    assert_same_rows(months.drop_columns(["files_before", "files_after"]), run_sql(statement("ingest_months"), snapshot))
+    assert all(month["files_after"] == (1 if month["compacted"] else month["files_before"]) for month in months.to_pylist())
+
+
 @pytest.mark.parametrize(
     "name", ["clock_drift_correction", "reidentify_audited", "pseudonym_rotation", "stream_replay_dedupe"]
 )
@@ -49,6 +60,9 @@ def test_query_matches_its_statement_when_nothing_is_small_enough_to_broadcast(s
         "stream_desaturation_alerts",
         "stream_device_status",
         "export_jsonl",
+        "landing_backlog_archive",
+        "ingest_rollback",
+        "telemetry_export_reconcile",
     ],
 )
 def test_query_matches_its_statement_without_any_rows(spark, empty_snapshot, name):

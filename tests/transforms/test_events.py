@@ -3,7 +3,7 @@
 from datetime import timedelta
 
 from somnolake.transforms import events
-from somnolake.transforms.silver import valid_sessions
+from somnolake.transforms.silver import build_sessions
 from tests.builders import SALT, at, bronze, event, upload, values
 from tests.compare import assert_same_rows
 
@@ -23,7 +23,7 @@ def test_nesting_sorts_and_is_undone_by_unnesting(spark):
         event("early", "2026-03-01T22:30:00Z"),
     ]
     records = bronze(spark, upload(events=listed), upload(device_id="D2", events=None))
-    sessions = valid_sessions(records, SALT, "events")
+    sessions = build_sessions(records, SALT, "events")
     nested = events.nest(events.distinct_events(sessions))
 
     assert values(nested, "events.event_id", by="device_id") == [["early", "late", None, "untimed"], []]
@@ -34,7 +34,7 @@ def test_nesting_sorts_and_is_undone_by_unnesting(spark):
 def test_exactly_five_minutes_continue_a_cluster(spark):
     times = ["21:59:59", "22:00:00", "22:05:00", "22:10:00.000001"]
     listed = [event(time, f"2026-03-01T{time}", spo2=80.0 + place) for place, time in enumerate(times)]
-    clusters = events.event_clusters(bronze(spark, upload(events=listed)))
+    clusters = events.event_clusters(bronze(spark, upload(events=listed)), SALT)
     assert values(clusters, "cluster_start_utc", "event_count", "lowest_spo2_pct") == [
         (at("2026-03-01 22:00"), 2, 81.0),
         (at("2026-03-01 22:10:00.000001"), 1, 83.0),
@@ -45,5 +45,14 @@ def test_a_very_long_list_with_repeats_is_handled_whole(spark):
     start = at("2026-03-01 22:00")
     listed = [event(f"E{n}", (start + timedelta(seconds=n)).isoformat()) for n in range(20_000)]
     records = bronze(spark, upload(events=listed + listed))
-    assert values(events.event_clusters(records), "event_count") == [20_000]
-    assert events.event_clusters(records, gap=timedelta(0)).count() == 20_000
+    assert values(events.event_clusters(records, SALT), "event_count") == [20_000]
+    assert events.event_clusters(records, SALT, gap=timedelta(0)).count() == 20_000
+
+
+def test_every_summary_comes_from_the_greatest_list_of_uploads_that_tie(spark):
+    first = upload(events=[event("A", "2026-03-01T23:00:00Z"), event("B", "2026-03-01T23:01:00Z")])
+    records = bronze(spark, first, {**first, "events": [event("C", "2026-03-01T22:30:00Z")]}, {**first, "events": None})
+    assert values(events.conformed_events(build_sessions(records, SALT, "events")), "event_id") == ["C"]
+    assert values(events.events_on_dates(records, SALT, [at("2026-03-01").date()]), "event_id") == ["C"]
+    assert values(events.event_clusters(records, SALT), "event_count") == [1]
+    assert values(events.recomputed_ahi(records, SALT), "event_count") == [1]

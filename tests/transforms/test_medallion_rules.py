@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from somnolake.operators.rules import PASSED
+from somnolake.operators.skew import HEAVY_ROWS
 from somnolake.transforms import marts, quality
 from somnolake.transforms.silver import SESSION_COLUMNS, dropped_sessions
 from tests.builders import SALT, at, bronze, silver, upload, values
@@ -72,6 +73,12 @@ def test_uploads_that_tie_give_the_same_winner_in_any_order(spark):
     assert_same_rows(silver(spark, *tied), silver(spark, *reversed(tied)))
 
 
+def test_ties_are_settled_by_the_columns_in_their_order(spark):
+    first = upload(patient_timezone="America/New_York", leak_rate_avg_lpm=9.0, ahi=8.0)
+    second = {**first, "patient_timezone": "Europe/Berlin", "leak_rate_avg_lpm": 1.0, "ahi": 2.0}
+    assert values(silver(spark, first, second), "ahi", "leak_rate_avg_lpm") == [(2.0, 1.0)]
+
+
 def test_an_invalid_winner_removes_the_session_and_is_reported(spark):
     uploads = [upload(), upload(ahi=None, _ingested_at_utc=at("2026-03-21"))]
     assert silver(spark, *uploads).isEmpty()
@@ -98,6 +105,8 @@ def test_compliance_is_judged_per_session_on_its_utc_date(spark):
         ("2026-03-06 22:00:00", 1.0, 1.01, 1.01),
         ("2026-03-06 22:00:00", 2.0, NAN, 2.0),
         ("2026-03-06 22:00:00", float("inf"), NAN, None),
+        ("2026-03-06 22:00:00", 1e22, 2.0, 5e21),
+        ("2026-03-06 22:00:00", 1.5e308, 1.5e308, 1.5e308),
     ],
 )
 def test_the_trend_reaches_back_exactly_six_days_and_rounds_half_up(spark, earlier_start, earlier_ahi, ahi, mean):
@@ -105,6 +114,12 @@ def test_the_trend_reaches_back_exactly_six_days_and_rounds_half_up(spark, earli
     assert values(marts.ahi_trend(sessions), "ahi_7night_avg", by="session_date")[-1] == mean
 
 
+def test_a_huge_value_of_a_heavy_patient_does_not_spoil_the_means_after_it(spark):
+    crowd = [upload("2026-03-08 22:00", device_id=f"D{n}", ahi=1.25) for n in range(HEAVY_ROWS)]
+    trend = marts.ahi_trend(silver(spark, upload(ahi=1e300), upload("2026-03-02 21:00", ahi=1e22), *crowd))
+    assert values(trend.distinct(), "ahi_7night_avg") == [1.25, 5e299, 1e300]
+
+
 def test_sessions_without_a_leak_value_still_count_for_their_device(spark):
     sessions = silver(spark, upload(leak_rate_avg_lpm=None), upload("2026-03-02 22:00", leak_rate_avg_lpm=None))
     mart = marts.fleet_health(sessions)

@@ -247,9 +247,10 @@ def _on_lake(run: Callable[[Options], None], required: Sequence[str], optional:
     return _Command(run, ["--root", *required], [*optional, "--prefix", "--layout"])
 
 
+_DAILY_OPTIONS = ("--landing", "--clock", "--threshold", "--files-per-batch")
 _COMMANDS = {
-    "daily": _on_lake(_daily, ["--salt-file"], ["--landing", "--clock", "--threshold", "--stages", "--files-per-batch"]),
-    "increment": _on_lake(_increment, ["--salt-file"], ["--landing", "--clock", "--threshold", "--files-per-batch"]),
+    "daily": _on_lake(_daily, ["--salt-file"], [*_DAILY_OPTIONS, "--stages"]),
+    "increment": _on_lake(_increment, ["--salt-file"], _DAILY_OPTIONS),
     "ingest": _on_lake(_ingest, ["--landing"], ["--every", "--files-per-batch"]),
     "drain": _on_lake(_drain, ["--landing", "--files-per-batch"], ["--archive", "--closed-before"]),
     "backfill": _on_lake(_backfill, ["--landing", "--name"], ["--clock"]),

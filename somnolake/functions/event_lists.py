@@ -58,7 +58,7 @@ def clusters(events: str, start: str, end: str, gap: timedelta) -> Column:
 def ids_on_dates(dates: Collection[date]) -> Column:
     """The ``event_id`` and UTC ``event_date`` of the events that have an id and fall on one of the dates."""
     timed = F.expr(f"transform(events, e -> struct(e.event_id, {_TIME} AS at))")
-    dated = F.transform(timed, lambda e: F.struct(e["event_id"].alias("event_id"), utc_date(e["at"]).alias("event_date")))
+    dated = F.transform(timed, lambda e: e.withField("event_date", utc_date(e["at"])).dropFields("at"))
     return F.filter(dated, lambda e: e["event_id"].isNotNull() & e["event_date"].isin(*dates))
 
 

@@ -32,7 +32,7 @@ class MergeDamaged(RuntimeError):
 
 
 def compact_loads(lake: Lake, before: date) -> None:
-    """Merge the loads of each ingest month before that of ``before``. A month that is one merged load stays as it is."""
+    """Merge the loads of each ingest month before that of ``before``, unless they are merged already."""
     finish_compaction(lake)
     plan_compaction(lake, before)
     finish_compaction(lake)

@@ -98,7 +98,8 @@ def _refresh_fleet_mart(lake: Lake, change: _Change, folder: str) -> None:
     months = sorted({_month_of(partition) for partition in change.partitions})
     devices = materialize(change.keys.select("device_id").distinct(), folder)
     sessions = lake.sessions.read([partition for partition in stored if _month_of(partition) in months])
-    lake.device_months.replace_keys(devices, device_months(lake, change.merged_into(matching(sessions, devices))), months)
+    totals = device_months(lake, change.merged_into(matching(sessions, devices)))
+    lake.device_months.replace_keys(devices, totals, months)
     lake.fleet_health.replace_keys(devices, marts.fleet_health_of_totals(matching(lake.device_months.read(), devices)))
 
 
@@ -143,7 +144,7 @@ def _days_within_reach(lake: Lake, change: _Change) -> DataFrame:
 
 
 def _trend_changes(versions: DataFrame) -> DataFrame:
-    is_new = F.col("is_new")
-    changes = silver.changed_sessions(versions.where(~is_new), versions.where(is_new), "patient_key", "ahi", "ahi_7night_avg")
+    before, after = versions.where("NOT is_new"), versions.where("is_new")
+    changes = silver.changed_sessions(before, after, "patient_key", "ahi", "ahi_7night_avg")
     values = (F.col(side)["ahi_7night_avg"].alias(f"{side}_ahi_7night_avg") for side in ("old", "new"))
     return changes.select(*SESSION_KEY, "change_type", *values)

@@ -47,7 +47,7 @@ def withdraw_ingest_dates(lake: Lake, dates: Collection[date], salt: str) -> Non
 
 
 def release_repairable(lake: Lake, salt: str, clock: datetime | None = None) -> None:
-    """Give each quarantined record that lacks only its patient the device's holder then, and take it through to gold."""
+    """Give each reject that lacks only its patient the device's holder at the time, and take it through to gold."""
     check_salt(lake, salt)
     repairable = lake.quarantine.read().where(quality.lacks_only_patient())
     wanted = repairable.select(*SESSION_KEY, record_hash(), "_ingested_at_utc").distinct()

@@ -58,7 +58,8 @@ def with_released_patients(lake: Lake, bronze: DataFrame) -> DataFrame:
     """Bronze records with the patient filled in where one was released from quarantine."""
     if not lake.released_records.exists():
         return bronze
-    released = Lookup(lake.released_records.read().select(*RELEASE_KEY, F.col("patient_id").alias("_holder")), *RELEASE_KEY)
+    holders = lake.released_records.read().selectExpr(*RELEASE_KEY, "patient_id AS _holder")
+    released = Lookup(holders, *RELEASE_KEY)
 
     def repaired(records: DataFrame) -> DataFrame:
         found = released.join(records.select("*", record_hash()))
@@ -89,9 +90,12 @@ def with_amendments(lake: Lake, winners: DataFrame) -> DataFrame:
 
 def voided_sessions(lake: Lake) -> Lookup:
     """The keys of the sessions that a stored request voids."""
-    return Lookup(amendments.effects(lake.amendments.read()).where("amendment.voided").select(*SESSION_KEY), *SESSION_KEY)
+    voided = amendments.effects(lake.amendments.read()).where("amendment.voided")
+    return Lookup(voided.select(*SESSION_KEY), *SESSION_KEY)
 
 
 def without_voided(lake: Lake, events: DataFrame) -> DataFrame:
     """The events of sessions that are not voided."""
-    return voided_sessions(lake).join(events, "left_anti").select(events.columns) if lake.amendments.exists() else events
+    if not lake.amendments.exists():
+        return events
+    return voided_sessions(lake).join(events, "left_anti").select(events.columns)

@@ -18,7 +18,17 @@ from somnolake.plans.identity import erase_patients
 from somnolake.plans.loads import mark_finished
 from somnolake.plans.repairs import release_outcomes, release_repairable, withdraw_ingest_dates
 from somnolake.plans.retention import purge_expired
-from somnolake.queries.common import LAST_RUN, NOW, OPEN_GATE, SALT, bronze_of, built_lake, files_of, new_lake, new_landing
+from somnolake.queries.common import (
+    LAST_RUN,
+    NOW,
+    OPEN_GATE,
+    SALT,
+    bronze_of,
+    built_lake,
+    files_of,
+    new_lake,
+    new_landing,
+)
 from somnolake.schema import SESSION_KEY
 from somnolake.sources.exports import land_files_by_date, landed_as
 from somnolake.sources.lake import Lake
@@ -48,7 +58,7 @@ def landing_backlog_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         drain_dated_folders(lake, places["landing"], files_per_batch, LAST_RUN, places["archive"], FIRST_OPEN_FOLDER)
 
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    found = (reader.load(path).select(*landed_as("path"), F.lit(name).alias("location")) for name, path in places.items())
+    found = (reader.load(places[name]).select(*landed_as("path"), F.lit(name).alias("location")) for name in places)
     per_file = lake.bronze.read().groupBy(*landed_as("_source_file"))
     stored = per_file.agg(F.count("*").alias("row_count"), sum_or_zero(event_count()).alias("event_count"))
     return DataFrame.union(*found).join(stored, ["file_name", "landing_date"], "left").fillna(0)
@@ -135,8 +145,8 @@ def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files_per_month(lake: Lake, name: str) -> DataFrame:
-    located = lake.bronze.read_loads().select(utc_month("_ingested_at_utc").alias("ingest_month"), "_metadata.file_path")
-    return located.groupBy("ingest_month").agg(F.count_distinct("file_path").alias(name))
+    months = lake.bronze.read_loads().groupBy(utc_month("_ingested_at_utc").alias("ingest_month"))
+    return months.agg(F.count_distinct("_metadata.file_path").alias(name))
 
 
 def _under_pseudonym(table: Table, value: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnolake.queries.common import SALT, clean_of, sessions_and_events_of, sessions_of, sessions_of, stored_sessions_of
+from somnolake.queries.common import SALT, clean_of, sessions_and_events_of, sessions_of, stored_sessions_of
 from somnolake.schema import SESSION_KEY
 from somnolake.transforms import events, nights
 

@@ -37,6 +37,7 @@ class Lake:
         by_event_date = layout.by_event_period("event_date")
         by_episode_end = layout.by_event_period("episode_end_utc")
         by_hour_start = layout.by_event_period("hour_start_utc")
+        by_month = Partitioning("_month", lambda: F.col("month"), layout.gather)
         by_device = layout.by_device()
 
         # The daily job.
@@ -54,7 +55,7 @@ class Lake:
         # Late uploads, amendments and device custody.
         self.finished_loads = table("bronze.finished_loads")
         self.load_merges = table("bronze.load_merges")
-        self.device_months = table("silver.device_months", Partitioning("_month", lambda: F.col("month"), layout.gather))
+        self.device_months = table("silver.device_months", by_month)
         self.dropped_sessions = table("silver.device_sessions_dropped", by_session_start)
         self.first_uploads = table("silver.first_uploads", by_session_start)
         self.trend_changes = table("gold.patient_ahi_trend_changes")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnolake.functions.numbers import finite, is_finite
-from somnolake.functions.times import HOUR, micros, micros_between, time_slice, utc_date, utc_hour
+from somnolake.functions.times import HOUR, micros, micros_between, time_slice, utc_hour
 from somnolake.operators.intervals import as_of
 from somnolake.operators.ordered import islands, lowest, total
 from somnolake.transforms.telemetry import event_date, is_heartbeat

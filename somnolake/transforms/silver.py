@@ -95,7 +95,8 @@ def summarised_sessions(uploads: DataFrame, salt: str, summary: str, made_from:
 def changed_sessions(before: DataFrame, after: DataFrame, *compared: str) -> DataFrame:
     """The sessions that differ between two states, with a ``change_type`` and the ``old`` and ``new`` values."""
     old, new = F.col("old"), F.col("new")
-    olds, news = (rows.select(*SESSION_KEY, F.struct(*compared).alias(side)) for rows, side in ((before, "old"), (after, "new")))
+    olds = before.select(*SESSION_KEY, F.struct(*compared).alias("old"))
+    news = after.select(*SESSION_KEY, F.struct(*compared).alias("new"))
     return (
         olds.unionByName(news, allowMissingColumns=True)
         .groupBy(*SESSION_KEY)

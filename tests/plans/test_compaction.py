@@ -7,6 +7,7 @@ import pytest
 from somnolake.plans import compaction
 from somnolake.plans.daily import row_counts, run_daily, run_increment
 from somnolake.sources.folders import subfolders
+from somnolake.sources.tables import Table
 from somnolake.streaming.exports import OPEN_FOLDERS, drain_dated_folders
 from tests.builders import SALT, at, bronze, line, upload, values
 from tests.compare import assert_same_rows
@@ -40,8 +41,8 @@ def test_a_stopped_merge_is_finished_by_the_next_job_and_its_rows_are_not_new(sp
 
 def test_old_files_stay_if_the_merged_rows_differ(spark, lake, monkeypatch):
     store_loads(spark, lake, "2026-02-01", "2026-02-02")
-    write_load = type(lake.bronze).write_load
-    monkeypatch.setattr(type(lake.bronze), "write_load", lambda table, rows, load: write_load(table, rows.limit(3), load))
+    write_load = Table.write_load
+    monkeypatch.setattr(Table, "write_load", lambda table, rows, load: write_load(table, rows.limit(3), load))
     with pytest.raises(compaction.MergeDamaged):
         compaction.compact_loads(lake, MARCH)
     assert lake.bronze.count() == 4

@@ -52,16 +52,17 @@ def test_full_runs_increments_and_merges_agree_in_any_mixture(spark, lake):
         [{**tied, "patient_id": "CARA"}, upload("2026-02-27 22:00", leak_rate_avg_lpm=float("nan"))],
         [upload("2026-02-27 22:00", ahi=None, **later), upload(device_id="D3", ahi=None, **later)],
     ]
-    jobs = [
-        lambda batch: run_increment(lake, None, SALT, CLOCK),
-        lambda batch: merge_uploads(lake, batch, SALT),
-        lambda batch: run_increment(lake, None, SALT, CLOCK),
-    ]
-    first = [upload(ahi=None, **later), tied, upload(device_id="D3")], lambda batch: run_daily(lake, None, SALT, CLOCK, OPEN)
+    jobs = {
+        "daily": lambda _: run_daily(lake, None, SALT, CLOCK, OPEN),
+        "increment": lambda _: run_increment(lake, None, SALT, CLOCK),
+        "merge": lambda batch: merge_uploads(lake, batch, SALT),
+    }
+    steps = [([upload(ahi=None, **later), tied, upload(device_id="D3")], "daily")]
+    steps += zip(random.sample(batches, 3), random.sample(["increment", "merge", "increment"], 3))
     lake.bronze.write_load(bronze(spark, upload(ahi=-1.0)), "only rejects")
-    for number, (uploads, job) in enumerate([first, *zip(random.sample(batches, 3), random.sample(jobs, 3))]):
+    for number, (uploads, job) in enumerate(steps):
         lake.bronze.write_load(bronze(spark, *uploads), str(number))
-        job(bronze(spark, *uploads))
+        jobs[job](bronze(spark, *uploads))
         assert_same_rows(lake.sessions.read(), build_sessions(clean_records(lake.bronze.read()), SALT))
     assert_marts_follow_silver(lake)
 

@@ -86,11 +86,10 @@ def test_a_late_heartbeat_cancels_a_disconnect_once_despite_a_crash(lake, send,
 
 
 @pytest.mark.parametrize(
-    ("view", "regrouping"),
-    {"hourly": "hourly_counts", "alerts": "episode_parts", "status": "device_days", "patients": "patient_device_days"}.items(),
+    ("view", "regrouping"), list(zip(VIEWS, ["hourly_counts", "episode_parts", "device_days", "patient_device_days"]))
 )
 def test_a_late_message_regroups_only_its_own_device_day(spark, lake, send, monkeypatch, view, regrouping):
-    lake.holders.replace(frame(spark, "device_id string, patient_key string, valid_from_utc timestamp, valid_to_utc timestamp", []))
+    merge_handovers(lake, frame(spark, "device_handovers", []), SALT)
     send(view, *(drop(f"2026-03-0{day} 03:00", device_id=f"D{n}") for day in (1, 2) for n in range(20)))
     regroup, sizes = getattr(monitoring, regrouping), []
     monkeypatch.setattr(monitoring, regrouping, lambda events: sizes.append(events.count()) or regroup(events))

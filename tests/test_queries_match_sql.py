@@ -37,8 +37,10 @@ def test_query_matches_its_statement_in_the_layout_for_large_lakes(spark, snapsh
 
 def test_compaction_changes_only_the_number_of_files(spark, snapshot):
     months = QUERIES["bronze_compaction"](spark, snapshot).toArrow()
-    assert_same_rows(months.drop_columns(["files_before", "files_after"]), run_sql(statement("ingest_months"), snapshot))
-    assert all(month["files_after"] == (1 if month["compacted"] else month["files_before"]) for month in months.to_pylist())
+    contents = months.drop_columns(["files_before", "files_after"])
+    assert_same_rows(contents, run_sql(statement("ingest_months"), snapshot))
+    for month in months.to_pylist():
+        assert month["files_after"] == (1 if month["compacted"] else month["files_before"])
 
 
 @pytest.mark.parametrize(

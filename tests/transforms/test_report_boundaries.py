@@ -88,7 +88,8 @@ def test_an_ingest_is_late_after_30_hours_and_thin_under_half_the_usual_rows(spa
 
 
 def test_padded_and_lower_case_ids_are_variants_with_or_without_a_proper_twin(spark):
-    records = bronze(spark, *(upload(patient_id=name) for name in ("ANNA", "ANNA", "ANNA", " ANNA", "anna", "anna", "ben")))
+    spellings = ("ANNA", "ANNA", "ANNA", " ANNA", "anna", "anna", "ben")
+    records = bronze(spark, *(upload(patient_id=name) for name in spellings))
     assert values(patient_id_variants(records, SALT), "upload_count", "proper_upload_count") == [(1, 0), (1, 3), (2, 3)]
 
 

@@ -80,8 +80,8 @@ class TemplateIndex:
         tokens = blocks[block, in_block]
         _, template, in_template = postings[ranges(offsets(per_token)[tokens], per_token[tokens])].T
         block, in_block = np.repeat(block, per_token[tokens]), np.repeat(in_block, per_token[tokens])
-        _, first_common = np.unique(block * len(self.sets) + template, return_index=True)
-        block, in_block, template, in_template = (part[first_common] for part in (block, in_block, template, in_template))
+        _, first = np.unique(block * len(self.sets) + template, return_index=True)
+        block, in_block, template, in_template = block[first], in_block[first], template[first], in_template[first]
 
         length = np.count_nonzero(blocks != self.unknown, axis=1)[block]
         long_enough = length >= self.needed[template]

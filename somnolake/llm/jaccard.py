@@ -78,7 +78,8 @@ def without_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, percent: in
     """
     names = ["id", "key"]
     identifier = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id")
-    firsts = similarity_classes(docs, width, percent).where("is_first").select(identifier, F.col("row_key").alias("key"))
+    classes = similarity_classes(docs, width, percent)
+    firsts = classes.where("is_first").select(identifier, F.col("row_key").alias("key"))
     rows = docs.select(identifier, row_key().alias("key"), F.struct("*").alias("row")).dropDuplicates(names)
     return rows.join(firsts.distinct(), names, "left_semi").select("row.*")
 

@@ -38,7 +38,7 @@ def scan_licenses(
       text, the first and last word (from 0) at which one starts, and their labels.
     - ``blocks``: every block of words that contains ``percent`` of a template's distinct words. It ``is_best``
       unless an overlapping block matches a template of the same family more fully, or as fully and a longer one.
-    - ``labels``: those of the phrases and the best blocks, distinct, sorted and joined by commas. Tied blocks all count.
+    - ``labels``: those of the phrases and of all best blocks, distinct, sorted and joined by commas.
     - ``score``: the greatest containment found; a phrase counts as 1.
 
     A text without a notice, also a null or empty one, has empty labels and blocks, null positions and score 0.

@@ -71,8 +71,8 @@ def _assembled(pieces: Column) -> Column:
         return F.concat(piece["gap"], F.coalesce(piece["new"]["value"], piece["match"], F.lit("")))
 
     def span(piece: Column, end: Column) -> Column:
-        value = piece["new"]["value"]
-        return F.struct(piece["new"]["kind"].alias("kind"), (end - F.length(value)).alias("start"), value.alias("pseudonym"))
+        kind, value = piece["new"]["kind"], piece["new"]["value"]
+        return F.struct(kind.alias("kind"), (end - F.length(value)).alias("start"), value.alias("pseudonym"))
 
     ends = _running_sums(F.transform(pieces, lambda piece: F.length(written(piece))))
     spans = F.filter(F.zip_with(pieces, ends, span), lambda each: each["pseudonym"].isNotNull())
@@ -86,4 +86,7 @@ def _running_sums(numbers: Column) -> Column:
         reach = F.pow(F.lit(2), power).cast("int")
         return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - reach), F.lit(0)))
 
-    return let(numbers, lambda bound: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound)))), bound, add_from_behind))
+    def doubling(bound: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound)))), bound, add_from_behind)
+
+    return let(numbers, doubling)

@@ -51,8 +51,8 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
         latest = _latest_before(captures.dropna(subset=["url", "captured_at"]), slice_seconds)
         paired = store(salted_join(captures.dropna(subset="revisit").drop("response"), latest, ["url", "captured_at"]))
 
-    stored = F.struct("record_id", "headers", "payload_digest", "payload").alias("stored")
-    responses = records.where(is_full).select(key.alias("key"), F.col("captured_at").alias("source_captured_at"), stored)
+    stored = F.struct("record_id", "headers", "payload_digest", "payload")
+    responses = records.where(is_full).select(key, "captured_at", stored).toDF("key", "source_captured_at", "stored")
     joined = salted_join(paired, responses, ["key", "source_captured_at"], any_entry=True)
     judged = joined.withColumn("outcome", _outcome(F.col("revisit"), F.col("stored")))
     is_resolved = F.col("outcome") == "resolved"

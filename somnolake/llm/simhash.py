@@ -32,7 +32,7 @@ def simhash(text: Column | str, width: int = SHINGLE_WORDS) -> Column:
 
     def term_hashes(hashes: Column) -> Column:
         starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (width - 1), F.lit(1)))
-        return F.transform(starts, lambda first, at: F.xxhash64(first, *(F.get(hashes, at + k) for k in range(1, width))))
+        return F.transform(starts, lambda _, at: F.xxhash64(*(F.get(hashes, at + step) for step in range(width))))
 
     return let(let(F.transform(words, lambda word: F.xxhash64(word)), term_hashes), _majority)
 

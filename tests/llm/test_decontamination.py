@@ -23,7 +23,7 @@ CASES = {
     "verbatim": (ITEM, (1, 0)),
     "in capitals": (ITEM.upper(), (1, 0)),
     "lower case, other punctuation": (ITEM.lower().replace(" ", " — ").replace(",", "”"), (1, 0)),
-    "other parameters": (QUESTION.format("Priya", "1,250.5", "km", "Omar", "twenty five", "km", "Priya", "Omar"), (1, 5)),
+    "other values": (QUESTION.format("Priya", "1,250.5", "km", "Omar", "twenty five", "km", "Priya", "Omar"), (1, 5)),
     "a word put in": (ITEM.replace("than", "than little"), (1, 0)),
     "the first half": (" ".join(ITEM.split()[:14]), (1, 0)),
     "at the end of a long text": (f"{LONG_TEXT} {ITEM}", (1, 0)),
@@ -63,7 +63,7 @@ def test_odd_rows_are_kept_and_clean(flagged):
 
 
 def test_only_the_leaking_rows_of_an_id_go_and_no_window_spans_two_texts(spark, benchmark):
-    clean = [(1, "Which river flows"), (2, "through Vienna?"), (7, "harmless"), (None, "harmless"), (8, None), (8, None)]
+    clean = [(1, "Which river flows"), (2, "through Vienna?"), (7, "fine"), (None, "fine"), (8, None), (8, None)]
     docs = documents(spark, [*clean, (7, ITEM), (None, ITEM), (None, ITEM)]).coalesce(1).sortWithinPartitions("doc_id")
     assert Counter(tuple(row[:2]) for row in decontaminate(docs, benchmark).collect()) == Counter(clean)
 

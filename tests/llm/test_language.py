@@ -20,7 +20,9 @@ def dictionaries(spark):
 def test_held_out_documents_of_the_sample_corpus_are_recognised(spark, test_data):
     folder = str(test_data / "sf0.01")
     judged = language_predictions(spark, folder).join(load(spark, folder, "documents"), "doc_id").where("held_out")
-    accuracy, rejected, count = judged.selectExpr("avg(int(lang = lang_pred))", "avg(int(rejected))", "count(*)").first()
+    accuracy, rejected, count = judged.selectExpr(
+        "avg(int(lang = lang_pred))", "avg(int(rejected))", "count(*)"
+    ).first()
     assert accuracy > 0.97 and rejected < 0.02 and count > 150
 
 

@@ -40,7 +40,8 @@ def test_the_filters_lose_no_block_and_the_phrases_no_place(spark, percent):
     assert len(found) == len(rows)
     for row in found:
         words = words_of(row["text"])
-        places = [(n, PHRASES[p]) for p in PHRASES for n in range(len(words)) if words[n : n + p.count(" ") + 1] == p.split()]
+        runs = ((n, " ".join(words[n : n + size])) for size in (2, 3) for n in range(len(words) - size + 1))
+        places = [(n, PHRASES[run]) for n, run in runs if run in PHRASES]
         starts, base = [start for start, _ in places], sorted({label for _, label in places})
         assert (row["n_words"], row["n_base"], row["base_labels"]) == (len(words), len(places), ",".join(base))
         assert (row["first_word"], row["last_word"]) == (min(starts, default=None), max(starts, default=None))
@@ -56,7 +57,8 @@ def test_of_similar_licences_the_fullest_match_gives_the_label(spark):
         "under the MIT License or the Apache License, Version 2.0": "apache-2.0,mit",
         "a driving license for the general public": "",
     }
-    assert dict(scan_licenses(documents(spark, list(enumerate(expected)))).select("text", "labels").collect()) == expected
+    scanned = scan_licenses(documents(spark, list(enumerate(expected))))
+    assert dict(scanned.select("text", "labels").collect()) == expected
 
 
 def test_frequencies_cover_all_rows_and_an_empty_table_stays_empty(spark):

@@ -110,7 +110,8 @@ def test_the_sliced_search_finds_the_latest_earlier_response_of_a_much_crawled_u
 def test_plain_and_gzipped_files_give_their_records(spark, tmp_path):
     (tmp_path / "crawl 1.warc").write_bytes(b"".join(ARCHIVE[:8]))
     (tmp_path / "crawl-2.warc.gz").write_bytes(b"".join(map(gzip.compress, ARCHIVE[8:])))
-    assert Counter(map(str, records(read_warc(spark, str(tmp_path))))) == Counter(map(str, records(parsed(spark, ARCHIVE))))
+    from_files, from_rows = read_warc(spark, str(tmp_path)), parsed(spark, ARCHIVE)
+    assert Counter(map(str, records(from_files))) == Counter(map(str, records(from_rows)))
 
 
 def test_spellings_of_a_url_share_one_key(spark):
@@ -124,4 +125,5 @@ def test_spellings_of_a_url_share_one_key(spark):
         "": None,
         None: None,
     }
-    assert dict(frame(spark, "url string", list(zip(expected))).select("url", canonical_url("url")).collect()) == expected
+    urls = frame(spark, "url string", list(zip(expected)))
+    assert dict(urls.select("url", canonical_url("url")).collect()) == expected

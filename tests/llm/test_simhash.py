@@ -56,7 +56,8 @@ def test_the_tables_find_each_near_pair_once(spark, radius, key_blocks, tile_siz
 def test_classes_follow_chains_and_count_copies(spark):
     prints = clusters(Random(8))
     rows = [*enumerate(prints), (0, prints[0]), (None, prints[1]), (None, 12345), (900, None), (901, None)]
-    near = [[b for b, (_, y) in enumerate(rows) if a != b and x and y and apart(x, y) <= 3] for a, (_, x) in enumerate(rows)]
+    printed = {row: fingerprint for row, (_, fingerprint) in enumerate(rows) if fingerprint is not None}
+    near = [[b for b, y in printed.items() if a != b and x and apart(x, y) <= 3] for a, (_, x) in enumerate(rows)]
     ids = [doc_id for doc_id, _ in rows]
     found = records(fingerprint_classes(with_clashes(frame(spark, FINGERPRINTS, rows), "class_id", "copies")))
     expected = Counter(zip(ids, smallest_reachable(ids, near), map(len, near)))

@@ -61,7 +61,8 @@ def test_one_frame_can_be_read_without_spark_and_the_dictionary_pays(spark, writ
 
     assert tuple(np.frombuffer(ids, manifest["dtype"])) == plain_ids(by_words[1], dict(ROWS)[210])
     assert len(frame) < 0.8 * len(zstandard.ZstdCompressor(write_checksum=True).compress(ids))
-    assert read_token_store(spark, str(written), wanted).select("doc_id", "n_tokens").collect() == [(210, len(ids) // 2)]
+    (read,) = read_token_store(spark, str(written), wanted).collect()
+    assert (read.doc_id, read.n_tokens) == (210, len(ids) // 2)
 
 
 def test_a_store_is_not_overwritten_and_a_foreign_dictionary_is_noticed(spark, tokenizers, written):

@@ -17,12 +17,14 @@ SIGN_OF_A_VALUE = "[0-9@]"
 
 
 def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Replace the valid card, phone and social security numbers, IP and e-mail addresses and dates in ``text``.
+    """Replace valid card, account, phone and social security numbers, IP and e-mail addresses and dates.
 
     A value is numbered within its format, permuted by a Feistel network under the key, and written back with its
     own separators. So a pseudonym is valid itself, different values never share one, and a value has the same
     pseudonym in every document and spelling, without any table or shuffle. What fails validation, such as a card
     number with a wrong check digit or the 30th of February, is left alone. The key shows in Spark's plans.
+    A date with slashes is read month first if it can be. One that cannot becomes another such date, and so may lose
+    the link to its other spellings.
 
     ``pii`` lists the ``kind``, ``start`` (characters from 0, in the new text) and ``pseudonym`` of each replacement,
     in place of any column of that name. A null text stays null, with an empty list. Texts of any length are read

@@ -15,6 +15,8 @@ Shuffle = Callable[..., Column]
 FIRST_DAY = "1900-01-01"
 # Dates are numbered in a square grid, which reaches into August 2099.
 DAY_GRID = 270
+# Three in five steps end a walk through the dates, so this many all but never fail to.
+WALK_STEPS = 64
 MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 
 # United States social security numbers: areas 001 to 899 without 666, groups from 01 and serials from 0001.
@@ -25,6 +27,8 @@ CALLING_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 MAILBOX_GROUP = 10
+# A long holds any number of this many digits.
+LONG_DIGITS = 18
 
 
 @dataclass(frozen=True)
@@ -84,6 +88,27 @@ def _card(text: Column, shuffle: Shuffle) -> Column:
     return F.when(_with_luhn_digit(body) == digits, _laid_out_like(text, _with_luhn_digit(new_body)))
 
 
+def _iban_remainder(iban: Column) -> Column:
+    """The remainder by 97 of an IBAN without spaces, read as ISO 13616 says. It is 1 for a valid one."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    return F.aggregate(F.split(F.regexp_replace(iban, "(.{4})(.*)", "$2$1"), ""), F.lit(0), append)
+
+
+def _iban(text: Column, shuffle: Shuffle) -> Column:
+    """Keeps the country and any letters, permutes the last digits of the account, and gets new check digits."""
+    account = F.substr(_digits(text), F.lit(3))
+    kept = F.left(account, F.length(account) - LONG_DIGITS)
+    digits = F.concat(F.lit("00"), kept, _shuffled_numeral(F.right(account, F.lit(LONG_DIGITS)), shuffle))
+
+    def checked(draft: Column) -> Column:
+        return F.overlay(draft, F.format_string("%02d", 98 - _iban_remainder(F.translate(draft, " ", ""))), 3)
+
+    return F.when(_iban_remainder(F.translate(text, " ", "")) == 1, let(_laid_out_like(text, digits), checked))
+
+
 def _phone(text: Column, shuffle: Shuffle) -> Column:
     """Keeps the country code, so that a number gets the same pseudonym with and without it."""
     digits = _digits(text)
@@ -115,11 +140,18 @@ def _ipv4(text: Column, shuffle: Shuffle) -> Column:
     )
 
 
-def _date(layout: str) -> Callable[[Column, Shuffle], Column]:
+def _date(layout: str, from_day: int = 1) -> Callable[[Column, Shuffle], Column]:
+    """Where a layout is told by a day of at least ``from_day``, the permutation is repeated until it gives one."""
+
     def rewrite(text: Column, shuffle: Shuffle) -> Column:
         first = F.lit(FIRST_DAY).cast("date")
+
+        def walk(at: Column, step: Column) -> Column:
+            has_arrived = (step > 0) & (F.dayofmonth(F.date_add(first, at)) >= from_day)
+            return F.when(has_arrived, at).otherwise(shuffle(at, DAY_GRID, DAY_GRID).cast("int"))
+
         number = F.datediff(F.try_to_date(text, layout), first)
-        image = F.date_add(first, shuffle(number, DAY_GRID, DAY_GRID).cast("int"))
+        image = F.date_add(first, F.aggregate(F.sequence(F.lit(0), F.lit(WALK_STEPS)), number, walk))
         return F.when(number.between(0, DAY_GRID**2 - 1), F.date_format(image, layout))
 
     return rewrite
@@ -139,12 +171,14 @@ def _email(text: Column, shuffle: Shuffle) -> Column:
 FORMATS = (
     Format("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Format("card", r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
+    Format("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){1,6} ?[A-Z0-9]{3}\d(?: ?\d{1,3})?", _iban),
     Format("ssn", r"\d{3}-\d{2}-\d{4}", _ssn),
     Format("ipv4", rf"(?:{OCTET}\.){{3}}{OCTET}", _ipv4),
     Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", _phone),
     Format("phone", r"\+\d(?:(?:[ .-]| ?\(|\) ?)?\d){7,14}", _phone),
     Format("date", r"\d{4}-\d{2}-\d{2}", _date("yyyy-MM-dd")),
     Format("date", r"\d{2}\.\d{2}\.\d{4}", _date("dd.MM.yyyy")),
+    Format("date", r"(?:1[3-9]|[23]\d)/\d{2}/\d{4}", _date("dd/MM/yyyy", from_day=13)),
     Format("date", r"\d{2}/\d{2}/\d{4}", _date("MM/dd/yyyy")),
     Format("date", rf"(?:{MONTHS}) [1-9]\d?, \d{{4}}", _date("MMMM d, yyyy")),
     Format("date", rf"[1-9]\d? (?:{MONTHS}) \d{{4}}", _date("d MMMM yyyy")),

@@ -15,14 +15,16 @@ from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, records, runs_pyth
 KEY = "made-up-key"
 VALID = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "4222222222222", "6011000000000000001"],
+    "iban": ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "ES91 2100 0418 4502 0005 1332"],
     "ssn": ["001-01-0001", "665-12-3456", "667-12-3456", "899-99-9999"],
     "ipv4": ["0.0.0.0", "192.0.2.17", "255.255.255.255"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958", "+353123456789"],
-    "date": ["2024-02-29", "29.02.2024", "02/29/2024", "February 29, 2024", "29 February 2024", "1900-01-01"],
+    "date": ["2024-02-29", "29.02.2024", "02/29/2024", "February 29, 2024", "29 February 2024", "13/01/1900"],
     "email": ["jo.doe+7@mail.example.com", "averyveryverylongname1@example.org", "elevenchars@example.org"],
 }
 INVALID = [
     "4111111111111112",
+    "DE88370400440532013000",
     "666-12-3456",
     "123-00-4567",
     "256.1.1.1",
@@ -37,6 +39,10 @@ INVALID = [
 VALUES = [value for values in VALID.values() for value in values]
 
 
+def sentence(values: list[str]) -> str:
+    return f"é 😀 {', or '.join(values)}."
+
+
 def shape(text: str) -> str:
     return re.sub("[a-z0-9]", "x", text)
 
@@ -48,7 +54,7 @@ def passes_luhn(number: str) -> bool:
 
 @pytest.fixture(scope="module")
 def results(spark) -> list[dict]:
-    texts = [*VALUES, *INVALID, f"é 😀 {', or '.join(VALUES + INVALID)}.", f"{LONG_TEXT} 192.0.2.17", "2024-02-29T10:00"]
+    texts = [*VALUES, *INVALID, sentence(VALUES + INVALID), f"{LONG_TEXT} 192.0.2.17", "2024-02-29T10:00"]
     docs = with_clashes(documents(spark, [*enumerate(texts), *ODD_ROWS]), "pii").withColumn("original", F.col("text"))
     replaced = pseudonymise(docs, KEY)
     assert not runs_python(replaced)
@@ -75,6 +81,9 @@ def test_pseudonyms_are_new_valid_values_of_the_same_format(results, new):
     assert all(shape(new[value]) == shape(value) for kind in ("card", "ssn", "phone", "email") for value in VALID[kind])
     assert all(passes_luhn(new[card]) and new[card][0] == card[0] for card in VALID["card"])
     assert all(re.fullmatch(r"(?!000|666|9)\d+-(?!00)\d+-(?!0000)\d+", new[ssn]) for ssn in VALID["ssn"])
+    ibans = (new[iban].replace(" ", "") for iban in VALID["iban"])
+    assert all(int("".join(str(int(sign, 36)) for sign in iban[4:] + iban[:4])) % 97 == 1 for iban in ibans)
+    assert datetime.strptime(new["13/01/1900"], "%d/%m/%Y").day > 12
     assert all(IPv4Address(new[address]) for address in VALID["ipv4"])
     assert new["+44 20 7946 0958"].startswith("+44 ") and new["+353123456789"].startswith("+353")
 
@@ -86,7 +95,7 @@ def test_a_value_stays_linked_across_spellings_and_documents(new):
     assert len({datetime.strptime(new[day], layout) for day, layout in zip(VALID["date"], layouts)}) == 1
     assert new["2024-02-29T10:00"] == f"{new['2024-02-29']}T10:00"
     assert new[f"{LONG_TEXT} 192.0.2.17"] == f"{LONG_TEXT} {new['192.0.2.17']}"
-    assert new[f"é 😀 {', or '.join(VALUES + INVALID)}."] == f"é 😀 {', or '.join(map(new.get, VALUES + INVALID))}."
+    assert new[sentence(VALUES + INVALID)] == sentence([new[value] for value in VALUES + INVALID])
 
 
 def test_invalid_values_and_odd_rows_are_left_alone_and_spans_point_at_pseudonyms(results, new):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from somnolake.llm.corpus import row_key, store
 from somnolake.llm.hash_filter import HashFilter
-from somnolake.llm.tasks import map_chunks, valid_text
+from somnolake.llm.tasks import keyed_texts, map_chunks
 from somnolake.llm.templates import LITERAL, NAME, Lexicon, Templates, canonicalise, cased_words
 from somnolake.llm.words import offsets, string_hashes
 from somnolake.operators.skew import Lookup
@@ -52,7 +52,8 @@ def benchmark_matches(
     only share an id or lack one are told apart by their text, and other columns are ignored.
     """
     spark = docs.sparkSession
-    items, texts = _texts(benchmark.selectExpr("item_id AS doc_id", "text")), _texts(docs)
+    sides = benchmark.selectExpr("item_id AS doc_id", "text"), docs
+    items, texts = (keyed_texts(side).toDF("id", "key", "text") for side in sides)
     with temporary_folder(spark) as folder:
         lexicon = spark.sparkContext.broadcast(_lexicon(items, folder))
 
@@ -106,10 +107,6 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return leaks.join(docs.select(row_key().alias("row_key"), F.struct("*").alias("row")), "left_anti").select("row.*")
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("id"), row_key().alias("key"), valid_text().alias("text"))
-
-
 def _lexicon(items: DataFrame, folder: str) -> Lexicon:
     def spellings(chunk: pa.RecordBatch) -> Iterator[dict]:
         _, folded, is_capitalised = cased_words(chunk["text"])

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from somnolake.llm.corpus import row_key, store
 from somnolake.llm.prefix_tree import PrefixTree
 from somnolake.llm.shingle_sets import ordered_sets
+from somnolake.llm.tasks import keyed_texts
 from somnolake.operators.components import connected_components
-from somnolake.operators.skew import Lookup
+from somnolake.operators.skew import Lookup, known_heavy_keys, split_by_keys
 from somnolake.sources.scratch import temporary_folder
 
 SHINGLE_WORDS = 5
@@ -46,29 +47,33 @@ def similarity_classes(
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
+    # Rows that are equal in id and text would all fall into one batch, so a much repeated one is read only once.
+    texts = keyed_texts(docs)
+    repeats = known_heavy_keys(texts, ["row_key"])
+    single, repeated = split_by_keys(texts, repeats, ["row_key"])
     with temporary_folder(docs.sparkSession) as folder:
-        rows = store(ordered_sets(docs, width, percent), folder)
+        rows = store(ordered_sets(single.unionByName(repeated.distinct()), width, percent), folder)
         rank = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key")
+        copies = F.sum(F.coalesce("_key_rows", F.lit(1))).alias("copies")
         shared = (F.first(name).alias(name) for name in ("n_shingles", "tokens", "anchor"))
-        distinct = rows.dropna(subset="set_id").groupBy("set_id")
-        sets = store(distinct.agg(F.count("*").alias("copies"), F.min(rank).alias("first"), *shared), folder)
+        distinct = rows.dropna(subset="set_id").join(repeats, "row_key", "left").groupBy("set_id")
+        sets = store(distinct.agg(copies, F.min(rank).alias("first"), *shared), folder)
 
         meetings = _visits(sets, percent, block_sets, folder).groupBy("low", "high")
         found = meetings.applyInArrow(lambda met: _join_blocks(met, percent), "set_id binary, root binary, links long")
-        classes = _classes(sets, store(found, folder), folder)
+        classes = Lookup(_classes(sets, store(found, folder), folder), "set_id")
 
-        labelled = Lookup(classes, "set_id").join(rows.drop("tokens", "anchor"))
         first = F.coalesce("first", rank)
-        return store(
-            labelled.select(
-                "doc_id",
-                "row_key",
-                "n_shingles",
-                first["doc_id"].alias("component_id"),
-                F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                (first == rank).alias("is_first"),
-            )
+        labelled = classes.join(rows.drop("tokens", "anchor")).select(
+            "row_key",
+            "doc_id",
+            "n_shingles",
+            first["doc_id"].alias("component_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            (first == rank).alias("is_first"),
         )
+        of_single, of_repeated = split_by_keys(store(labelled), repeats, ["row_key"])
+    return of_single.unionByName(repeated.select("row_key").join(F.broadcast(of_repeated), "row_key"))
 
 
 def without_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:

@@ -16,8 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somnolake.llm.corpus import row_key, text_bytes
-from somnolake.llm.tasks import ship_package, valid_text
+from somnolake.llm.corpus import text_bytes
+from somnolake.llm.tasks import ship_package
 from somnolake.llm.words import (
     WHITE_SPACE,
     alphabet,
@@ -41,7 +41,7 @@ ORDERED_SETS = "doc_id long, row_key long, n_shingles long, set_id binary, token
 
 
 def ordered_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row per document with ``doc_id``, ``row_key``, ``n_shingles``, ``set_id``, ``tokens`` and ``anchor``.
+    """Replace the ``text`` of ``keyed_texts`` by ``n_shingles``, ``set_id``, ``tokens`` and ``anchor``.
 
     ``tokens`` are the ordered shingles that may occur in another document too; the others come first in the
     order and only their number matters. Equal sets have one ``set_id``, and similar ones tend to have one
@@ -53,8 +53,7 @@ def ordered_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     buckets = ceil(batches / BATCHES_PER_BUCKET)
     read = partial(shingle_sets, width=width)
 
-    keyed = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), valid_text().alias("text"))
-    dealt = keyed.withColumn("batch", F.pmod("row_key", F.lit(batches))).groupBy("batch")
+    dealt = docs.withColumn("batch", F.pmod("row_key", F.lit(batches))).groupBy("batch")
     tallies = dealt.applyInArrow(lambda batch: _tally(batch, read(batch["text"]), buckets), TALLIES)
     totals = tallies.groupBy("bucket").applyInArrow(_repeated_totals, TALLIES)
     return dealt.cogroup(totals.groupBy("batch")).applyInArrow(

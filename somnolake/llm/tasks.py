@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from somnolake.llm.corpus import with_fields
+from somnolake.llm.corpus import row_key, with_fields
 from somnolake.sources.folders import qualified, write_bytes
 from somnolake.sources.scratch import scratch_root
 
@@ -29,6 +29,11 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Just the ``doc_id``, ``row_key`` and valid ``text`` of each document."""
+    return docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), valid_text().alias("text"))
+
+
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into runs whose sizes exceed the limit by one item at most."""
     firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))

@@ -73,6 +73,12 @@ def test_one_row_of_each_class_stays_and_exactly_four_fifths_is_a_link(spark):
     assert Counter((row["doc_id"], row["text"]) for row in records(kept)) == Counter(set(rows[1:]))
 
 
+def test_a_much_repeated_row_still_counts_each_time(spark):
+    rows = [(7, "a b c d e f g h")] * 1_500 + [(None, None)] * 1_200 + [(2, "a b c d e f g h i")]
+    found = Counter(map(tuple, similarity_classes(documents(spark, rows)).select(*COLUMNS).collect()))
+    assert found == {(7, 4, 2, 1_500): 1_500, (None, 0, None, 0): 1_200, (2, 5, 2, 1_500): 1}
+
+
 def test_no_documents_give_no_classes(spark):
     assert without_near_copies(documents(spark, [])).collect() == []
 

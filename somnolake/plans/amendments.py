@@ -22,13 +22,13 @@ def apply_amendments(lake: Lake, requests: DataFrame, clock: datetime | None = N
     """
     lake.amendments.insert_missing(requests, ["amendment_id"])
     key, requests = list(SESSION_KEY), lake.amendments.read()
-    partitions = lake.sessions.partitions_of(requests)
+    sessions = lake.sessions.read(lake.sessions.partitions_of(requests))
     amended = {name: F.coalesce(f"new_{name}", name) for name in AMENDABLE}
     differs = (amended["ahi"] != F.col("ahi")) | (amended["duration_minutes"] != F.col("duration_minutes"))
     voided = F.col("voided")
 
     with temporary_folder(lake.spark) as folder:
-        matched = materialize(lake.sessions.read(partitions).join(net_effects(requests), key), folder)
+        matched = materialize(sessions.join(net_effects(requests), key), folder)
         changes = matched.where(voided | differs)
 
         audit = changes.select(
@@ -47,4 +47,4 @@ def apply_amendments(lake: Lake, requests: DataFrame, clock: datetime | None = N
 
         if lake.events.exists():
             lake.events.delete(voided_sessions(lake))
-        restate(lake, stored_winners(lake, partitions).join(changes, key, "left_semi"))
+        restate(lake, stored_winners(lake, changes.select(key)).join(changes, key, "left_semi"))

@@ -1,6 +1,5 @@
 """Changing some sessions in silver and gold, touching only the partitions that they concern."""
 
-from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -61,7 +60,7 @@ def restate(lake: Lake, winners: DataFrame, keys: DataFrame | None = None, log_a
         keys = winners.select(*SESSION_KEY) if keys is None else materialize(keys, folder)
         lake.sessions.create(published(winners).schema)
         change = _Change(keys, winners, lake.sessions.partitions_of(keys))
-        if log_as or lake.fleet_health.exists():
+        if log_as or (change.partitions and lake.fleet_health.exists()):
             run_together(
                 lake.spark,
                 lambda: _refresh_patient_marts(lake, change, log_as, folder),
@@ -72,18 +71,18 @@ def restate(lake: Lake, winners: DataFrame, keys: DataFrame | None = None, log_a
             lake.dropped_sessions.replace_keys(keys, hidden(winners), change.partitions)
 
 
-def stored_winners(lake: Lake, partitions: Collection[str]) -> DataFrame:
-    """The winning uploads in some partitions as they came, including those that silver hides or has corrected."""
-    sessions = lake.sessions.read(partitions)
-    originals = lake.dropped_sessions.read(partitions, or_like=sessions)
+def stored_winners(lake: Lake, keys: DataFrame) -> DataFrame:
+    """At least the winning uploads of these sessions, as they came, also if silver hides or has corrected them."""
+    key_count, partitions = lake.sessions.footprint(keys)
+    sessions = possibly_matching(lake.sessions.read(partitions), keys, key_count)
+    originals = possibly_matching(lake.dropped_sessions.read(partitions, or_like=sessions), keys, key_count)
     return matching(sessions, originals.select(*SESSION_KEY), "left_anti").unionByName(originals)
 
 
 def _unbeaten(lake: Lake, uploads: DataFrame, keys: DataFrame) -> DataFrame:
     """The uploads that rank above the stored winner of their session, if there is one."""
-    key_count, partitions = lake.sessions.footprint(keys)
     rank = F.struct(*silver.UPLOAD_ORDER)
-    rivals = possibly_matching(stored_winners(lake, partitions), keys, key_count).select(
+    rivals = stored_winners(lake, keys).select(
         *(F.col(name).alias(f"rival_{name}") for name in SESSION_KEY), rank.alias("rival")
     )
     same_session = [F.col(name) == F.col(f"rival_{name}") for name in SESSION_KEY]

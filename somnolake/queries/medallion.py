@@ -44,6 +44,7 @@ _GATE_REPORT = (
 _RECOVERY_REPORT = (
     "patient_key string, _created_at_utc timestamp, session_rows bigint, event_rows bigint, compliant_sessions bigint"
 )
+_TREND = "patient_key string, session_date date, ahi double, ahi_7night_avg double, severity_label_device string"
 
 
 def medallion_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +72,13 @@ def medallion_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On a lake built from bronze, take the landed files as far as the gate lets them; return the trend mart."""
-    lake = built_lake(spark, data_dir)
+    """Build the lake from bronze, then take only the landed files through gate and layers; return the trend mart."""
+    lake = lake_with_bronze(spark, data_dir)
+    with _allowing_a_closed_gate():
+        run_daily(lake, None, SALT, NOW)
     with _allowing_a_closed_gate():
         run_increment(lake, new_landing(files_of(spark, data_dir)), SALT, LAST_RUN)
-    return lake.ahi_trend.read()
+    return lake.ahi_trend.read(or_like=literal_table(spark, [], _TREND))
 
 
 def quality_gate_run(spark: SparkSession, data_dir: str) -> DataFrame:

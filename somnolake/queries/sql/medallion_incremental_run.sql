@@ -1,3 +1,2 @@
--- uses: raw_records = records_after_one_run, ahi_trend
--- This holds where the landed files pass the gate.
+-- uses: raw_records = records_after_one_run, kept_uploads = uploads_past_the_gate, ahi_trend
 SELECT * FROM ahi_trend

@@ -3,6 +3,7 @@
 import os
 from functools import cached_property
 from itertools import chain, islice, pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +15,19 @@ from somnolake.llm.words import WHITE_SPACE, alphabet, offsets, split_words, utf
 REMEMBERED_WORDS = 600_000
 # After so many unknown words the memory starts afresh, in case the texts have turned to another language.
 FORGET_AFTER = 8 * REMEMBERED_WORDS
-TEXTS_PER_CALL = 256
+WORDS_PER_CALL = 128
+CLOSING_MARKS = ".,;:!?"
 
 AS_WRITTEN = alphabet(WHITE_SPACE, lower=False)
-PROBE = " The cat's 12 lives,\tof the \r\n\nÉté .  ́x\x0b(y)\x0cNew York "
+PROBE = " The cat's 12 lives,\tof the \r\n\nÉté .  ́x\x0b(y)\x0cNew York... Mr. No?! "
 
 
 class Encoder:
     """Serialises a text as its little-endian ids and an end id, two bytes each if all fit and four otherwise.
 
     Most of a tokenizer's time goes into words that it has seen before. If it drops white space and encodes each
-    word by itself, as a probe text shows, it is asked only about new words. Any other gets whole texts.
+    word apart from the others and from closing punctuation, as a probe text shows, it is asked only about new
+    words. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int) -> None:
@@ -42,13 +45,7 @@ class Encoder:
 
     def serialise(self, texts: pa.Array) -> list[bytes]:
         """The serialised ids of each whole text."""
-        if self._goes_by_word:
-            words = split_words(texts, AS_WRITTEN)
-            pieces = pa.array(self._recall(words.vocabulary.to_numpy(zero_copy_only=False)), pa.binary())
-            per_text = pa.LargeListArray.from_arrays(words.bounds, pieces.take(words.codes))
-            bodies = utf8_bytes(pc.binary_join(per_text, b""))
-        else:
-            bodies = self._encode(texts.to_pylist())
+        bodies = self._by_word(texts) if self._goes_by_word else (self._encode([text.as_py()])[0] for text in texts)
         end = np.array([self.end_id], self.dtype).tobytes()
         return [body + end for body in bodies]
 
@@ -63,28 +60,52 @@ class Encoder:
 
     @cached_property
     def _goes_by_word(self) -> bool:
-        return self._encode([PROBE])[0] == b"".join(self._encode(PROBE.split()))
+        return self._encode([PROBE])[0] == self._by_word(pa.array([PROBE]))[0]
 
-    def _recall(self, words: np.ndarray) -> list[bytes]:
-        pieces = list(map(self._known.get, words))
-        missing = [place for place, piece in enumerate(pieces) if piece is None]
-        new_words = words[missing].tolist()
-        new_pieces = self._encode(new_words)
-        for place, piece in zip(missing, new_pieces):
-            pieces[place] = piece
-
-        self._unknown_words += len(missing)
+    @cached_property
+    def _ends_a_word(self) -> np.ndarray:
+        """For each id, whether its token bears the vocabulary's mark for the end of a word."""
+        mark, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        flags = np.zeros(max(vocabulary.values()) + 1, bool)
+        flags[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
+        return flags
+
+    def _by_word(self, texts: pa.Array) -> np.ndarray:
+        words = split_words(texts, AS_WRITTEN)
+        bare = pc.ascii_rtrim(words.vocabulary, CLOSING_MARKS)
+        stems = pc.if_else(pc.ascii_is_alpha(bare), bare, words.vocabulary)
+        marks = pc.if_else(pc.ascii_is_alpha(bare), pc.ascii_ltrim(words.vocabulary, ascii_letters), "")
+        pieces = pc.binary_join_element_wise(self._recall(stems), self._recall(marks), b"")
+        return utf8_bytes(pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, pieces.take(words.codes)), b""))
+
+    def _recall(self, repeated: pa.Array) -> pa.Array:
+        distinct = repeated.dictionary_encode()
+        words = distinct.dictionary.to_numpy(zero_copy_only=False)
+        pieces = np.fromiter(map(self._known.get, words), object, len(words))
+        is_new, is_plain = np.equal(pieces, None), pc.utf8_is_alpha(distinct.dictionary).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((is_new & is_plain, self._encode_together), (is_new & ~is_plain, self._encode)):
+            places = np.flatnonzero(chosen)
+            for some in np.split(places, range(WORDS_PER_CALL, len(places), WORDS_PER_CALL)):
+                pieces[some] = np.array(encode(words[some].tolist()), object)
+
+        self._unknown_words += np.count_nonzero(is_new)
         if self._unknown_words > FORGET_AFTER:
             self._known, self._unknown_words = {}, 0
-        self._known.update(islice(zip(new_words, new_pieces), REMEMBERED_WORDS - len(self._known)))
-        return pieces
+        self._known.update(islice(zip(words[is_new], pieces[is_new]), REMEMBERED_WORDS - len(self._known)))
+        return pa.array(pieces, pa.binary()).take(distinct.indices)
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """Encode words of letters as one text, which is faster, if their ids can be told apart by the word ends."""
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, self.dtype)
+        ends = np.flatnonzero(self._ends_a_word[ids]) + 1
+        return _cut(ids, np.append(0, ends)) if len(ends) == len(words) else self._encode(words)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        serialised = []
-        for first in range(0, len(texts), TEXTS_PER_CALL):
-            some = texts[first : first + TEXTS_PER_CALL]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            data = np.fromiter(chain.from_iterable(ids), self.dtype).tobytes()
-            bounds = offsets(np.fromiter(map(len, ids), np.int64)) * self.dtype.itemsize
-            serialised += [data[start:end] for start, end in pairwise(bounds.tolist())]
-        return serialised
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return _cut(np.fromiter(chain.from_iterable(ids), self.dtype), offsets(np.fromiter(map(len, ids), np.int64)))
+
+
+def _cut(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    data = ids.tobytes()
+    return [data[start:end] for start, end in pairwise((bounds * ids.itemsize).tolist())]

@@ -105,7 +105,9 @@ def train_dictionary(texts: DataFrame, encoder: Encoder, sample_documents: int =
     The openings are where a frame has no history of its own to refer to. Too little text gives an empty dictionary.
     """
     openings = texts.select(F.xxhash64("doc_id", "text").alias("draw"), F.left("text", F.lit(SAMPLE_CHARACTERS)))
-    sample = [opening for _, opening in openings.orderBy("draw").limit(sample_documents).collect()]
+    # Without this filter, every task would send its own lowest documents to be compared.
+    low = openings.where(F.col("draw") / 2.0**64 + 0.5 <= 2 * sample_documents / max(texts.count(), 1))
+    sample = [opening for _, opening in low.orderBy("draw").limit(sample_documents).collect()]
     serialised = encoder.serialise(pa.array(sample, pa.string()))
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, serialised, k=256, d=6, level=LEVEL).as_bytes()

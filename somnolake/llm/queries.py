@@ -22,8 +22,8 @@ END_ID = 2
 REHEARSAL_KEY = "rehearsal-key"
 
 # The sources of the curated domains; every other source is "web". Then the weights of domains and languages.
-CURATED_SOURCES = {"reference": ("src1", "src2"), "books": ("src3", "src4", "src5", "src6")}
-DOMAIN_WEIGHTS = {"web": 0.55, "books": 0.25, "reference": 0.2}
+CURATED_SOURCES = {"encyclopedias": ("src1", "src2"), "books": ("src3", "src4", "src5", "src6")}
+DOMAIN_WEIGHTS = {"web": 0.55, "books": 0.25, "encyclopedias": 0.2}
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 OTHER_LANGUAGE_WEIGHT = 0.02
 

@@ -41,12 +41,11 @@ def _sums_per_tick(rows: DataFrame, keys: Sequence[str], reach: int, names: Sequ
     forwards, backwards = F.col("_part") == "forwards", F.col("_part") == "backwards"
     tick = F.col("_tick") + F.when(backwards, reach).otherwise(0)
     entries = rows.withColumn("_part", F.explode(F.lit(["forwards", "backwards", "reading"])))
-    steps = entries.groupBy(
-        *keys,
-        forwards.alias("_forwards"),
-        (F.floor(F.col("_tick") / (reach + 1)) + backwards.cast("int")).alias("_block"),
-        tick.alias("_tick"),
-    ).agg(*(F.sum(F.when(forwards | backwards, F.col(name))).alias(name) for name in names))
+    # A value at the very start of a block reaches no tick of the next.
+    entries = entries.where(~backwards | (F.col("_tick") % (reach + 1) != 0))
+    place = forwards.alias("_forwards"), F.floor(tick / (reach + 1)).alias("_block"), tick.alias("_tick")
+    amounts = (F.sum(F.when(forwards | backwards, F.col(name))).alias(name) for name in names)
+    steps = entries.groupBy(*keys, *place).agg(*amounts)
 
     position = F.when(F.col("_forwards"), F.col("_tick")).otherwise(-F.col("_tick"))
     slices = F.floor(position / (reach // SLICES_PER_RANGE + 1))

@@ -14,6 +14,8 @@ from somnolake.sources.lake import Lake
 from somnolake.sources.layout import LAYOUTS
 from tests.awkward import write_awkward_snapshot
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
 # Every example is a Spark job, so there are few of them, each with many keys.
 settings.register_profile(
     "spark", max_examples=3, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -27,8 +29,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[4, 2]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:+UseTransparentHugePages")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.artifact.isolation.enabled", False)
+        .config("spark.sql.codegen.cache.maxEntries", 5_000)
         .config("spark.sql.shuffle.partitions", 4)
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

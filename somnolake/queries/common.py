@@ -108,6 +108,11 @@ def split_at(rows: DataFrame, column: str, moment: datetime) -> tuple[DataFrame,
     return rows.where(F.col(column) < moment), rows.where(F.col(column) >= moment)
 
 
+def of_daily_tables(counts: DataFrame, lake: Lake) -> DataFrame:
+    """The rows of a report by ``table_name`` that are about the daily job's nine tables."""
+    return counts.where(F.col("table_name").isin([table.name for table in lake.daily_tables]))
+
+
 def events_counted(records: DataFrame) -> DataFrame:
     """Records with ``event_count`` in the place of their event list, to make them flat enough to display."""
     return records.select(*(event_count().alias("event_count") if c == "events" else c for c in records.columns))

@@ -28,6 +28,7 @@ from somnolake.queries.common import (
     files_of,
     new_lake,
     new_landing,
+    of_daily_tables,
 )
 from somnolake.schema import SESSION_KEY
 from somnolake.sources.exports import land_files_by_date, landed_as
@@ -135,7 +136,7 @@ def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, reports = built_lake(spark, data_dir), []
     controls = {lake.ahi_trend: finite("ahi_7night_avg"), lake.fleet_health: F.col("total_sessions")}
     for as_of in PURGE_DATES:
-        counts = purge_expired(lake, as_of).where(F.col("table_name").isin([table.name for table in lake.daily_tables]))
+        counts = of_daily_tables(purge_expired(lake, as_of), lake)
         totals = (
             F.when(F.col("table_name") == table.name, float(table.read().agg(sum_or_zero(value)).first()[0]))
             for table, value in controls.items()

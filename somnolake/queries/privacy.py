@@ -18,6 +18,7 @@ from somnolake.queries.common import (
     clean_of,
     lake_with_silver,
     new_lake,
+    of_daily_tables,
     sessions_of,
     silver_rows_per_patient,
     stored_sessions_of,
@@ -79,7 +80,7 @@ def phi_access_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all nine tables and erase the patients with approved requests; count the rows before and after."""
     lake = built_lake(spark, data_dir)
-    return identity.erase_patients(lake, load(spark, data_dir, "erasure_requests"), SALT, NOW)
+    return of_daily_tables(identity.erase_patients(lake, load(spark, data_dir, "erasure_requests"), SALT, NOW), lake)
 
 
 def pseudonym_rotation(spark: SparkSession, data_dir: str) -> DataFrame:

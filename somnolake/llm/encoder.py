@@ -2,7 +2,7 @@
 
 import os
 from functools import cached_property
-from itertools import chain, islice, pairwise
+from itertools import batched, chain, pairwise
 from string import ascii_letters
 
 import numpy as np
@@ -32,8 +32,7 @@ class Encoder:
 
     def __init__(self, tokenizer_json: str, end_id: int) -> None:
         self.tokenizer_json, self.end_id = tokenizer_json, end_id
-        self._known: dict[str, bytes] = {}
-        self._unknown_words = 0
+        self._forget()
 
     def __reduce__(self) -> tuple:
         return Encoder, (self.tokenizer_json, self.end_id)
@@ -75,24 +74,37 @@ class Encoder:
         bare = pc.ascii_rtrim(words.vocabulary, CLOSING_MARKS)
         stems = pc.if_else(pc.ascii_is_alpha(bare), bare, words.vocabulary)
         marks = pc.if_else(pc.ascii_is_alpha(bare), pc.ascii_ltrim(words.vocabulary, ascii_letters), "")
-        pieces = pc.binary_join_element_wise(self._recall(stems), self._recall(marks), b"")
+        parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+        ids = self._recall(parts.dictionary).take(parts.indices)
+        pieces = pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], b"")
         return utf8_bytes(pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, pieces.take(words.codes)), b""))
 
-    def _recall(self, repeated: pa.Array) -> pa.Array:
-        distinct = repeated.dictionary_encode()
-        words = distinct.dictionary.to_numpy(zero_copy_only=False)
-        pieces = np.fromiter(map(self._known.get, words), object, len(words))
-        is_new, is_plain = np.equal(pieces, None), pc.utf8_is_alpha(distinct.dictionary).to_numpy(zero_copy_only=False)
-        for chosen, encode in ((is_new & is_plain, self._encode_together), (is_new & ~is_plain, self._encode)):
-            places = np.flatnonzero(chosen)
-            for some in np.split(places, range(WORDS_PER_CALL, len(places), WORDS_PER_CALL)):
-                pieces[some] = np.array(encode(words[some].tolist()), object)
-
-        self._unknown_words += np.count_nonzero(is_new)
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The serialised ids of distinct words. The memory is two Arrow arrays, a fifth of the size of a dict."""
         if self._unknown_words > FORGET_AFTER:
-            self._known, self._unknown_words = {}, 0
-        self._known.update(islice(zip(words[is_new], pieces[is_new]), REMEMBERED_WORDS - len(self._known)))
-        return pa.array(pieces, pa.binary()).take(distinct.indices)
+            self._forget()
+        asked = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+
+        known_words, known_ids, count = [self._known_words], [self._known_ids], len(self._known_words)
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        for is_chosen, encode in ((is_plain, self._encode_together), (~is_plain, self._encode)):
+            new = np.flatnonzero(is_chosen & (places < 0))
+            known_words.append(words.take(new))
+            calls = map(list, batched(known_words[-1].to_numpy(zero_copy_only=False), WORDS_PER_CALL))
+            known_ids.append(pa.array([*chain.from_iterable(map(encode, calls))], pa.binary()))
+            places[new], count = count + np.arange(len(new)), count + len(new)
+
+        self._unknown_words += count - len(self._known_words)
+        ids = pa.concat_arrays(known_ids)
+        if len(self._known_words) < REMEMBERED_WORDS:
+            self._known_words, self._known_ids = pa.concat_arrays(known_words), ids
+        return ids.take(places)
+
+    def _forget(self) -> None:
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
+        self._unknown_words = 0
 
     def _encode_together(self, words: list[str]) -> list[bytes]:
         """Encode words of letters as one text, which is faster, if their ids can be told apart by the word ends."""

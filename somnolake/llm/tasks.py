@@ -42,7 +42,14 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``limit`` bytes. Working on these bounds a task's memory."""
-    return runs(pc.binary_length(texts).to_numpy() + 1, limit)
+    yield from runs(pc.binary_length(texts).to_numpy() + 1, limit)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its tasks, and would keep the peak of each kind."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def arrow_schema(columns: str) -> pa.Schema:

@@ -14,8 +14,6 @@ from somnolake.llm.corpus import row_key, store
 from somnolake.operators.skew import Lookup
 from somnolake.sources.scratch import temporary_folder
 
-SLICE_DOCUMENTS = 4_096
-
 
 @dataclass(frozen=True)
 class Level:
@@ -67,9 +65,7 @@ def word_count() -> Column:
     return F.regexp_count("text", F.lit(r"\S+"))
 
 
-def mix(
-    docs: DataFrame, recipe: Recipe, tokens: Column | None = None, slice_documents: int = SLICE_DOCUMENTS
-) -> DataFrame:
+def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
     """The documents of the mixture, once for each ``epoch`` (from 0) that takes them.
 
     A leaf is read in whole epochs while its budget lasts. Of the next epoch, in that epoch's seeded order, it takes
@@ -95,7 +91,7 @@ def mix(
             "budget AS leaf_budget",
             "budget div tokens AS whole_epochs",
             "budget % tokens AS remainder",
-            f"ceil(documents / {slice_documents}) AS slices",
+            "ceil(sqrt(documents)) AS slices",
         )
         budgets = store(budgets, folder)
         cutoffs = _cutoffs(Lookup(budgets, "leaf").join(sizes, "inner").withColumn("draw", draw), folder)
@@ -153,9 +149,10 @@ def _cutoffs(drawn: DataFrame, folder: str) -> DataFrame:
     """For each leaf with a ``remainder``, the draw at which the running sum of tokens reaches it.
 
     Draws are uniform, so equal ranges of them make slices of even size. The slices' totals tell in which one
-    the sum gets there, and only that slice is sorted.
+    the sum gets there, and only that slice is sorted. Either step sees the square root of the leaf's documents.
     """
-    sliced = drawn.where("remainder > 0").withColumn("slice", F.floor((F.col("draw") / 2.0**64 + 0.5) * F.col("slices")))
+    fraction = F.col("draw") / 2.0**64 + 0.5
+    sliced = drawn.where("remainder > 0").withColumn("slice", F.floor(fraction * F.col("slices")))
     last_slices = Lookup(store(_reaching(sliced, "slice"), folder), "leaf", "slice")
     last_draws = _reaching(last_slices.join(sliced.drop("remainder"), "inner"), "draw")
     return last_draws.selectExpr("leaf", "draw AS cutoff")

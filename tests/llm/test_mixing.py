@@ -51,7 +51,7 @@ def test_each_leaf_takes_whole_epochs_and_then_the_shortest_prefix_that_reaches_
     recipe = Recipe(TREE, tokens=14_000, max_epochs=2.5, seed=5)
     docs = with_clashes(documents(spark, rows), "epoch", "leaf", "n_tokens", "cutoff")
 
-    mixed = mix(docs, recipe, slice_documents=16)
+    mixed = mix(docs, recipe)
     found = records(mixed)
     assert not runs_python(mixed) and {row["cutoff"] for row in found} == {"mine"}
     leaf_budget = {tuple(row["leaf"]): row["leaf_budget"] for row in found}

@@ -13,7 +13,8 @@ from somnolake.llm.window_classifier import WINDOW_WORDS
 from tests.builders import frame
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, records, with_clashes
 
-RUDE = ["grolbwag", "grolbwin", "grolbwot", "frugdel"]
+# They end as the clean words do, so that a last letter alone says nothing.
+RUDE = ["grolbwaka", "grolbwimo", "grolbwoti", "frugdesen"]
 
 
 def rude_prose(random: Random, insults: list[str]) -> str:
@@ -71,4 +72,4 @@ def test_odd_rows_are_scored_and_clashing_columns_replaced(spark, model):
 @pytest.mark.parametrize(("rows", "share"), [([], 0.1), ([(1, "ka mo")], 0.05)])
 def test_without_both_classes_every_text_gets_the_smoothed_share(spark, rows, share):
     untaught = fit_toxicity(documents(spark, rows), frame(spark, SCHEMAS["labels"], [(1, 1, 0)]))
-    assert score_toxicity(documents(spark, [(1, "grolbwag")]), untaught).first().score == pytest.approx(share)
+    assert score_toxicity(documents(spark, [(1, "grolbwaka")]), untaught).first().score == pytest.approx(share)

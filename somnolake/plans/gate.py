@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from somnolake.operators.rules import PASSED
+from somnolake.plans.parallel import run_together
 from somnolake.plans.standing_orders import is_withdrawn, with_released_patients, without_withdrawn
 from somnolake.sources.lake import Lake
 from somnolake.sources.layout import LOAD, MAIN_LOAD
@@ -58,18 +59,22 @@ def gate_loads(lake: Lake, loads: Collection[str], threshold: float = quality.MA
 
 
 def _quarantine_and_decide(lake: Lake, records: DataFrame, threshold: float) -> GateVerdict:
-    """Add the rejects of the loads that quarantine lacks, counting all but withdrawn records on the way.
+    """Add the rejects of the loads that quarantine lacks, counting their records on the way.
 
-    Records without a load of their own may have grown since the last run, so their rejects are always replaced.
+    The other loads are only counted, which reads a few narrow columns. Records without a load of their own may have
+    grown since the last run, so their rejects are always replaced. Withdrawn records do not count.
     """
-    counts = Observation()
-    counted = quality.verdict_counts(among=~is_withdrawn(lake))
-    rejects = quality.flagged_records(records).observe(counts, *counted).where(~F.col(PASSED))
-    if LOAD in records.columns:
-        rejects = rejects.where(~F.col(LOAD).isin(set(lake.quarantine.filled_partitions()) - {MAIN_LOAD}))
-    lake.quarantine.replace_partitions([], rejects)
-
-    total, rejected = counts.get["total_rows"], counts.get["rejected_rows"]
+    stored = set(lake.quarantine.filled_partitions()) - {MAIN_LOAD}
+    is_known = F.col(LOAD).isin(stored) if LOAD in records.columns else F.lit(False)
+    counted, seen = quality.verdict_counts(among=~is_withdrawn(lake)), Observation()
+    known, new = (quality.flagged_records(records.where(part)) for part in (is_known, ~is_known))
+    known_counts, _ = run_together(
+        lake.spark,
+        known.agg(*counted).first,
+        lambda: lake.quarantine.replace_partitions([], new.observe(seen, *counted).where(~F.col(PASSED))),
+    )
+
+    total, rejected = (known_counts[name] + seen.get[name] for name in ("total_rows", "rejected_rows"))
     rate = rejected / total if total else 0.0
     verdict = GateVerdict(total, rejected, rate, rate <= threshold)
     log.info("quality gate: %s", verdict)

@@ -83,7 +83,7 @@ def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gate twice over the same bronze; report the verdict and that the rerun stored nothing more."""
-    lake, bronze = new_lake(spark), bronze_of(spark, data_dir).withColumn(LOAD, F.year(ingest_date()).cast("string"))
+    lake, bronze = new_lake(spark), bronze_of(spark, data_dir).withColumn(LOAD, F.lit("snapshot"))
     _gate_report(lake, 1, bronze, MAX_REJECT_RATE)
     return literal_table(spark, [_gate_report(lake, 2, bronze, MAX_REJECT_RATE)], _GATE_REPORT).drop("run_no")
 

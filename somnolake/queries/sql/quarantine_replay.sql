@@ -1,8 +1,13 @@
 -- uses: raw_records = records_with_holders, clean_uploads
+WITH hashed AS (
+    SELECT *, hash(*COLUMNS(* EXCLUDE (lacked_patient, start_text, place, wins))) AS content FROM clean_uploads
+), uploads AS (
+    SELECT *, bool_or(NOT lacked_patient) OVER (PARTITION BY content) AS has_clean_twin FROM hashed
+)
 SELECT
     record_id, device_id, start_text AS session_start_utc, _source_file, patient_key,
-    CASE WHEN NOT wins THEN 'superseded' WHEN is_valid THEN 'in_silver' ELSE 'filtered' END AS outcome
-FROM clean_uploads
+    CASE WHEN NOT wins OR has_clean_twin THEN 'superseded' WHEN is_valid THEN 'in_silver' ELSE 'filtered' END AS outcome
+FROM uploads
 WHERE lacked_patient
 UNION ALL
 SELECT

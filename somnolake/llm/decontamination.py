@@ -3,9 +3,13 @@
 Both sides are turned into templates, and windows of template tokens are joined by hash. A Bloom filter of the
 benchmark's windows keeps all but the few matching windows of the corpus out of the join. The windows that line an
 item up with one place in a document must then fill the item's slots consistently.
+
+A phrase can stand in many items and in a large share of the corpus. So the documents are first reduced to their
+*traces*: the benchmark windows that they hold, with their spacing and values. Each distinct trace is joined once.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +34,24 @@ SLOTS = "array<struct<kind: byte, value: long>>"
 WINDOWS = f"id long, key long, window long, position int, width int, length int, slots {SLOTS}"
 
 
-def benchmark_matches(
+@dataclass(frozen=True)
+class Leaks:
+    """The ``documents`` that hold an item, each with its trace, and the ``items`` that each such trace holds."""
+
+    documents: DataFrame
+    items: DataFrame
+
+    def matches(self) -> DataFrame:
+        """One row for each document and item that leaks into it, for an audit.
+
+        The columns are ``doc_id``, ``row_key``, ``item_id``, ``first_token`` (in the document, from 0),
+        ``matched_tokens``, ``coverage`` and ``changed_values``, which is 0 for a verbatim copy.
+        """
+        pairs = Lookup(self.items, "trace").join(self.documents, "inner")
+        return pairs.withColumn("first_token", F.col("offset") + F.col("first_token")).drop("trace", "offset")
+
+
+def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     width: int = WINDOW_TOKENS,
@@ -38,18 +59,17 @@ def benchmark_matches(
     min_coverage: float = MIN_COVERAGE,
     min_consistency: float = MIN_CONSISTENCY,
     shortest_item: int = SHORTEST_ITEM,
-) -> DataFrame:
-    """One row for each document and benchmark item (``item_id``, ``text``) that leaks into it.
+) -> Leaks:
+    """Search the documents for the items (``item_id``, ``text``) of a benchmark.
 
     An item leaks if consistent windows of ``width`` tokens cover ``passage_tokens`` of its tokens, or the share
     ``min_coverage``. Windows are consistent if a value that the item repeats is replaced by one value throughout,
     and different names by different names, for the share ``min_consistency`` of the replacements. An item shorter
     than a window must match whole; one under ``shortest_item`` tokens is a common phrase and matches nothing.
 
-    The columns are ``doc_id``, ``row_key``, ``item_id``, ``first_token`` (in the document, from 0),
-    ``matched_tokens``, ``coverage`` and ``changed_values``, which is 0 for a verbatim copy. Case and punctuation
-    are ignored. Texts are read whole; null and empty ones match nothing. Repeated rows count once, rows that
-    only share an id or lack one are told apart by their text, and other columns are ignored.
+    Case and punctuation are ignored. Texts are read whole; null and empty ones match nothing, nor does an empty
+    table. Repeated rows count once, rows that only share an id or lack one are told apart by their text, and other
+    columns are ignored.
     """
     spark = docs.sparkSession
     sides = benchmark.selectExpr("item_id AS doc_id", "text"), docs
@@ -75,22 +95,29 @@ def benchmark_matches(
                 hashes = templates.windows(size)
                 yield _window_rows(chunk, templates, size, hashes, known.value.holds(hashes))
 
+        suspects = store(map_chunks(texts, document_windows, WINDOWS), folder)
+        held = Lookup(index.select("window", "width").distinct(), "window", "width").join(suspects, "left_semi")
+        traced = store(_traces(held), folder)
+
         renamed = (F.col(name).alias(f"item_{name}") for name in ("id", "key", "position", "length", "slots"))
-        hits = Lookup(index.select("window", "width", *renamed), "window", "width").join(
-            store(map_chunks(texts, document_windows, WINDOWS), folder), "inner"
-        )
+        distinct = traced.dropDuplicates(["trace"]).select("trace", F.inline("windows"))
+        hits = Lookup(index.select("window", "width", *renamed), "window", "width").join(distinct, "inner")
         matches = _per_item(_alignments(hits).where(F.col("consistency") >= min_consistency))
-        return store(matches.where((F.col("matched_tokens") >= passage_tokens) | (F.col("coverage") >= min_coverage)))
+        leaked = store(matches.where((F.col("matched_tokens") >= passage_tokens) | (F.col("coverage") >= min_coverage)))
+        holders = Lookup(leaked.select("trace").distinct(), "trace").join(traced.drop("windows"), "left_semi")
+        return Leaks(store(holders), leaked)
 
 
-def flag_contamination(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """Every row of ``docs``, with what its ``benchmark_matches`` say in place of any columns of these names.
+def flag_contamination(docs: DataFrame, leaks: Leaks) -> DataFrame:
+    """Every row of ``docs``, with what ``find_leaks`` found in it, in place of any columns of these names.
 
-    They are ``contaminated``, ``n_items``, and the ``item_id`` and ``changed_values`` of the best covered item.
+    They are ``contaminated``, ``n_items``, and the ``item_id`` and ``changed_values`` of the best covered item,
+    which on a tie is the one with the greatest id.
     """
     best = F.max(F.struct("coverage", "item_id", "changed_values")).alias("best")
-    leaks = Lookup(matches.groupBy("row_key").agg(F.count("*").alias("n_items"), best), "row_key")
-    joined = leaks.join(docs.select(row_key().alias("row_key"), F.struct("*").alias("row")))
+    per_trace = Lookup(leaks.items.groupBy("trace").agg(F.count("*").alias("n_items"), best), "trace")
+    verdicts = Lookup(per_trace.join(leaks.documents).select("row_key", "n_items", "best"), "row_key")
+    joined = verdicts.join(docs.select(row_key().alias("row_key"), F.struct("*").alias("row")))
     row = (
         F.col("row")
         .withField("contaminated", F.isnotnull("n_items"))
@@ -102,8 +129,8 @@ def flag_contamination(docs: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows, unchanged, that have no ``benchmark_matches``."""
-    leaks = Lookup(benchmark_matches(docs, benchmark).select("row_key").distinct(), "row_key")
+    """The rows, unchanged, in which ``find_leaks`` finds no item."""
+    leaks = Lookup(find_leaks(docs, benchmark).documents.select("row_key"), "row_key")
     return leaks.join(docs.select(row_key().alias("row_key"), F.struct("*").alias("row")), "left_anti").select("row.*")
 
 
@@ -140,14 +167,28 @@ def _window_rows(
     }
 
 
+def _traces(held: DataFrame) -> DataFrame:
+    """Each document's benchmark ``windows``, placed from the first one's ``offset``, and their hash as ``trace``.
+
+    Repeated rows add nothing to a set, so one document's length bounds it.
+    """
+    found = held.groupBy(F.col("key").alias("row_key")).agg(
+        F.min("id").alias("doc_id"),
+        F.min("position").alias("offset"),
+        F.sort_array(F.collect_set(F.struct("position", "window", "width", "slots"))).alias("windows"),
+    )
+    placed = F.transform("windows", lambda each: each.withField("position", each["position"] - F.col("offset")))
+    return found.withColumn("windows", placed).withColumn("trace", F.xxhash64("windows"))
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
-    """Gather the windows that put an item at the same place in a document, and rate their replacements.
+    """Gather the windows that put an item at the same place in a trace, and rate their replacements.
 
     A group holds each of the item's windows once at most, so the item's length bounds it.
     """
     replaced = "zip_with(item_slots, slots, (old, new) -> struct(old.kind, old.value AS old, new.value AS new))"
     place = (F.col("position") - F.col("item_position")).alias("place")
-    aligned = hits.groupBy("id", "key", "item_id", "item_key", "item_length", place).agg(
+    aligned = hits.groupBy("trace", "item_id", "item_key", "item_length", place).agg(
         F.min("position").alias("first_token"),
         _union("sequence(item_position, item_position + width - 1)", "covered"),
         _union(replaced, "pairs"),
@@ -163,15 +204,14 @@ def _alignments(hits: DataFrame) -> DataFrame:
 
 
 def _per_item(alignments: DataFrame) -> DataFrame:
-    """Add up an item's places in a document, since inserted or deleted words shift the rest of it."""
-    matches = alignments.groupBy("id", "key", "item_id", "item_key", "item_length").agg(
+    """Add up an item's places in a trace, since inserted or deleted words shift the rest of it."""
+    matches = alignments.groupBy("trace", "item_id", "item_key", "item_length").agg(
         F.min("first_token").alias("first_token"),
         _union("covered", "covered"),
         F.max("changed_values").alias("changed_values"),
     )
     return matches.selectExpr(
-        "id AS doc_id",
-        "key AS row_key",
+        "trace",
         "item_id",
         "first_token",
         "size(covered) AS matched_tokens",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somnolake.llm.corpus import load, load_documents
-from somnolake.llm.decontamination import benchmark_matches, flag_contamination
+from somnolake.llm.decontamination import find_leaks, flag_contamination
 from somnolake.llm.jaccard import similarity_classes
 from somnolake.llm.language import fit_dictionaries, identify_language
 from somnolake.llm.licenses import scan_licenses
@@ -68,8 +68,8 @@ def pseudonymised_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, whether it holds a benchmark item, verbatim or with other numbers, names or units."""
-    matches = benchmark_matches(load_documents(spark, sf_dir), load(spark, sf_dir, "benchmark"))
-    return flag_contamination(load(spark, sf_dir, "documents").select("doc_id", "text"), matches).drop("text")
+    leaks = find_leaks(load_documents(spark, sf_dir), load(spark, sf_dir, "benchmark"))
+    return flag_contamination(load(spark, sf_dir, "documents").select("doc_id", "text"), leaks).drop("text")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

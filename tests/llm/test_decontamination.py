@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from somnolake.llm.decontamination import benchmark_matches, decontaminate, flag_contamination
+from somnolake.llm.decontamination import decontaminate, find_leaks, flag_contamination
 from somnolake.llm.hash_filter import HashFilter
 from somnolake.llm.queries import benchmark_leaks
 from tests.builders import frame
@@ -47,7 +47,7 @@ def flagged(spark, benchmark) -> list[dict]:
     random = Random(2)
     rows = [(n, f"{prose(random, 9)} {text} {prose(random, n % 2)}") for n, (text, _) in enumerate(CASES.values())]
     docs = with_clashes(documents(spark, rows + ODD_ROWS), "item_id", "n_items", "window")
-    return records(flag_contamination(docs, benchmark_matches(docs, benchmark)))
+    return records(flag_contamination(docs, find_leaks(docs, benchmark)))
 
 
 @pytest.mark.parametrize("case", CASES)
@@ -68,8 +68,20 @@ def test_only_the_leaking_rows_of_an_id_go_and_no_window_spans_two_texts(spark,
     assert Counter(tuple(row[:2]) for row in decontaminate(docs, benchmark).collect()) == Counter(clean)
 
 
+def test_a_preamble_of_many_items_and_documents_is_joined_once(spark):
+    random = Random(3)
+    preamble = "read the question below with care and then choose the answer that fits it best"
+    items = frame(spark, "item_id long, text string", [(n, f"{preamble} {prose(random, 20, 'cc')}") for n in range(40)])
+    docs = documents(spark, [(n, f"{prose(random, n)} {preamble} {prose(random, 200)}") for n in range(150)])
+    leaks = find_leaks(docs, items)
+    assert (leaks.documents.count(), leaks.items.count()) == (150, 40)
+    pairs = leaks.matches().select("doc_id", "item_id", "first_token", "matched_tokens").collect()
+    assert sorted(pairs) == [(doc, item, doc, len(preamble.split())) for doc in range(150) for item in range(40)]
+    assert flag_contamination(docs, leaks).select("n_items", "item_id").collect() == [(40, 39)] * 150
+
+
 def test_an_empty_side_matches_nothing(spark, benchmark):
-    assert benchmark_matches(documents(spark, []), benchmark).collect() == []
+    assert find_leaks(documents(spark, []), benchmark).matches().collect() == []
     assert decontaminate(documents(spark, [(1, ITEM)]), benchmark.limit(0)).count() == 1
 
 

@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from somnolake.operators.ordered import running, total
 from somnolake.operators.skew import HEAVY_ROWS, known_heavy_keys, split_by_keys
 
 SLICES_PER_RANGE = 64
@@ -28,27 +27,34 @@ def with_trailing_sums(
 
     trailing = Window.partitionBy(*keys).orderBy("_tick").rangeBetween(-reach, 0)
     by_window = ordinary.withColumns({name: F.sum(name).over(trailing) for name in sums})
-    by_sweep = heavy.drop(*sums).join(_sums_per_tick(heavy, keys, reach, list(sums)), [*keys, "_tick"])
-    return by_window.unionByName(by_sweep).select(*rows.columns, *sums)
+    by_slices = _by_slices(heavy, keys, reach, list(sums))
+    return by_window.unionByName(by_slices).select(*rows.columns, *sums)
 
 
-def _sums_per_tick(rows: DataFrame, keys: Sequence[str], reach: int, names: Sequence[str]) -> DataFrame:
+def _by_slices(rows: DataFrame, keys: Sequence[str], reach: int, names: Sequence[str]) -> DataFrame:
     """Nothing is subtracted, so a huge value cannot spoil the sums that follow it.
 
-    Ticks are cut into blocks one range long. A range is then the start of its last tick's block, which is summed
-    forwards, and the end of the block before, which is summed backwards from the last tick that each value reaches.
+    A range is the start of its last slice, the whole slices before that, and the end of its first slice. The whole
+    ones are added up from their totals. Each value also visits the slice in which it goes out of reach, and is
+    summed backwards there. So the three parts meet in one shuffle, and a task sees one slice of a key at a time.
     """
-    forwards, backwards = F.col("_part") == "forwards", F.col("_part") == "backwards"
-    tick = F.col("_tick") + F.when(backwards, reach).otherwise(0)
-    entries = rows.withColumn("_part", F.explode(F.lit(["forwards", "backwards", "reading"])))
-    # A value at the very start of a block reaches no tick of the next.
-    entries = entries.where(~backwards | (F.col("_tick") % (reach + 1) != 0))
-    place = forwards.alias("_forwards"), F.floor(tick / (reach + 1)).alias("_block"), tick.alias("_tick")
-    amounts = (F.sum(F.when(forwards | backwards, F.col(name))).alias(name) for name in names)
-    steps = entries.groupBy(*keys, *place).agg(*amounts)
-
-    position = F.when(F.col("_forwards"), F.col("_tick")).otherwise(-F.col("_tick"))
-    slices = F.floor(position / (reach // SLICES_PER_RANGE + 1))
-    folds = {name: total(F.col(name)) for name in names}
-    parts = running(steps, [*keys, "_forwards", "_block"], [position], folds, slices)
-    return parts.groupBy(*keys, "_tick").agg(*(F.sum(name).alias(name) for name in names))
+    sliced = rows.withColumn("_slice", F.floor(F.col("_tick").cast("long") * SLICES_PER_RANGE / (reach + 1)))
+    totals = sliced.groupBy(*keys, "_slice").agg(*(F.sum(name).alias(name) for name in names))
+    between = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(1 - SLICES_PER_RANGE, -1)
+    whole = totals.withColumns({name: F.sum(name).over(between) for name in names})
+    ending = sliced.select(
+        *keys,
+        (F.col("_slice") + SLICES_PER_RANGE).alias("_slice"),
+        (F.col("_tick") + reach).alias("_tick"),
+        F.struct(*names).alias("_ending"),
+    )
+    visitors = whole.unionByName(ending, allowMissingColumns=True)
+    entries = sliced.withColumn("_is_row", F.lit(True)).unionByName(visitors, allowMissingColumns=True)
+
+    own_slice = Window.partitionBy(*keys, "_slice")
+    forwards, backwards = own_slice.orderBy(F.asc_nulls_first("_tick")), own_slice.orderBy(F.desc("_tick"))
+    sums = {
+        name: F.sum(name).over(forwards) + F.coalesce(F.sum(F.col("_ending")[name]).over(backwards), F.lit(0))
+        for name in names
+    }
+    return entries.repartition(*keys, "_slice").withColumns(sums).where("_is_row").select(rows.columns)

@@ -3,6 +3,7 @@
 from datetime import timedelta
 from itertools import accumulate, groupby
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -104,6 +105,15 @@ def test_trailing_sums_agree_for_ordinary_and_heavy_keys(spark, random):
     assert values(result, "key", "tick", "sum") == expected
 
 
+@pytest.mark.parametrize("reach", [0, 5, 63, 64, 200])
+def test_a_heavy_key_with_every_tick_has_exact_ends_of_range(spark, reach):
+    ticks = range(-250, 250)
+    expected = [(tick, sum(t * t for t in ticks if tick - reach <= t <= tick)) for tick in ticks]
+    rows = frame(spark, "key int, tick int", [(1, tick) for tick in ticks])
+    squares = {"sum": F.col("tick") * F.col("tick")}
+    assert values(with_trailing_sums(rows, ["key"], F.col("tick"), reach, squares, 15), "tick", "sum") == expected
+
+
 @given(randoms)
 def test_medians_agree_for_ordinary_and_heavy_keys(spark, random):
     choices = [None, -1e12, -2.5, 0.0, 1.0, 1.0, 1.0001, 1.0002, 3e9]

@@ -48,7 +48,7 @@ def test_shuffles_stay_within_budget(plan_of, name, budget):
 
 @pytest.mark.parametrize(
     ("name", "budget"),
-    [("ahi_trend", 7), ("overlapping_sessions", 11), ("assignment_as_of", 6), ("consent_filter", 11)],
+    [("ahi_trend", 4), ("overlapping_sessions", 11), ("assignment_as_of", 6), ("consent_filter", 11)],
 )
 def test_hot_keys_cost_few_shuffles_no_pairs_and_no_python(plan_of, name, budget):
     plan = plan_of(name)

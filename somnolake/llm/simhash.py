@@ -28,13 +28,27 @@ def simhash(text: Column | str, width: int = SHINGLE_WORDS) -> Column:
     number of occurrences. A term votes for the bits that are set in its hash and against the others; a tie gives 0.
     So a null or blank text, which has no terms, has the fingerprint 0.
     """
+    return let(shingle_hashes(text, width), _majority)
+
+
+def seeded_fingerprints(hashes: Column, seeds: int) -> Column:
+    """Several independent fingerprints of the same term hashes. Together they measure a distance more finely."""
+
+    def fingerprint(seed: Column) -> Column:
+        return let(F.transform(hashes, lambda term: F.xxhash64(seed, term)), _majority)
+
+    return F.transform(F.sequence(F.lit(1), F.lit(seeds)), fingerprint)
+
+
+def shingle_hashes(text: Column | str, width: int = SHINGLE_WORDS) -> Column:
+    """The hash of every term of a text, in order."""
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\S+"), 0)
 
     def term_hashes(hashes: Column) -> Column:
         starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (width - 1), F.lit(1)))
         return F.transform(starts, lambda _, at: F.xxhash64(*(F.get(hashes, at + step) for step in range(width))))
 
-    return let(let(F.transform(words, lambda word: F.xxhash64(word)), term_hashes), _majority)
+    return let(F.transform(words, lambda word: F.xxhash64(word)), term_hashes)
 
 
 def distance(one: Column | str, other: Column | str) -> Column:
@@ -93,6 +107,8 @@ def fingerprint_classes(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     ``n_near`` counts the other rows within the radius, and ``class_id`` is the smallest id that such steps lead to.
     Equal fingerprints are merged before the search, so copies and repeated rows cost nothing. A null id names no
     class, and a row without a fingerprint is a class of its own. The input is read twice: store it if it is costly.
+
+    The default radius reaches little but exact copies. ``simhash_copies.copy_classes`` finds the edited ones too.
     """
     with temporary_folder(docs.sparkSession) as folder:
         distinct = docs.dropna(subset="fingerprint").groupBy("fingerprint")

@@ -51,8 +51,10 @@ def similarity_classes(
     texts = keyed_texts(docs)
     repeats = known_heavy_keys(texts, ["row_key"])
     single, repeated = split_by_keys(texts, repeats, ["row_key"])
+    heavy = repeated.distinct().join(repeats, "row_key").withColumnRenamed("_key_rows", "weight")
+    weighted = single.withColumn("weight", F.lit(1)).unionByName(heavy)
     with temporary_folder(docs.sparkSession) as folder:
-        rows = store(ordered_sets(single.unionByName(repeated.distinct()), width, percent), folder)
+        rows = store(ordered_sets(weighted, width, percent), folder)
         rank = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key")
         copies = F.sum(F.coalesce("_key_rows", F.lit(1))).alias("copies")
         shared = (F.first(name).alias(name) for name in ("n_shingles", "tokens", "anchor"))

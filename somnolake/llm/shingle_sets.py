@@ -46,6 +46,7 @@ def ordered_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     ``tokens`` are the ordered shingles that may occur in another document too; the others come first in the
     order and only their number matters. Equal sets have one ``set_id``, and similar ones tend to have one
     ``anchor``. These three are null if the document shares too little to reach ``percent`` with any other.
+    A row counts as so many documents as its ``weight`` says.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -89,6 +90,10 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
 
 def _tally(batch: pa.Table, sets: list[np.ndarray], buckets: int) -> pa.Table:
     counters, counts = np.unique(_counter(np.concatenate(sets), buckets), return_counts=True)
+    weights = batch["weight"].to_numpy()
+    for row in np.flatnonzero(weights > 1):
+        counts[np.searchsorted(counters, _counter(sets[row], buckets))] += weights[row] - 1
+    counts = np.minimum(counts, 2**31 - 1)
     used, sizes = np.unique(counters >> 32, return_counts=True)
     return _packed(np.full(len(used), batch["batch"][0].as_py()), used, offsets(sizes), counters, counts)
 

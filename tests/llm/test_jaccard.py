@@ -79,6 +79,12 @@ def test_a_much_repeated_row_still_counts_each_time(spark):
     assert found == {(7, 4, 2, 1_500): 1_500, (None, 0, None, 0): 1_200, (2, 5, 2, 1_500): 1}
 
 
+def test_repeats_of_a_text_that_resembles_no_other_are_linked_however_many(spark):
+    rows = [(7, "a b c d e f g h")] * 1_500 + [(None, "p q r s t u")] * 1_001 + [(3, "k l m")] * 1_000 + [(1, "x y")]
+    found = Counter(map(tuple, similarity_classes(documents(spark, rows)).select(*COLUMNS).collect()))
+    assert found == {(7, 4, 7, 1_499): 1_500, (None, 2, None, 1_000): 1_001, (3, 1, 3, 999): 1_000, (1, 1, 1, 0): 1}
+
+
 def test_no_documents_give_no_classes(spark):
     assert without_near_copies(documents(spark, [])).collect() == []
 

@@ -6,13 +6,13 @@ from typing import NamedTuple
 import numpy as np
 
 from somnolake.llm.tasks import runs
-from somnolake.llm.words import offsets, ranges, sorted_set
+from somnolake.llm.words import offsets, ranges
 
 CELLS_AT_ONCE = 2**16
 
 
 class Match(NamedTuple):
-    """A block, from word ``start`` to before ``end`` of a text, that holds ``shared`` of a template's tokens."""
+    """A passage, from word ``start`` to before ``end`` of a text, that holds ``shared`` of a template's tokens."""
 
     text: int
     start: int
@@ -24,8 +24,8 @@ class Match(NamedTuple):
 class TemplateIndex:
     """Templates as sets of token ranks, where rank 0 is the token that is rarest in the corpus.
 
-    A template of up to ``stride`` words, a power of two, is compared with blocks of twice as many words that
-    start every ``stride`` words. Wherever it stands, and across any line breaks, one block holds all of it.
+    A template's length is rounded up to a power of two, and it is compared with blocks of twice as many words that
+    start at every word. So a notice is found or not whatever its place in the text, and across any line breaks.
     """
 
     def __init__(self, templates: Sequence[Sequence[int]], vocabulary_size: int, percent: int) -> None:
@@ -33,45 +33,65 @@ class TemplateIndex:
         self.sets = [np.unique(ranks) for ranks in templates]
         self.sizes = np.array([len(tokens) for tokens in self.sets], np.int64)
         self.needed = -(-self.sizes * percent // 100)
-        self.strides = np.array([1 << (len(ranks) - 1).bit_length() for ranks in templates], np.int64)
+        self.widths = np.array([2 << (len(ranks) - 1).bit_length() for ranks in templates], np.int64)
         self.holds = np.zeros((len(templates), vocabulary_size + 1), bool)
         for template, tokens in enumerate(self.sets):
             self.holds[template, tokens] = True
 
     def matches(self, ranks: np.ndarray, bounds: np.ndarray) -> Iterator[Match]:
-        """Every block that holds enough of a template. Words of no template have the rank ``unknown``."""
-        for stride in np.unique(self.strides).tolist():
-            postings = self._prefix_postings(stride)
+        """Every block that holds enough of a template, trimmed to the words that make it match.
+
+        Blocks that trim to the same passage repeat it. Words of no template have the rank ``unknown``.
+        """
+        for width in np.unique(self.widths).tolist():
+            postings = self._prefix_postings(width)
             per_token = np.bincount(postings[:, 0], minlength=self.unknown + 1)
 
             # Prefix filter: a block that has none of a template's rarest tokens lacks too many.
             places = np.flatnonzero((per_token > 0)[ranks])
-            text_starts = bounds[np.searchsorted(bounds, places, side="right") - 1]
-            later = places - (places - text_starts) % stride
-            starts = sorted_set(np.concatenate([later, np.maximum(later - stride, text_starts)]))
+            earliest = np.maximum(places - width + 1, bounds[np.searchsorted(bounds, places, side="right") - 1])
+            earliest[1:] = np.maximum(earliest[1:], places[:-1] + 1)
+            starts = ranges(earliest, places - earliest + 1)
             texts = np.searchsorted(bounds, starts, side="right") - 1
-            ends = np.minimum(starts + 2 * stride, bounds[texts + 1])
 
-            for run in runs(np.full(len(starts), 2 * stride), CELLS_AT_ONCE):
-                blocks = self._ordered_blocks(ranks, starts[run], ends[run], 2 * stride)
-                for block, template, shared in zip(*self._join(blocks, postings, per_token)):
-                    text, start, end = texts[run][block], starts[run][block], ends[run][block]
-                    yield Match(*map(int, (text, start - bounds[text], end - bounds[text], template, shared)))
+            for run in runs(np.full(len(starts), width), CELLS_AT_ONCE):
+                blocks = ranks[np.minimum(starts[run, None] + np.arange(width), bounds[texts[run, None] + 1] - 1)]
+                block, template, shared = self._join(self._ordered_blocks(blocks), postings, per_token)
+                first, last = self._trimmed(blocks[block], template)
+                text = texts[run][block]
+                start = starts[run][block] - bounds[text]
+                found = np.column_stack([text, start + first, start + last, template, shared])
+                yield from map(Match._make, found.tolist())
 
-    def _prefix_postings(self, stride: int) -> np.ndarray:
+    def _prefix_postings(self, width: int) -> np.ndarray:
         """Rows of token, template and the token's position in it, sorted by token."""
         return np.array(
             sorted(
                 (token, template, position)
-                for template in np.flatnonzero(self.strides == stride)
+                for template in np.flatnonzero(self.widths == width)
                 for position, token in enumerate(self.sets[template])
                 if position <= self.sizes[template] - self.needed[template]
             )
         )
 
-    def _ordered_blocks(self, ranks: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    def _trimmed(self, blocks: np.ndarray, template: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each block starts and ends without the last, and then the first, words that add no template token."""
+        width = blocks.shape[1]
+        tokens = np.where(self.holds[template[:, None], blocks], blocks, self.unknown)
+        ends = self._reach(tokens)
+        tokens[np.arange(width) >= ends[:, None]] = self.unknown
+        return width - self._reach(tokens[:, ::-1]), ends
+
+    def _reach(self, tokens: np.ndarray) -> np.ndarray:
+        """How far each row must be read to meet all its known tokens."""
+        order = np.argsort(tokens, kind="stable")
+        ordered = np.take_along_axis(tokens, order, axis=1)
+        is_new = (np.diff(ordered, prepend=-1) != 0) & (ordered != self.unknown)
+        return (order * is_new).max(axis=1) + 1
+
+    def _ordered_blocks(self, blocks: np.ndarray) -> np.ndarray:
         """A row for each block: its distinct tokens in the global order, filled up with ``unknown``."""
-        blocks = np.sort(ranks[np.minimum(starts[:, None] + np.arange(width), ends[:, None] - 1)])
+        blocks = np.sort(blocks)
         blocks[:, 1:][blocks[:, 1:] == blocks[:, :-1]] = self.unknown
         return np.sort(blocks)
 

@@ -36,8 +36,10 @@ def scan_licenses(
     - ``n_words``: their number.
     - ``n_base``, ``first_word``, ``last_word``, ``base_labels``: how often one of the ``phrases`` stands in the
       text, the first and last word (from 0) at which one starts, and their labels.
-    - ``blocks``: every block of words that contains ``percent`` of a template's distinct words. It ``is_best``
-      unless an overlapping block matches a template of the same family more fully, or as fully and a longer one.
+    - ``blocks``: every block of words, at any offset, that contains ``percent`` of a template's distinct words. It is
+      trimmed to the words that make it match, and ``is_best`` unless an overlapping block matches a template of the
+      same family more fully, or as fully and a longer one. Overlapping blocks of one template are then merged into
+      one, which has their greatest containment and is best if any of them is.
     - ``labels``: those of the phrases and of all best blocks, distinct, sorted and joined by commas.
     - ``score``: the greatest containment found; a phrase counts as 1.
 
@@ -94,7 +96,7 @@ class _Scanner:
         for match in self.index.matches(ranks, words.bounds):
             matches[match.text].append(match)
 
-        blocks = [self._blocks(sorted(found)) for found in matches]
+        blocks = [self._blocks(sorted({*found})) for found in matches]
         best_labels = ([block["label"] for block in found if block["is_best"]] for found in blocks)
         containments = (max((block["containment"] for block in found), default=0.0) for found in blocks)
         return {
@@ -128,13 +130,17 @@ class _Scanner:
         best = defaultdict(tuple)
         for merit, claimed in zip(merits, claims):
             best.update({claim: max(best[claim], merit) for claim in claimed})
-        return [
-            {
-                "label": self.templates[match.template].label,
-                "start_word": match.start,
+        blocks, latest = [], {}
+        for match, merit, claimed in zip(matches, merits, claims):
+            found = {
                 "end_word": match.end,
                 "containment": merit[0],
                 "is_best": all(best[claim] == merit for claim in claimed),
             }
-            for match, merit, claimed in zip(matches, merits, claims)
-        ]
+            block = latest.get(match.template)
+            if block and match.start < block["end_word"]:
+                block.update({name: max(block[name], value) for name, value in found.items()})
+            else:
+                blocks.append({"label": self.templates[match.template].label, "start_word": match.start, **found})
+                latest[match.template] = blocks[-1]
+        return blocks

@@ -18,11 +18,19 @@ def every_block(words: list[str], percent: int) -> list[tuple]:
     found = []
     for template in TEMPLATES:
         wanted = words_of(template.text)
-        stride = 1 << (len(wanted) - 1).bit_length()
-        for start in range(0, len(words), stride):
-            block = words[start : start + 2 * stride]
-            if 100 * (shared := len({*wanted} & {*block})) >= percent * len({*wanted}):
-                found.append((template.label, start, start + len(block), shared / len({*wanted})))
+        width, tokens, passages, merged = 2 << (len(wanted) - 1).bit_length(), {*wanted}, [], []
+        for start in range(len(words)):
+            shared = tokens.intersection(words[start : start + width])
+            if 100 * len(shared) >= percent * len(tokens):
+                end = next(n for n in range(start, start + width + 1) if shared <= {*words[start:n]})
+                first = next(n for n in range(end, start - 1, -1) if shared <= {*words[n:end]})
+                passages.append((first, end, len(shared) / len(tokens)))
+        for start, end, containment in sorted(passages):
+            if merged and start < merged[-1][1]:
+                merged[-1] = (merged[-1][0], max(merged[-1][1], end), max(merged[-1][2], containment))
+            else:
+                merged.append((start, end, containment))
+        found += [(template.label, *passage) for passage in merged]
     return sorted(found)
 
 
@@ -61,6 +69,14 @@ def test_of_similar_licences_the_fullest_match_gives_the_label(spark):
     assert dict(scanned.select("text", "labels").collect()) == expected
 
 
+def test_a_notice_with_words_put_in_is_found_at_every_offset(spark):
+    header = "General Public License as published by the Free Software Foundation, either version"
+    notices = {f"GNU {header} 3": "gpl,gpl-3.0", f"GNU Lesser {header} 2.1": "gpl,lgpl-2.1"}
+    expected = {f"{'ka ' * n}{notice}{' mo' * 20}": labels for notice, labels in notices.items() for n in range(17)}
+    scanned = scan_licenses(documents(spark, list(enumerate(expected))))
+    assert dict(scanned.select("text", "labels").collect()) == expected
+
+
 def test_frequencies_cover_all_rows_and_an_empty_table_stays_empty(spark):
     docs = documents(spark, [(1, "The the"), (1, "The the"), (None, "of"), (2, None)])
     assert word_frequencies(docs, ["of", "the", "gnu"]) == {"of": 1, "the": 4, "gnu": 0}

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from somnolake.llm.corpus import store, text_bytes
 from somnolake.llm.encoder import Encoder
-from somnolake.llm.tasks import CHUNK_BYTES, chunks, runs, ship_package, valid_text
+from somnolake.llm.tasks import CHUNK_BYTES, chunks, map_chunks, runs, ship_package, valid_text
 from somnolake.llm.words import offsets
 from somnolake.operators.skew import Lookup
 from somnolake.sources.folders import (
@@ -50,8 +50,11 @@ from somnolake.sources.scratch import temporary_folder
 
 SHARD_TEXT_BYTES = 2**26
 DICTIONARY_BYTES = 2**16
-SAMPLE_DOCUMENTS = 1_000
-SAMPLE_CHARACTERS = 2_048
+SAMPLE_BYTES = 2**21
+PIECE_BYTES = 2**12
+# The sample is drawn from so many bytes of text for each of its own, and from about so many documents at least.
+TEXT_PER_SAMPLE_BYTE = 4
+FEWEST_DOCUMENTS = 1_000
 LEVEL = 3
 
 FRAMES = "doc_id long, shard string, offset long, n_bytes long, start long, n_tokens long"
@@ -99,16 +102,26 @@ def write_token_store(
     write_note(spark, f"{location}/manifest.json", json.dumps(manifest, indent=2))
 
 
-def train_dictionary(texts: DataFrame, encoder: Encoder, sample_documents: int = SAMPLE_DOCUMENTS) -> bytes:
-    """A dictionary for serialised ids, trained on the opening of the documents with the lowest hashes.
+def train_dictionary(texts: DataFrame, encoder: Encoder, sample_bytes: int = SAMPLE_BYTES) -> bytes:
+    """A dictionary trained on at most ``sample_bytes`` of the serialised ids of whole documents, drawn by hash.
 
-    The openings are where a frame has no history of its own to refer to. Too little text gives an empty dictionary.
+    A long document's ids are cut into pieces that all have the same chance, so its end counts as much as its opening
+    even if it is larger than the sample. Too little text gives an empty dictionary.
     """
-    openings = texts.select(F.xxhash64("doc_id", "text").alias("draw"), F.left("text", F.lit(SAMPLE_CHARACTERS)))
-    # Without this filter, every task would send its own lowest documents to be compared.
-    low = openings.where(F.col("draw") / 2.0**64 + 0.5 <= 2 * sample_documents / max(texts.count(), 1))
-    sample = [opening for _, opening in low.orderBy("draw").limit(sample_documents).collect()]
-    serialised = encoder.serialise(pa.array(sample, pa.string()))
+
+    def cut(chunk: pa.RecordBatch) -> Iterator[dict]:
+        encoded = zip(chunk["draw"].to_pylist(), encoder.serialise(chunk["text"]))
+        found = [(draw, n, ids[n : n + PIECE_BYTES]) for draw, ids in encoded for n in range(0, len(ids), PIECE_BYTES)]
+        yield dict(zip(("draw", "place", "ids"), zip(*found)))
+
+    count, size = texts.select(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
+    share = max(TEXT_PER_SAMPLE_BYTE * sample_bytes / (size or 1), FEWEST_DOCUMENTS / (count or 1))
+    drawn = texts.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
+    low = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).distinct()
+    pieces = map_chunks(low, cut, "draw long, place long, ids binary")
+    filled = F.sum(F.octet_length("ids")).over(Window.orderBy(F.xxhash64("draw", "place")))
+    sample = pieces.select(filled.alias("filled"), "ids").where(F.col("filled") <= sample_bytes)
+    serialised = [bytes(ids) for _, ids in sorted(sample.collect())]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, serialised, k=256, d=6, level=LEVEL).as_bytes()
     except zstandard.ZstdError:

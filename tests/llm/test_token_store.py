@@ -65,6 +65,15 @@ def test_one_frame_can_be_read_without_spark_and_the_dictionary_pays(spark, writ
     assert (read.doc_id, read.n_tokens) == (210, len(ids) // 2)
 
 
+def test_the_dictionary_learns_from_the_ends_of_long_texts(spark, tokenizers, tmp_path, by_words):
+    ending = prose(Random(-1), 300, "cc")
+    rows = [(n, f"{prose(Random(n), 500)} {ending}") for n in range(100)]
+    write_token_store(documents(spark, rows), str(tmp_path), str(tokenizers / "word_bpe_49k.json"), END)
+    dictionary = zstandard.ZstdCompressionDict((tmp_path / "dictionary.zdict").read_bytes())
+    (ids,) = by_words[0].serialise(pa.array([ending]))
+    assert len(zstandard.ZstdCompressor(dict_data=dictionary).compress(ids)) < 0.5 * len(zstandard.compress(ids))
+
+
 def test_a_store_is_not_overwritten_and_a_foreign_dictionary_is_noticed(spark, tokenizers, written):
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, []), str(written), str(tokenizers / "word_bpe_49k.json"), END)

@@ -31,7 +31,7 @@ from somnolake.queries.common import (
     of_daily_tables,
 )
 from somnolake.schema import SESSION_KEY
-from somnolake.sources.exports import land_files_by_date, landed_as
+from somnolake.sources.exports import land_files_by_date, landed_as, many_small_files
 from somnolake.sources.lake import Lake
 from somnolake.sources.layout import LOAD
 from somnolake.sources.scratch import materialize, new_folder
@@ -60,9 +60,11 @@ def landing_backlog_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     found = (reader.load(places[name]).select(*landed_as("path"), F.lit(name).alias("location")) for name in places)
+    with many_small_files(spark):
+        listed = materialize(DataFrame.union(*found))
     per_file = lake.bronze.read().groupBy(*landed_as("_source_file"))
     stored = per_file.agg(F.count("*").alias("row_count"), sum_or_zero(event_count()).alias("event_count"))
-    return DataFrame.union(*found).join(stored, ["file_name", "landing_date"], "left").fillna(0)
+    return listed.join(stored, ["file_name", "landing_date"], "left").fillna(0)
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,11 @@
 """JSON-lines export files: reading a landing folder, and writing records out again."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -8,13 +13,27 @@ from somnolake.functions.json_text import is_blank
 from somnolake.functions.times import utc_date
 from somnolake.schema import EXPORT
 from somnolake.sources.folders import qualified, resolve
+from somnolake.sources.settings import default_setting
 
 BUCKET_BYTES = 64 * 2**20
 MIN_BUCKETS, MAX_BUCKETS = 16, 65_536
+# Opening a small file is taken to cost as much as reading this many bytes.
+OPENING_BYTES = 64 * 2**10
 
 Reader = DataFrameReader | DataStreamReader
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, a task lists or reads thousands of files. Spark would list one, or read 32, per task."""
+    cores = spark.sparkContext.defaultParallelism
+    with (
+        default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores),
+        default_setting(spark, "spark.sql.files.openCostInBytes", OPENING_BYTES),
+    ):
+        yield
+
+
 def read_lines(reader: Reader, folder: str) -> DataFrame:
     """Each non-blank ``line`` of a folder with its ``_source_file``. Pass ``spark.read`` or ``readStream``."""
     lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
@@ -46,12 +65,32 @@ def land_files(files: DataFrame, folder: str) -> None:
 def land_files_by_date(files: DataFrame, folder: str) -> None:
     """Lay each archived text out as a file of its own, under its landing date and then its name in hex."""
     placed = files.select(utc_date("landed_at_utc").alias("date"), F.expr("'x' || hex(file_name) AS name"), "file_text")
-    placed.write.mode("append").partitionBy("date", "name").text(folder)
+    location = resolve(files.sparkSession, qualified(files.sparkSession, folder))[1].toUri()
+    if location.getScheme() == "file":
+        _land_on_mount(placed, location.getPath())
+    else:
+        placed.write.mode("append").partitionBy("date", "name").text(folder)
+
+
+def _land_on_mount(placed: DataFrame, folder: str) -> None:
+    """Let the tasks name the files. Spark's writer needs a folder per name, which the job then commits one by one."""
+    delivery = uuid4().hex
+
+    def land(files: Iterable[Row]) -> None:
+        unfinished = f".{uuid4().hex}"
+        for day, name, text in files:
+            parent = Path(folder, f"date={day}", delivery)
+            parent.mkdir(parents=True, exist_ok=True)
+            (parent / unfinished).write_bytes(text + b"\n")
+            (parent / unfinished).replace(parent / f"name={name}")
+
+    text = F.concat_ws("\n", F.collect_list("file_text")).cast("binary")
+    placed.groupBy(F.col("date").cast("string"), "name").agg(text).foreachPartition(land)
 
 
 def landed_as(path: str) -> list[Column]:
     """The ``file_name`` and ``landing_date`` in a column of paths that ``land_files_by_date`` made."""
-    day, name = (F.regexp_extract(path, r".*/date=([^/]+)/(?:.*/)?name=x(\w*)/", part) for part in (1, 2))
+    day, name = (F.regexp_extract(path, r".*/date=([^/]+)/(?:.*/)?name=x(\w*)(?:/|$)", part) for part in (1, 2))
     return [F.unhex(name).cast("string").alias("file_name"), day.cast("date").alias("landing_date")]
 
 

@@ -14,7 +14,7 @@ from somnolake.operators.rules import PASSED
 from somnolake.plans.parallel import run_together
 from somnolake.plans.standing_orders import admit_load, without_erased
 from somnolake.schema import BRONZE
-from somnolake.sources.exports import read_lines
+from somnolake.sources.exports import many_small_files, read_lines
 from somnolake.sources.folders import file_count, is_present, move_folder, subfolders
 from somnolake.sources.lake import Lake
 from somnolake.sources.scratch import materialize, temporary_folder
@@ -82,7 +82,8 @@ def drain_dated_folders(
     for name, day in folders.items():
         folder, is_closed = f"{landing}/{name}", archive and day < closed_before.isoformat()
         files_before = is_closed and file_count(spark, folder)
-        start_ingest(lake, folder, clock, None, files_per_batch, f"{OPEN_FOLDERS}/{name}").awaitTermination()
+        with many_small_files(spark):
+            start_ingest(lake, folder, clock, None, files_per_batch, f"{OPEN_FOLDERS}/{name}").awaitTermination()
         # A file that landed meanwhile may not be stored, so then the folder waits for the next run.
         if is_closed and file_count(spark, folder) == files_before:
             move_folder(spark, folder, f"{archive}/{name}/{uuid4().hex}")

@@ -6,12 +6,14 @@ import pytest
 
 from somnolake.plans import compaction
 from somnolake.plans.daily import row_counts, run_daily, run_increment
+from somnolake.sources.exports import land_files_by_date, landed_as
 from somnolake.sources.folders import subfolders
 from somnolake.sources.tables import Table
 from somnolake.streaming.exports import OPEN_FOLDERS, drain_dated_folders
-from tests.builders import SALT, at, bronze, line, upload, values
+from tests.builders import SALT, at, bronze, frame, line, upload, values
 from tests.compare import assert_same_rows
 from tests.faults import reopened, stopped_at
+from tests.usage import measured
 
 MARCH = date(2026, 3, 1)
 
@@ -70,3 +72,15 @@ def test_closed_folders_are_archived_on_request_and_forgotten(spark, lake, landi
     put("2026-03-01", "sync.jsonl")
     drain(str(archive))
     assert (lake.bronze.count(), len(list(archive.rglob("*.jsonl")))) == (4, 3)
+
+
+def test_a_backlog_takes_neither_a_folder_nor_a_task_per_file(spark, lake, landing):
+    names = [f"_Ü/{number:03} *.jsonl" for number in range(200)]
+    files = frame(spark, "export_files", [(name, at("2026-03-01"), line(upload())) for name in names])
+    with measured(spark) as usage:
+        land_files_by_date(files, str(landing))
+        drain_dated_folders(lake, str(landing), files_per_batch=150)
+    assert values(lake.bronze.read().select(*landed_as("_source_file")), "file_name") == names
+    assert len(lake.bronze.partitions()) == 2
+    assert usage.widest_stage <= 2 * spark.sparkContext.defaultParallelism
+    assert sum(path.is_dir() for path in landing.rglob("*")) == 2

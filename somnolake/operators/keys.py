@@ -20,5 +20,16 @@ def possibly_matching(rows: DataFrame, keys: DataFrame, key_count: int) -> DataF
     """
     if key_count > MAX_BROADCAST_HASHES:
         return rows
+    return _by_hash(rows, keys, "left_semi")
+
+
+def surely_unmatched(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows that ``possibly_matching`` leaves out, also found without a shuffle."""
+    if key_count > MAX_BROADCAST_HASHES:
+        return rows.limit(0)
+    return _by_hash(rows, keys, "left_anti")
+
+
+def _by_hash(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     key_hash = F.xxhash64(*keys.columns)
-    return rows.join(F.broadcast(keys.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi")
+    return rows.join(F.broadcast(keys.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), how)

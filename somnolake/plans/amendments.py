@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.functions.times import stamp
+from somnolake.operators.keys import possibly_matching
 from somnolake.plans.incremental import restate, stored_winners
 from somnolake.plans.standing_orders import voided_sessions
 from somnolake.schema import SESSION_KEY
@@ -22,7 +23,8 @@ def apply_amendments(lake: Lake, requests: DataFrame, clock: datetime | None = N
     """
     lake.amendments.insert_missing(requests, ["amendment_id"])
     key, requests = list(SESSION_KEY), lake.amendments.read()
-    sessions = lake.sessions.read(lake.sessions.partitions_of(requests))
+    request_count, partitions = lake.sessions.footprint(requests)
+    sessions = possibly_matching(lake.sessions.read(partitions), requests.select(key), request_count)
     amended = {name: F.coalesce(f"new_{name}", name) for name in AMENDABLE}
     differs = (amended["ahi"] != F.col("ahi")) | (amended["duration_minutes"] != F.col("duration_minutes"))
     voided = F.col("voided")

@@ -67,7 +67,7 @@ def restate(lake: Lake, winners: DataFrame, keys: DataFrame | None = None, log_a
                 lambda: _refresh_fleet_mart(lake, change, folder),
             )
         if change.partitions:
-            lake.sessions.replace_keys(keys, published(winners), change.partitions)
+            lake.sessions.replace_keys(keys, published(winners))
             lake.dropped_sessions.replace_keys(keys, hidden(winners), change.partitions)
 
 

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.functions.pseudonyms import pseudonym
+from somnolake.functions.times import parse_instant
+from somnolake.operators.keys import possibly_matching, surely_unmatched
 from somnolake.plans.parallel import run_together
 from somnolake.plans.standing_orders import with_amendments, without_voided
 from somnolake.sources.lake import Lake
-from somnolake.sources.layout import LOAD
+from somnolake.sources.layout import LOAD, PARQUET_OPTIONS
 from somnolake.sources.scratch import materialize, temporary_folder
 from somnolake.transforms import marts
 from somnolake.transforms.amendments import hidden, published
 from somnolake.transforms.events import build_events
-from somnolake.transforms.silver import identities, winning_uploads
+from somnolake.transforms.silver import identities, typed_uploads, winning_uploads
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +52,7 @@ def replace_silver(lake: Lake, salt: str) -> SilverCounts:
     clean = lake.clean.read_loads()
     run_together(
         lake.spark,
-        lambda: _replace_sessions(lake, with_amendments(lake, winning_uploads(clean, salt))),
+        lambda: _replace_sessions(lake, clean, salt),
         lambda: lake.events.replace(without_voided(lake, build_events(clean, salt, LOAD)), new_schema=True),
     )
     counts = SilverCounts(*run_together(lake.spark, lake.sessions.count, lake.events.count))
@@ -58,10 +60,10 @@ def replace_silver(lake: Lake, salt: str) -> SilverCounts:
     return counts
 
 
-def _replace_sessions(lake: Lake, winners: DataFrame) -> None:
+def _replace_sessions(lake: Lake, clean: DataFrame, salt: str) -> None:
     """The winners that silver hides are stored too, so that an older upload that is merged later cannot win."""
     with temporary_folder(lake.spark) as folder:
-        winners = materialize(winners, folder)
+        winners = materialize(with_amendments(lake, _winners(clean, salt, folder)), folder, **PARQUET_OPTIONS)
         run_together(
             lake.spark,
             lambda: lake.sessions.replace(published(winners), new_schema=True),
@@ -69,6 +71,15 @@ def _replace_sessions(lake: Lake, winners: DataFrame) -> None:
         )
 
 
+def _winners(clean: DataFrame, salt: str, folder: str) -> DataFrame:
+    """The ``winning_uploads``. Most sessions come only once, and such an upload wins without being shuffled."""
+    uploads = clean.withColumn("_start", parse_instant("session_start_utc"))
+    repeated = materialize(uploads.groupBy("device_id", "_start").count().where("count > 1").drop("count"), folder)
+    key_count = repeated.count()
+    sole = typed_uploads(surely_unmatched(uploads, repeated, key_count), salt)
+    return sole.unionByName(winning_uploads(possibly_matching(uploads, repeated, key_count), salt))
+
+
 def extend_events(lake: Lake, loads: Collection[str], salt: str) -> None:
     """Add the events of some loads of the clean table to silver, in place of any from an earlier attempt."""
     lake.events.replace_partitions(loads, without_voided(lake, build_events(lake.clean.read_loads(loads), salt, LOAD)))
@@ -85,7 +96,7 @@ def build_gold(lake: Lake) -> None:
     sessions = lake.sessions.read()
     run_together(
         lake.spark,
-        lambda: lake.compliance.replace(marts.compliance_summary(sessions)),
+        lambda: lake.compliance.replace_aligned(marts.compliance_summary(sessions)),
         lambda: lake.ahi_trend.replace(marts.ahi_trend(sessions)),
         lambda: build_fleet_mart(lake),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from somnolake.sources.folders import is_present, make_folder, read_note, write_note
-from somnolake.sources.layout import BY_LOAD, Partitioning
+from somnolake.sources.layout import BY_LOAD, PARQUET_OPTIONS, Partitioning
 
 # Steps of a job run side by side, and none may see a table whose partitions are still being registered.
 _REGISTRATION = RLock()
@@ -117,9 +117,10 @@ class CatalogEntry:
         make_folder(self.spark, self.location)
         create_schema(self.spark, self.root, self.prefix, self.name.partition(".")[0])
         nullable_columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in columns)
+        options = ", ".join(f"'{name}' '{value}'" for name, value in PARQUET_OPTIONS.items())
         self.spark.sql(
             f"CREATE TABLE {self.catalog_name} ({nullable_columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partitioning.column}) "
+            f"OPTIONS (partitionOverwriteMode 'dynamic', {options}) PARTITIONED BY ({self.partitioning.column}) "
             "LOCATION {folder}",
             folder=self.location,
         )

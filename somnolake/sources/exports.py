@@ -17,6 +17,8 @@ from somnolake.sources.settings import default_setting
 
 BUCKET_BYTES = 64 * 2**20
 MIN_BUCKETS, MAX_BUCKETS = 16, 65_536
+# One task reads a compressed file whole, so it holds no more texts than this.
+TEXTS_PER_FILE = 4_096
 # Opening a small file is taken to cost as much as reading this many bytes.
 OPENING_BYTES = 64 * 2**10
 
@@ -58,8 +60,9 @@ def read_files(reader: Reader, folder: str) -> DataFrame:
 
 
 def land_files(files: DataFrame, folder: str) -> None:
-    """Add archived file texts to a landing folder. Texts share files, a line end apart."""
-    files.select("file_text").write.mode("append").text(folder)
+    """Add archived file texts to a landing folder. Texts share compressed files, a line end apart."""
+    writer = files.select("file_text").write.mode("append").option("maxRecordsPerFile", TEXTS_PER_FILE)
+    writer.text(folder, compression="gzip")
 
 
 def land_files_by_date(files: DataFrame, folder: str) -> None:

@@ -11,6 +11,9 @@ from somnolake.functions.times import utc_date
 LOAD = "_load"
 MAIN_LOAD = "main"
 
+# Ids and times share long prefixes with their neighbours. Written so, they take half the room of Spark's default.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 @dataclass(frozen=True)
 class Partitioning:

@@ -46,13 +46,13 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
     """Compute the rows once into a scratch table, inside ``folder`` if given, and read them from there.
 
     Unlike ``checkpoint()``, a Parquet table lets later steps read single columns and tells the optimiser
-    its true size.
+    its true size. The ``options`` are those of the Parquet writer.
     """
     spark = rows.sparkSession
     location = f"{folder or scratch_root(spark)}/rows-{uuid4().hex}"
-    rows.write.parquet(location)
+    rows.write.options(**options).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

@@ -12,7 +12,7 @@ _holders = Counter()
 
 
 @contextmanager
-def default_setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+def default_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
     """Give a setting a value inside the block, unless the application has chosen one.
 
     Steps of a job run side by side in one session, so the setting is withdrawn when the last of them leaves.

@@ -6,16 +6,21 @@ and swaps it in when the job commits. A job may therefore read the table that it
 fails before its commit leaves the table as it was. Each table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from somnolake.operators.keys import matching, possibly_matching
+from somnolake.operators.keys import matching, possibly_matching, surely_unmatched
 from somnolake.operators.skew import Lookup
 from somnolake.sources.catalog import CatalogEntry, SchemaMismatch
-from somnolake.sources.layout import LOAD, MAIN_LOAD
+from somnolake.sources.layout import LOAD, MAIN_LOAD, PARQUET_OPTIONS
+from somnolake.sources.settings import default_setting
+
+# A task keeps a file open for each of this many partitions. Only if it meets more does it sort its other rows.
+OPEN_FILES_PER_TASK = 16
 
 
 class Footprint(NamedTuple):
@@ -61,7 +66,7 @@ class Table(CatalogEntry):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._arranged(self._placed(rows)).write.insertInto(self.catalog_name)
+        self._insert(self._arranged(self._placed(rows)), overwrite=False)
 
     def write_load(self, rows: DataFrame, load: str) -> None:
         """Add rows as a named load. Writing that load again replaces it, so a retry adds nothing."""
@@ -91,10 +96,15 @@ class Table(CatalogEntry):
         # The files are swapped before the columns are, so that the old rows stay readable if the write fails.
         column, written = self.partitioning.column, Observation()
         writer = self._placed(rows).observe(written, F.collect_set(column).alias(column)).write.partitionBy(column)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location, mode="overwrite")
+        with _writing(rows):
+            writer.options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS).parquet(self.location, mode="overwrite")
         self.redefine(rows.schema)
         self.clear(set(self.partitions()).difference(written.get[column]))
 
+    def replace_aligned(self, rows: DataFrame) -> None:
+        """Replace all rows by ones read from a table that is partitioned alike, which need no shuffle."""
+        self._overwrite(self.partitions(), self._labelled(rows))
+
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make the rows the whole content of their own partitions and of the listed ones."""
         self._overwrite(partitions, self._placed(rows))
@@ -103,9 +113,14 @@ class Table(CatalogEntry):
         """Insert, update and delete at once: drop the stored rows that match ``keys``, and add ``rows``.
 
         ``keys`` must cover the new rows and determine the partition. Other partitions are not even read.
+        Without ``partitions`` the keys are measured, and if they are few, the rows that stay are not shuffled.
         """
+        if partitions is None and self.partitioning.value is not None:
+            self._replace_measured_keys(keys, rows)
+            return
+
         if partitions is None:
-            partitions = self.partitions_of(keys)
+            partitions = self.partitions()
         kept = matching(self.read(partitions, or_like=rows), keys, "left_anti")
         self.replace_partitions(partitions, kept.unionByName(rows))
 
@@ -135,6 +150,15 @@ class Table(CatalogEntry):
         """Rewrite every row through ``change``, which keeps all columns and moves no row's partition."""
         self._overwrite(self.partitions(), self._gathered(change(self._stored())))
 
+    def _replace_measured_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        key_count, partitions = self.footprint(keys)
+        stored = self.read(partitions, or_like=rows)
+        # Equal values hash alike only under the same type.
+        typed = keys.select(*(F.col(name).try_cast(stored.schema[name].dataType) for name in keys.columns))
+        changed = matching(possibly_matching(stored, typed, key_count), keys, "left_anti").unionByName(rows)
+        copied = self._labelled(surely_unmatched(stored, typed, key_count))
+        self._overwrite(partitions, copied.unionByName(self._placed(changed)))
+
     def _remove(self, unwanted: DataFrame, others: Callable[[DataFrame], DataFrame]) -> int:
         found = dict(unwanted.groupBy(self.partitioning.column).count().collect())
         if found:
@@ -150,8 +174,11 @@ class Table(CatalogEntry):
         return rows if partitions is None else rows.where(F.col(self.partitioning.column).isin(*partitions))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
+        return self._gathered(self._labelled(rows))
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
         if self.partitioning.value is not None:
-            return self._gathered(rows.withColumn(self.partitioning.column, self.partitioning.value().cast("string")))
+            return rows.withColumn(self.partitioning.column, self.partitioning.value().cast("string"))
         return rows if LOAD in rows.columns else rows.withColumn(LOAD, F.lit(MAIN_LOAD))
 
     def _gathered(self, placed: DataFrame) -> DataFrame:
@@ -172,8 +199,22 @@ class Table(CatalogEntry):
         outdated = set(partitions).intersection(self.partitions()) if partitions else set()
         rows, written = self._arranged(placed), Observation()
         if not outdated:
-            rows.write.insertInto(self.catalog_name, overwrite=True)
+            self._insert(rows, overwrite=True)
             return
 
-        rows.observe(written, F.collect_set(column).alias(column)).write.insertInto(self.catalog_name, overwrite=True)
+        self._insert(rows.observe(written, F.collect_set(column).alias(column)), overwrite=True)
         self.clear(outdated.difference(written.get[column]))
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        with _writing(rows):
+            rows.write.insertInto(self.catalog_name, overwrite)
+
+
+@contextmanager
+def _writing(rows: DataFrame) -> Iterator[None]:
+    """Left alone, Spark sorts and spills all of a task's rows by partition, and stores instants in twelve bytes."""
+    with (
+        default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES_PER_TASK),
+        default_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"),
+    ):
+        yield

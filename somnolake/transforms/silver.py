@@ -45,13 +45,17 @@ def identities(records: DataFrame, salt: str, clock: datetime | None = None) ->
     return patients.select("patient_id", patient_key(salt), stamp(clock).alias("_created_at_utc"))
 
 
+def typed_uploads(clean: DataFrame, salt: str, *carried: str) -> DataFrame:
+    """Every upload with the session columns and the ``carried`` ones."""
+    return pseudonymised(with_instants(clean), salt).selectExpr(*SESSION_COLUMNS, *carried)
+
+
 def winning_uploads(clean: DataFrame, salt: str, *carried: str) -> DataFrame:
     """The upload that counts for each device and start instant, however the start was spelt, valid or not.
 
     Returns the session columns and the ``carried`` ones, which settle any remaining tie.
     """
-    uploads = pseudonymised(with_instants(clean), salt).selectExpr(*SESSION_COLUMNS, *carried)
-    return latest_per_key(uploads, SESSION_KEY, (*UPLOAD_ORDER, *carried))
+    return latest_per_key(typed_uploads(clean, salt, *carried), SESSION_KEY, (*UPLOAD_ORDER, *carried))
 
 
 def winners_up_to(clean: DataFrame, column: str) -> DataFrame:

@@ -7,9 +7,10 @@ import pytest
 from somnolake.plans.extracts import ExportDamaged, verify_export, write_verified_export
 from somnolake.queries.common import bronze_of
 from somnolake.schema import EXPORT
-from somnolake.sources.exports import read_files, read_written, write_by_device
+from somnolake.sources.exports import land_files, read_files, read_lines, read_written, write_by_device
+from somnolake.sources.folders import stored_bytes
 from somnolake.transforms.exports import LARGE_FILE_BYTES, faulty_lines, split_lines
-from tests.builders import bronze, land, line, upload, values
+from tests.builders import bronze, frame, land, line, upload, values
 from tests.compare import assert_same_rows
 
 
@@ -43,3 +44,10 @@ def test_the_lines_of_a_large_file_are_shared_out_and_keep_their_numbers(spark,
     lines = split_lines(read_files(spark.read, str(landing))).selectExpr("*", "spark_partition_id() AS task").collect()
     assert sorted((row.line_no, int(row.line)) for row in lines) == [(number, number) for number in range(1, 2001)]
     assert len({row.task for row in lines}) == spark.sparkContext.defaultParallelism
+
+
+def test_landed_texts_take_a_fraction_of_their_size(spark, landing):
+    lines = sorted(line(upload()) for _ in range(500))
+    land_files(frame(spark, "file_text string", list(zip(lines))), str(landing))
+    assert values(read_lines(spark.read, str(landing)), "line") == lines
+    assert stored_bytes(spark, str(landing)) < sum(map(len, lines)) / 5

@@ -14,11 +14,12 @@ from somnolake.queries import common
 from somnolake.schema import TEXT, record
 from somnolake.sources.catalog import SchemaMismatch
 from somnolake.sources.lake import Lake
-from somnolake.sources.layout import LAYOUTS
+from somnolake.sources.layout import LAYOUTS, LOAD
 from somnolake.sources.scratch import materialize, scratch_root, temporary_folder
 from somnolake.sources.tables import Table
 from tests.builders import frame, silver, upload, values
 from tests.faults import reopened
+from tests.usage import measured
 
 JANUARY, FEBRUARY, MARCH = (date(2026, month, 15) for month in (1, 2, 3))
 
@@ -130,3 +131,24 @@ def test_working_copies_lie_in_the_shared_folder_and_are_removed(spark):
         assert folder.startswith(scratch_root(spark))
         assert materialize(spark.range(3), folder).count() == 3
     assert not Path(folder.removeprefix("file:")).exists()
+
+
+def test_loads_are_copied_without_a_sort_and_stored_compactly(spark, lake, tmp_path):
+    ids = spark.range(100_000, numPartitions=1).selectExpr("'event-' || id AS event_id", f"string(id % 3) AS {LOAD}")
+    with measured(spark) as plain:
+        ids.write.partitionBy(LOAD).parquet(str(tmp_path / "plain"))
+    with measured(spark) as usage:
+        lake.bronze.append(ids)
+        lake.clean.replace(lake.bronze.read_loads())
+    assert (lake.clean.count(), lake.clean.partitions()) == (100_000, ["0", "1", "2"])
+    assert usage.task_memory_bytes == 0 < plain.task_memory_bytes
+    assert usage.written_bytes < plain.written_bytes
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_replacing_a_few_keys_does_not_shuffle_the_rows_that_stay(spark, table, rows):
+    table.append(rows(*((MARCH, str(number)) for number in range(1_000))))
+    with measured(spark) as usage:
+        table.replace_keys(rows((MARCH, None), (MARCH, "7"), (MARCH, "8")), rows((MARCH, "8")))
+    assert values(table.read(), "name") == sorted({"a", "b", *map(str, range(1_000))} - {"7"})
+    assert usage.shuffled_rows < 20

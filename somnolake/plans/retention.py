@@ -11,11 +11,13 @@ from somnolake.functions.numbers import sum_or_zero
 from somnolake.functions.times import parse_instant, stamp, utc_date
 from somnolake.plans.identity import REMOVALS, counting_removals, pseudonyms_in_use
 from somnolake.plans.incremental import restate
+from somnolake.plans.layers import build_fleet_mart
 from somnolake.plans.parallel import run_together
 from somnolake.schema import SESSION_KEY
 from somnolake.sources.lake import Lake
 from somnolake.sources.literals import literal_table
 from somnolake.sources.tables import Table
+from somnolake.transforms.marts import TREND_REACH
 
 # The greatest age of each tier's records. Health records must be kept for six years.
 TIER_MONTHS = {"hot": 3, "cool": 12, "archive": 72}
@@ -62,16 +64,20 @@ def purge_expired(lake: Lake, as_of: date, years: int = MIN_YEARS, clock: dateti
     first_kept = F.add_months(F.lit(as_of), -12 * years)
     dated = lake.tables_with("session_start_utc")
     tables = [*dated, *(table for table in lake.daily_tables if table not in dated and table.exists())]
+    marts = [table for table in (lake.compliance, lake.ahi_trend) if table.exists()]
 
     def purge(table: Table) -> None:
-        is_raw = dict(table.read().dtypes)["session_start_utc"] == "string"
-        table.delete_where((_record_date() if is_raw else utc_date("session_start_utc")) < first_kept)
+        table.delete_where(_date_in(table) < first_kept)
 
     with counting_removals(lake, tables) as counts:
         if lake.sessions.exists():
-            expired = lake.sessions.read().where(utc_date("session_start_utc") < first_kept)
-            restate(lake, winners=expired.limit(0), keys=expired.select(*SESSION_KEY))
-        run_together(lake.spark, *(partial(purge, table) for table in dated if table is not lake.sessions))
+            # Only the last expired days feed the trend of a session that is kept. All earlier ones just go by date.
+            days_over = F.datediff(first_kept, utc_date("session_start_utc"))
+            last_expired = lake.sessions.read().where(days_over.between(1, TREND_REACH.days))
+            restate(lake, winners=last_expired.limit(0), keys=last_expired.select(*SESSION_KEY))
+        run_together(lake.spark, *(partial(purge, table) for table in (*dated, *marts)))
+        if lake.fleet_health.exists():
+            build_fleet_mart(lake)
         if lake.vault.exists():
             lake.vault.replace(lake.vault.read().join(pseudonyms_in_use(lake), "patient_key", "left_semi"))
     report = literal_table(lake.spark, counts, REMOVALS).select(F.lit(as_of).alias("as_of"), "*")
@@ -79,5 +85,12 @@ def purge_expired(lake: Lake, as_of: date, years: int = MIN_YEARS, clock: dateti
     return report
 
 
+def _date_in(table: Table) -> Column:
+    start_type = dict(table.read().dtypes).get("session_start_utc")
+    if start_type is None:
+        return F.col("session_date")
+    return _record_date() if start_type == "string" else utc_date("session_start_utc")
+
+
 def _record_date() -> Column:
     return utc_date(F.coalesce(parse_instant("session_start_utc"), "_ingested_at_utc"))

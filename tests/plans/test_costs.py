@@ -1,12 +1,15 @@
 """How much the jobs move for the rows that they change."""
 
+from datetime import date
+
 import pytest
 
 from somnolake.plans.daily import run_daily
 from somnolake.plans.layers import replace_silver
+from somnolake.plans.retention import purge_expired
 from somnolake.sources.lake import Lake
 from somnolake.transforms.silver import build_sessions
-from tests.builders import SALT, bronze, upload
+from tests.builders import SALT, bronze, upload, values
 from tests.compare import assert_same_rows
 from tests.usage import measured
 
@@ -31,3 +34,12 @@ def test_only_the_keys_of_sessions_that_came_once_are_shuffled(spark, built):
         replace_silver(built, SALT)
     assert_same_rows(built.sessions.read(), expected)
     assert usage.shuffled_bytes < plain.shuffled_bytes / 2
+
+
+def test_a_purge_restates_the_kept_trend_without_shuffling_long_expired_sessions(spark, built):
+    assert values(built.ahi_trend.read(), "ahi_7night_avg", by="session_date")[-1] == 6.0
+    with measured(spark) as usage:
+        purge_expired(built, date(2026, 4, 1))
+    assert values(built.ahi_trend.read(), "ahi_7night_avg") == values(built.compliance.read(), "ahi") == [2.0]
+    assert values(built.fleet_health.read(), "total_sessions") == [built.sessions.count()] == [1]
+    assert usage.shuffled_rows < OLD_SESSIONS / 2

@@ -153,7 +153,7 @@ def _export_jsonl(options: Options) -> None:
     """Write bronze out again as export files split by device, and check that they read back unchanged."""
     lake = _lake(options)
     buckets = export_buckets(stored_bytes(lake.spark, lake.bronze.location))
-    extracts.write_verified_export(lake.bronze.read(), options.output, buckets)
+    extracts.write_verified_export(lake.bronze.read(), options.output, buckets, options.compression)
 
 
 def _export_fhir(options: Options) -> None:
@@ -232,6 +232,7 @@ _OPTIONS = {
     "--closed-before": {"type": date.fromisoformat, "metavar": "DATE", "help": "earlier folders get no more files"},
     "--input": {"help": "a Parquet file or folder"},
     "--output": {"help": "a new folder for the whole result; without one, a report shows its first rows"},
+    "--compression": {"choices": ("gzip", "none"), "default": "gzip", "help": "how exported files are packed"},
     "--snapshot": {"help": "a folder with one Parquet table per input"},
     "--query": {"choices": all_queries(), "metavar": "QUERY", "help": "see the list command"},
 }
@@ -267,7 +268,7 @@ _COMMANDS = {
     "rotate-salt": _on_lake(_rotate_salt, ["--salt-file"]),
     "retention": _on_lake(_retention, ["--as-of"], ["--output"]),
     "purge": _on_lake(_purge, ["--as-of"], ["--years", "--clock", "--output"]),
-    "export-jsonl": _on_lake(_export_jsonl, ["--output"]),
+    "export-jsonl": _on_lake(_export_jsonl, ["--output"], ["--compression"]),
     "export-fhir": _on_lake(_export_fhir, ["--output"]),
     "run": _Command(_query, ["--query", "--snapshot"], ["--output", "--layout"]),
     "list": _Command(_list),

@@ -21,9 +21,9 @@ class ExportDamaged(RuntimeError):
     """The written files do not hold the records that were exported."""
 
 
-def write_verified_export(records: DataFrame, folder: str, buckets: int) -> DataFrame:
+def write_verified_export(records: DataFrame, folder: str, buckets: int, compression: str = "gzip") -> DataFrame:
     """Write records as export files split by device, prove that they read back unchanged, and return them so."""
-    write_by_device(records, folder, buckets)
+    write_by_device(records, folder, buckets, compression)
     return verify_export(records, folder)
 
 

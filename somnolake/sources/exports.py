@@ -102,17 +102,18 @@ def export_buckets(stored_bytes: int) -> int:
     return min(max(stored_bytes // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
 
 
-def write_by_device(records: DataFrame, folder: str, buckets: int = MIN_BUCKETS) -> None:
+def write_by_device(records: DataFrame, folder: str, buckets: int = MIN_BUCKETS, compression: str = "gzip") -> None:
     """Write records to a new folder in the export format, each device's in one of ``buckets`` subfolders.
 
     A subfolder per device would mean millions of tiny files. A very large bucket is split over several files.
+    JSON repeats the field names in every event, so the files are compressed unless ``compression`` is ``none``.
     """
     (
         records.selectExpr(*EXPORT.names, f"{buckets} AS buckets")
         .withColumn("device_bucket", _device_bucket(F.col("device_id")))
         .hint("rebalance", "device_bucket")
         .write.partitionBy("buckets", "device_bucket")
-        .json(folder, ignoreNullFields=False)
+        .json(folder, compression=compression, ignoreNullFields=False)
     )
 
 

@@ -1,5 +1,6 @@
 """Export files out and in."""
 
+import gzip
 import re
 
 import pytest
@@ -51,3 +52,13 @@ def test_landed_texts_take_a_fraction_of_their_size(spark, landing):
     land_files(frame(spark, "file_text string", list(zip(lines))), str(landing))
     assert values(read_lines(spark.read, str(landing)), "line") == lines
     assert stored_bytes(spark, str(landing)) < sum(map(len, lines)) / 5
+
+
+def test_an_export_is_the_same_json_lines_in_a_fraction_of_the_room(spark, tmp_path):
+    records, packed, plain = bronze(spark, *(upload() for _ in range(500))), tmp_path / "packed", tmp_path / "plain"
+    write_verified_export(records, str(packed), buckets=2)
+    write_verified_export(records, str(plain), buckets=2, compression="none")
+    unpacked = b"".join(gzip.decompress(path.read_bytes()) for path in packed.rglob("*.json.gz"))
+    expected = b"".join(path.read_bytes() for path in plain.rglob("*.json"))
+    assert sorted(unpacked.splitlines()) == sorted(expected.splitlines())
+    assert stored_bytes(spark, str(packed)) < len(expected) / 5

@@ -56,11 +56,13 @@ def salted_join(
     how: str = "left",
     heavy_above: int = HEAVY_ROWS,
     any_entry: bool = False,
+    hashed: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which a single key may hold any share of ``rows``.
 
     The rows of a heavy key are dealt over as many shards as their number calls for, and the key's entry in
-    ``table`` is copied to each. With ``any_entry``, a key that the table repeats counts once.
+    ``table`` is copied to each. With ``any_entry``, a key that the table repeats counts once. With ``hashed``, a
+    task holds its share of the table in memory, so that the rows need no sort.
     """
     keys = list(keys)
     heavy = heavy_keys(rows, keys, heavy_above)
@@ -74,6 +76,8 @@ def salted_join(
     row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if "array<" not in kind and "map<" not in kind))
     shard = F.when(lacks_key, row_hash).otherwise(F.pmod(row_hash, shards))
     dealt = rows.join(heavy, keys, "left").withColumn("_shard", shard)
+    if hashed:
+        entries = entries.hint("shuffle_hash")
     return dealt.drop("_key_rows").join(entries.drop("_key_rows"), [*keys, "_shard"], how).drop("_shard")
 
 
@@ -98,8 +102,8 @@ class Lookup:
         self.table, self.keys, self.heavy_above = table, list(keys), heavy_above
         self.is_small = unpacked_bytes(table) <= broadcast_up_to
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """An inner, left, semi or anti join of the rows with the table."""
+    def join(self, rows: DataFrame, how: str = "left", hashed: bool = False) -> DataFrame:
+        """An inner, left, semi or anti join of the rows with the table. For ``hashed``, see ``salted_join``."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return salted_join(rows, self.table, self.keys, how, self.heavy_above)
+        return salted_join(rows, self.table, self.keys, how, self.heavy_above, hashed=hashed)

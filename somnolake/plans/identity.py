@@ -113,7 +113,7 @@ def _key_swap(patients: DataFrame, successor: Column, column: str = "patient_key
     swapped = F.expr(f"if(_new IS NULL, {column}, _new[0])")
 
     def swap(rows: DataFrame) -> DataFrame:
-        found = successors.join(rows.withColumn("_old", F.lower(column)))
+        found = successors.join(rows.withColumn("_old", F.lower(column)), hashed=True)
         return found.withColumn(column, swapped).drop("_old", "_new")
 
     return swap

@@ -1,13 +1,18 @@
 """How much the jobs move for the rows that they change."""
 
 from datetime import date
+from functools import partialmethod
 
 import pytest
 
+from somnolake.operators.skew import Lookup
 from somnolake.plans.daily import run_daily
+from somnolake.plans.identity import rotate_pseudonyms
 from somnolake.plans.layers import replace_silver
 from somnolake.plans.retention import purge_expired
 from somnolake.sources.lake import Lake
+from somnolake.sources.tables import Table
+from somnolake.transforms.events import build_events
 from somnolake.transforms.silver import build_sessions
 from tests.builders import SALT, bronze, upload, values
 from tests.compare import assert_same_rows
@@ -43,3 +48,18 @@ def test_a_purge_restates_the_kept_trend_without_shuffling_long_expired_sessions
     assert values(built.ahi_trend.read(), "ahi_7night_avg") == values(built.compliance.read(), "ahi") == [2.0]
     assert values(built.fleet_health.read(), "total_sessions") == [built.sessions.count()] == [1]
     assert usage.shuffled_rows < OLD_SESSIONS / 2
+
+
+def test_a_rotation_through_a_vault_too_large_to_broadcast_does_not_sort_the_events(built, monkeypatch, capsys):
+    update = Table.update
+
+    def explained(table: Table, change) -> None:
+        if table is built.events:
+            change(table.read()).explain()
+        update(table, change)
+
+    monkeypatch.setattr(Table, "update", explained)
+    monkeypatch.setattr(Lookup, "__init__", partialmethod(Lookup.__init__, broadcast_up_to=0))
+    rotate_pseudonyms(built, "another-made-up-salt")
+    assert_same_rows(built.events.read(), build_events(built.clean.read(), "another-made-up-salt"))
+    assert "ShuffledHashJoin" in capsys.readouterr().out

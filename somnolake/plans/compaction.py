@@ -7,6 +7,8 @@ see a month twice, so the daily jobs finish any open merge before they start.
 
 from collections import defaultdict
 from datetime import date
+from functools import partial
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row
@@ -59,14 +61,23 @@ def plan_compaction(lake: Lake, before: date) -> None:
 
 
 def copy_planned(lake: Lake) -> list[tuple[Table, list[str]]]:
-    """Write and verify the planned merged loads. Returns the loads that each table then no longer needs."""
+    """Write and verify the planned merged loads. Returns the loads that each table then no longer needs.
+
+    A month has only as many tasks as it will have files, so the months are merged side by side. Each is staged by
+    itself and swaps in a partition of its own.
+    """
     steps = lake.load_merges.read().collect() if lake.load_merges.exists() else []
     verified = {(step.merged, step.table_name) for step in steps if step.is_verified}
     tables, planned = {table.name: table for table in lake.tables}, [step for step in steps if not step.is_verified]
-    for merged, name, loads, _ in planned:
-        if (merged, name) not in verified:
-            _copy(tables[name], loads, merged)
+    noting = Lock()
+
+    def copy(merged: str, name: str, loads: list[str]) -> None:
+        _copy(tables[name], loads, merged)
+        with noting:
             lake.load_merges.append(literal_table(lake.spark, [(merged, name, loads, True)], _STEPS))
+
+    pending = [(merged, name, loads) for merged, name, loads, _ in planned if (merged, name) not in verified]
+    run_together(lake.spark, *(partial(copy, *step) for step in pending))
     return [(tables[step.table_name], step.loads) for step in planned]
 
 

@@ -1,6 +1,7 @@
 """Merging loads, and draining dated landing folders, without losing or doubling a row."""
 
 from datetime import date
+from threading import Barrier
 
 import pytest
 
@@ -84,3 +85,17 @@ def test_a_backlog_takes_neither_a_folder_nor_a_task_per_file(spark, lake, landi
     assert len(lake.bronze.partitions()) == 2
     assert usage.widest_stage <= 2 * spark.sparkContext.defaultParallelism
     assert sum(path.is_dir() for path in landing.rglob("*")) == 2
+
+
+def test_months_are_merged_side_by_side(spark, lake, monkeypatch):
+    store_loads(spark, lake, "2026-01-01", "2026-01-02", "2026-02-01", "2026-02-02")
+    rows, both_months, write_load = lake.bronze.read().toArrow(), Barrier(2, timeout=60), Table.write_load
+
+    def write_together(table: Table, *args) -> None:
+        both_months.wait()
+        write_load(table, *args)
+
+    monkeypatch.setattr(Table, "write_load", write_together)
+    compaction.compact_loads(lake, MARCH)
+    assert_same_rows(lake.bronze.read(), rows)
+    assert lake.bronze.files().count() == 2

@@ -2,13 +2,14 @@
 
 The model is ``value = mean + subject effect + unit effect``, with a penalty of one on each squared effect.
 There are as many unknowns as subjects and units, so they stay in tables. The subject effects are eliminated
-in closed form, and the remaining system is solved by preconditioned conjugate gradients.
+in closed form, and the remaining system is solved by preconditioned conjugate gradients. All joins are
+shuffled, because a broadcast would gather every unknown on one machine again at every step.
 """
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from somnolake.operators.skew import Lookup, with_group_value
+from somnolake.operators.skew import SHARDS, with_group_value
 from somnolake.sources.scratch import materialize, temporary_folder
 
 MAX_STEPS = 500
@@ -25,6 +26,7 @@ def adjusted_unit_means(pairs: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     with temporary_folder(pairs.sparkSession) as folder:
         pairs = materialize(pairs, folder)
         mean = pairs.agg(F.coalesce(F.avg("value"), F.lit(0.0))).first()[0]
+        pairs = pairs.hint("merge")
         units = materialize(_starting_point(pairs, mean), folder)
 
         for _ in range(MAX_STEPS):
@@ -42,6 +44,11 @@ def _subject_effect(value: Column) -> Column:
     return (F.sum(value) / (F.count("*") + 1)).alias("subject_effect")
 
 
+def _subject_shard() -> Column:
+    """Deals out the pairs of a unit with very many subjects. Each unit lists the ``shards`` that it occupies."""
+    return F.pmod(F.xxhash64("subject"), F.lit(SHARDS))
+
+
 def _starting_point(pairs: DataFrame, mean: float) -> DataFrame:
     """All unit effects at zero, with each unit's equation: its residual, diagonal entry and row sum."""
     centred = F.col("value") - mean
@@ -55,6 +62,7 @@ def _starting_point(pairs: DataFrame, mean: float) -> DataFrame:
             F.sum(centred - F.col("of.subject_effect")).alias("residual"),
             (F.count("*") + 1 - F.sum("of.share")).alias("diagonal"),
             (1 + F.sum("of.share")).alias("row_sum"),
+            F.collect_set(_subject_shard()).alias("shards"),
         )
         .withColumns({"adjusted": F.lit(mean), "direction": F.col("residual") / F.col("diagonal")})
     )
@@ -62,14 +70,15 @@ def _starting_point(pairs: DataFrame, mean: float) -> DataFrame:
 
 def _with_image(units: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``image``, the system's matrix times the search direction."""
-    directions = Lookup(units.select("unit", "direction"), "unit").join(pairs)
+    per_shard = units.select("unit", "direction", F.explode("shards").alias("shard"))
+    directions = pairs.withColumn("shard", _subject_shard()).join(per_shard, ["unit", "shard"], "left")
     absorbed = (
         with_group_value(pairs, "subject", "unit", directions, _subject_effect(F.col("direction")))
         .groupBy("unit")
         .agg(F.sum("subject_effect").alias("absorbed"))
     )
     image = (F.col("pair_count") + 1) * F.col("direction") - F.col("absorbed")
-    return units.join(absorbed, "unit").withColumn("image", image).drop("absorbed")
+    return units.join(absorbed.hint("merge"), "unit").withColumn("image", image).drop("absorbed")
 
 
 def _progress_measures() -> list[Column]:

@@ -13,6 +13,7 @@ from somnolake.queries.fleet import leak_attribution
 from somnolake.queries.sql import statement
 from tests.builders import frame, values
 from tests.compare import run_sql
+from tests.usage import measured
 
 
 def ridge_solution(pairs: list[tuple[str, str, float]]) -> dict[str, float]:
@@ -70,3 +71,14 @@ def test_leak_attribution_matches_the_direct_solution(spark, snapshot):
         own = [value for _, device, value in pairs if device == row.device_id]
         assert (row.patient_count, row.observed_leak_lpm) == (len(own), pytest.approx(np.mean(own)))
         assert row.adjusted_leak_lpm == pytest.approx(expected[row.device_id], rel=1e-3)
+
+
+def test_the_unknowns_are_never_gathered_on_one_machine(spark):
+    def gathered_bytes(count: int) -> int:
+        names = "sha2(string(id), 256) AS subject", "sha2(string(-id), 256) AS unit"
+        with measured(spark) as usage:
+            result = adjusted_unit_means(spark.range(count).selectExpr(*names, "double(id % 2 * 6) AS value"))
+        assert values(result.selectExpr("round(adjusted, 6) AS adjusted").distinct(), "adjusted") == [2.0, 4.0]
+        return usage.result_bytes
+
+    assert gathered_bytes(40_000) - gathered_bytes(100) < 2_000_000

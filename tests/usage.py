@@ -41,6 +41,21 @@ def measured(spark: SparkSession) -> Iterator[Usage]:
             usage.result_bytes += stage.resultSize()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block has ended, has the plan of each statement that ran inside it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest() -> int:
+        _next_stage(spark)
+        return store.executionsList().last().executionId()
+
+    first = latest()
+    yield plans
+    found = map(store.execution, range(first, latest()))
+    plans += [execution.get().physicalPlanDescription() for execution in found if execution.isDefined()]
+
+
 def _next_stage(spark: SparkSession) -> int:
     """Run a stage to learn its number, and wait until all before it are accounted for."""
     context = spark.sparkContext

@@ -7,9 +7,11 @@ from contextlib import contextmanager
 import pytest
 
 from somnolake.plans.daily import run_daily
+from somnolake.plans.handovers import merge_handovers
+from somnolake.plans.repairs import release_repairable
 from somnolake.sources.lake import Lake
 from somnolake.sources.layout import LOAD
-from tests.builders import SALT, at, bronze, upload, values
+from tests.builders import SALT, at, bronze, frame, upload, values
 from tests.usage import executed_plans
 
 
@@ -40,3 +42,11 @@ def test_restart(built):
         run_daily(built, None, SALT, threshold=1.0, stages=["gate", "vault"])
         run_daily(built, None, SALT, threshold=1.0)
     assert values(built.events.read(), "device_id") == ["D1", "D2"]
+
+
+def test_release(spark, built):
+    handover = (1, "D3", "ANNA", at("2026-01-01"), at("2026-01-01"))
+    merge_handovers(built, frame(spark, "device_handovers", [handover]), SALT)
+    with never_sorted_by_load(built):
+        release_repairable(built, SALT)
+    assert values(built.events.read(), "device_id") == ["D1", "D2", "D3"]

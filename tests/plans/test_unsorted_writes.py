@@ -3,12 +3,13 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 import pytest
 
 from somnolake.plans.daily import run_daily
 from somnolake.plans.handovers import merge_handovers
-from somnolake.plans.repairs import release_repairable
+from somnolake.plans.repairs import release_repairable, withdraw_ingest_dates
 from somnolake.sources.lake import Lake
 from somnolake.sources.layout import LOAD
 from tests.builders import SALT, at, bronze, frame, upload, values
@@ -50,3 +51,9 @@ def test_release(spark, built):
     with never_sorted_by_load(built):
         release_repairable(built, SALT)
     assert values(built.events.read(), "device_id") == ["D1", "D2", "D3"]
+
+
+def test_withdrawal(built):
+    with never_sorted_by_load(built):
+        withdraw_ingest_dates(built, [date(2026, 3, 21)], SALT)
+    assert values(built.events.read(), "device_id") == ["D1"]

@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from somnolake.plans.daily import run_daily
+from somnolake.plans.daily import run_daily, run_increment
 from somnolake.plans.handovers import merge_handovers
 from somnolake.plans.repairs import release_repairable, withdraw_ingest_dates
 from somnolake.sources.lake import Lake
@@ -57,3 +57,10 @@ def test_withdrawal(built):
     with never_sorted_by_load(built):
         withdraw_ingest_dates(built, [date(2026, 3, 21)], SALT)
     assert values(built.events.read(), "device_id") == ["D1"]
+
+
+def test_increment(spark, built):
+    built.bronze.write_load(bronze(spark, upload(device_id="D4")), "second")
+    with never_sorted_by_load(built):
+        assert run_increment(built, None, SALT) == ["second"]
+    assert values(built.events.read(), "device_id") == ["D1", "D2", "D4"]

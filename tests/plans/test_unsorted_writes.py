@@ -9,6 +9,7 @@ import pytest
 
 from somnolake.plans.daily import run_daily, run_increment
 from somnolake.plans.handovers import merge_handovers
+from somnolake.plans.identity import erase_patients
 from somnolake.plans.repairs import release_repairable, withdraw_ingest_dates
 from somnolake.sources.lake import Lake
 from somnolake.sources.layout import LOAD
@@ -64,3 +65,9 @@ def test_increment(spark, built):
     with never_sorted_by_load(built):
         assert run_increment(built, None, SALT) == ["second"]
     assert values(built.events.read(), "device_id") == ["D1", "D2", "D4"]
+
+
+def test_erasure(spark, built):
+    with never_sorted_by_load(built):
+        erase_patients(built, frame(spark, "erasure_requests", [(1, "BEN", True, at("2026-03-22"))]), SALT)
+    assert values(built.events.read(), "device_id") == ["D1"]

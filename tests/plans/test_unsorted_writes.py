@@ -71,3 +71,9 @@ def test_erasure(spark, built):
     with never_sorted_by_load(built):
         erase_patients(built, frame(spark, "erasure_requests", [(1, "BEN", True, at("2026-03-22"))]), SALT)
     assert values(built.events.read(), "device_id") == ["D1"]
+
+
+def test_first_daily_run(loaded):
+    with never_sorted_by_load(loaded):
+        run_daily(loaded, None, SALT, threshold=1.0)
+    assert values(loaded.events.read(), "device_id") == ["D1", "D2"]

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from somnolake.plans.daily import run_daily, run_increment
+from somnolake.plans.gate import run_gate
 from somnolake.plans.handovers import merge_handovers
 from somnolake.plans.identity import erase_patients
 from somnolake.plans.repairs import release_repairable, withdraw_ingest_dates
@@ -77,3 +78,9 @@ def test_first_daily_run(loaded):
     with never_sorted_by_load(loaded):
         run_daily(loaded, None, SALT, threshold=1.0)
     assert values(loaded.events.read(), "device_id") == ["D1", "D2"]
+
+
+def test_gate(loaded):
+    with never_sorted_by_load(loaded):
+        run_gate(loaded, loaded.bronze.read_loads(), threshold=1.0)
+    assert (loaded.clean.count(), loaded.quarantine.count()) == (2, 1)

@@ -66,7 +66,7 @@ def _replace_sessions(lake: Lake, clean: DataFrame, salt: str) -> None:
         winners = materialize(with_amendments(lake, _winners(clean, salt, folder)), folder, **PARQUET_OPTIONS)
         run_together(
             lake.spark,
-            lambda: lake.sessions.replace(published(winners), new_schema=True),
+            lambda: lake.sessions.replace(published(winners), new_schema=True, measure=True),
             lambda: lake.dropped_sessions.replace(hidden(winners), new_schema=True),
         )
 

@@ -87,15 +87,19 @@ class Table(CatalogEntry):
         self.append(matching(rows, stored.select(*key), "left_anti"))
         return partitions
 
-    def replace(self, rows: DataFrame, new_schema: bool = False) -> None:
-        """Replace all rows. Different columns are refused unless ``new_schema`` allows them."""
+    def replace(self, rows: DataFrame, new_schema: bool = False, measure: bool = False) -> None:
+        """Replace all rows. Different columns are refused unless ``new_schema`` allows them.
+
+        With ``measure``, the rows are read up to three times, and those of the largest partitions are not shuffled.
+        """
+        placed = self._placed_by_size(rows) if measure else self._placed(rows)
         if not (new_schema and self.exists() and self.read().dtypes != rows.drop(LOAD).dtypes):
-            self.replace_partitions(self.partitions(), rows)
+            self._overwrite(self.partitions(), placed)
             return
 
         # The files are swapped before the columns are, so that the old rows stay readable if the write fails.
         column, written = self.partitioning.column, Observation()
-        writer = self._placed(rows).observe(written, F.collect_set(column).alias(column)).write.partitionBy(column)
+        writer = placed.observe(written, F.collect_set(column).alias(column)).write.partitionBy(column)
         with _writing(rows):
             writer.options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS).parquet(self.location, mode="overwrite")
         self.redefine(rows.schema)
@@ -176,6 +180,17 @@ class Table(CatalogEntry):
     def _placed(self, rows: DataFrame) -> DataFrame:
         return self._gathered(self._labelled(rows))
 
+    def _placed_by_size(self, rows: DataFrame) -> DataFrame:
+        """Gather only the thin partitions. A task fills a file of each other one, and can keep all of those open."""
+        labelled, column = self._labelled(rows), self.partitioning.column
+        sizes = dict(labelled.groupBy(column).count().collect()) if self.partitioning.gather else {}
+        thin_up_to = sum(sizes.values()) / OPEN_FILES_PER_TASK
+        large = [partition for partition, size in sizes.items() if size > thin_up_to]
+        if not large:
+            return self._gathered(labelled)
+        is_large = F.col(column).isin(large).eqNullSafe(True)
+        return labelled.where(is_large).unionByName(self._gathered(labelled.where(~is_large)))
+
     def _labelled(self, rows: DataFrame) -> DataFrame:
         if self.partitioning.value is not None:
             return rows.withColumn(self.partitioning.column, self.partitioning.value().cast("string"))

@@ -63,3 +63,12 @@ def test_a_rotation_through_a_vault_too_large_to_broadcast_does_not_sort_the_eve
     rotate_pseudonyms(built, "another-made-up-salt")
     assert_same_rows(built.events.read(), build_events(built.clean.read(), "another-made-up-salt"))
     assert "ShuffledHashJoin" in capsys.readouterr().out
+
+
+def test_the_sessions_of_a_full_month_reach_their_partition_without_a_shuffle(spark, built, lake):
+    lake.clean.replace(built.clean.read())
+    with measured(spark) as usage:
+        replace_silver(lake, SALT)
+    assert_same_rows(lake.sessions.read(), build_sessions(lake.clean.read(), SALT))
+    assert lake.sessions.partitions() == ["2020-01-01", "2020-03-01", "2020-04-01"]
+    assert usage.shuffled_rows < OLD_SESSIONS + 100

@@ -13,6 +13,11 @@ def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFr
     return rows.join(renamed, F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in keys.columns)), how)
 
 
+def typed_like(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The keys with the types that their columns have in ``rows``. Equal values hash alike only under the same type."""
+    return keys.select(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns))
+
+
 def possibly_matching(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """At least the rows that match ``keys``, and if those are few, hardly any others.
 

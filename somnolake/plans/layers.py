@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from somnolake.functions.pseudonyms import pseudonym
 from somnolake.functions.times import parse_instant
-from somnolake.operators.keys import possibly_matching, surely_unmatched
+from somnolake.operators.keys import possibly_matching, surely_unmatched, typed_like
 from somnolake.plans.parallel import run_together
 from somnolake.plans.standing_orders import with_amendments, without_voided
+from somnolake.schema import SESSION_KEY
 from somnolake.sources.lake import Lake
 from somnolake.sources.layout import LOAD, PARQUET_OPTIONS
 from somnolake.sources.scratch import materialize, temporary_folder
@@ -63,7 +64,7 @@ def replace_silver(lake: Lake, salt: str) -> SilverCounts:
 def _replace_sessions(lake: Lake, clean: DataFrame, salt: str) -> None:
     """The winners that silver hides are stored too, so that an older upload that is merged later cannot win."""
     with temporary_folder(lake.spark) as folder:
-        winners = materialize(with_amendments(lake, _winners(clean, salt, folder)), folder, **PARQUET_OPTIONS)
+        winners = _winners(lake, clean, salt, folder)
         run_together(
             lake.spark,
             lambda: lake.sessions.replace(published(winners), new_schema=True, measure=True),
@@ -71,13 +72,20 @@ def _replace_sessions(lake: Lake, clean: DataFrame, salt: str) -> None:
         )
 
 
-def _winners(clean: DataFrame, salt: str, folder: str) -> DataFrame:
-    """The ``winning_uploads``. Most sessions come only once, and such an upload wins without being shuffled."""
+def _winners(lake: Lake, clean: DataFrame, salt: str, folder: str) -> DataFrame:
+    """The ``winning_uploads`` with their ``amendment``, cheap to read more than once.
+
+    Most sessions come only once and are never amended. Such an upload wins without being shuffled or copied.
+    """
     uploads = clean.withColumn("_start", parse_instant("session_start_utc"))
-    repeated = materialize(uploads.groupBy("device_id", "_start").count().where("count > 1").drop("count"), folder)
-    key_count = repeated.count()
-    sole = typed_uploads(surely_unmatched(uploads, repeated, key_count), salt)
-    return sole.unionByName(winning_uploads(possibly_matching(uploads, repeated, key_count), salt))
+    keys = uploads.groupBy("device_id", "_start").count().where("count > 1").drop("count")
+    if lake.amendments.exists():
+        keys = keys.union(typed_like(uploads, lake.amendments.read().select(*SESSION_KEY).toDF(*keys.columns)))
+    keys = materialize(keys, folder)
+    key_count = keys.count()
+    sole = typed_uploads(surely_unmatched(uploads, keys, key_count), salt)
+    others = with_amendments(lake, winning_uploads(possibly_matching(uploads, keys, key_count), salt))
+    return sole.unionByName(materialize(others, folder, **PARQUET_OPTIONS), allowMissingColumns=True)
 
 
 def extend_events(lake: Lake, loads: Collection[str], salt: str) -> None:

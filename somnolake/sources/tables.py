@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from somnolake.operators.keys import matching, possibly_matching, surely_unmatched
+from somnolake.operators.keys import matching, possibly_matching, surely_unmatched, typed_like
 from somnolake.operators.skew import Lookup
 from somnolake.sources.catalog import CatalogEntry, SchemaMismatch
 from somnolake.sources.layout import LOAD, MAIN_LOAD, PARQUET_OPTIONS
@@ -157,8 +157,7 @@ class Table(CatalogEntry):
     def _replace_measured_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         key_count, partitions = self.footprint(keys)
         stored = self.read(partitions, or_like=rows)
-        # Equal values hash alike only under the same type.
-        typed = keys.select(*(F.col(name).try_cast(stored.schema[name].dataType) for name in keys.columns))
+        typed = typed_like(stored, keys)
         changed = matching(possibly_matching(stored, typed, key_count), keys, "left_anti").unionByName(rows)
         copied = self._labelled(surely_unmatched(stored, typed, key_count))
         self._overwrite(partitions, copied.unionByName(self._placed(changed)))

@@ -72,3 +72,10 @@ def test_the_sessions_of_a_full_month_reach_their_partition_without_a_shuffle(sp
     assert_same_rows(lake.sessions.read(), build_sessions(lake.clean.read(), SALT))
     assert lake.sessions.partitions() == ["2020-01-01", "2020-03-01", "2020-04-01"]
     assert usage.shuffled_rows < OLD_SESSIONS + 100
+
+
+def test_a_rebuild_makes_no_working_copy_of_sessions_that_came_once(spark, built):
+    with measured(spark) as usage:
+        counts = replace_silver(built, SALT)
+    assert counts == (OLD_SESSIONS + 3, OLD_SESSIONS + 4)
+    assert usage.written_rows < sum(counts) + 100

@@ -18,13 +18,21 @@ from somnolake.operators.keys import matching, possibly_matching
 from somnolake.operators.skew import Lookup
 from somnolake.plans.incremental import merge_clean, restate
 from somnolake.plans.layers import check_salt, extend_events, refresh_vault
-from somnolake.plans.standing_orders import RELEASE_KEY, record_hash, with_released_patients, without_withdrawn
-from somnolake.schema import SESSION_KEY
+from somnolake.plans.loads import unfinished
+from somnolake.plans.standing_orders import (
+    RELEASE_KEY,
+    record_hash,
+    with_released_patients,
+    without_voided,
+    without_withdrawn,
+)
+from somnolake.schema import LINEAGE, SESSION_KEY
 from somnolake.sources.lake import Lake
 from somnolake.sources.layout import LOAD
 from somnolake.sources.literals import literal_table
 from somnolake.sources.scratch import materialize, temporary_folder
 from somnolake.transforms import quality, silver
+from somnolake.transforms.events import build_events
 
 
 def withdraw_ingest_dates(lake: Lake, dates: Collection[date], salt: str) -> None:
@@ -61,9 +69,9 @@ def release_repairable(lake: Lake, salt: str, clock: datetime | None = None) ->
     loads = released.agg(F.collect_set(LOAD)).first()[0]
     records = with_released_patients(lake, lake.bronze.read_loads(loads))
     refresh_vault(lake, released, salt, clock)
-    lake.clean.replace_partitions(loads, without_withdrawn(lake, quality.clean_records(records)))
-    extend_events(lake, loads, salt)
-    merge_clean(lake, without_withdrawn(lake, released), salt)
+    admitted = without_withdrawn(lake, released)
+    _add_to_loads(lake, loads, admitted.select(records.columns), salt)
+    merge_clean(lake, admitted, salt)
 
     audit = released.select("record_id", *SESSION_KEY, "_ingested_at_utc", "_source_file", patient_key(salt))
     unlogged = missing_rows(audit, lake.release_audit.read(or_like=audit).select(audit.columns))
@@ -71,6 +79,36 @@ def release_repairable(lake: Lake, salt: str, clock: datetime | None = None) ->
     lake.quarantine.replace_partitions(loads, quality.quarantined_records(records))
 
 
+def _add_to_loads(lake: Lake, loads: Collection[str], released: DataFrame, salt: str) -> None:
+    """Append released records and their events to the finished loads that lack exactly them.
+
+    Any other load, such as one that a stopped attempt has reached, is built anew from bronze.
+    """
+    rebuilt = set(unfinished(lake, loads))
+    extended = lake.clean.read_loads(loads).unionByName(released) if lake.clean.exists() else released
+    rebuilt.update(_differing_loads(extended, _accepted(lake, loads)))
+    if rebuilt or not lake.events.exists():
+        lake.clean.replace_partitions(rebuilt, _accepted(lake, rebuilt))
+        extend_events(lake, rebuilt, salt)
+    if appended := set(loads) - rebuilt:
+        added = released.where(F.col(LOAD).isin(appended))
+        lake.clean.append(added)
+        lake.events.append(without_voided(lake, build_events(added, salt, LOAD)))
+
+
+def _accepted(lake: Lake, loads: Collection[str]) -> DataFrame:
+    """What the clean table should hold of some loads."""
+    return without_withdrawn(lake, quality.clean_records(with_released_patients(lake, lake.bronze.read_loads(loads))))
+
+
+def _differing_loads(records: DataFrame, others: DataFrame) -> list[str]:
+    """The loads in which two tables do not have the same uploads, by a count and a checksum of what names them."""
+    digest = F.xxhash64("record_id", "patient_id", *SESSION_KEY, *LINEAGE.names).cast("decimal(20)").alias("digest")
+    sides = (rows.select(LOAD, digest, F.lit(sign).alias("sign")) for rows, sign in ((records, 1), (others, -1)))
+    differs = F.expr("sum(sign) != 0 OR sum(sign * digest) != 0 AS differs")
+    return [row[LOAD] for row in DataFrame.union(*sides).groupBy(LOAD).agg(differs).where("differs").collect()]
+
+
 def release_outcomes(lake: Lake, salt: str) -> DataFrame:
     """What has become of each record of bronze that the rules reject, with the pseudonym of a released one.
 

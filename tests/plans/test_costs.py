@@ -7,14 +7,16 @@ import pytest
 
 from somnolake.operators.skew import Lookup
 from somnolake.plans.daily import run_daily
+from somnolake.plans.handovers import merge_handovers
 from somnolake.plans.identity import rotate_pseudonyms
 from somnolake.plans.layers import replace_silver
+from somnolake.plans.repairs import release_repairable
 from somnolake.plans.retention import purge_expired
 from somnolake.sources.lake import Lake
 from somnolake.sources.tables import Table
 from somnolake.transforms.events import build_events
 from somnolake.transforms.silver import build_sessions
-from tests.builders import SALT, bronze, upload, values
+from tests.builders import SALT, at, bronze, event, frame, upload, values
 from tests.compare import assert_same_rows
 from tests.usage import measured
 
@@ -79,3 +81,16 @@ def test_a_rebuild_makes_no_working_copy_of_sessions_that_came_once(spark, built
         counts = replace_silver(built, SALT)
     assert counts == (OLD_SESSIONS + 3, OLD_SESSIONS + 4)
     assert usage.written_rows < sum(counts) + 100
+
+
+def test_a_release_does_not_rewrite_the_records_and_events_of_its_load(spark, built):
+    events = [event("E1", "2026-03-01T23:00:00Z"), event("E2", None)]
+    built.bronze.append(bronze(spark, upload(patient_id=None, device_id="D2", events=events)))
+    run_daily(built, None, SALT)
+    handover = (1, "D2", "BEN", at("2026-01-01"), at("2026-01-01"))
+    merge_handovers(built, frame(spark, "device_handovers", [handover]), SALT)
+    with measured(spark) as usage:
+        release_repairable(built, SALT)
+    assert_same_rows(built.clean.read().drop("events"), built.bronze.read().fillna("BEN", "patient_id").drop("events"))
+    assert_same_rows(built.events.read(), build_events(built.bronze.read().fillna("BEN", "patient_id"), SALT))
+    assert usage.written_rows < 100

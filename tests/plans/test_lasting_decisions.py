@@ -149,6 +149,16 @@ def test_a_released_record_is_logged_once_and_stays_released(spark, lake, build)
     assert "BEN" not in stored_text(lake.release_audit.location) + stored_text(lake.bronze.location)
 
 
+def test_a_release_stopped_between_records_and_events_is_finished_without_doubling_either(spark, lake, build):
+    orphan = upload(patient_id=None, device_id="D2")
+    build(upload(), orphan, orphan, {**orphan, "patient_id": "BEN"})
+    merge_handovers(lake, frame(spark, "device_handovers", [(1, "D2", "BEN", at("2026-03-01 22:00"), CLOCK)]), SALT)
+    with stopped_at(lake.events, "append"):
+        release_repairable(lake, SALT)
+    release_repairable(lake, SALT)
+    assert list(row_counts(lake).values()) == [4, 0, 4, 2, 2, 4, 2, 2, 2]
+
+
 def test_a_stopped_purge_is_finished_and_leaves_nothing_that_has_expired(lake, build):
     expired = {"start": "2020-03-31 23:59", "record_id": "EXPIRED"}
     gone = [upload(**expired, ahi=ahi, device_id=f"D{n}") for n, ahi in enumerate((50.0, None, -1.0), start=1)]

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somnolake.operators.keys import matching, possibly_matching
+from somnolake.operators.keys import matching, possibly_matching, typed_like
 from somnolake.plans.layers import device_months, refresh_vault
 from somnolake.plans.parallel import run_together
 from somnolake.plans.standing_orders import with_amendments, without_erased, without_withdrawn
@@ -89,6 +89,11 @@ def _unbeaten(lake: Lake, uploads: DataFrame, keys: DataFrame) -> DataFrame:
     return uploads.join(rivals, [*same_session, F.col("rival") >= rank], "left_anti")
 
 
+def _picked(sessions: DataFrame, keys: DataFrame) -> DataFrame:
+    """The sessions that match a stored table of keys. Hardly any of the others are shuffled."""
+    return matching(possibly_matching(sessions, typed_like(sessions, keys), keys.count()), keys)
+
+
 def _refresh_fleet_mart(lake: Lake, change: _Change, folder: str) -> None:
     """Total the changed devices again for the changed months, and add those totals to their stored others."""
     stored = lake.sessions.partitions()
@@ -97,7 +102,7 @@ def _refresh_fleet_mart(lake: Lake, change: _Change, folder: str) -> None:
     months = sorted({_month_of(partition) for partition in change.partitions})
     devices = materialize(change.keys.select("device_id").distinct(), folder)
     sessions = lake.sessions.read([partition for partition in stored if _month_of(partition) in months])
-    totals = device_months(lake, change.merged_into(matching(sessions, devices)))
+    totals = device_months(lake, change.merged_into(_picked(sessions, devices)))
     lake.device_months.replace_keys(devices, totals, months)
     lake.fleet_health.replace_keys(devices, marts.fleet_health_of_totals(matching(lake.device_months.read(), devices)))
 
@@ -111,7 +116,7 @@ def _refresh_patient_marts(lake: Lake, change: _Change, log_as: str | None, fold
     restated_days = days.where("restated").select(_PATIENT_DAY)
 
     nearby = lake.sessions.read(lake.ahi_trend.partitions_of(days)).select("*", marts.session_date())
-    before = matching(nearby, days.select(_PATIENT_DAY)).drop("session_date")
+    before = _picked(nearby, days.select(_PATIENT_DAY)).drop("session_date")
     after = change.merged_into(before)
     versions = before.withColumn("is_new", F.lit(False)).unionByName(after.withColumn("is_new", F.lit(True)))
     needed = dict.fromkeys(("is_new", *SESSION_KEY, *marts.TREND_INPUTS, *marts.COMPLIANCE_MEASURES))
@@ -132,7 +137,7 @@ def _days_within_reach(lake: Lake, change: _Change) -> DataFrame:
 
     A replaced session counts too, since its successor may be filed under another patient.
     """
-    replaced = matching(lake.sessions.read(change.partitions), change.keys)
+    replaced = _picked(lake.sessions.read(change.partitions), change.keys)
     changed = replaced.unionByName(published(change.winners)).select("patient_key", marts.session_date())
     reach = marts.TREND_REACH.days
     return (

@@ -10,10 +10,11 @@ from somnolake.plans.daily import run_daily
 from somnolake.plans.handovers import merge_handovers
 from somnolake.plans.identity import rotate_pseudonyms
 from somnolake.plans.layers import replace_silver
-from somnolake.plans.repairs import release_repairable
+from somnolake.plans.repairs import release_repairable, withdraw_ingest_dates
 from somnolake.plans.retention import purge_expired
 from somnolake.sources.lake import Lake
 from somnolake.sources.tables import Table
+from somnolake.transforms import marts
 from somnolake.transforms.events import build_events
 from somnolake.transforms.silver import build_sessions
 from tests.builders import SALT, at, bronze, event, frame, upload, values
@@ -94,3 +95,15 @@ def test_a_release_does_not_rewrite_the_records_and_events_of_its_load(spark, bu
     assert_same_rows(built.clean.read().drop("events"), built.bronze.read().fillna("BEN", "patient_id").drop("events"))
     assert_same_rows(built.events.read(), build_events(built.bronze.read().fillna("BEN", "patient_id"), SALT))
     assert usage.written_rows < 100
+
+
+def test_a_withdrawal_does_not_shuffle_the_sessions_of_other_patients(spark, built, configure):
+    first = upload("2020-01-02 22:00", patient_id="BEN", device_id="D2", ahi=1.0)
+    built.bronze.append(bronze(spark, first, {**first, "ahi": 8.0, "_ingested_at_utc": at("2026-03-25")}))
+    run_daily(built, None, SALT)
+    configure({"autoBroadcastJoinThreshold": -1})
+    with measured(spark) as usage:
+        withdraw_ingest_dates(built, [date(2026, 3, 25)], SALT)
+    assert values(built.compliance.read().where("device_id = 'D2'"), "ahi") == [1.0]
+    assert_same_rows(built.ahi_trend.read(), marts.ahi_trend(built.sessions.read()))
+    assert usage.shuffled_rows < OLD_SESSIONS / 2

@@ -1,10 +1,14 @@
 """Selecting rows by a table of keys."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # At eight bytes each, this many hashes are safe to broadcast.
 MAX_BROADCAST_HASHES = 2_000_000
+# More keys share a Bloom filter of the same size, in which each sets this many bits of one 64-bit word.
+BITS_PER_KEY = 3
 
 
 def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -18,23 +22,34 @@ def typed_like(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return keys.select(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns))
 
 
-def possibly_matching(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+def possibly_matching(rows: DataFrame, keys: DataFrame, key_count: int, bloom: bool = False) -> DataFrame:
     """At least the rows that match ``keys``, and if those are few, hardly any others.
 
-    This spares a join between a small batch and a large stored table from shuffling the table.
+    This spares a join between a small batch and a large stored table from shuffling the table. With ``bloom``, a large
+    batch still filters, at the price of grouping its keys, and lets more other rows through the larger it is.
     """
     if key_count > MAX_BROADCAST_HASHES:
-        return rows
+        return _by_bloom_filter(rows, keys, "left_semi") if bloom else rows
     return _by_hash(rows, keys, "left_semi")
 
 
-def surely_unmatched(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+def surely_unmatched(rows: DataFrame, keys: DataFrame, key_count: int, bloom: bool = False) -> DataFrame:
     """The rows that ``possibly_matching`` leaves out, also found without a shuffle."""
     if key_count > MAX_BROADCAST_HASHES:
-        return rows.limit(0)
+        return _by_bloom_filter(rows, keys, "left_anti") if bloom else rows.limit(0)
     return _by_hash(rows, keys, "left_anti")
 
 
 def _by_hash(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     key_hash = F.xxhash64(*keys.columns)
     return rows.join(F.broadcast(keys.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), how)
+
+
+def _by_bloom_filter(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    key_hash = F.xxhash64(*keys.columns)
+    word = F.shiftrightunsigned(key_hash, 6 * BITS_PER_KEY) % (MAX_BROADCAST_HASHES // 2 + 1)
+    places = (F.shiftright(key_hash, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask), how)

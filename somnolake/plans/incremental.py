@@ -74,8 +74,8 @@ def restate(lake: Lake, winners: DataFrame, keys: DataFrame | None = None, log_a
 def stored_winners(lake: Lake, keys: DataFrame) -> DataFrame:
     """At least the winning uploads of these sessions, as they came, also if silver hides or has corrected them."""
     key_count, partitions = lake.sessions.footprint(keys)
-    sessions = possibly_matching(lake.sessions.read(partitions), keys, key_count)
-    originals = possibly_matching(lake.dropped_sessions.read(partitions, or_like=sessions), keys, key_count)
+    sessions = possibly_matching(lake.sessions.read(partitions), keys, key_count, bloom=True)
+    originals = possibly_matching(lake.dropped_sessions.read(partitions, or_like=sessions), keys, key_count, bloom=True)
     return matching(sessions, originals.select(*SESSION_KEY), "left_anti").unionByName(originals)
 
 
@@ -91,7 +91,7 @@ def _unbeaten(lake: Lake, uploads: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _picked(sessions: DataFrame, keys: DataFrame) -> DataFrame:
     """The sessions that match a stored table of keys. Hardly any of the others are shuffled."""
-    return matching(possibly_matching(sessions, typed_like(sessions, keys), keys.count()), keys)
+    return matching(possibly_matching(sessions, typed_like(sessions, keys), keys.count(), bloom=True), keys)
 
 
 def _refresh_fleet_mart(lake: Lake, change: _Change, folder: str) -> None:

@@ -83,8 +83,8 @@ def _winners(lake: Lake, clean: DataFrame, salt: str, folder: str) -> DataFrame:
         keys = keys.union(typed_like(uploads, lake.amendments.read().select(*SESSION_KEY).toDF(*keys.columns)))
     keys = materialize(keys, folder)
     key_count = keys.count()
-    sole = typed_uploads(surely_unmatched(uploads, keys, key_count), salt)
-    others = with_amendments(lake, winning_uploads(possibly_matching(uploads, keys, key_count), salt))
+    sole = typed_uploads(surely_unmatched(uploads, keys, key_count, bloom=True), salt)
+    others = with_amendments(lake, winning_uploads(possibly_matching(uploads, keys, key_count, bloom=True), salt))
     return sole.unionByName(materialize(others, folder, **PARQUET_OPTIONS), allowMissingColumns=True)
 
 

@@ -50,7 +50,7 @@ def withdraw_ingest_dates(lake: Lake, dates: Collection[date], salt: str) -> Non
 
         keys = touched.select(*SESSION_KEY).distinct()
         uploads = lake.clean.read().withColumn("_start", parse_instant("session_start_utc"))
-        rivals = possibly_matching(uploads, keys.toDF("device_id", "_start"), key_count)
+        rivals = possibly_matching(uploads, keys.toDF("device_id", "_start"), key_count, bloom=True)
         restate(lake, matching(silver.winning_uploads(rivals, salt), keys), keys)
 
 
@@ -122,7 +122,8 @@ def release_outcomes(lake: Lake, salt: str) -> DataFrame:
 
     start = parse_instant("session_start_utc").alias("_start")
     keys = released.select("device_id", start)
-    rivals = possibly_matching(quality.clean_records(lake.bronze.read()).select("*", start), keys, keys.count())
+    came_clean = quality.clean_records(lake.bronze.read()).select("*", start)
+    rivals = possibly_matching(came_clean, keys, keys.count(), bloom=True)
     uploads = rivals.withColumn("_came_clean", F.lit(True)).unionByName(released, allowMissingColumns=True)
     uploads = without_withdrawn(lake, uploads).withColumn("_start_text", F.col("session_start_utc"))
     won = silver.winning_uploads(uploads, salt, "events", "_came_clean", "_start_text").where("_came_clean IS NULL")

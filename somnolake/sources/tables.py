@@ -158,8 +158,8 @@ class Table(CatalogEntry):
         key_count, partitions = self.footprint(keys)
         stored = self.read(partitions, or_like=rows)
         typed = typed_like(stored, keys)
-        changed = matching(possibly_matching(stored, typed, key_count), keys, "left_anti").unionByName(rows)
-        copied = self._labelled(surely_unmatched(stored, typed, key_count))
+        changed = matching(possibly_matching(stored, typed, key_count, bloom=True), keys, "left_anti").unionByName(rows)
+        copied = self._labelled(surely_unmatched(stored, typed, key_count, bloom=True))
         self._overwrite(partitions, copied.unionByName(self._placed(changed)))
 
     def _remove(self, unwanted: DataFrame, others: Callable[[DataFrame], DataFrame]) -> int:

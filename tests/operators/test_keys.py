@@ -11,7 +11,7 @@ def test_the_rows_are_split_in_two_with_every_match_and_few_others_on_one_side(s
     monkeypatch.setattr("somnolake.operators.keys.MAX_BROADCAST_HASHES", broadcast_limit)
     rows = spark.range(10_000).selectExpr("id", "nullif(id div 2, 0) AS number", "if(id < 100, null, 'a') AS name")
     keys = rows.where("id % 50 < 2").drop("id")
-    possible, others = (side(rows, keys, keys.count()) for side in (possibly_matching, surely_unmatched))
+    possible, others = (side(rows, keys, keys.count(), bloom=True) for side in (possibly_matching, surely_unmatched))
     assert_same_rows(possible.union(others), rows)
     assert matching(others, keys).isEmpty()
     assert 400 <= possible.count() < 500

@@ -6,7 +6,7 @@ from functools import partialmethod
 import pytest
 
 from somnolake.operators.skew import Lookup
-from somnolake.plans.daily import run_daily
+from somnolake.plans.daily import run_daily, run_increment
 from somnolake.plans.handovers import merge_handovers
 from somnolake.plans.identity import rotate_pseudonyms
 from somnolake.plans.layers import replace_silver
@@ -107,3 +107,14 @@ def test_a_withdrawal_does_not_shuffle_the_sessions_of_other_patients(spark, bui
     assert values(built.compliance.read().where("device_id = 'D2'"), "ahi") == [1.0]
     assert_same_rows(built.ahi_trend.read(), marts.ahi_trend(built.sessions.read()))
     assert usage.shuffled_rows < OLD_SESSIONS / 2
+
+
+def test_an_increment_with_too_many_keys_to_broadcast_does_not_shuffle_the_stored_sessions(spark, built, monkeypatch):
+    monkeypatch.setattr("somnolake.operators.keys.MAX_BROADCAST_HASHES", 32)
+    late = (upload("2020-01-02 22:00", patient_id=f"P{n}", device_id=f"L{n}") for n in range(40))
+    built.bronze.write_load(bronze(spark, *late, upload("2020-04-01 00:00", ahi=5.0)), "late")
+    with measured(spark) as usage:
+        run_increment(built, None, SALT)
+    assert_same_rows(built.sessions.read(), build_sessions(built.clean.read(), SALT))
+    assert_same_rows(built.ahi_trend.read(), marts.ahi_trend(built.sessions.read()))
+    assert usage.shuffled_rows < OLD_SESSIONS
